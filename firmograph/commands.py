@@ -1,0 +1,543 @@
+"""The jobs as the command line offers them: each reads its inputs from paths and runs a plan."""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+
+from firmograph.functions.sql import literal, quoted
+from firmograph.operators import company_reports, feed_reports
+from firmograph.operators.holdings import corporate_groups
+from firmograph.operators.masters import typed_masters
+from firmograph.operators.metric_catalog import recount_metrics
+from firmograph.operators.parsing import clean_lines, project_messages
+from firmograph.operators.records import MASTER_COLLECTION, loaded_after, loaded_until
+from firmograph.operators.search import search as search_index
+from firmograph.plans import (
+    handovers,
+    index_updates,
+    ingest,
+    load_updates,
+    profiles,
+    recommendations,
+    transfers,
+)
+from firmograph.similarity.candidates import BUCKET_SIZE, SCORED_COLLECTIONS
+from firmograph.similarity.neighbours import NEIGHBOUR_LIMIT
+from firmograph.similarity.scoring import TERMS, Scoring
+from firmograph.similarity.sector_model import with_predicted_sector
+from firmograph.sources.delivery import FolderReceiver, deliver_in_batches
+from firmograph.sources.feed_files import read_exports, read_feed, stream_exports, stream_feed
+from firmograph.sources.folders import Location, unique_name
+from firmograph.sources.store import Batch, Store
+from firmograph.sources.tables import INDEX_REGISTRY_COLUMNS, read_source
+from firmograph.sources.writers import publish_table
+from firmograph.streaming import jobs as streams
+
+Dates = Sequence[date] | None
+Options = Sequence[tuple[str, str]]
+
+COMMANDS: list[Callable] = []
+
+# The reports that need nothing but the feed.
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "stage_counts": feed_reports.stage_counts,
+    "date_readings": feed_reports.date_readings,
+    "key_profile": feed_reports.key_profile,
+    "duplicates": feed_reports.duplicate_report,
+    "key_histogram": feed_reports.key_histogram,
+    "hot_keys": feed_reports.hot_keys,
+    "size_estimates": feed_reports.size_estimates,
+    "orphans": lambda feed: company_reports.orphans(clean_lines(feed)),
+    "coverage": lambda feed: company_reports.collection_coverage(clean_lines(feed)),
+    "corporate_groups": lambda feed: corporate_groups(clean_lines(feed)),
+}
+
+
+def command(function: Callable) -> Callable:
+    COMMANDS.append(function)
+    return function
+
+
+def _table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
+def _index(spark: SparkSession, path: str) -> DataFrame:
+    store = Store(spark, path)
+    return store.read(index_updates.INDEX) if store.has(index_updates.INDEX) else _table(spark, path)
+
+
+def _lines(
+    spark: SparkSession, feed: str, folder: str, dates: Dates, collections: Sequence[str] | None = None
+) -> DataFrame:
+    return ingest.ingest(read_feed(spark, feed, collections, dates), f"{folder}/quarantine")
+
+
+def _batch(job: str, dates: Sequence[date]) -> Batch:
+    return Batch(f"{job} {' '.join(map(str, sorted(set(dates))))}")
+
+
+def _scoring(spark: SparkSession, threshold: float, weights: str | None) -> Scoring:
+    if weights is None:
+        return Scoring(threshold)
+    learned = spark.read.parquet(weights).select("term", "learned_weight").head(len(TERMS))
+    return Scoring(threshold, dict(learned))
+
+
+@command
+def export_snapshot(
+    spark: SparkSession,
+    collection: str,
+    source_options: Options,
+    output: str,
+    source_format: str = "parquet",
+    cut_off: float | None = None,
+    fields: Sequence[str] | None = None,
+) -> None:
+    """Export everything that a collection held before a cut-off as JSON lines."""
+    documents = read_source(spark, collection, source_format, dict(source_options))
+    transfers.export_snapshot_job(documents, collection, output, cut_off, fields)
+
+
+@command
+def export_delta(
+    spark: SparkSession,
+    collection: str,
+    source_options: Options,
+    start: float,
+    end: float,
+    output: str,
+    source_format: str = "parquet",
+    fields: Sequence[str] | None = None,
+) -> None:
+    """Export the documents created or updated within a window as JSON lines."""
+    documents = read_source(spark, collection, source_format, dict(source_options))
+    transfers.export_delta_job(documents, collection, output, start, end, fields)
+
+
+@command
+def load_collections(
+    spark: SparkSession,
+    collections: Sequence[str],
+    source_options: Options,
+    output: str,
+    source_format: str = "parquet",
+) -> None:
+    """Copy collections or indexes into Parquet tables and verify each copy."""
+    options = dict(source_options)
+    transfers.load_collections_job(spark, collections, source_format, options, output).show()
+
+
+@command
+def tag_exports(
+    spark: SparkSession,
+    exports: str,
+    feed: str,
+    collections: Sequence[str] | None = None,
+    dates: Dates = None,
+) -> None:
+    """Turn raw export files into the tagged feed."""
+    transfers.tag_exports_job(read_exports(spark, exports), feed, collections, dates)
+
+
+@command
+def validate(spark: SparkSession, feed: str, output: str, dates: Dates = None) -> None:
+    """Set every rejected line of the feed aside with its reason."""
+    ingest.quarantine_job(read_feed(spark, feed, load_dates=dates), output)
+
+
+@command
+def clean_records(spark: SparkSession, feed: str, output: str, dates: Dates = None) -> None:
+    """Write the distinct cleaned records, divided by collection."""
+    ingest.records_job(_lines(spark, feed, output, dates), output)
+
+
+@command
+def build_profiles(
+    spark: SparkSession, feed: str, tree: str, rules: str, as_of: date, store: str, dates: Dates = None
+) -> None:
+    """Build the profile of every company."""
+    lines = read_feed(spark, feed, load_dates=dates)
+    profiles.profile_job(lines, _table(spark, tree), _table(spark, rules), as_of, Store(spark, store))
+
+
+@command
+def daily_refresh(
+    spark: SparkSession,
+    exports: str,
+    feed: str,
+    tree: str,
+    rules: str,
+    as_of: date,
+    store: str,
+    dates: Dates = None,
+) -> None:
+    """Tag new exports into the feed and bring the touched profiles up to date."""
+    dictionaries = _table(spark, tree), _table(spark, rules)
+    profiles.daily_refresh_job(
+        read_exports(spark, exports), feed, *dictionaries, as_of, Store(spark, store), dates
+    )
+
+
+@command
+def build_indexes(
+    spark: SparkSession, feed: str, tree: str, rules: str, as_of: date, output: str, dates: Dates = None
+) -> None:
+    """Write the search documents of all profiles and child records."""
+    lines = read_feed(spark, feed, load_dates=dates)
+    profiles.search_index_job(lines, _table(spark, tree), _table(spark, rules), as_of, output)
+
+
+@command
+def count_report(spark: SparkSession, feed: str, output: str, dates: Dates = None) -> None:
+    """Write the completeness report of every company."""
+    handovers.count_report_job(read_feed(spark, feed, load_dates=dates), output)
+
+
+@command
+def report(spark: SparkSession, name: str, feed: str, output: str, dates: Dates = None) -> None:
+    """Write one of the reports on the feed and show its first rows."""
+    publish_table(REPORTS[name](read_feed(spark, feed, load_dates=dates)), output, name).show()
+
+
+@command
+def market_summary(spark: SparkSession, store: str, output: str) -> None:
+    """Size the market by sector and province from the stored profiles."""
+    summary = company_reports.market_summary(Store(spark, store).read("profiles"))
+    publish_table(summary, output, "market_summary")
+
+
+@command
+def index_drift(spark: SparkSession, feed: str, index: str, output: str) -> None:
+    """Reconcile the company index with the current masters."""
+    lines = clean_lines(read_feed(spark, feed, [MASTER_COLLECTION]))
+    masters = typed_masters(lines, INDEX_REGISTRY_COLUMNS)
+    publish_table(company_reports.index_drift(_index(spark, index), masters), output, "index_drift")
+
+
+@command
+def export_bundles(spark: SparkSession, feed: str, dates: Sequence[date], output: str) -> None:
+    """Export each company with all its raw documents as nested JSON."""
+    handovers.bundle_export_job(read_feed(spark, feed, load_dates=dates), output, max(dates))
+
+
+@command
+def bundle_records(spark: SparkSession, feed: str, output: str, dates: Dates = None) -> None:
+    """Write each company's cleaned records as one nested row."""
+    handovers.record_bundles_job(_lines(spark, feed, output, dates), output)
+
+
+@command
+def export_csv(spark: SparkSession, feed: str, output: str, dates: Dates = None) -> None:
+    """Export the cleaned records as fully quoted CSV."""
+    handovers.csv_export_job(_lines(spark, feed, output, dates), output)
+
+
+@command
+def export_scope_terms(spark: SparkSession, feed: str, output: str, dates: Dates = None) -> None:
+    """Export each company's business scope as a list of terms."""
+    handovers.scope_terms_job(_lines(spark, feed, output, dates, [MASTER_COLLECTION]), output)
+
+
+@command
+def message_fields(spark: SparkSession, messages: str, output: str) -> None:
+    """Reduce the message delivery log to its standard fields."""
+    lines = spark.read.text(messages).selectExpr("value AS raw_line")
+    publish_table(project_messages(lines), output, "messages")
+
+
+@command
+def deliver(spark: SparkSession, source: str, output: str, batch_size: int = 2_000) -> None:
+    """Hand a table of one row per company to a folder, in batches of limited size."""
+    receiver = FolderReceiver(Location(spark, output).uri())
+    deliver_in_batches(_table(spark, source), "ent_id", receiver, batch_size)
+
+
+@command
+def search(spark: SparkSession, index: str, terms: Options, limit: int = 100) -> None:
+    """Show the first rows of the company index that match all the terms."""
+    rows = _index(spark, index)
+    types = dict(rows.dtypes)
+    wanted = (f"CAST({literal(value)} AS {types[name]}) AS {quoted(name)}" for name, value in terms)
+    hits = search_index(rows, spark.range(1).selectExpr(*wanted), "index_id", limit)
+    hits.orderBy("hit_rank").select("hit_rank", "total_hits", "ent_id", "ent_name").show(limit, False)
+
+
+@command
+def preview(spark: SparkSession, store: str, table: str, limit: int = 20) -> None:
+    """Show the first rows of a stored table."""
+    Store(spark, store).read(table).show(limit, vertical=True)
+
+
+@command
+def recommend(
+    spark: SparkSession,
+    feed: str,
+    tree: str,
+    threshold: float,
+    output: str,
+    province: str | None = None,
+    weights: str | None = None,
+    limit: int = NEIGHBOUR_LIMIT,
+    bucket_size: int = BUCKET_SIZE,
+) -> None:
+    """Write the most similar companies of every active company, or of those in one province."""
+    scoring, industries = _scoring(spark, threshold, weights), _table(spark, tree)
+    if province is None:
+        lines = read_feed(spark, feed, SCORED_COLLECTIONS)
+        recommendations.similar_companies_job(lines, industries, scoring, output, limit, bucket_size)
+    else:
+        lines = _lines(spark, feed, output, None, SCORED_COLLECTIONS)
+        recommendations.similar_in_province_job(
+            lines, industries, province, scoring, output, limit, bucket_size
+        )
+
+
+@command
+def recommend_across_sector(
+    spark: SparkSession,
+    feed: str,
+    tree: str,
+    threshold: float,
+    output: str,
+    weights: str | None = None,
+    limit: int = NEIGHBOUR_LIMIT,
+) -> None:
+    """Write the most similar companies from each whole sector; a few may be missed."""
+    lines = _lines(spark, feed, output, None, SCORED_COLLECTIONS)
+    scoring = _scoring(spark, threshold, weights)
+    recommendations.whole_sector_job(lines, _table(spark, tree), scoring, output, limit)
+
+
+@command
+def cluster_peers(
+    spark: SparkSession, feed: str, tree: str, threshold: float, output: str, weights: str | None = None
+) -> None:
+    """Group the companies into clusters that chains of similar pairs connect."""
+    lines = _lines(spark, feed, output, None, SCORED_COLLECTIONS)
+    scoring = _scoring(spark, threshold, weights)
+    recommendations.peer_clusters_job(lines, _table(spark, tree), scoring, output)
+
+
+@command
+def learn_weights(spark: SparkSession, feed: str, tree: str, output: str) -> None:
+    """Fit the weights of the similarity score."""
+    lines = _lines(spark, feed, output, None, SCORED_COLLECTIONS)
+    recommendations.learn_weights_job(lines, _table(spark, tree), output).show()
+
+
+@command
+def learn_sectors(spark: SparkSession, feed: str, tree: str, output: str) -> None:
+    """Train and store the model that tells a sector from a business scope."""
+    lines = _lines(spark, feed, output, None, [MASTER_COLLECTION])
+    recommendations.learn_sectors_job(lines, _table(spark, tree), output)
+
+
+@command
+def predict_sectors(
+    spark: SparkSession, feed: str, model: str, output: str, dates: Dates = None
+) -> None:
+    """Apply a stored sector model to the masters of some loads."""
+    masters = typed_masters(_lines(spark, feed, output, dates, [MASTER_COLLECTION]), ["op_scope"])
+    scopes = masters.where("op_scope IS NOT NULL")
+    publish_table(with_predicted_sector(scopes, PipelineModel.load(model)), output, "predicted_sectors")
+
+
+@command
+def increment(
+    spark: SparkSession,
+    feed: str,
+    dates: Sequence[date],
+    tree: str,
+    rules: str,
+    as_of: date,
+    store: str,
+    initial: str | None = None,
+) -> None:
+    """Upsert the companies of some loads into the stored index."""
+    index_updates.increment_job(
+        read_feed(spark, feed, load_dates=dates),
+        _table(spark, tree),
+        _table(spark, rules),
+        as_of,
+        Store(spark, store),
+        _batch("increment", dates),
+        _table(spark, initial),
+    )
+
+
+@command
+def child_increment(
+    spark: SparkSession,
+    feed: str,
+    dates: Sequence[date],
+    base_load: date,
+    store: str,
+    initial: str | None = None,
+) -> None:
+    """Raise the counters and flags of the stored index for the new documents of some loads."""
+    stored, start = Store(spark, store), _table(spark, initial)
+    columns = stored.read(index_updates.INDEX, start).columns
+    base = loaded_until(clean_lines(read_feed(spark, feed)), base_load)
+    index_updates.remember_base_documents(base, stored, columns)
+    lines, batch = _lines(spark, feed, store, dates), _batch("child increment", dates)
+    index_updates.child_increment_job(lines, columns, stored, batch, start)
+
+
+@command
+def accumulate_counters(
+    spark: SparkSession,
+    feed: str,
+    dates: Sequence[date],
+    as_of: date,
+    store: str,
+    initial: str | None = None,
+) -> None:
+    """Add the counters of some loads' companies to those in the stored index."""
+    lines, batch = _lines(spark, feed, store, dates), _batch("accumulate", dates)
+    index_updates.accumulate_counters_job(
+        lines, as_of, Store(spark, store), batch, _table(spark, initial)
+    )
+
+
+@command
+def refresh_tags(
+    spark: SparkSession, feed: str, tree: str, rules: str, store: str, initial: str | None = None
+) -> None:
+    """Write freshly computed tags into the stored index."""
+    index_updates.refresh_tags_job(
+        _lines(spark, feed, store, None),
+        _table(spark, tree),
+        _table(spark, rules),
+        Store(spark, store),
+        Batch(f"tags {unique_name()}"),
+        _table(spark, initial),
+    )
+
+
+@command
+def propagate_names(
+    spark: SparkSession,
+    feed: str,
+    dates: Sequence[date],
+    index: str,
+    store: str,
+    initial: str | None = None,
+) -> None:
+    """Push the company names of some loads to all stored documents of these companies."""
+    lines, batch = _lines(spark, feed, store, dates, [MASTER_COLLECTION]), _batch("names", dates)
+    index_updates.propagate_names_job(
+        lines, _index(spark, index), Store(spark, store), batch, _table(spark, initial)
+    )
+
+
+@command
+def upsert_contacts(
+    spark: SparkSession, feed: str, dates: Sequence[date], store: str, initial: str | None = None
+) -> None:
+    """Upsert the contacts of some loads into the stored ones, uniting their sources."""
+    lines, batch = _lines(spark, feed, store, dates, ["ent_contacts"]), _batch("contacts", dates)
+    index_updates.upsert_contacts_job(lines, Store(spark, store), batch, _table(spark, initial))
+
+
+@command
+def upsert_websites(
+    spark: SparkSession, feed: str, dates: Sequence[date], store: str, initial: str | None = None
+) -> None:
+    """Upsert the websites of some loads into the stored ones, uniting their lists."""
+    lines, batch = _lines(spark, feed, store, dates, ["ent_website"]), _batch("websites", dates)
+    index_updates.upsert_websites_job(lines, Store(spark, store), batch, _table(spark, initial))
+
+
+@command
+def upsert_masters(spark: SparkSession, feed: str, store: str, dates: Dates = None) -> None:
+    """Apply the pending loads to the master store, replacing whole documents."""
+    lines = _lines(spark, feed, store, dates, [MASTER_COLLECTION])
+    load_updates.upsert_masters_job(lines, Store(spark, store))
+
+
+@command
+def upsert_children(spark: SparkSession, feed: str, store: str, dates: Dates = None) -> None:
+    """Apply the pending loads to the child collections by natural key."""
+    load_updates.upsert_children_job(_lines(spark, feed, store, dates), Store(spark, store))
+
+
+@command
+def patch_documents(
+    spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None
+) -> None:
+    """Apply the pending loads to the child search indexes."""
+    lines = _lines(spark, feed, store, dates)
+    load_updates.patch_documents_job(lines, _index(spark, index), Store(spark, store))
+
+
+@command
+def track_apps(spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None) -> None:
+    """Apply the pending loads to each company's app count, mean rating and downloads."""
+    lines = _lines(spark, feed, store, dates, ["ent_apps"])
+    load_updates.app_figures_job(lines, _index(spark, index), Store(spark, store))
+
+
+@command
+def track_funding(
+    spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None
+) -> None:
+    """Apply the pending loads to each company's funding stage."""
+    lines = _lines(spark, feed, store, dates, ["ent_funding_event"])
+    load_updates.funding_stages_job(lines, _index(spark, index), Store(spark, store))
+
+
+@command
+def recount(
+    spark: SparkSession, feed: str, dates: Sequence[date], base_load: date, as_of: date, store: str
+) -> None:
+    """Merge some loads into the stored records and recount every company from them."""
+    stored = Store(spark, store)
+    load_updates.merge_records_job(_lines(spark, feed, store, dates), stored, _batch("merge", dates))
+    load_updates.recount_job(stored, recount_metrics(as_of).values(), base_load)
+
+
+@command
+def stream_tag_exports(
+    spark: SparkSession, exports: str, feed: str, interval: str | None = None
+) -> None:
+    """Tag export files as they land and add them to the feed."""
+    streams.stream_tag_exports(stream_exports(spark, exports), feed, interval).awaitTermination()
+
+
+@command
+def stream_records(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
+    """Clean and deduplicate the feed into a record table as it arrives."""
+    streams.stream_clean_records(stream_feed(spark, feed), store, interval).awaitTermination()
+
+
+@command
+def stream_masters(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
+    """Keep the typed masters current as the feed arrives."""
+    streams.stream_master_upsert(stream_feed(spark, feed), store, interval=interval).awaitTermination()
+
+
+@command
+def stream_child_increment(
+    spark: SparkSession,
+    feed: str,
+    base_load: date,
+    store: str,
+    initial: str | None = None,
+    interval: str | None = None,
+) -> None:
+    """Raise the counters and flags of the stored index as new documents arrive."""
+    stored, start = Store(spark, store), _table(spark, initial)
+    columns = stored.read(index_updates.INDEX, start).columns
+    base = loaded_until(clean_lines(read_feed(spark, feed)), base_load)
+    index_updates.remember_base_documents(base, stored, columns)
+    arriving = loaded_after(stream_feed(spark, feed), base_load)
+    streams.stream_child_increment(arriving, store, columns, start, interval).awaitTermination()
+
+
+@command
+def stream_activity(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
+    """Count the arriving lines per collection and hour of change."""
+    streams.stream_crawl_activity(stream_feed(spark, feed), store, interval).awaitTermination()

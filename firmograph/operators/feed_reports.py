@@ -148,7 +148,7 @@ def key_histogram(feed: DataFrame) -> DataFrame:
     return join_hot_key(keys, ranks, ["line_count"], "inner")
 
 
-def hot_keys(feed: DataFrame, fraction: float, top: int = 10, seed: int = 0) -> DataFrame:
+def hot_keys(feed: DataFrame, fraction: float = 0.1, top: int = 10, seed: int = 0) -> DataFrame:
     """The heaviest company keys in a random sample of the lines; only the sample is parsed."""
     sampled = aggregate(_keyed_lines(feed.sample(fraction, seed)), ["ent_key"], lines="count(*)")
     heaviest = sampled.orderBy(sampled["lines"].desc(), "ent_key").limit(top)

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from firmograph.plans.ingest import ingest
 from firmograph.similarity import sector_model, weights
 from firmograph.similarity.candidates import BUCKET_SIZE, SCORED_COLLECTIONS, features, with_buckets
-from firmograph.similarity.neighbours import NEIGHBOUR_LIMIT, neighbour_lists, served_lists
+from firmograph.similarity.neighbours import (
+    NEIGHBOUR_LIMIT,
+    neighbour_lists,
+    peer_clusters,
+    served_lists,
+)
 from firmograph.similarity.scoring import Scoring
+from firmograph.similarity.whole_sector import SectorSearch
 from firmograph.sources.folders import Publication
 from firmograph.sources.scratch import materialize
 from firmograph.sources.writers import publish_table
@@ -46,6 +52,22 @@ def similar_in_province_job(
     return publish_table(lists, output, "similar_in_province")
 
 
+def whole_sector_job(
+    lines: DataFrame, tree: DataFrame, scoring: Scoring, output: object, limit: int = NEIGHBOUR_LIMIT
+) -> DataFrame:
+    """Write ``neighbours`` from each company's whole sector to ``output/similar_in_sector``."""
+    lists = SectorSearch(scoring, limit).neighbour_lists(features(lines, tree))
+    return publish_table(lists, output, "similar_in_sector")
+
+
+def peer_clusters_job(
+    lines: DataFrame, tree: DataFrame, scoring: Scoring, output: object
+) -> DataFrame:
+    """Write each candidate's cluster of similar companies to ``output/peer_clusters``."""
+    clusters = peer_clusters(with_buckets(features(lines, tree)), scoring)
+    return publish_table(clusters, output, "peer_clusters")
+
+
 def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: object) -> DataFrame:
     """Train the sector model, and write it and its predictions for all companies with a scope.
 

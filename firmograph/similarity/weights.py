@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal
 from firmograph.operators.grouping import aggregate
-from firmograph.similarity.cosines import common_han
+from firmograph.similarity.cosines import COMMON_HAN
 from firmograph.similarity.scoring import HAND_SET_WEIGHTS, TERMS, paired_terms
 from firmograph.sources.scratch import materialize
 
 
-def ranking_examples(bucketed: DataFrame, per_company: int = 4) -> DataFrame:
+def ranking_examples(
+    bucketed: DataFrame, per_company: int = 4, alphabet: str = COMMON_HAN
+) -> DataFrame:
     """Per example, by how much the peer beats the other in each term, as the array ``lead``.
 
     A company's partners are those that follow it in a shuffled order of its bucket, so examples
@@ -43,7 +45,6 @@ def ranking_examples(bucketed: DataFrame, per_company: int = 4) -> DataFrame:
         .selectExpr("held_out", "company", "inline(partners)")
         .where("peer IS NOT NULL AND other.declared_node != company.declared_node")
     )
-    alphabet = common_han()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
