@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from firmograph.functions.numbers import decimal
 from firmograph.functions.sql import literal, one_of
 from firmograph.functions.text import matches
 
@@ -51,13 +50,6 @@ def strict_date_text(text: str) -> str:
     return f"IF({_starts_like_date(text)}, {written}, {text})"
 
 
-def whole_seconds(text: str) -> str:
-    """A number rounded down exactly; null for other text. Ten plain digits take a shortcut."""
-    plain = f"try_cast({text} AS BIGINT)"
-    is_plain = f"octet_length({text}) = 10 AND string({plain}) = {text}"
-    return f"IF({is_plain}, {plain}, bigint(floor({decimal(text, 38, 27)})))"
-
-
 def epoch_time(seconds: str) -> str:
     """The timestamp for whole epoch seconds from 0 to below 2^31; else null."""
     return f"timestamp_seconds(IF({seconds} >= 0 AND {seconds} < {_EPOCH_LIMIT}, {seconds}, NULL))"

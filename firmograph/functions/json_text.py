@@ -12,9 +12,10 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # The document store's wrappers around ids and numbers.
 _WRAPPER = r'\A\{"\$(?:oid|numberLong|numberDouble)":(?:"(?:[^"\\]+|\\.)*+"|[^"{\[,]*)\}\z'
+_USUAL_ID = r'\A\{"\$oid":"[0-9a-f]{24}"\}\z'
 
 # A Unicode non-character marks the numbers that pass through the reader as strings.
-_MARK = "﷐"
+_MARK = chr(0xFDD0)
 _NEXT_FRAGILE_NUMBER = (
     r'\G((?:"(?:[^"\\]+|\\.)*+"|[^"0-9-]+|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*)'
 )
@@ -83,12 +84,11 @@ def _with_rare_characters(text: str, source: str) -> str:
 
 def unwrapped(value: str) -> str:
     """The content of an ``$oid``, ``$numberLong`` or ``$numberDouble`` wrapper; else the value."""
-    is_wrapper = f"""startswith({value}, '{{"$') AND {value} RLIKE {literal(_WRAPPER)}"""
-    content = f"get(map_values(from_json({value}, 'map<string,string>')), 0)"
-    return f"IF({is_wrapper}, {content}, {value})"
-
-
-def unwrapped_id(value: str) -> str:
-    """Like ``unwrapped``, with a shortcut for the usual id of 24 hexadecimal digits."""
-    usual = literal(r'\A\{"\$oid":"[0-9a-f]{24}"\}\z')
-    return f"IF({value} RLIKE {usual}, substr({value}, 10, 24), {unwrapped(value)})"
+    text = f"get(map_values(from_json({value}, 'map<string,string>')), 0)"
+    bare = f"regexp_extract({value}, ':(?:null|(.*)).', 1)"
+    content = f"""IF(endswith({value}, '"}}'), {text}, {bare})"""
+    return (
+        f"""CASE WHEN NOT startswith({value}, '{{"$') THEN {value} """
+        f"WHEN {value} RLIKE {literal(_USUAL_ID)} THEN substr({value}, 10, 24) "
+        f"WHEN {value} RLIKE {literal(_WRAPPER)} THEN {content} ELSE {value} END"
+    )

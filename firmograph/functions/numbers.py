@@ -1,5 +1,6 @@
 """Strict number parsing: what is not spelled as a number gives null, never NaN or an error."""
 
+from firmograph.functions.sql import literal
 from firmograph.functions.text import matches
 
 _INTEGER = "[+-]?[0-9]+"
@@ -28,6 +29,15 @@ def decimal(text: str, precision: int, scale: int) -> str:
     return f"IF({matches(text, _NUMBER)}, {exact}, NULL)"
 
 
+def rounded_down(text: str) -> str:
+    """The whole number at or below a decimal number.
+
+    A plain fraction is cut off as text, so that a long run of nines cannot round up.
+    """
+    digits = literal(rf"\A(?:[0-9]++(?=(?:\.[0-9]*)?\z)|{_NUMBER}\z)")
+    return f"floor(double(regexp_substr({text}, {digits})))"
+
+
 def digit_count(value: str) -> str:
     """The number of digits in the integer part of a number, sign ignored; zero has one."""
     return f"length(string(abs(bigint({value}))))"

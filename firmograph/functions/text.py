@@ -4,17 +4,19 @@ import re
 
 from firmograph.functions.sql import literal
 
-_WHITE_SPACE = literal("".join(map(chr, range(0x21))))
+_VISIBLE = literal(r"[^\x00-\x20]")
+_OUTER_SPACE = literal(r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z")
 
 
 def trimmed(text: str) -> str:
-    """The text without white space at either end."""
-    return f"btrim({text}, {_WHITE_SPACE})"
+    """The text without white space at either end. Its outer characters usually show there is none."""
+    is_trimmed = f"{text} >= '!' AND substr({text}, -1) >= '!'"
+    return f"IF({is_trimmed}, {text}, regexp_replace({text}, {_OUTER_SPACE}, ''))"
 
 
 def has_text(text: str) -> str:
     """Whether there is more than white space; never null. The first byte usually decides."""
-    return f"coalesce({text} >= '!' OR {trimmed(text)} != '', false)"
+    return f"coalesce({text} >= '!' OR {text} RLIKE {_VISIBLE}, false)"
 
 
 def non_blank(text: str) -> str:

@@ -60,7 +60,7 @@ def record_bundles(lines: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
         "collection",
         "fields AS document",
         "octet_length(concat_ws(' ', map_keys(fields), map_values(fields))) AS bytes",
-        "xxhash64(map_entries(fields)) AS scatter",
+        "record_id.high AS scatter",
     )
     return _pack(materialize(documents, "records"), _HAS_MASTER, piece_bytes)
 

@@ -17,7 +17,6 @@ from firmograph.operators.records import (
     of_collections,
     owned_by,
     record_envelopes,
-    with_record_id,
 )
 
 # The classes of tenders: construction, public procurement, land, drugs, state assets, mining;
@@ -167,7 +166,7 @@ def contact_documents(lines: DataFrame, rules: DataFrame) -> DataFrame:
     Contacts are numbered from 0 within their company, in an order that follows from their values.
     """
     known_type = one_of("fields.type", map(str, CONTACT_TYPES))
-    contacts = with_record_id(of_collections(lines, [CONTACTS])).selectExpr(
+    contacts = of_collections(lines, [CONTACTS]).selectExpr(
         "ent_id",
         "record_id",
         "doc_id",

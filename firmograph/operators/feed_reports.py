@@ -9,7 +9,7 @@ from firmograph.functions.text import has_text, non_blank
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
 from firmograph.operators.parsing import document_field, parse_lines, screen_lines
-from firmograph.operators.records import IS_MASTER, with_record_id
+from firmograph.operators.records import IS_MASTER
 from firmograph.sources.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def _accepted(feed: DataFrame) -> DataFrame:
 
 def stage_counts(feed: DataFrame) -> DataFrame:
     """How many rows are left after each stage from raw lines to companies, from one pass."""
-    lines = with_record_id(screen_lines(feed).select("reason", "collection", "ent_id", "fields"))
+    lines = screen_lines(feed)
     record = f"IF(reason IS NULL, struct(ent_id, {IS_MASTER} AS is_master, collection, record_id), NULL)"
     records = aggregate(
         lines,
@@ -100,7 +100,7 @@ def duplicate_report(feed: DataFrame) -> DataFrame:
     Lines nest in records and records in documents, so each count is one step up from the last.
     Only digests are shuffled, and each step starts from rows that are already distinct.
     """
-    lines = with_record_id(_accepted(feed).select("collection", "doc_id", "raw_line", "fields"))
+    lines = _accepted(feed)
     document = ["collection", "doc_id"]
     texts = aggregate(
         lines, [*document, "record_id", "unhex(md5(raw_line)) AS line_id"], lines="count(*)"

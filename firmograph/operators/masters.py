@@ -5,7 +5,7 @@ id, then the value itself. A blank in a newer record never erases an older value
 ordinary aggregate, so it runs before the shuffle too, and its result can be merged again.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,14 @@ from firmograph.operators.records import IS_MASTER
 
 NEWEST = ("record_time", "doc_id")
 
+# The same order as a text that ends in its only space. With this stamp in front of a value, a plain
+# maximum finds the newest one, which for dozens of fields is far cheaper than comparing structs.
+_STAMP = (
+    "concat(coalesce(string(unix_seconds(record_time) + 10000000000), '0'), "
+    "coalesce(hex(doc_id), ''), ' ')"
+)
+TEXTS_WITHOUT_STAMPS = "transform(stamped, text -> substr(text, instr(text, ' ') + 1)) AS texts"
+
 # The fields of the business register that a profile keeps.
 REGISTRY_FIELDS = tuple(
     """
@@ -81,31 +89,33 @@ def _typed(column: str, text: str) -> str:
     return f"{_CONVERSIONS.get(MASTER_COLUMNS[column], str)(text)} AS {quoted(column)}"
 
 
-def dated_values(lines: DataFrame, columns: Iterable[str] = MASTER_COLUMNS) -> DataFrame:
-    """For each master line and column, its value together with the line's age; null if absent."""
+def stamped_masters(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per company, ``stamped``: for each of the columns its newest text, with the stamp in front."""
+    masters = lines.where(IS_MASTER).selectExpr("ent_id", "fields", f"{_STAMP} AS stamp")
+    newest = (f"max(concat(stamp, fields[{literal(MASTER_COLUMNS[name])}]))" for name in columns)
+    return aggregate(masters, ["ent_id"], stamped=f"array({', '.join(newest)})")
 
-    def dated(column: str) -> str:
-        value = f"fields[{literal(MASTER_COLUMNS[column])}]"
-        with_age = f"struct({', '.join(NEWEST)}, {value} AS value)"
-        return f"IF({value} IS NULL, NULL, {with_age}) AS {quoted(column)}"
 
-    return lines.where(IS_MASTER).selectExpr("ent_id", *map(dated, columns))
+def merge_stamped(masters: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merge several ``stamped_masters`` of each company, as if their lines had come together."""
+    newest = (f"max(stamped[{at}])" for at in range(len(columns)))
+    return aggregate(masters, ["ent_id"], stamped=f"array({', '.join(newest)})")
 
 
-def newest_values(dated: DataFrame) -> DataFrame:
-    """Reduce ``dated_values`` to one row per company. The result can be merged with more."""
-    return aggregate(dated, ["ent_id"], **{n: f"max({quoted(n)})" for n in dated.columns[1:]})
+def typed_columns(columns: Sequence[str]) -> dict[str, str]:
+    """For each column of a typed master, its expression over the array ``texts``."""
+    return {name: _typed(name, f"texts[{at}]") for at, name in enumerate(columns)}
 
 
-def typed_columns(columns: Iterable[str]) -> list[str]:
-    """The expressions that turn ``newest_values`` into the columns of a typed master."""
-    return [_typed(column, f"{quoted(column)}.value") for column in columns]
+def master_texts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per company, the merged ``texts`` of the columns: one value, cheap to carry through joins."""
+    return stamped_masters(lines, columns).selectExpr("ent_id", TEXTS_WITHOUT_STAMPS)
 
 
 def typed_masters(lines: DataFrame, columns: Iterable[str] = MASTER_COLUMNS) -> DataFrame:
     """One row per company: ``ent_id`` and the given ``MASTER_COLUMNS``, null if absent or bad."""
     columns = list(columns)
-    return newest_values(dated_values(lines, columns)).selectExpr("ent_id", *typed_columns(columns))
+    return master_texts(lines, columns).selectExpr("ent_id", *typed_columns(columns).values())
 
 
 def master_fields(lines: DataFrame, *also_by: str) -> DataFrame:

@@ -138,7 +138,7 @@ def funding() -> list[Metric]:
     event, holding = Source("ent_funding_event"), Source("ent_invest_company")
     dated = event.own("struct(fields.pubDate, fields.stag AS stag)", "fields.pubDate IS NOT NULL")
     return [
-        event.metric("stag", f"max({dated}).stag"),
+        event.text_metric("stag", f"max({dated}).stag"),
         event.count("financing_count"),
         holding.count("branch_count", "fields.brunch IS NOT NULL AND fields.isBrunch = '1'"),
         holding.flag("no_invest", "fields.brunch IS NOT NULL AND fields.isBrunch = '0'"),
@@ -197,7 +197,7 @@ def recruiting(as_of: date) -> list[Metric]:
         post.mean("salary_avg", f"coalesce({low} / 2 + {high} / 2, {low}, {high})"),
         post.count("post_count"),
         post.total("recruit_count", openings),
-        post.metric("days_since_post", age_in_days(f"max({post.own('fields.rdate')})", as_of)),
+        post.metric("days_since_post", f"min({post.own(age_in_days('fields.rdate', as_of))})"),
         post.count("ltm_post_count", this_quarter),
         post.total("ltm_job_count", f"IF({this_quarter}, {openings}, 0)"),
         post.over_items("recruit_title_lm", recent_title, listed(titles)),
@@ -217,7 +217,7 @@ def website(as_of: date) -> list[Metric]:
     since = f"coalesce({first_registered('fields.ipList')}, {first_registered('fields.icpList')})"
     years = f"int(ceil({age_in_days(since, as_of)} / {YEAR}))"
     return [
-        site.metric("domain", last_present(site.own("fields.domain"), NEWEST)),
+        site.text_metric("domain", last_present(site.own("fields.domain"), NEWEST)),
         site.flag("no_domain", "fields.domain IS NOT NULL"),
         site.flag("no_online_service", "fields.mCc = '1'"),
         site.flag("no_https", "fields.mHttps = '1'"),
@@ -236,7 +236,7 @@ def website_products() -> Metric:
         f"NOT contains(fields.domainKeyword, {literal(KEYWORD_PLACEHOLDER)})",
     )
     order = (*NEWEST, "fields.domainKeyword")
-    return site.metric("website_products", last_present(first_two, order))
+    return site.text_metric("website_products", last_present(first_two, order))
 
 
 def profile_metrics(as_of: date) -> dict[str, Metric]:

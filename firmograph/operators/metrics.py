@@ -1,7 +1,7 @@
 """Per-company metrics over the records of the child collections.
 
 Any number of metrics over any number of collections cost one pass: records are reduced to the
-fields that the metrics read, freed of repeats, and folded by a single partial aggregate. Nothing
+fields that the metrics read, freed of repeats, and folded by partial aggregates. Nothing
 is grouped by company before it has been aggregated, so a huge company is no hot spot.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from firmograph.functions.sql import literal
+from firmograph.functions.sql import literal, one_of
 from firmograph.functions.text import listed
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.parsing import computed_once
@@ -25,7 +25,8 @@ class Metric:
     ``aggregate`` runs over all the records of a company, reading ``fields.name``. If ``item`` is
     set, it runs instead over that expression's distinct values, as ``item`` and ``repeats``.
     ``default`` replaces a null result. Flags and counts keep the condition that a record must meet
-    in ``when``, so that they can also be maintained document by document.
+    in ``when``, so that they can also be maintained document by document. ``keeps_text`` marks an
+    aggregate whose running value is more than a number.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Metric:
     default: int | None = None
     when: str = "true"
     item: str | None = None
+    keeps_text: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,9 @@ class Source:
     def metric(self, name: str, aggregate: str) -> Metric:
         return Metric(name, self.collection, aggregate)
 
+    def text_metric(self, name: str, aggregate: str) -> Metric:
+        return Metric(name, self.collection, aggregate, keeps_text=True)
+
     def flag(self, name: str, when: str = "true") -> Metric:
         """If any record meets the condition, an ``is_`` flag is 1 and a ``no_`` flag is 0."""
         raised = raised_value(name)
@@ -66,7 +71,7 @@ class Source:
 
     def value_set(self, name: str, value: str, when: str = "true") -> Metric:
         """The distinct values, sorted and separated by commas; null if there are none."""
-        return self.metric(name, listed(f"sort_array(collect_set({self.own(value, when)}))"))
+        return self.text_metric(name, listed(f"sort_array(collect_set({self.own(value, when)}))"))
 
     def over_items(self, name: str, item: str, aggregate: str) -> Metric:
         return Metric(name, self.collection, aggregate, item=item)
@@ -90,9 +95,14 @@ def with_metrics(companies: DataFrame, lines: DataFrame, metrics: Iterable[Metri
         wanted[metric.collection] |= fields_read_by(metric.aggregate, metric.item or "")
     records = records_with_fields(lines, wanted)
 
+    # Numbers alone are folded in compiled code with fixed buffers, many times faster than texts.
+    numbers = [metric for metric in metrics if not (metric.item or metric.keeps_text)]
+    texts = [metric for metric in metrics if metric.keeps_text]
     results = [_over_items(records, metric) for metric in metrics if metric.item]
-    if plain := {metric.name: metric.aggregate for metric in metrics if not metric.item}:
-        results.append(aggregate(records, ["ent_id"], **plain))
+    if numbers:
+        results.append(_per_company(records, numbers))
+    if texts:
+        results.append(_per_company(_own_records(records, texts), texts))
     for result in results:
         companies = companies.join(result, "ent_id", "left")
     return companies.selectExpr(
@@ -106,11 +116,19 @@ def _with_default(metric: Metric) -> str:
     return f"coalesce({metric.name}, {metric.default}) AS {metric.name}"
 
 
-def _over_items(records: DataFrame, metric: Metric) -> DataFrame:
+def _per_company(rows: DataFrame, metrics: list[Metric]) -> DataFrame:
+    return aggregate(rows, ["ent_id"], **{metric.name: metric.aggregate for metric in metrics})
+
+
+def _own_records(records: DataFrame, metrics: list[Metric]) -> DataFrame:
     """Filter above the records' shuffle, not below, so that all aggregates share that shuffle."""
-    own = computed_once(records, own=f"collection = {literal(metric.collection)}").where("own")
-    items = aggregate(own, ["ent_id", f"{metric.item} AS item"], repeats="count(*)")
-    return aggregate(items, ["ent_id"], **{metric.name: metric.aggregate})
+    collections = sorted({metric.collection for metric in metrics})
+    return computed_once(records, own=one_of("collection", collections)).where("own")
+
+
+def _over_items(records: DataFrame, metric: Metric) -> DataFrame:
+    keys = ["ent_id", f"{metric.item} AS item"]
+    return _per_company(aggregate(_own_records(records, [metric]), keys, repeats="count(*)"), [metric])
 
 
 def company_metrics(lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:

@@ -10,6 +10,8 @@ A *clean line* is what all company jobs start from. It has these columns:
     the document's times; the record time is the second, else the first
 ``fields``
     all cleaned fields as a map of texts; blank and invalid ones are absent
+``record_id``
+    128 bits that are equal for lines with equal fields, however their keys were ordered or spaced
 
 Everything here works line by line, so it serves batches and streams alike. A filter on
 ``collection`` or ``load_date`` runs before any JSON is parsed, and ``fields`` is only computed
@@ -24,16 +26,15 @@ from firmograph.functions.dates import (
     is_date_field,
     lenient_date,
     utc_text,
-    whole_seconds,
 )
 from firmograph.functions.json_text import (
     as_written,
     json_with_end_mark,
     sole_value,
     unwrapped,
-    unwrapped_id,
     without_repeated_keys,
 )
+from firmograph.functions.numbers import rounded_down
 from firmograph.functions.sql import literal, mapped, snake_case
 from firmograph.functions.text import has_text, non_blank, trimmed
 
@@ -64,8 +65,11 @@ CLEAN_COLUMNS = (
     "updated_at",
     "record_time",
     "fields",
+    "record_id",
 )
 
+_ENVELOPE = ("_id", "entId", *EPOCH_FIELDS, *REQUIRED_FIELDS.values())
+
 TAG = trimmed("substring_index(raw_line, '|', 1)")
 _BODY = "substr(raw_line, instr(raw_line, '{'))"
 IS_TAGGED = "collection != '' AND NOT contains(collection, '{') AND contains(raw_line, '{')"
@@ -81,17 +85,24 @@ def computed_once(frame: DataFrame, **columns: str) -> DataFrame:
     return frame.selectExpr("*", f"inline_outer(array(named_struct({named})))")
 
 
-def with_document(frame: DataFrame, text: str, value_type: str = "string") -> DataFrame:
-    """Add ``document``: the top-level values by key if the text is one JSON object, else null."""
+def _read_json(frame: DataFrame, text: str, value_type: str) -> DataFrame:
     marked = json_with_end_mark(text, f"map<string,{value_type}>")
-    read = frame.selectExpr("*", f"{marked} AS marked")
-    return computed_once(read, document=sole_value("marked"))
+    return frame.selectExpr("*", f"{marked} AS marked")
+
+
+def _read_bodies(feed: DataFrame, value_type: str) -> DataFrame:
+    tagged = feed.selectExpr("*", f"{TAG} AS collection", f"{_BODY} AS body")
+    return _read_json(tagged, f"IF({IS_TAGGED}, body, NULL)", value_type)
+
+
+def with_document(frame: DataFrame, text: str) -> DataFrame:
+    """Add ``document``: the top-level values by key if the text is one JSON object, else null."""
+    return computed_once(_read_json(frame, text, "string"), document=sole_value("marked"))
 
 
 def parse_lines(feed: DataFrame, value_type: str = "string") -> DataFrame:
     """Add ``collection``, ``body`` and the uncleaned ``document``, which is null if malformed."""
-    tagged = feed.selectExpr("*", f"{TAG} AS collection", f"{_BODY} AS body")
-    return with_document(tagged, f"IF({IS_TAGGED}, body, NULL)", value_type)
+    return computed_once(_read_bodies(feed, value_type), document=sole_value("marked"))
 
 
 def document_field(name: str) -> str:
@@ -99,42 +110,34 @@ def document_field(name: str) -> str:
     return unwrapped(f"document[{literal(name)}]")
 
 
-def document_texts(**known: str) -> str:
-    """All values of the ``document`` column as written, with their wrappers opened.
-
-    Fields whose text is at hand already are taken from the expressions in ``known``.
-    """
-    text = as_written("name", "raw", "body")
-    written = (
-        f"transform_values({without_repeated_keys('document')}, "
-        f"(name, raw) -> {mapped('name', known, text)})"
-    )
-    return f"transform_values({written}, (name, written) -> {unwrapped('written')})"
+def _envelope(name: str) -> str:
+    return f"envelope[{_ENVELOPE.index(name)}]"
 
 
 def _clean_fields() -> str:
     times = {name: utc_text(snake_case(name)) for name in EPOCH_FIELDS}
-    texts = document_texts(_id="doc_id", **times)
+    is_usual_id = """name = '_id' AND raw = concat('{"$oid":"', doc_id, '"}')"""
+    written = mapped("name", times, f"IF({is_usual_id}, doc_id, {as_written('name', 'raw', 'body')})")
+    fields = f"transform_values({without_repeated_keys('document')}, (name, raw) -> {written})"
+    fields = f"transform_values({fields}, (name, written) -> {unwrapped('written')})"
     cleaned = f"IF({is_date_field('name')}, string({lenient_date('text')}), text)"
-    return (
-        f"map_filter(transform_values({texts}, (name, text) -> {cleaned}), "
-        f"(name, cleaned) -> {has_text('cleaned')})"
-    )
+    fields = f"transform_values({fields}, (name, text) -> {cleaned})"
+    return f"map_filter({fields}, (name, cleaned) -> {has_text('cleaned')})"
 
 
 def _rejection_reason() -> str:
     bad_time = " OR ".join(
-        f"{snake_case(name)} IS NULL AND {has_text(name)}" for name in EPOCH_FIELDS
+        f"{snake_case(name)} IS NULL AND {_envelope(name)} IS NOT NULL" for name in EPOCH_FIELDS
     )
     incomplete = " OR ".join(
-        f"collection = {literal(collection)} AND NOT {has_text(name)}"
+        f"collection = {literal(collection)} AND {_envelope(name)} IS NULL"
         for collection, name in REQUIRED_FIELDS.items()
     )
     return (
         "CASE WHEN document IS NULL THEN 'malformed' "
         f"WHEN {bad_time} THEN 'bad_time' "
-        f"WHEN NOT {has_text('entId')} THEN 'no_key' "
-        f"WHEN entId = {literal(PLACEHOLDER_ID)} THEN 'sentinel' "
+        f"WHEN {_envelope('entId')} IS NULL THEN 'no_key' "
+        f"WHEN {_envelope('entId')} = {literal(PLACEHOLDER_ID)} THEN 'sentinel' "
         f"WHEN {incomplete} THEN 'missing_field' END"
     )
 
@@ -145,25 +148,29 @@ def screen_lines(feed: DataFrame) -> DataFrame:
     The reason is the first that applies of ``malformed``, ``bad_time``, ``no_key``, ``sentinel``
     (the placeholder id) and ``missing_field``.
     """
-    checked_fields = ("entId", *EPOCH_FIELDS, *REQUIRED_FIELDS.values())
-    opened = parse_lines(feed).selectExpr(
+    raw = ", ".join(f"get(marked, 0)[{literal(name)}]" for name in _ENVELOPE)
+    texts = f"transform(array({raw}), raw -> {unwrapped('raw')})"
+    opened = _read_bodies(feed, "string").selectExpr(
         "*",
-        f"{unwrapped_id('document._id')} AS _id",
-        *(f"{document_field(name)} AS {name}" for name in checked_fields),
+        f"{sole_value('marked')} AS document",
+        f"transform({texts}, text -> {non_blank('text')}) AS envelope",
     )
     timed = opened.selectExpr(
-        "*", *(f"{whole_seconds(name)} AS {name}Seconds" for name in EPOCH_FIELDS)
-    ).selectExpr(
-        "*", *(f"{epoch_time(name + 'Seconds')} AS {snake_case(name)}" for name in EPOCH_FIELDS)
-    )
+        "*", *(f"{rounded_down(_envelope(name))} AS {name}" for name in EPOCH_FIELDS)
+    ).selectExpr("*", *(f"{epoch_time(name)} AS {snake_case(name)}" for name in EPOCH_FIELDS))
     judged = computed_once(
         timed,
         reason=_rejection_reason(),
-        ent_id="entId",
-        doc_id=non_blank("_id"),
+        ent_id=_envelope("entId"),
+        doc_id=_envelope("_id"),
         record_time="coalesce(updated_at, created_at)",
     )
-    return judged.selectExpr("*", f"{_clean_fields()} AS fields")
+    hashes = "struct(xxhash64(entries) AS high, xxhash64(size(entries), entries) AS low)"
+    return (
+        judged.selectExpr("*", f"{_clean_fields()} AS fields")
+        .selectExpr("*", "sort_array(map_entries(fields)) AS entries")
+        .selectExpr("*", f"{hashes} AS record_id")
+    )
 
 
 def accepted_lines(screened: DataFrame) -> DataFrame:

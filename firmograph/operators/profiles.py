@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.sql import literal, quoted
 from firmograph.functions.text import trimmed
 from firmograph.operators.industries import with_industry
-from firmograph.operators.masters import MASTER_COLUMNS, typed_masters
+from firmograph.operators.masters import MASTER_COLUMNS, master_texts, typed_columns, typed_masters
 from firmograph.operators.metric_catalog import profile_metrics, website_products
 from firmograph.operators.metrics import with_metrics
 from firmograph.operators.org_types import with_org_type
@@ -104,15 +104,22 @@ def company_profiles(
         raise ValueError(f"no such profile columns: {', '.join(sorted(unknown))}")
     needed = _with_inputs(columns)
 
-    profiles = typed_masters(lines, [name for name in MASTER_COLUMNS if name in needed])
-    if "industry_category" in needed:
-        profiles = with_industry(profiles, tree)
-    if "agent_type" in needed:
-        profiles = with_org_type(profiles, rules)
+    master_columns = [name for name in MASTER_COLUMNS if name in needed]
+    typed = typed_columns(master_columns)
+    profiles = master_texts(lines, master_columns)
+    for name, classify, dictionary in (
+        ("industry_category", with_industry, tree),
+        ("agent_type", with_org_type, rules),
+    ):
+        if name in needed:
+            with_inputs = profiles.selectExpr("*", *(typed[column] for column in _INPUTS[name]))
+            profiles = classify(with_inputs, dictionary).drop(*_INPUTS[name])
+
     metrics = [metric for name, metric in profile_metrics(as_of).items() if name in needed]
     if "products" in needed:
         metrics.append(website_products())
-    return with_metrics(profiles, lines, metrics).selectExpr(
+    profiles = with_metrics(profiles, lines, metrics).selectExpr("*", *typed.values())
+    return profiles.selectExpr(
         "ent_id", *(f"{_DERIVED.get(name, quoted(name))} AS {quoted(name)}" for name in columns)
     )
 

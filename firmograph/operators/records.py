@@ -20,8 +20,6 @@ IS_MASTER = f"collection = {literal(MASTER_COLLECTION)}"
 
 FIELD_LIST_TYPE = "array<struct<name:string,value:string>>"
 
-_SORTED_FIELDS = "sort_array(map_entries(fields))"
-
 
 def of_collections(lines: DataFrame, collections: Iterable[str]) -> DataFrame:
     """The lines of the given collections."""
@@ -48,20 +46,14 @@ def fields_read_by(*expressions: str) -> set[str]:
     return set(re.findall(r"\bfields\.(\w+)", " ".join(expressions)))
 
 
-def with_record_id(lines: DataFrame) -> DataFrame:
-    """Add ``record_id``: 128 bits that are equal for lines with equal fields, in any order."""
-    hashes = "struct(xxhash64(entries) AS high, xxhash64(size(entries), entries) AS low)"
-    with_entries = lines.selectExpr("*", f"{_SORTED_FIELDS} AS entries")
-    return with_entries.selectExpr(*lines.columns, f"{hashes} AS record_id")
-
-
 def distinct_records(lines: DataFrame) -> DataFrame:
     """One row per record, with all its fields, its first ``load_date`` and its ``copies``.
 
     Lines are grouped by their content, so even the largest company spreads over all tasks.
     """
-    envelope = ["collection", "ent_id", "doc_id", "created_at", "updated_at", "record_time"]
-    keys = [*envelope, f"{_SORTED_FIELDS} AS entries"]
+    times = ("created_at", "updated_at", "record_time")
+    envelope = ("collection", "ent_id", "doc_id", "record_id", *times)
+    keys = [*envelope, "sort_array(map_entries(fields)) AS entries"]
     records = aggregate(lines, keys, load_date="min(load_date)", copies="count(*)")
     return records.selectExpr(
         *envelope, "load_date", "map_from_entries(entries) AS fields", "copies"
@@ -74,7 +66,7 @@ def record_envelopes(lines: DataFrame, *extra: str) -> DataFrame:
     Repeats are recognised by ``record_id``, so the bulk of a record is never shuffled.
     """
     envelope = ("collection", "ent_id", "doc_id", "record_id", "updated_at", "record_time")
-    return with_record_id(lines).selectExpr(*envelope, *extra).distinct()
+    return lines.selectExpr(*envelope, *extra).distinct()
 
 
 def records_with_fields(lines: DataFrame, wanted: Mapping[str, Collection[str]]) -> DataFrame:

@@ -16,7 +16,7 @@ from firmograph.functions.sql import mapped, quoted
 from firmograph.operators.grouping import aggregate, keep_last
 from firmograph.operators.joins import join_hot_key
 from firmograph.operators.profiles import PROFILE_COLUMNS, REGISTRY_COLUMNS
-from firmograph.operators.records import of_collections, owned_by, with_record_id
+from firmograph.operators.records import of_collections, owned_by
 from firmograph.sources.tables import ICP_LIST_TYPE, IP_LIST_TYPE, SOURCES_TYPE
 
 
@@ -145,7 +145,7 @@ def keyed_children(lines: DataFrame) -> DataFrame:
         return f"IF(fields.{key.required or key.fields[0]} IS NULL, NULL, concat_ws('|', {values}))"
 
     natural_key = mapped("collection", {name: key_text(key) for name, key in NATURAL_KEYS.items()})
-    keyed = with_record_id(of_collections(lines, NATURAL_KEYS)).selectExpr(
+    keyed = of_collections(lines, NATURAL_KEYS).selectExpr(
         "collection",
         "ent_id",
         f"explode_outer(array({natural_key})) AS natural_key",

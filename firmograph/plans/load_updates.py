@@ -27,7 +27,7 @@ from firmograph.operators.masters import (
     typed_master_fields,
 )
 from firmograph.operators.metrics import Metric, with_metrics
-from firmograph.operators.records import IS_MASTER, distinct_records, owned_by, with_record_id
+from firmograph.operators.records import IS_MASTER, distinct_records, owned_by
 from firmograph.sources.scratch import materialize
 from firmograph.sources.store import Batch, Part, Store
 
@@ -119,7 +119,7 @@ def funding_stages_job(lines: DataFrame, index: DataFrame, store: Store) -> Data
 
 def write_unseen_records(lines: DataFrame, store: Store) -> Part:
     """Write those records of the lines that the store's ``records`` do not hold yet."""
-    records = with_record_id(distinct_records(lines).drop("copies"))
+    records = distinct_records(lines).drop("copies")
     if store.has("records"):
         keys = ["collection", "record_id"]
         unseen = not_yet_in(materialize(records, "records"), store.read("records"), keys)
@@ -154,5 +154,5 @@ def recount_job(
     masters = typed_master_fields(store.read("master_fields"), columns)
     counted = masters.join(aggregate(later, ["ent_id"], added="count(*)"), "ent_id", "left")
     companies = counted.selectExpr("* EXCEPT (added)", "coalesce(added, 0) AS added_records")
-    store.replace("recounted", with_metrics(companies, records.drop("record_id"), metrics))
+    store.replace("recounted", with_metrics(companies, records, metrics))
     return store.read("recounted")

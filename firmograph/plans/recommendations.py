@@ -89,6 +89,6 @@ def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: object) -> Data
 
 def learn_weights_job(lines: DataFrame, tree: DataFrame, output: object) -> DataFrame:
     """Fit the weights of the score, and write them to ``output/similarity_weights``."""
-    examples = weights.ranking_examples(with_buckets(features(lines, tree)))
+    examples = weights.ranking_examples(features(lines, tree))
     report = weights.weight_report(examples, weights.fit_weights(examples))
     return publish_table(report, output, "similarity_weights")

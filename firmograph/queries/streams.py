@@ -48,7 +48,7 @@ def stream_master_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed masters that the stream has merged."""
     path, feed = scratch_folder(spark, "masters"), stream_table(spark, sf_dir, "feed_lines")
     jobs.stream_master_upsert(feed, path, STREAMED_MASTER_COLUMNS).awaitTermination()
-    return Store(spark, path).read("typed_masters").drop("newest")
+    return Store(spark, path).read("typed_masters").drop("stamped")
 
 
 def stream_child_increment(spark: SparkSession, sf_dir: str) -> DataFrame:

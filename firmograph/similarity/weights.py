@@ -1,10 +1,12 @@
 """Fitting the weights of the score to data, so that true peers rank first.
 
-Companies are *peers* if they declare the same industry, which the score itself never sees. An
-example sets a company against one peer and one other company of its sector. Logistic regression
-on the differences of their terms finds the weights that most often put the peer first.
+Companies are *peers* if the industries they declare, which the score never sees, lie in the same
+division, the level below the sector. An example sets a company against one peer and one other
+company, taken in turn from its own sector and from the whole market. Logistic regression on the
+differences of their terms finds the weights that most often put the peer first.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -19,31 +21,42 @@ from firmograph.similarity.cosines import COMMON_HAN
 from firmograph.similarity.scoring import HAND_SET_WEIGHTS, TERMS, paired_terms
 from firmograph.sources.scratch import materialize
 
+_SHARD_ROWS = 20_000
+
 
 def ranking_examples(
-    bucketed: DataFrame, per_company: int = 4, alphabet: str = COMMON_HAN
+    features: DataFrame, per_company: int = 4, alphabet: str = COMMON_HAN
 ) -> DataFrame:
     """Per example, by how much the peer beats the other in each term, as the array ``lead``.
 
-    A company's partners are those that follow it in a shuffled order of its bucket, so examples
-    grow in proportion to the companies. A fifth of the companies are ``held_out``, and meet only
-    each other.
+    Companies are dealt into shards of bounded size, and a company's partners are those that follow
+    it in a shuffled order of its shard; so examples grow in proportion to the companies. A fifth
+    of the companies are ``held_out``, and meet only each other.
     """
-    labelled = bucketed.where("declared_node IS NOT NULL").selectExpr(
-        *("ent_id", "sector", "bucket", "declared_node"),
+    labelled = materialize(features.where("declared_industry IS NOT NULL"), "labelled")
+    shards = max(1, math.ceil(labelled.count() / _SHARD_ROWS))
+    division = "substring_index(declared_industry, ',', 2) AS division"
+    dealt = labelled.selectExpr(
+        *("ent_id", "sector", division),
+        f"pmod(xxhash64(ent_id), {shards}) AS shard",
         "pmod(xxhash64('held out', ent_id), 5) = 0 AS held_out",
-        f"struct(declared_node, {', '.join(TERMS)}) AS company",
-    )
-    bucket = "PARTITION BY sector, bucket, held_out"
+        f"struct({division}, {', '.join(TERMS)}) AS company",
+    ).repartition("shard", "held_out")
+
+    def follower(distance: int, *same: str) -> str:
+        group = ", ".join(("shard", "held_out", *same))
+        shuffled = f"xxhash64({literal(group)}, ent_id)"
+        return f"lead(company, {distance}) OVER (PARTITION BY {group} ORDER BY {shuffled})"
+
     partners = ", ".join(
-        f"struct(lead(company, {n}) OVER ({bucket}, declared_node ORDER BY xxhash64(1, ent_id)) "
-        f"AS peer, lead(company, {n}) OVER ({bucket} ORDER BY xxhash64(2, ent_id)) AS other)"
+        f"struct({follower(n, 'division')} AS peer, "
+        f"{follower(n, 'sector') if n % 2 else follower(n)} AS other)"
         for n in range(1, per_company + 1)
     )
     triples = (
-        labelled.selectExpr("held_out", "company", f"array({partners}) AS partners")
+        dealt.selectExpr("held_out", "company", f"array({partners}) AS partners")
         .selectExpr("held_out", "company", "inline(partners)")
-        .where("peer IS NOT NULL AND other.declared_node != company.declared_node")
+        .where("peer IS NOT NULL AND other.division != company.division")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +84,12 @@ def fit_weights(examples: DataFrame) -> dict[str, float]:
         tol=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(TERMS), [0.0] * len(TERMS)),
     )
-    fitted = regression.fit(both_ways.withColumn("features", array_to_vector("lead"))).coefficients
-    if not fitted.values.any():
+    model = regression.fit(both_ways.withColumn("features", array_to_vector("lead")))
+    fitted = model.coefficients.toArray()
+    if not fitted.any():
         return dict(HAND_SET_WEIGHTS)
-    scaled = fitted.values * sum(HAND_SET_WEIGHTS.values()) / fitted.values.sum()
-    return dict(zip(TERMS, scaled.round(4).tolist()))
+    scaled = fitted * sum(HAND_SET_WEIGHTS.values()) / fitted.sum()
+    return dict(zip(TERMS, scaled.round(4).tolist(), strict=True))
 
 
 def weight_report(examples: DataFrame, learned: Mapping[str, float]) -> DataFrame:

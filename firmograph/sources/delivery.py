@@ -7,6 +7,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -53,12 +54,16 @@ def deliver_in_batches(rows: DataFrame, key: str, receiver: Receiver, batch_size
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Keeps each batch as one JSON file in a shared folder; a repeated batch leaves no trace."""
+    """Keeps each batch as one JSON file in a shared folder; a repeated batch leaves no trace.
+
+    The folder is named as ``Location.uri`` does: with its scheme, but without percent escapes.
+    """
 
     uri: str
 
     def __call__(self, batch_id: str, rows: list[dict]) -> None:
-        files, folder = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        arrow_uri = quote(self.uri, safe="/:@").replace("s3a://", "s3://", 1)
+        files, folder = fs.FileSystem.from_uri(arrow_uri)
         target = f"{folder}/{batch_id}.json"
         if files.get_file_info(target).is_file:
             return

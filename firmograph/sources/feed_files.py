@@ -69,11 +69,11 @@ def write_feed(tagged: DataFrame, root: object, part: str | None = None) -> list
 
 
 def _export_lines(files: DataFrame, root: Location) -> DataFrame:
-    """Name each line's file relative to the root, by dropping as many folders as the root has."""
+    """Name each line's export relative to the root. A folder of part files is one export."""
     depth = len([name for name in root.uri().split("/") if name])
-    prefix = literal(rf"\A(?:[^/]+/+){{{depth}}}")
+    around = literal(rf"\A(?:[^/]+/+){{{depth}}}|/part-[^/]*\z")
     return files.selectExpr(
-        f"regexp_replace(_metadata.file_path, {prefix}, '') AS file_path", "value AS raw_line"
+        f"regexp_replace(_metadata.file_path, {around}, '') AS file_path", "value AS raw_line"
     )
 
 

@@ -14,10 +14,15 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmograph.functions.sql import quoted
 from firmograph.operators.exports import chosen_exports, tag_lines
 from firmograph.operators.feed_reports import crawl_activity
-from firmograph.operators.masters import MASTER_COLUMNS, dated_values, newest_values, typed_columns
+from firmograph.operators.masters import (
+    MASTER_COLUMNS,
+    TEXTS_WITHOUT_STAMPS,
+    merge_stamped,
+    stamped_masters,
+    typed_columns,
+)
 from firmograph.operators.parsing import clean_lines
 from firmograph.operators.records import owned_by
 from firmograph.operators.upserts import upsert
@@ -99,21 +104,22 @@ def stream_master_upsert(
 ) -> StreamingQuery:
     """Keep the store's ``typed_masters`` current, field by field.
 
-    Beside its typed columns, each row keeps in ``newest`` the text and age of every field. So a
+    Beside its typed columns, each row keeps in ``stamped`` the text and age of every field. So a
     late line only fills gaps, and the result does not depend on the order of arrival.
     """
     columns = list(columns)
-    state = f"struct({', '.join(map(quoted, columns))}) AS newest"
 
     def apply(rows: DataFrame, store: Store, batch: Batch) -> None:
         lines = clean_lines(spread(rows, rows.rdd.getNumPartitions()))
-        values = newest_values(dated_values(lines, columns))
+        values = stamped_masters(lines, columns)
         stored = store.read("typed_masters") if store.has("typed_masters") else None
         if stored is not None:
             values = materialize(values, "masters")
-            held = owned_by(stored, values).selectExpr("ent_id", "newest.*")
-            values = newest_values(values.unionByName(held))
-        masters = values.selectExpr("ent_id", *typed_columns(columns), state)
+            held = owned_by(stored, values).select("ent_id", "stamped")
+            values = merge_stamped(values.union(held), columns)
+        masters = values.selectExpr("*", TEXTS_WITHOUT_STAMPS).selectExpr(
+            "ent_id", *typed_columns(columns).values(), "stamped"
+        )
         current = masters if stored is None else upsert(stored, masters, ["ent_id"])
         store.replace("typed_masters", current, batch)
 

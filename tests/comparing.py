@@ -69,7 +69,7 @@ class SqlTables:
         """``replaced`` gives a query to use in place of a table, which it reads as ``original``."""
         self.connection = duckdb.connect()
         self._computed = set()
-        for name in SCHEMAS:
+        for name in sorted(SCHEMAS, key=replaced.__contains__):
             path = Path(f"{folder}/{name}.parquet")
             source = f"SELECT * FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
             query = replaced.get(name, "SELECT * FROM original")
