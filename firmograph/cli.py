@@ -11,7 +11,7 @@ from datetime import date
 
 from firmograph import commands
 from firmograph.session import build_session
-from firmograph.sources.scratch import release_scratch
+from firmograph.sources.scratch import scratch_scope
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -102,8 +102,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("firmograph").setLevel(logging.INFO)
-    spark = build_session(command.__name__)
-    try:
-        command(spark, **options)
-    finally:
-        release_scratch(spark)
+    with scratch_scope():
+        command(build_session(command.__name__), **options)

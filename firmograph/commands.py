@@ -28,7 +28,13 @@ from firmograph.similarity.neighbours import NEIGHBOUR_LIMIT
 from firmograph.similarity.scoring import TERMS, Scoring
 from firmograph.similarity.sector_model import with_predicted_sector
 from firmograph.sources.delivery import FolderReceiver, deliver_in_batches
-from firmograph.sources.feed_files import read_exports, read_feed, stream_exports, stream_feed
+from firmograph.sources.feed_files import (
+    feed_dates,
+    read_exports,
+    read_feed,
+    stream_exports,
+    stream_feed,
+)
 from firmograph.sources.folders import Location, unique_name
 from firmograph.sources.store import Batch, Store
 from firmograph.sources.tables import INDEX_REGISTRY_COLUMNS, read_source
@@ -66,17 +72,46 @@ def _table(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 def _index(spark: SparkSession, path: str) -> DataFrame:
     store = Store(spark, path)
-    return store.read(index_updates.INDEX) if store.has(index_updates.INDEX) else _table(spark, path)
+    if store.has(index_updates.INDEX):
+        return store.read(index_updates.INDEX)
+    return _table(spark, path)
 
 
 def _lines(
-    spark: SparkSession, feed: str, folder: str, dates: Dates, collections: Sequence[str] | None = None
+    spark: SparkSession,
+    feed: str,
+    folder: str,
+    dates: Dates,
+    collections: Sequence[str] | None = None,
 ) -> DataFrame:
     return ingest.ingest(read_feed(spark, feed, collections, dates), f"{folder}/quarantine")
 
 
-def _batch(job: str, dates: Sequence[date]) -> Batch:
-    return Batch(f"{job} {' '.join(map(str, sorted(set(dates))))}")
+def _pending_lines(
+    feed: str, store: Store, dates: Dates, collection: str | None = None
+) -> DataFrame:
+    """The clean lines of the loads that a load-by-load job has yet to apply."""
+    lines = read_feed(store.spark, feed, collection and [collection], dates)
+    return ingest.ingest(load_updates.pending(lines, store), store.root / "quarantine")
+
+
+def _next_batch(
+    feed: str, store: Store, job: str, dates: Sequence[date], collection: str | None = None
+) -> tuple[DataFrame, Batch]:
+    """The raw lines of those dates that a job has not applied yet, and their batch."""
+    if missing := set(dates) - feed_dates(store.spark, feed):
+        raise SystemExit(f"the feed has no load of {', '.join(map(str, sorted(missing)))}")
+    fresh = sorted(set(dates) - set(store.applied_loads(job)))
+    lines = read_feed(store.spark, feed, collection and [collection], fresh)
+    return lines, Batch.of_loads(*fresh, job=job)
+
+
+def _next_lines(
+    feed: str, store: Store, job: str, dates: Sequence[date], collection: str | None = None
+) -> tuple[DataFrame, Batch]:
+    """Like ``_next_batch``, with the lines cleaned and the rejected ones in quarantine."""
+    lines, batch = _next_batch(feed, store, job, dates, collection)
+    return ingest.ingest(lines, store.root / "quarantine"), batch
 
 
 def _scoring(spark: SparkSession, threshold: float, weights: str | None) -> Scoring:
@@ -156,11 +191,19 @@ def clean_records(spark: SparkSession, feed: str, output: str, dates: Dates = No
 
 @command
 def build_profiles(
-    spark: SparkSession, feed: str, tree: str, rules: str, as_of: date, store: str, dates: Dates = None
+    spark: SparkSession,
+    feed: str,
+    tree: str,
+    rules: str,
+    as_of: date,
+    store: str,
+    dates: Dates = None,
 ) -> None:
     """Build the profile of every company."""
     lines = read_feed(spark, feed, load_dates=dates)
-    profiles.profile_job(lines, _table(spark, tree), _table(spark, rules), as_of, Store(spark, store))
+    profiles.profile_job(
+        lines, _table(spark, tree), _table(spark, rules), as_of, Store(spark, store)
+    )
 
 
 @command
@@ -181,9 +224,21 @@ def daily_refresh(
     )
 
 
+@command
+def roll_forward(spark: SparkSession, as_of: date, store: str) -> None:
+    """Move the time windows of all stored profiles to a new day."""
+    profiles.roll_forward_job(Store(spark, store), as_of)
+
+
 @command
 def build_indexes(
-    spark: SparkSession, feed: str, tree: str, rules: str, as_of: date, output: str, dates: Dates = None
+    spark: SparkSession,
+    feed: str,
+    tree: str,
+    rules: str,
+    as_of: date,
+    output: str,
+    dates: Dates = None,
 ) -> None:
     """Write the search documents of all profiles and child records."""
     lines = read_feed(spark, feed, load_dates=dates)
@@ -262,13 +317,14 @@ def search(spark: SparkSession, index: str, terms: Options, limit: int = 100) ->
     types = dict(rows.dtypes)
     wanted = (f"CAST({literal(value)} AS {types[name]}) AS {quoted(name)}" for name, value in terms)
     hits = search_index(rows, spark.range(1).selectExpr(*wanted), "index_id", limit)
-    hits.orderBy("hit_rank").select("hit_rank", "total_hits", "ent_id", "ent_name").show(limit, False)
+    shown = hits.select("hit_rank", "total_hits", "ent_id", "ent_name")
+    shown.orderBy("hit_rank").show(limit, truncate=False)
 
 
 @command
 def preview(spark: SparkSession, store: str, table: str, limit: int = 20) -> None:
     """Show the first rows of a stored table."""
-    Store(spark, store).read(table).show(limit, vertical=True)
+    load_updates.current_rows(Store(spark, store), table).show(limit, vertical=True)
 
 
 @command
@@ -287,7 +343,9 @@ def recommend(
     scoring, industries = _scoring(spark, threshold, weights), _table(spark, tree)
     if province is None:
         lines = read_feed(spark, feed, SCORED_COLLECTIONS)
-        recommendations.similar_companies_job(lines, industries, scoring, output, limit, bucket_size)
+        recommendations.similar_companies_job(
+            lines, industries, scoring, output, limit, bucket_size
+        )
     else:
         lines = _lines(spark, feed, output, None, SCORED_COLLECTIONS)
         recommendations.similar_in_province_job(
@@ -313,7 +371,12 @@ def recommend_across_sector(
 
 @command
 def cluster_peers(
-    spark: SparkSession, feed: str, tree: str, threshold: float, output: str, weights: str | None = None
+    spark: SparkSession,
+    feed: str,
+    tree: str,
+    threshold: float,
+    output: str,
+    weights: str | None = None,
 ) -> None:
     """Group the companies into clusters that chains of similar pairs connect."""
     lines = _lines(spark, feed, output, None, SCORED_COLLECTIONS)
@@ -342,7 +405,9 @@ def predict_sectors(
     """Apply a stored sector model to the masters of some loads."""
     masters = typed_masters(_lines(spark, feed, output, dates, [MASTER_COLLECTION]), ["op_scope"])
     scopes = masters.where("op_scope IS NOT NULL")
-    publish_table(with_predicted_sector(scopes, PipelineModel.load(model)), output, "predicted_sectors")
+    publish_table(
+        with_predicted_sector(scopes, PipelineModel.load(model)), output, "predicted_sectors"
+    )
 
 
 @command
@@ -357,15 +422,10 @@ def increment(
     initial: str | None = None,
 ) -> None:
     """Upsert the companies of some loads into the stored index."""
-    index_updates.increment_job(
-        read_feed(spark, feed, load_dates=dates),
-        _table(spark, tree),
-        _table(spark, rules),
-        as_of,
-        Store(spark, store),
-        _batch("increment", dates),
-        _table(spark, initial),
-    )
+    stored, start = Store(spark, store), _table(spark, initial)
+    lines, batch = _next_batch(feed, stored, "increment", dates)
+    dictionaries = _table(spark, tree), _table(spark, rules)
+    index_updates.increment_job(lines, *dictionaries, as_of, stored, batch, start)
 
 
 @command
@@ -382,7 +442,7 @@ def child_increment(
     columns = stored.read(index_updates.INDEX, start).columns
     base = loaded_until(clean_lines(read_feed(spark, feed)), base_load)
     index_updates.remember_base_documents(base, stored, columns)
-    lines, batch = _lines(spark, feed, store, dates), _batch("child increment", dates)
+    lines, batch = _next_lines(feed, stored, "child increment", dates)
     index_updates.child_increment_job(lines, columns, stored, batch, start)
 
 
@@ -396,10 +456,9 @@ def accumulate_counters(
     initial: str | None = None,
 ) -> None:
     """Add the counters of some loads' companies to those in the stored index."""
-    lines, batch = _lines(spark, feed, store, dates), _batch("accumulate", dates)
-    index_updates.accumulate_counters_job(
-        lines, as_of, Store(spark, store), batch, _table(spark, initial)
-    )
+    stored = Store(spark, store)
+    lines, batch = _next_lines(feed, stored, "accumulate", dates)
+    index_updates.accumulate_counters_job(lines, as_of, stored, batch, _table(spark, initial))
 
 
 @command
@@ -427,10 +486,9 @@ def propagate_names(
     initial: str | None = None,
 ) -> None:
     """Push the company names of some loads to all stored documents of these companies."""
-    lines, batch = _lines(spark, feed, store, dates, [MASTER_COLLECTION]), _batch("names", dates)
-    index_updates.propagate_names_job(
-        lines, _index(spark, index), Store(spark, store), batch, _table(spark, initial)
-    )
+    stored, start = Store(spark, store), _table(spark, initial)
+    lines, batch = _next_lines(feed, stored, "names", dates, MASTER_COLLECTION)
+    index_updates.propagate_names_job(lines, _index(spark, index), stored, batch, start)
 
 
 @command
@@ -438,8 +496,9 @@ def upsert_contacts(
     spark: SparkSession, feed: str, dates: Sequence[date], store: str, initial: str | None = None
 ) -> None:
     """Upsert the contacts of some loads into the stored ones, uniting their sources."""
-    lines, batch = _lines(spark, feed, store, dates, ["ent_contacts"]), _batch("contacts", dates)
-    index_updates.upsert_contacts_job(lines, Store(spark, store), batch, _table(spark, initial))
+    stored = Store(spark, store)
+    lines, batch = _next_lines(feed, stored, "contacts", dates, "ent_contacts")
+    index_updates.upsert_contacts_job(lines, stored, batch, _table(spark, initial))
 
 
 @command
@@ -447,21 +506,23 @@ def upsert_websites(
     spark: SparkSession, feed: str, dates: Sequence[date], store: str, initial: str | None = None
 ) -> None:
     """Upsert the websites of some loads into the stored ones, uniting their lists."""
-    lines, batch = _lines(spark, feed, store, dates, ["ent_website"]), _batch("websites", dates)
-    index_updates.upsert_websites_job(lines, Store(spark, store), batch, _table(spark, initial))
+    stored = Store(spark, store)
+    lines, batch = _next_lines(feed, stored, "websites", dates, "ent_website")
+    index_updates.upsert_websites_job(lines, stored, batch, _table(spark, initial))
 
 
 @command
 def upsert_masters(spark: SparkSession, feed: str, store: str, dates: Dates = None) -> None:
     """Apply the pending loads to the master store, replacing whole documents."""
-    lines = _lines(spark, feed, store, dates, [MASTER_COLLECTION])
-    load_updates.upsert_masters_job(lines, Store(spark, store))
+    stored = Store(spark, store)
+    load_updates.upsert_masters_job(_pending_lines(feed, stored, dates, MASTER_COLLECTION), stored)
 
 
 @command
 def upsert_children(spark: SparkSession, feed: str, store: str, dates: Dates = None) -> None:
     """Apply the pending loads to the child collections by natural key."""
-    load_updates.upsert_children_job(_lines(spark, feed, store, dates), Store(spark, store))
+    stored = Store(spark, store)
+    load_updates.upsert_children_job(_pending_lines(feed, stored, dates), stored)
 
 
 @command
@@ -469,15 +530,17 @@ def patch_documents(
     spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None
 ) -> None:
     """Apply the pending loads to the child search indexes."""
-    lines = _lines(spark, feed, store, dates)
-    load_updates.patch_documents_job(lines, _index(spark, index), Store(spark, store))
+    stored = Store(spark, store)
+    lines = _pending_lines(feed, stored, dates)
+    load_updates.patch_documents_job(lines, _index(spark, index), stored)
 
 
 @command
 def track_apps(spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None) -> None:
     """Apply the pending loads to each company's app count, mean rating and downloads."""
-    lines = _lines(spark, feed, store, dates, ["ent_apps"])
-    load_updates.app_figures_job(lines, _index(spark, index), Store(spark, store))
+    stored = Store(spark, store)
+    lines = _pending_lines(feed, stored, dates, "ent_apps")
+    load_updates.app_figures_job(lines, _index(spark, index), stored)
 
 
 @command
@@ -485,8 +548,9 @@ def track_funding(
     spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None
 ) -> None:
     """Apply the pending loads to each company's funding stage."""
-    lines = _lines(spark, feed, store, dates, ["ent_funding_event"])
-    load_updates.funding_stages_job(lines, _index(spark, index), Store(spark, store))
+    stored = Store(spark, store)
+    lines = _pending_lines(feed, stored, dates, "ent_funding_event")
+    load_updates.funding_stages_job(lines, _index(spark, index), stored)
 
 
 @command
@@ -495,7 +559,8 @@ def recount(
 ) -> None:
     """Merge some loads into the stored records and recount every company from them."""
     stored = Store(spark, store)
-    load_updates.merge_records_job(_lines(spark, feed, store, dates), stored, _batch("merge", dates))
+    lines, batch = _next_lines(feed, stored, "merge", dates)
+    load_updates.merge_records_job(lines, stored, batch)
     load_updates.recount_job(stored, recount_metrics(as_of).values(), base_load)
 
 
@@ -516,7 +581,8 @@ def stream_records(spark: SparkSession, feed: str, store: str, interval: str | N
 @command
 def stream_masters(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
     """Keep the typed masters current as the feed arrives."""
-    streams.stream_master_upsert(stream_feed(spark, feed), store, interval=interval).awaitTermination()
+    arriving = stream_feed(spark, feed)
+    streams.stream_master_upsert(arriving, store, interval=interval).awaitTermination()
 
 
 @command
@@ -538,6 +604,8 @@ def stream_child_increment(
 
 
 @command
-def stream_activity(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
+def stream_activity(
+    spark: SparkSession, feed: str, store: str, interval: str | None = None
+) -> None:
     """Count the arriving lines per collection and hour of change."""
     streams.stream_crawl_activity(stream_feed(spark, feed), store, interval).awaitTermination()

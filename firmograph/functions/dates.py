@@ -3,7 +3,6 @@
 from datetime import date
 
 from firmograph.functions.sql import literal, one_of
-from firmograph.functions.text import matches
 
 # Envelope fields that hold epoch seconds.
 EPOCH_FIELDS = ("createdAt", "updatedAt", "checkedAt")
@@ -44,6 +43,11 @@ def lenient_date(text: str) -> str:
     return f"IF({_starts_like_date(text)}, IF({in_range}, {_rolled(text)}, NULL), NULL)"
 
 
+def is_usual_date(text: str) -> str:
+    """Whether a text starts with a date that certainly needs no rolling over."""
+    return f"({text} RLIKE '^(?:19|20)[0-9]{{2}}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])')"
+
+
 def strict_date_text(text: str) -> str:
     """The date as written if it falls after 1800-01-01, else null; text that is no date stays."""
     written = f"IF({_rolled(text)} > {literal(EARLIEST_DATE)}, substr({text}, 1, 10), NULL)"

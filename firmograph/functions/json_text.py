@@ -6,7 +6,7 @@ follows the first value, keeps a repeated key twice, respells fractions (``1.50`
 undo all four.
 """
 
-from firmograph.functions.sql import literal
+from firmograph.functions.sql import literal, once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -35,7 +35,7 @@ def sole_value(marked: str) -> str:
 def json_array(text: str) -> str:
     """The entries as text if the text is exactly one JSON array, else no entries."""
     marked = json_with_end_mark(f"IF(contains({text}, '['), {text}, NULL)", "array<string>")
-    return f"coalesce(transform(array({marked}), marked -> {sole_value('marked')})[0], array())"
+    return f"coalesce({once(marked, sole_value)}, array())"
 
 
 def json_records(text: str, entry_type: str) -> str:
@@ -54,23 +54,30 @@ def without_repeated_keys(document: str) -> str:
     )
 
 
-def as_written(key: str, value: str, source: str) -> str:
-    """A top-level value of the JSON object ``source``, with numbers and characters as written.
+def may_be_rewritten(value: str) -> str:
+    """Whether a parsed value looks like a fraction, a zero, a list or an object.
 
-    Nearly every value is either plainly a string or found verbatim in the source. Only for the
-    rest is the source read again, with its fractions put in quotes.
+    Any other value is a plain string or integer, exactly as written and in no wrapper.
     """
     numeric = f"""contains({value}, '.') OR {value} = '0' OR endswith({value}, 'Infinity"')"""
     nested = f"startswith({value}, '[') OR startswith({value}, '{{')"
+    return f"({value} < '|' AND IF({value} < ':', {numeric}, {nested}))"
+
+
+def as_written(key: str, value: str, source: str) -> str:
+    """A top-level value of the JSON object ``source``, with numbers and characters as written.
+
+    It is meant for values that ``may_be_rewritten``. Nearly all of these are found verbatim in the
+    source. Only for the rest is the source read again, with its fractions put in quotes.
+    """
     verbatim = " OR ".join(
         f"""contains({source}, concat('"', {key}, '":{before}', {value}, '{after}'))"""
         for before, after in (("", ","), ('"', '"'), ("", "}"))
     )
-    doubtful = f"IF({value} < ':', {numeric}, {nested}) AND NOT ({verbatim})"
     marked = f"""regexp_replace({source}, {literal(_NEXT_FRAGILE_NUMBER)}, '$1"{_MARK}$2"')"""
     reread = f"from_json({marked}, 'map<string,string>')[{key}]"
     restored = f"""regexp_replace({reread}, '^{_MARK}|"{_MARK}([^"]*)"', '$1')"""
-    return f"IF({doubtful}, {_with_rare_characters(restored, source)}, {value})"
+    return f"IF({verbatim}, {value}, {_with_rare_characters(restored, source)})"
 
 
 def _with_rare_characters(text: str, source: str) -> str:

@@ -1,7 +1,7 @@
 """Python values and names as Spark SQL text."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 # What a string literal cannot hold as it is; "${" would start a variable substitution.
@@ -39,6 +39,11 @@ def mapped(value: str, results: Mapping[str, str], default: str = "NULL") -> str
     return f"CASE {value} {branches} ELSE {default} END" if results else default
 
 
+def once(value: str, use: Callable[[str], str]) -> str:
+    """``use`` applied to a value that is evaluated once, however often ``use`` mentions it."""
+    return f"transform(array({value}), evaluated -> {use('evaluated')})[0]"
+
+
 def snake_case(name: str) -> str:
     """The column name for a crawled field name: ``entTypeCN`` gives ``ent_type_cn``."""
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()

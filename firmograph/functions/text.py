@@ -9,7 +9,7 @@ _OUTER_SPACE = literal(r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z")
 
 
 def trimmed(text: str) -> str:
-    """The text without white space at either end. Its outer characters usually show there is none."""
+    """The text without white space at either end; a look at both ends usually shows none."""
     is_trimmed = f"{text} >= '!' AND substr({text}, -1) >= '!'"
     return f"IF({is_trimmed}, {text}, regexp_replace({text}, {_OUTER_SPACE}, ''))"
 

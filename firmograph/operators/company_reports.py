@@ -1,9 +1,11 @@
 """Reports on the companies: how complete their data is, and how it compares with the index."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmograph.functions.sql import literal
+from firmograph.functions.sql import literal, quoted
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.industries import SECTOR
 from firmograph.operators.masters import IS_ACTIVE
@@ -42,6 +44,17 @@ def count_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def count_matrix(report: DataFrame, collections: Iterable[str]) -> DataFrame:
+    """The ``count_report`` as a flat sheet: ``<collection>`` and ``<collection>_time`` columns."""
+    cells = (
+        f"entries[{literal(collection)}].{field} AS {quoted(collection + suffix)}"
+        for collection in collections
+        for field, suffix in (("record_count", ""), ("newest_time", "_time"))
+    )
+    keyed = report.selectExpr("*", "map_from_arrays(children.collection, children) AS entries")
+    return keyed.selectExpr("* EXCEPT (children, entries)", *cells)
+
+
 def orphans(lines: DataFrame) -> DataFrame:
     """The ids that have records but no master, so that every company job discards them."""
     entities = aggregate(

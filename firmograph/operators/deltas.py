@@ -52,7 +52,9 @@ def document_effects(lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     for metric in metrics:
         test = f"IF({metric.when}, {literal(metric.name)}, NULL)"
         tests.setdefault(metric.collection, []).append(test)
-    met = mapped("collection", {name: f"array({', '.join(found)})" for name, found in tests.items()})
+    met = mapped(
+        "collection", {name: f"array({', '.join(found)})" for name, found in tests.items()}
+    )
     documents = of_collections(lines, tests).where("doc_id IS NOT NULL")
     effects = documents.selectExpr(*DOCUMENT, f"explode_outer({met}) AS metric")
     return effects.where("metric IS NOT NULL").distinct()
@@ -119,9 +121,9 @@ def merge_patches(patches: DataFrame) -> DataFrame:
     return _patch(patches, DOCUMENT, "load_date", loads)
 
 
-def patched_documents(patches: DataFrame) -> DataFrame:
-    """The search documents after all patches, with their ``first_load`` and ``last_load``."""
-    return merge_patches(patches).selectExpr(
+def patched_documents(merged: DataFrame) -> DataFrame:
+    """The search documents of ``merge_patches``, with their ``first_load`` and ``last_load``."""
+    return merged.selectExpr(
         "collection AS index_name",
         "ent_id",
         "doc_id",

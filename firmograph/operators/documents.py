@@ -14,6 +14,7 @@ from firmograph.operators.org_types import first_rules
 from firmograph.operators.records import (
     MASTER_COLLECTION,
     company_ids,
+    fields_read_by,
     of_collections,
     owned_by,
     record_envelopes,
@@ -122,6 +123,11 @@ TYPED_DOCUMENTS = {
 }
 CONTACTS = "ent_contacts"
 
+# All that search documents read of child records.
+DOCUMENT_CHILD_FIELDS = {"content", "type", "source"}.union(
+    *(fields_read_by(*shape.values()) for shape in (TEXT_DOCUMENTS | TYPED_DOCUMENTS).values())
+)
+
 
 def document_fields(collections: Iterable[str]) -> str:
     """For a record of one of the ``TEXT_DOCUMENTS``: its document's names and values, by name."""

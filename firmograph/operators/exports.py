@@ -52,7 +52,9 @@ def tag_lines(exports: DataFrame) -> DataFrame:
     """
 
     def captured(first: int, second: int) -> str:
-        groups = (f"regexp_extract(file_path, {literal(_EXPORT_PATH)}, {n})" for n in (first, second))
+        groups = (
+            f"regexp_extract(file_path, {literal(_EXPORT_PATH)}, {n})" for n in (first, second)
+        )
         return " || ".join(groups)
 
     placed = exports.selectExpr(
@@ -69,7 +71,9 @@ def chosen_exports(
     load_dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """The tagged lines with a valid path, of the given collections and dates or else of all."""
-    chosen = tagged.where(one_of("load_date", load_dates) if load_dates else "load_date IS NOT NULL")
+    chosen = tagged.where(
+        one_of("load_date", load_dates) if load_dates else "load_date IS NOT NULL"
+    )
     return chosen.where(one_of("collection", collections)) if collections else chosen
 
 

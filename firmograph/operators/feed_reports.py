@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 
 from firmograph.functions.dates import export_day, is_date_field, lenient_date, strict_date_text
-from firmograph.functions.json_text import as_written, unwrapped, without_repeated_keys
+from firmograph.functions.json_text import without_repeated_keys
 from firmograph.functions.sql import literal
 from firmograph.functions.text import has_text, non_blank
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
-from firmograph.operators.parsing import document_field, parse_lines, screen_lines
+from firmograph.operators.parsing import document_field, field_text, parse_lines, screen_lines
 from firmograph.operators.records import IS_MASTER
 from firmograph.sources.scratch import materialize
 
+_DOCUMENT = without_repeated_keys("document")
+
 
 def _accepted(feed: DataFrame) -> DataFrame:
     """Accepted lines that still have their raw text and uncleaned document."""
@@ -21,10 +23,10 @@ def _accepted(feed: DataFrame) -> DataFrame:
 def stage_counts(feed: DataFrame) -> DataFrame:
     """How many rows are left after each stage from raw lines to companies, from one pass."""
     lines = screen_lines(feed)
-    record = f"IF(reason IS NULL, struct(ent_id, {IS_MASTER} AS is_master, collection, record_id), NULL)"
+    record = f"struct(ent_id, {IS_MASTER} AS is_master, collection, record_id)"
     records = aggregate(
         lines,
-        [f"{record} AS record"],
+        [f"IF(reason IS NULL, {record}, NULL) AS record"],
         lines="count(*)",
         parsed="count_if(reason IS DISTINCT FROM 'malformed')",
     )
@@ -53,14 +55,12 @@ def stage_counts(feed: DataFrame) -> DataFrame:
 
 def date_readings(feed: DataFrame) -> DataFrame:
     """Every crawled date value with its standard and its strict reading, and its ``line_count``."""
-    dates = f"map_filter(document, (name, raw) -> {is_date_field('name')})"
-    raw = _accepted(feed).selectExpr("collection", "body", f"{dates} AS dates")
-    written = (
-        f"transform_values({without_repeated_keys('dates')}, "
-        f"(name, raw) -> {as_written('name', 'raw', 'body')})"
-    )
-    values = raw.selectExpr("collection", f"explode({written}) AS (field_name, written)")
-    keys = ["collection", "field_name", f"{unwrapped('written')} AS raw_value"]
+    dates = f"map_filter({_DOCUMENT}, (name, raw) -> {is_date_field('name')})"
+    texts = f"transform_values({dates}, (name, raw) -> {field_text('name', 'raw')})"
+    values = _accepted(feed).selectExpr(
+        "collection", f"explode({texts}) AS (field_name, raw_value)"
+    )
+    keys = ["collection", "field_name", "raw_value"]
     counted = aggregate(values, keys, line_count="count(*)").where(has_text("raw_value"))
     return counted.selectExpr(
         "collection",
@@ -75,8 +75,8 @@ def date_readings(feed: DataFrame) -> DataFrame:
 def key_profile(feed: DataFrame) -> DataFrame:
     """Which keys occur in each collection, with which JSON type, how often and in which loads."""
     documents = parse_lines(feed, "variant").where("document IS NOT NULL")
-    values = documents.selectExpr(
-        "collection", "load_date", f"explode({without_repeated_keys('document')}) AS (field_name, value)"
+    values = documents.selectExpr("collection", "load_date", f"{_DOCUMENT} AS document").selectExpr(
+        "collection", "load_date", "explode(document) AS (field_name, value)"
     )
     json_type = (
         "CASE left(coalesce(schema_of_variant(value), 'VOID'), 3) WHEN 'STR' THEN 'string' "

@@ -36,7 +36,7 @@ def with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFram
     in later ones, so one count per range is enough to shift these numbers into place. The order
     should end in a unique column, or else equal rows cannot be parted.
     """
-    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ranged = rows.repartitionByRange(group, *order)
     ranged = materialize(ranged.selectExpr("*", "spark_partition_id() AS range_id"), "ranges")
     sizes = aggregate(ranged, ["range_id", group], row_count="count(*)")
     earlier = (

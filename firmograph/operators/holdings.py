@@ -22,7 +22,8 @@ def holding_links(lines: DataFrame, masters: DataFrame) -> DataFrame:
         "ent_id", "fields.brunch AS ent_name"
     )
     resolved = join_hot_key(mentions.distinct(), names.where("bearers = 1"), ["ent_name"], "inner")
-    return owned_by(resolved, masters).where("ent_id != held").selectExpr("ent_id AS holder", "held")
+    links = owned_by(resolved, masters).where("ent_id != held")
+    return links.selectExpr("ent_id AS holder", "held")
 
 
 def corporate_groups(lines: DataFrame) -> DataFrame:

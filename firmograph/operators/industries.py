@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.text import split_at, trimmed
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import with_matches
+from firmograph.sources.scratch import materialize
 
 # The punctuation that separates the phrases of a business scope.
 PHRASE_SEPARATORS = ",，;；、。:：（）^#"
@@ -17,7 +18,7 @@ def _climb(nodes: DataFrame) -> DataFrame:
 
     Ids get shorter with every step, so there are fewer steps than there are id lengths.
     """
-    levels = nodes.selectExpr("count(DISTINCT length(node_id))").first()[0]
+    levels = nodes.selectExpr("size(collect_set(length(node_id)))").first()[0]
     parents = nodes.selectExpr(
         "node_id AS next_id", "parent_id AS after_next_id", "node_name AS next_name"
     )
@@ -69,6 +70,8 @@ def with_industry(masters: DataFrame, tree: DataFrame) -> DataFrame:
     """
     named = with_paths(tree).where("node_name != ''")
     names = aggregate(named, ["node_name AS probe"], hit="min(struct(node_ord, node_id, path))")
+    # Stored, the names have a known size, so the phrases need not be shuffled to meet them.
+    names = materialize(names, "industry-names")
     phrases = split_at("coalesce(op_scope, '')", PHRASE_SEPARATORS)
     probes = f"transform(array_prepend({phrases}, category), phrase -> {trimmed('phrase')})"
     best = "get(matches, 0)"

@@ -30,18 +30,16 @@ def with_matches(
 
     ``keys`` identify a row, whose repeats become one, and ``probes`` is the expression of its
     array. ``lookup`` has a column ``probe`` and a column ``hit``. ``condition`` may narrow the
-    hits, in terms of ``row`` and ``hit``. ``matches`` lists ``position`` and ``hit``, sorted.
+    hits, in terms of the keys and ``hit``. ``matches`` lists ``position`` and ``hit``, sorted.
 
     Rows that are already partitioned by their keys are not shuffled when the lookup is broadcast.
     Only the first probe carries the row, so that wide rows are not multiplied.
     """
     probing = rows.selectExpr(
         *keys, "struct(*) AS row", f"posexplode_outer({probes}) AS (position, probe)"
-    )
+    ).selectExpr(*keys, "IF(position > 0, NULL, row) AS row", "position", "probe")
     found = probing.join(lookup, "probe", "left").selectExpr(
-        *keys,
-        "IF(position > 0, NULL, row) AS row",
-        f"IF(hit IS NOT NULL AND {condition}, struct(position, hit), NULL) AS match",
+        *keys, "row", f"IF(hit IS NOT NULL AND {condition}, struct(position, hit), NULL) AS match"
     )
     return (
         found.where("row IS NOT NULL OR match IS NOT NULL")

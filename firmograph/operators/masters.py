@@ -90,7 +90,7 @@ def _typed(column: str, text: str) -> str:
 
 
 def stamped_masters(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per company, ``stamped``: for each of the columns its newest text, with the stamp in front."""
+    """Per company, ``stamped``: the newest text of each column, with the stamp in front."""
     masters = lines.where(IS_MASTER).selectExpr("ent_id", "fields", f"{_STAMP} AS stamp")
     newest = (f"max(concat(stamp, fields[{literal(MASTER_COLUMNS[name])}]))" for name in columns)
     return aggregate(masters, ["ent_id"], stamped=f"array({', '.join(newest)})")

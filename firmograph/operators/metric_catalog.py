@@ -257,6 +257,14 @@ def profile_metrics(as_of: date) -> dict[str, Metric]:
     return {metric.name: metric for metric in metrics}
 
 
+def time_bound_metrics(as_of: date) -> list[Metric]:
+    """Those metrics of a profile whose definition depends on the day."""
+    on_another_day = profile_metrics(date.min if as_of != date.min else date.max)
+    return [
+        metric for name, metric in profile_metrics(as_of).items() if metric != on_another_day[name]
+    ]
+
+
 def recruiting_by_title(as_of: date) -> list[Metric]:
     """Hiring as a recount sees it: a post is a distinct title, and each record is one opening."""
     post = Source("ent_recruit")

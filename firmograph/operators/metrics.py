@@ -57,7 +57,9 @@ class Source:
     def flag(self, name: str, when: str = "true") -> Metric:
         """If any record meets the condition, an ``is_`` flag is 1 and a ``no_`` flag is 0."""
         raised = raised_value(name)
-        return Metric(name, self.collection, f"max({self.own(str(raised), when)})", 1 - raised, when)
+        return Metric(
+            name, self.collection, f"max({self.own(str(raised), when)})", 1 - raised, when
+        )
 
     def count(self, name: str, when: str = "true") -> Metric:
         """The records that meet the condition; null for a company without records here."""
@@ -85,6 +87,13 @@ def raised_value(flag: str) -> int:
     return int(flag.startswith("is_"))
 
 
+def fields_behind(*metrics: Metric) -> set[str]:
+    """The names of the fields that the metrics read."""
+    return fields_read_by(
+        *(f"{metric.aggregate} {metric.when} {metric.item}" for metric in metrics)
+    )
+
+
 def with_metrics(companies: DataFrame, lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     """Add the metrics, computed from clean lines, to a frame of one row per ``ent_id``."""
     metrics = list(metrics)
@@ -92,7 +101,7 @@ def with_metrics(companies: DataFrame, lines: DataFrame, metrics: Iterable[Metri
         return companies
     wanted = defaultdict(set)
     for metric in metrics:
-        wanted[metric.collection] |= fields_read_by(metric.aggregate, metric.item or "")
+        wanted[metric.collection] |= fields_behind(metric)
     records = records_with_fields(lines, wanted)
 
     # Numbers alone are folded in compiled code with fixed buffers, many times faster than texts.
@@ -128,7 +137,8 @@ def _own_records(records: DataFrame, metrics: list[Metric]) -> DataFrame:
 
 def _over_items(records: DataFrame, metric: Metric) -> DataFrame:
     keys = ["ent_id", f"{metric.item} AS item"]
-    return _per_company(aggregate(_own_records(records, [metric]), keys, repeats="count(*)"), [metric])
+    items = aggregate(_own_records(records, [metric]), keys, repeats="count(*)")
+    return _per_company(items, [metric])
 
 
 def company_metrics(lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:

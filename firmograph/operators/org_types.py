@@ -37,7 +37,11 @@ def with_org_type(masters: DataFrame, rules: DataFrame) -> DataFrame:
     )
     initials = "array_distinct(regexp_extract_all(ent_type_cn, '(?s).?', 0))"
     matched = with_matches(
-        masters, ["ent_id"], initials, by_initial, "contains(row.ent_type_cn, hit.needle)"
+        masters,
+        ["ent_id", "ent_type_cn"],
+        initials,
+        by_initial,
+        "contains(ent_type_cn, hit.needle)",
     )
     by_keyword = " ".join(
         f"WHEN contains(ent_type_cn, {literal(keyword)}) THEN {literal(label)}"

@@ -24,18 +24,20 @@ from firmograph.functions.dates import (
     EPOCH_FIELDS,
     epoch_time,
     is_date_field,
+    is_usual_date,
     lenient_date,
     utc_text,
 )
 from firmograph.functions.json_text import (
     as_written,
     json_with_end_mark,
+    may_be_rewritten,
     sole_value,
     unwrapped,
     without_repeated_keys,
 )
 from firmograph.functions.numbers import rounded_down
-from firmograph.functions.sql import literal, mapped, snake_case
+from firmograph.functions.sql import literal, mapped, once, one_of, snake_case
 from firmograph.functions.text import has_text, non_blank, trimmed
 
 # The company id that crawlers write when they do not know the company.
@@ -114,14 +116,25 @@ def _envelope(name: str) -> str:
     return f"envelope[{_ENVELOPE.index(name)}]"
 
 
+def field_text(name: str, raw: str) -> str:
+    """A value parsed from the ``body`` column as text: as written, and with its wrapper opened."""
+    return f"IF({may_be_rewritten(raw)}, {once(as_written(name, raw, 'body'), unwrapped)}, {raw})"
+
+
 def _clean_fields() -> str:
-    times = {name: utc_text(snake_case(name)) for name in EPOCH_FIELDS}
-    is_usual_id = """name = '_id' AND raw = concat('{"$oid":"', doc_id, '"}')"""
-    written = mapped("name", times, f"IF({is_usual_id}, doc_id, {as_written('name', 'raw', 'body')})")
-    fields = f"transform_values({without_repeated_keys('document')}, (name, raw) -> {written})"
-    fields = f"transform_values({fields}, (name, written) -> {unwrapped('written')})"
-    cleaned = f"IF({is_date_field('name')}, string({lenient_date('text')}), text)"
-    fields = f"transform_values({fields}, (name, text) -> {cleaned})"
+    """The ``document`` with times and dates normalised, other values as text, and no blanks.
+
+    This runs for every field of every line, so the usual id and usual dates take shortcuts.
+    """
+    time = utc_text(mapped("name", {name: snake_case(name) for name in EPOCH_FIELDS}))
+    any_date = f"string({once(unwrapped('raw'), lenient_date)})"
+    cleaned = (
+        f"CASE WHEN {one_of('name', EPOCH_FIELDS)} THEN {time} "
+        """WHEN name = '_id' AND raw = concat('{"$oid":"', doc_id, '"}') THEN doc_id """
+        f"WHEN NOT {is_date_field('name')} THEN {field_text('name', 'raw')} "
+        f"WHEN {is_usual_date('raw')} THEN substr(raw, 1, 10) ELSE {any_date} END"
+    )
+    fields = f"transform_values({without_repeated_keys('document')}, (name, raw) -> {cleaned})"
     return f"map_filter({fields}, (name, cleaned) -> {has_text('cleaned')})"
 
 
@@ -197,7 +210,8 @@ def clean_lines(feed: DataFrame) -> DataFrame:
 def project_messages(log: DataFrame) -> DataFrame:
     """The standard fields of each line of the message log; all null for a broken line."""
     names = ", ".join(map(literal, MESSAGE_FIELDS))
-    value = as_written("name", "document[name]", "raw_line")
+    raw = "document[name]"
+    value = f"IF({may_be_rewritten(raw)}, {as_written('name', raw, 'raw_line')}, {raw})"
     parsed = with_document(log, "raw_line")
     return computed_once(parsed, texts=f"transform(array({names}), name -> {value})").selectExpr(
         *(f"texts[{at}] AS {snake_case(name)}" for at, name in enumerate(MESSAGE_FIELDS))

@@ -18,6 +18,17 @@ from firmograph.operators.joins import join_hot_key
 MASTER_COLLECTION = "ent"
 IS_MASTER = f"collection = {literal(MASTER_COLLECTION)}"
 
+# The crawled collections that describe a company. A feed may hold others too.
+CHILD_COLLECTIONS = tuple(
+    f"ent_{name}"
+    for name in """
+    a_taxpayer abnormal_opt alterinfo annual_report apps bids brand cert contacts copyrights
+    court_notice court_operator court_paper dishonesty_operator domain ecommerce equity_pledged
+    funding_event goods growingup invest_company keyperson lawsuit licence listed maimai new_media
+    news patent promotion punishment recruit shareholder software top500 trademark website zhaodao
+    """.split()
+)
+
 FIELD_LIST_TYPE = "array<struct<name:string,value:string>>"
 
 

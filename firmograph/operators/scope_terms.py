@@ -35,5 +35,7 @@ def scope_terms(masters: DataFrame) -> DataFrame:
     scopes = masters.where("op_scope IS NOT NULL").selectExpr("ent_id", f"{plain} AS scope")
     balanced = "regexp_count(scope, '（') = regexp_count(scope, '）')"
     text = without(f"IF({balanced}, {_without_bracket_pairs('scope')}, scope)", " ")
-    split = scopes.selectExpr("ent_id", f"array_remove({split_at(text, TERM_SEPARATORS)}, '') terms")
+    split = scopes.selectExpr(
+        "ent_id", f"array_remove({split_at(text, TERM_SEPARATORS)}, '') terms"
+    )
     return split.selectExpr("ent_id", f"{listed('terms')} AS terms", "size(terms) AS term_count")

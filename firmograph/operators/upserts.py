@@ -64,7 +64,9 @@ def update(stored: DataFrame, batch: DataFrame, assignments: Mapping[str, str])
     An assignment reads stored columns by name and the batch's as ``new.name``. The result also
     tells whether each row ``changed``.
     """
-    joined = join_hot_key(stored, batch.selectExpr("ent_id", "struct(*) AS new"), ["ent_id"], "left")
+    joined = join_hot_key(
+        stored, batch.selectExpr("ent_id", "struct(*) AS new"), ["ent_id"], "left"
+    )
     values = {
         name: f"IF(new IS NULL, {quoted(name)}, {value})" for name, value in assignments.items()
     }
@@ -81,7 +83,9 @@ def update(stored: DataFrame, batch: DataFrame, assignments: Mapping[str, str])
 
 def refresh_tags(index: DataFrame, profiles: DataFrame) -> DataFrame:
     """Write fresh ``system_tags`` into the index, unless they are empty."""
-    return update(index, profiles, {"system_tags": "coalesce(nullif(new.system_tags, ''), system_tags)"})
+    return update(
+        index, profiles, {"system_tags": "coalesce(nullif(new.system_tags, ''), system_tags)"}
+    )
 
 
 def rename_owners(documents: DataFrame, masters: DataFrame, index: DataFrame) -> DataFrame:

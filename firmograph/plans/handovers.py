@@ -14,15 +14,17 @@ from firmograph.operators.records import IS_MASTER, distinct_records
 from firmograph.operators.scope_terms import scope_terms
 from firmograph.plans.ingest import ingest
 from firmograph.sources.folders import Publication
-from firmograph.sources.scratch import materialize
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def count_report_job(feed: DataFrame, output: object) -> DataFrame:
     """Write one completeness report per company to ``output/count_report``."""
-    return publish_table(count_report(ingest(feed, f"{output}/quarantine")), output, "count_report")
+    lines = ingest(feed, f"{output}/quarantine", child_fields=())
+    return publish_table(count_report(lines), output, "count_report")
 
 
 def scope_terms_job(lines: DataFrame, output: object) -> DataFrame:
@@ -30,6 +32,7 @@ def scope_terms_job(lines: DataFrame, output: object) -> DataFrame:
     return publish_table(scope_terms(typed_masters(lines, ["op_scope"])), output, "scope_terms")
 
 
+@scratch_scope()
 def record_bundles_job(
     lines: DataFrame, output: object, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def record_bundles_job(
     return publish_table(record_bundles(lines, piece_bytes), output, "record_bundles")
 
 
+@scratch_scope()
 def bundle_export_job(
     feed: DataFrame, output: object, day: object, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:

@@ -15,9 +15,9 @@ from firmograph.operators.joins import not_yet_in
 from firmograph.operators.masters import typed_masters
 from firmograph.operators.metric_catalog import profile_metrics
 from firmograph.operators.metrics import Metric, company_metrics
-from firmograph.operators.profiles import company_profiles
+from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
 from firmograph.plans.ingest import ingest
-from firmograph.sources.scratch import materialize
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
 
 INDEX = "index"
@@ -26,6 +26,7 @@ INDEX = "index"
 _REMARKS = ("action", "changed")
 
 
+@scratch_scope()
 def _apply(
     store: Store,
     table: str,
@@ -50,7 +51,7 @@ def increment_job(
     """Insert the batch's unknown companies into the index, and renew the registry of known ones."""
 
     def change(index: DataFrame) -> DataFrame:
-        lines = ingest(feed, store.root / "quarantine")
+        lines = ingest(feed, store.root / "quarantine", child_fields=PROFILE_CHILD_FIELDS)
         columns = upserts.indexed_profile_columns(index)
         profiles = materialize(company_profiles(lines, tree, rules, as_of, columns), "profiles")
         return upserts.upsert_index(index, profiles)
@@ -133,9 +134,12 @@ def maintained_metrics(columns: Iterable[str]) -> list[Metric]:
 def remember_base_documents(base_lines: DataFrame, store: Store, columns: Iterable[str]) -> None:
     """Note, once, the documents that the index reflects already and that must never count."""
     if not store.has("base_documents"):
-        store.replace("base_documents", deltas.document_ids(base_lines, maintained_metrics(columns)))
+        store.replace(
+            "base_documents", deltas.document_ids(base_lines, maintained_metrics(columns))
+        )
 
 
+@scratch_scope()
 def child_increment_job(
     lines: DataFrame,
     columns: Iterable[str],

@@ -34,13 +34,18 @@ def quarantine_job(feed: DataFrame, output: object) -> DataFrame:
     return write_quarantine(rejected_lines(screen_lines(feed)), f"{output}/quarantine")
 
 
-def lines_to_stage(feed: DataFrame) -> DataFrame:
+def lines_to_stage(feed: DataFrame, child_fields: Iterable[str] | None = None) -> DataFrame:
     """Screened lines to be stored by ``kind``; only the rejected ones keep their raw text.
 
-    Masters, children and rejects then lie in files of their own, and readers skip the others.
+    Masters, children and rejects then lie in files of their own, and readers skip the others. With
+    ``child_fields``, child lines keep just these, though their ``record_id`` still covers all.
     """
+    fields = "fields"
+    if child_fields is not None:
+        is_kept = f"(name, value) -> {one_of('name', sorted(child_fields))}"
+        fields = f"IF({IS_MASTER}, fields, map_filter(fields, {is_kept})) AS fields"
     return screen_lines(feed).selectExpr(
-        *CLEAN_COLUMNS,
+        *(fields if name == "fields" else name for name in CLEAN_COLUMNS),
         "reason",
         "IF(reason IS NULL, NULL, folder) AS folder",
         "IF(reason IS NULL, NULL, raw_line) AS raw_line",
@@ -60,17 +65,21 @@ def quarantine_staged(staged: DataFrame, folder: object) -> None:
 
 
 def ingest(
-    feed: DataFrame, quarantine: object, collections: Iterable[str] | None = None
+    feed: DataFrame,
+    quarantine: object,
+    collections: Iterable[str] | None = None,
+    child_fields: Iterable[str] | None = None,
 ) -> DataFrame:
     """Quarantine the rejected lines and return the clean ones from a scratch table.
 
-    With ``collections``, lines tagged as any other are skipped unparsed.
+    With ``collections``, lines tagged as any other are skipped unparsed. A job that reads few
+    fields of child lines should name them as ``child_fields``, to keep the table small.
     """
     if collections is not None:
         tagged = feed.selectExpr("*", f"{TAG} AS collection")
         wanted = f"{one_of('collection', sorted(collections))} OR NOT ({IS_TAGGED})"
         feed = tagged.where(wanted).drop("collection")
-    staged = materialize(lines_to_stage(feed), "lines", partition_by=["kind"])
+    staged = materialize(lines_to_stage(feed, child_fields), "lines", partition_by=["kind"])
     quarantine_staged(staged, quarantine)
     return staged_clean_lines(staged)
 

@@ -5,11 +5,11 @@ pending loads are worked out in one pass, and then committed one by one, oldest
 a job resumes with the first unfinished load.
 
 Applying a load writes only that load's rows, so its cost does not grow with the store. Where rows
-supersede each other the latest is picked on reading, and the table is folded into its current rows
-from time to time.
+supersede each other ``current_rows`` picks the latest, and from time to time the newer parts of
+the table are folded into one.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,26 +28,22 @@ from firmograph.operators.masters import (
 )
 from firmograph.operators.metrics import Metric, with_metrics
 from firmograph.operators.records import IS_MASTER, distinct_records, owned_by
-from firmograph.sources.scratch import materialize
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Part, Store
 
 
-def _pending(rows: DataFrame, store: Store) -> DataFrame:
+def pending(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows of the loads that the store has not applied yet."""
     return rows.where(f"NOT {one_of('load_date', store.applied_loads())}")
 
 
-def _upsert_loads(
-    store: Store,
-    table: str,
-    changes: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Commit each load's changes, and return all the stored rows, not yet merged."""
-    for load_date, part in store.write_by_load(table, changes, partition_by).items():
-        store.commit(Batch.of_load(load_date), append=[part])
-    store.fold(table, merge, partition_by)
-    return store.read(table, changes.limit(0))
+def _commit_in_order(store: Store, *tables: dict[date, Part]) -> None:
+    """Commit load after load. Each builds on those before it, so none may come out of turn."""
+    applied = store.applied_loads()
+    for load_date in tables[0]:
+        if applied and load_date < applied[-1]:
+            raise ValueError(f"the load of {load_date} comes too late: {applied[-1]} is applied")
+        store.commit(Batch.of_loads(load_date), append=[parts[load_date] for parts in tables])
 
 
 def _latest_masters(masters: DataFrame) -> DataFrame:
@@ -61,42 +57,55 @@ def _latest_masters(masters: DataFrame) -> DataFrame:
     )
 
 
+# How the stored rows of a table supersede each other.
+_MERGES = {
+    "masters": _latest_masters,
+    "children": upserts.latest_children,
+    "search_documents": deltas.merge_patches,
+}
+
+
+def current_rows(store: Store, table: str) -> DataFrame:
+    """A stored table without its superseded rows."""
+    rows = store.read(table)
+    return _MERGES[table](rows) if table in _MERGES else rows
+
+
+def _upsert_loads(
+    store: Store, table: str, changes: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    _commit_in_order(store, store.write_by_load(table, changes, partition_by))
+    store.fold(table, _MERGES[table], partition_by)
+    return current_rows(store, table) if store.has(table) else changes.limit(0)
+
+
 def upsert_masters_job(lines: DataFrame, store: Store) -> DataFrame:
     """Keep the ``masters``: each load replaces the whole document of the companies it brings."""
-    changes = masters_by_load(_pending(lines, store)).selectExpr(
+    changes = masters_by_load(pending(lines, store)).selectExpr(
         "*", "load_date AS first_load", "1 AS load_count"
     )
-    return _latest_masters(_upsert_loads(store, "masters", changes, _latest_masters))
+    return _upsert_loads(store, "masters", changes)
 
 
 def upsert_children_job(lines: DataFrame, store: Store) -> DataFrame:
-    """Keep the ``children``, a folder per collection: a recrawled fact replaces its earlier copy."""
-    changes = upserts.latest_children(upserts.keyed_children(_pending(lines, store)), "load_date")
-    stored = _upsert_loads(store, "children", changes, upserts.latest_children, ["collection"])
-    return upserts.latest_children(stored)
+    """Keep the ``children``, a folder per collection: a recrawled fact replaces its old copy."""
+    changes = upserts.latest_children(upserts.keyed_children(pending(lines, store)), "load_date")
+    return _upsert_loads(store, "children", changes, ["collection"])
 
 
 def patch_documents_job(lines: DataFrame, index: DataFrame, store: Store) -> DataFrame:
-    """Keep the search ``documents``, a folder per index: insert new ones and patch known ones."""
-    changes = deltas.document_patches(_pending(lines, store), index)
-    stored = _upsert_loads(store, "documents", changes, deltas.merge_patches, ["collection"])
-    return deltas.patched_documents(stored)
-
-
-def _commit_in_order(store: Store, *tables: dict[date, Part]) -> None:
-    """Commit a history, in which every state builds on those before it."""
-    applied = store.applied_loads()
-    for load_date in tables[0]:
-        if applied and load_date < applied[-1]:
-            raise ValueError(f"the load of {load_date} comes too late: {applied[-1]} is applied")
-        store.commit(Batch.of_load(load_date), append=[parts[load_date] for parts in tables])
+    """Keep the ``search_documents``, a folder per index: insert new ones and patch known ones."""
+    changes = deltas.document_patches(pending(lines, store), index)
+    patched = _upsert_loads(store, "search_documents", changes, ["collection"])
+    return deltas.patched_documents(patched)
 
 
+@scratch_scope()
 def app_figures_job(lines: DataFrame, index: DataFrame, store: Store) -> DataFrame:
     """Keep the history of each indexed company's app count, mean rating and downloads."""
-    versions = materialize(deltas.app_versions(_pending(lines, store), index), "apps")
+    versions = materialize(deltas.app_versions(pending(lines, store), index), "apps")
     earlier = owned_by(store.read("app_versions", versions.limit(0)), versions)
-    figures = _pending(deltas.app_figures(earlier.unionByName(versions)), store)
+    figures = pending(deltas.app_figures(earlier.unionByName(versions)), store)
     _commit_in_order(
         store,
         store.write_by_load("app_versions", versions),
@@ -111,12 +120,13 @@ def funding_stages_job(lines: DataFrame, index: DataFrame, store: Store) -> Data
     """Keep the history of each indexed company's funding stage."""
     table = "funding_stages"
     held = keep_last(store.read(table), ["ent_id"], ["load_date"]) if store.has(table) else None
-    stages = deltas.funding_stages(_pending(lines, store), index, held)
+    stages = deltas.funding_stages(pending(lines, store), index, held)
     _commit_in_order(store, store.write_by_load(table, stages))
     store.fold(table)
     return store.read(table, stages.limit(0))
 
 
+@scratch_scope()
 def write_unseen_records(lines: DataFrame, store: Store) -> Part:
     """Write those records of the lines that the store's ``records`` do not hold yet."""
     records = distinct_records(lines).drop("copies")

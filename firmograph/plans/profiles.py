@@ -5,26 +5,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firmograph.operators.documents import index_documents
+from firmograph.functions.sql import quoted
+from firmograph.operators.documents import DOCUMENT_CHILD_FIELDS, index_documents
 from firmograph.operators.grouping import aggregate
-from firmograph.operators.profiles import company_profiles
+from firmograph.operators.metric_catalog import time_bound_metrics
+from firmograph.operators.metrics import with_metrics
+from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
 from firmograph.operators.records import company_ids, owned_by
 from firmograph.operators.upserts import upsert
 from firmograph.plans.ingest import ingest, lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.transfers import tag_exports_job
 from firmograph.sources.feed_files import read_feed
 from firmograph.sources.folders import Publication
+from firmograph.sources.scratch import scratch_scope
 from firmograph.sources.store import Batch, Part, Store
 from firmograph.sources.writers import write_files
 
 
 def _store_lines(feed: DataFrame, store: Store) -> Part:
     """Keep the parsed lines with the profiles, so that no refresh has to parse them again."""
-    part = store.write("lines", lines_to_stage(feed), partition_by=["kind"], rebalance=False)
+    staged = lines_to_stage(feed, PROFILE_CHILD_FIELDS)
+    part = store.write("lines", staged, partition_by=["kind"], rebalance=False)
     quarantine_staged(part.read(), store.root / "quarantine")
     return part
 
 
+@scratch_scope()
 def profile_job(
     feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, store: Store
 ) -> DataFrame:
@@ -35,6 +41,7 @@ def profile_job(
     return store.read("profiles")
 
 
+@scratch_scope()
 def daily_refresh_job(
     exports: DataFrame,
     feed_root: object,
@@ -52,7 +59,7 @@ def daily_refresh_job(
     """
     earlier = staged_clean_lines(store.read("lines"))
     tagged_days = tag_exports_job(exports, feed_root, load_dates=load_dates)
-    days = [day for day in tagged_days if not store.has_applied(Batch.of_load(day))]
+    days = [day for day in tagged_days if not store.has_applied(Batch.of_loads(day))]
     if not days and store.has("refreshed"):
         return store.read("refreshed")
 
@@ -68,10 +75,24 @@ def daily_refresh_job(
 
     rebuilt = refreshed.read().drop("new_lines", "is_new")
     current = store.write("profiles", upsert(store.read("profiles"), rebuilt, ["ent_id"]))
-    store.commit(*map(Batch.of_load, days), replace=[current, refreshed], append=[new_part])
+    store.commit(*map(Batch.of_loads, days), replace=[current, refreshed], append=[new_part])
     return store.read("refreshed")
 
 
+def roll_forward_job(store: Store, as_of: date) -> DataFrame:
+    """Move the time windows of all stored profiles to a new day, from the stored lines.
+
+    Only the metrics that depend on the day are computed again. A daily refresh rebuilds just the
+    companies with new lines, so this keeps the others from ageing.
+    """
+    profiles, metrics = store.read("profiles"), time_bound_metrics(as_of)
+    others = profiles.drop(*(metric.name for metric in metrics))
+    current = with_metrics(others, staged_clean_lines(store.read("lines")), metrics)
+    store.replace("profiles", current.selectExpr(*map(quoted, profiles.columns)))
+    return store.read("profiles")
+
+
+@scratch_scope()
 def search_index_job(
     feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, output: object
 ) -> DataFrame:
@@ -80,9 +101,12 @@ def search_index_job(
     Returns the ``index_name`` and the JSON ``document`` of each.
     """
     spark = feed.sparkSession
-    lines = ingest(feed, f"{output}/quarantine")
+    needed = PROFILE_CHILD_FIELDS | DOCUMENT_CHILD_FIELDS
+    lines = ingest(feed, f"{output}/quarantine", child_fields=needed)
     documents = index_documents(company_profiles(lines, tree, rules, as_of), lines, rules)
     publication = Publication(spark, output)
     write_files(documents, publication.draft, "text", partition_by=["index_name"])
-    reader = spark.read.schema("document string, index_name string")
-    return reader.text(publication.publish("indexes").path)
+    return spark.read.text(publication.publish("indexes").path).selectExpr(
+        "regexp_extract(_metadata.file_path, 'index_name=([^/]+)/[^/]+$', 1) AS index_name",
+        "value AS document",
+    )

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 
 from firmograph.plans.ingest import ingest
 from firmograph.similarity import sector_model, weights
-from firmograph.similarity.candidates import BUCKET_SIZE, SCORED_COLLECTIONS, features, with_buckets
+from firmograph.similarity.candidates import (
+    BUCKET_SIZE,
+    SCORED_CHILD_FIELDS,
+    SCORED_COLLECTIONS,
+    features,
+    with_buckets,
+)
 from firmograph.similarity.neighbours import (
     NEIGHBOUR_LIMIT,
     neighbour_lists,
@@ -17,12 +23,13 @@ from firmograph.similarity.neighbours import (
 from firmograph.similarity.scoring import Scoring
 from firmograph.similarity.whole_sector import SectorSearch
 from firmograph.sources.folders import Publication
-from firmograph.sources.scratch import materialize
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def similar_companies_job(
     feed: DataFrame,
     tree: DataFrame,
@@ -31,12 +38,13 @@ def similar_companies_job(
     limit: int = NEIGHBOUR_LIMIT,
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
-    """Write the ``neighbours`` of every candidate, even if none, to ``output/similar_companies``."""
-    lines = ingest(feed, f"{output}/quarantine", SCORED_COLLECTIONS)
+    """Write the ``neighbours`` of each candidate, even none, to ``output/similar_companies``."""
+    lines = ingest(feed, f"{output}/quarantine", SCORED_COLLECTIONS, SCORED_CHILD_FIELDS)
     lists = neighbour_lists(with_buckets(features(lines, tree), bucket_size), scoring, limit)
     return publish_table(lists, output, "similar_companies")
 
 
+@scratch_scope()
 def similar_in_province_job(
     lines: DataFrame,
     tree: DataFrame,
@@ -52,14 +60,20 @@ def similar_in_province_job(
     return publish_table(lists, output, "similar_in_province")
 
 
+@scratch_scope()
 def whole_sector_job(
-    lines: DataFrame, tree: DataFrame, scoring: Scoring, output: object, limit: int = NEIGHBOUR_LIMIT
+    lines: DataFrame,
+    tree: DataFrame,
+    scoring: Scoring,
+    output: object,
+    limit: int = NEIGHBOUR_LIMIT,
 ) -> DataFrame:
     """Write ``neighbours`` from each company's whole sector to ``output/similar_in_sector``."""
     lists = SectorSearch(scoring, limit).neighbour_lists(features(lines, tree))
     return publish_table(lists, output, "similar_in_sector")
 
 
+@scratch_scope()
 def peer_clusters_job(
     lines: DataFrame, tree: DataFrame, scoring: Scoring, output: object
 ) -> DataFrame:
@@ -68,6 +82,7 @@ def peer_clusters_job(
     return publish_table(clusters, output, "peer_clusters")
 
 
+@scratch_scope()
 def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: object) -> DataFrame:
     """Train the sector model, and write it and its predictions for all companies with a scope.
 
@@ -83,10 +98,13 @@ def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: object) -> Data
         publication = Publication(lines.sparkSession, output)
         model.save((publication.draft / "model").path)
         (publication.draft / "accuracy.json").write_text(json.dumps({"test_accuracy": accuracy}))
-        log.info("stored %s; accuracy on test rows: %s", publication.publish("sector_model"), accuracy)
+        log.info(
+            "stored %s; accuracy on test rows: %s", publication.publish("sector_model"), accuracy
+        )
     return predicted
 
 
+@scratch_scope()
 def learn_weights_job(lines: DataFrame, tree: DataFrame, output: object) -> DataFrame:
     """Fit the weights of the score, and write them to ``output/similarity_weights``."""
     examples = weights.ranking_examples(features(lines, tree))

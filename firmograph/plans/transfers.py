@@ -76,7 +76,9 @@ def tag_exports_job(
     tagged = operators.tag_lines(exports)
     written = write_feed(operators.chosen_exports(tagged, collections, load_dates), feed_root)
     publish_table(operators.skipped_files(tagged), feed_root, "skipped_files", "json")
-    log.info("tagged %d days; skipped files are listed in %s/skipped_files", len(written), feed_root)
+    log.info(
+        "tagged %d days; skipped files are listed in %s/skipped_files", len(written), feed_root
+    )
     return written
 
 
@@ -87,7 +89,7 @@ def _fingerprint(table: DataFrame) -> list[str]:
 
 
 def _copy_verified(source: DataFrame, target: object, name: str) -> DataFrame:
-    """Copy a table, and publish the copy only if it holds what was read. The source is read once."""
+    """Copy a table in one reading, and publish the copy only if it holds what was read."""
     spark, as_read = source.sparkSession, Observation()
     publication = Publication(spark, target)
     write_files(source.observe(as_read, *map(F.expr, _fingerprint(source))), publication.draft)

@@ -52,7 +52,8 @@ def industry_prefix_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
 def company_industry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company's industry, by its declared category or else by its business scope."""
     masters = typed_masters(inputs.lines(spark, sf_dir), ["category", "op_scope"])
-    return industries.with_industry(masters, inputs.tree(spark, sf_dir)).drop("category", "op_scope")
+    classified = industries.with_industry(masters, inputs.tree(spark, sf_dir))
+    return classified.drop("category", "op_scope")
 
 
 def nearest_industry(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Applying the daily loads to what is stored: upserts, recounts and running counters."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.functions.sql import literal
 from firmograph.operators.masters import master_fields, overlay_masters
-from firmograph.operators.metric_catalog import recount_metrics
+from firmograph.operators.metric_catalog import recount_metrics, time_bound_metrics
+from firmograph.operators.metrics import company_metrics
+from firmograph.operators.profiles import PROFILE_COLUMNS
 from firmograph.operators.records import loaded_after, loaded_until
 from firmograph.plans import index_updates, load_updates, profiles
 from firmograph.queries import inputs
@@ -61,6 +65,15 @@ def daily_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def roll_forward_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The time-bound metrics of all stored profiles after their windows move on by a week."""
+    store, next_week = inputs.new_store(spark, "profiles"), AS_OF + timedelta(weeks=1)
+    tree, rules = inputs.tree(spark, sf_dir), inputs.rules(spark, sf_dir)
+    profiles.profile_job(inputs.feed(spark, sf_dir), tree, rules, AS_OF, store)
+    moved = (metric.name for metric in time_bound_metrics(next_week))
+    return profiles.roll_forward_job(store, next_week).selectExpr("ent_id", *moved)
+
+
 def refresh_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every index row after fresh tags are written, and whether they changed it."""
     index = index_updates.refresh_tags_job(
@@ -147,29 +160,39 @@ def master_overlay(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company recounted after the increment is merged into the stored base records."""
     lines, store = inputs.lines(spark, sf_dir), inputs.new_store(spark, "records")
-    load_updates.merge_records_job(loaded_until(lines, BASE_LOAD), store, Batch.of_load(BASE_LOAD))
-    load_updates.merge_records_job(loaded_after(lines, BASE_LOAD), store, INCREMENT, OVERLAID_FIELDS)
+    load_updates.merge_records_job(loaded_until(lines, BASE_LOAD), store, Batch.of_loads(BASE_LOAD))
+    load_updates.merge_records_job(
+        loaded_after(lines, BASE_LOAD), store, INCREMENT, OVERLAID_FIELDS
+    )
     metrics = map(recount_metrics(AS_OF).get, RECOUNTED)
     return load_updates.recount_job(store, metrics, BASE_LOAD, ["op_scope"])
 
 
-def _after_child_increment(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    lines, store = inputs.lines(spark, folder), inputs.new_store(spark, "index")
+def _after_child_increment(lines: DataFrame, index: DataFrame, *columns: str) -> DataFrame:
+    store, later = inputs.new_store(lines.sparkSession, "index"), loaded_after(lines, BASE_LOAD)
     index_updates.remember_base_documents(loaded_until(lines, BASE_LOAD), store, columns)
-    index = index_updates.child_increment_job(
-        loaded_after(lines, BASE_LOAD), columns, store, INCREMENT, inputs.index(spark, folder)
-    )
-    return index.selectExpr("index_id", "ent_id", *columns)
+    return index_updates.child_increment_job(later, columns, store, INCREMENT, index)
 
 
 def delta_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counters of every index row after each new child document has raised them once."""
-    return _after_child_increment(spark, sf_dir, *INDEX_COUNTERS)
+    lines, index = inputs.lines(spark, sf_dir), inputs.index(spark, sf_dir)
+    raised = _after_child_increment(lines, index, *INDEX_COUNTERS)
+    return raised.selectExpr("index_id", "ent_id", *INDEX_COUNTERS)
 
 
 def delta_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The flags and certificate types of every index row after the new child documents."""
-    return _after_child_increment(spark, sf_dir, "cert_type", *INDEX_FLAGS)
+    lines, index = inputs.lines(spark, sf_dir), inputs.index(spark, sf_dir)
+    switched = _after_child_increment(lines, index, "cert_type", *INDEX_FLAGS)
+    return switched.selectExpr("index_id", "ent_id", "cert_type", *INDEX_FLAGS)
+
+
+def delta_profile_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The base load's companies with every counter and flag that new documents have raised."""
+    lines, metrics = inputs.lines(spark, sf_dir), index_updates.maintained_metrics(PROFILE_COLUMNS)
+    figures = company_metrics(loaded_until(lines, BASE_LOAD), metrics)
+    return _after_child_increment(lines, figures, *figures.columns)
 
 
 def delta_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.operators import metric_catalog as catalog
 from firmograph.operators.metrics import company_metrics
+from firmograph.operators.profiles import PROFILE_COLUMNS, company_profiles
+from firmograph.operators.upserts import counter_columns
 from firmograph.queries import inputs
 from firmograph.queries.inputs import AS_OF
 
@@ -65,6 +67,12 @@ def metrics_website(spark: SparkSession, sf_dir: str) -> DataFrame:
     return company_metrics(inputs.lines(spark, sf_dir), catalog.website(AS_OF))
 
 
+def profile_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All counters, flags and averages of the profile, without its registry values and texts."""
+    columns = counter_columns(PROFILE_COLUMNS)
+    return company_profiles(inputs.lines(spark, sf_dir), None, None, AS_OF, columns)
+
+
 def recount_recruiting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hiring counted by distinct job titles, for the companies that have job posts."""
     hiring = company_metrics(inputs.lines(spark, sf_dir), catalog.recruiting_by_title(AS_OF))

@@ -6,6 +6,7 @@ from firmograph.operators import company_reports
 from firmograph.operators.holdings import corporate_groups
 from firmograph.operators.masters import typed_masters
 from firmograph.operators.profiles import company_profiles
+from firmograph.operators.records import CHILD_COLLECTIONS
 from firmograph.plans import handovers
 from firmograph.queries import inputs
 from firmograph.sources.scratch import scratch_folder
@@ -17,6 +18,12 @@ def count_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return handovers.count_report_job(inputs.feed(spark, sf_dir), scratch_folder(spark, "report"))
 
 
+def collection_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The completeness report as a flat sheet, with a count and a time column per collection."""
+    report = company_reports.count_report(inputs.lines(spark, sf_dir))
+    return company_reports.count_matrix(report, CHILD_COLLECTIONS)
+
+
 def orphan_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids that have records but no master, so that their masters can be crawled."""
     return company_reports.orphans(inputs.lines(spark, sf_dir))

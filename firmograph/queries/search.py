@@ -19,7 +19,9 @@ def search_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         inputs.AS_OF,
         scratch_folder(spark, "indexes"),
     )
-    ids = written.selectExpr("index_name", "json_tuple(document, 'entId', 'docId') (ent_id, doc_id)")
+    ids = written.selectExpr(
+        "index_name", "json_tuple(document, 'entId', 'docId') (ent_id, doc_id)"
+    )
     return aggregate(
         ids,
         ["index_name", "ent_id"],

@@ -46,7 +46,9 @@ def train_sector_model(scopes: DataFrame) -> PipelineModel | None:
         inputCol="characters", outputCol="features", numFeatures=_FEATURES, binary=True
     )
     bayes = NaiveBayes(smoothing=0.02).fit(hashing.transform(sectors.transform(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels
+    )
     return PipelineModel([hashing, bayes, naming])
 
 

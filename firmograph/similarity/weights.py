@@ -23,6 +23,9 @@ from firmograph.sources.scratch import materialize
 
 _SHARD_ROWS = 20_000
 
+# Beforehand, a lead of ten points is taken to make a peer about e times as likely.
+_LOG_ODDS_PER_POINT = 0.1
+
 
 def ranking_examples(
     features: DataFrame, per_company: int = 4, alphabet: str = COMMON_HAN
@@ -31,20 +34,20 @@ def ranking_examples(
 
     Companies are dealt into shards of bounded size, and a company's partners are those that follow
     it in a shuffled order of its shard; so examples grow in proportion to the companies. A fifth
-    of the companies are ``held_out``, and meet only each other.
+    of the companies are never trained on: an example with any of them is ``held_out``.
     """
     labelled = materialize(features.where("declared_industry IS NOT NULL"), "labelled")
     shards = max(1, math.ceil(labelled.count() / _SHARD_ROWS))
     division = "substring_index(declared_industry, ',', 2) AS division"
+    held_out = "pmod(xxhash64('held out', ent_id), 5) = 0 AS held_out"
     dealt = labelled.selectExpr(
         *("ent_id", "sector", division),
         f"pmod(xxhash64(ent_id), {shards}) AS shard",
-        "pmod(xxhash64('held out', ent_id), 5) = 0 AS held_out",
-        f"struct({division}, {', '.join(TERMS)}) AS company",
-    ).repartition("shard", "held_out")
+        f"struct({division}, {held_out}, {', '.join(TERMS)}) AS company",
+    ).repartition("shard")
 
     def follower(distance: int, *same: str) -> str:
-        group = ", ".join(("shard", "held_out", *same))
+        group = ", ".join(("shard", *same))
         shuffled = f"xxhash64({literal(group)}, ent_id)"
         return f"lead(company, {distance}) OVER (PARTITION BY {group} ORDER BY {shuffled})"
 
@@ -54,38 +57,50 @@ def ranking_examples(
         for n in range(1, per_company + 1)
     )
     triples = (
-        dealt.selectExpr("held_out", "company", f"array({partners}) AS partners")
-        .selectExpr("held_out", "company", "inline(partners)")
+        dealt.selectExpr("company", f"array({partners}) AS partners")
+        .selectExpr("company", "inline(partners)")
         .where("peer IS NOT NULL AND other.division != company.division")
+        .selectExpr("*", "company.held_out OR peer.held_out OR other.held_out AS held_out")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             company, peer, other = (
-                pa.Table.from_struct_array(batch[name]) for name in ("company", "peer", "other")
+                pa.RecordBatch.from_struct_array(batch[name])
+                for name in ("company", "peer", "other")
             )
             lead = paired_terms(company, peer, alphabet) - paired_terms(company, other, alphabet)
             leads = pa.ListArray.from_arrays(range(0, lead.size + 1, lead.shape[1]), lead.ravel())
             yield pa.record_batch({"held_out": batch["held_out"], "lead": leads})
 
-    return materialize(triples.mapInArrow(compare, "held_out boolean, lead array<double>"), "examples")
+    return materialize(
+        triples.mapInArrow(compare, "held_out boolean, lead array<double>"), "examples"
+    )
 
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
-    """Non-negative weights with the same sum as the hand-set ones; these if nothing is learned."""
+    """Non-negative weights with the same sum as the hand-set ones; these if nothing is learned.
+
+    Each weight has a normal prior as wide as its hand-set value suggests. So with few examples, a
+    rare flag cannot take over by chance; with many, the prior hardly matters.
+    """
     training = examples.where("NOT held_out")
-    if training.isEmpty():
+    if not (example_count := training.count()):
         return dict(HAND_SET_WEIGHTS)
-    both_ways = training.selectExpr("stack(2, 1, lead, 0, transform(lead, x -> -x)) AS (label, lead)")
+    widths = [HAND_SET_WEIGHTS[name] * _LOG_ODDS_PER_POINT for name in TERMS]
+    signed = ", ".join(f"sign * lead[{at}] * {width}" for at, width in enumerate(widths))
+    both_ways = training.selectExpr("lead", "explode(array(1, -1)) AS sign").selectExpr(
+        "int(sign > 0) AS label", f"array({signed}) AS lead"
+    )
     regression = LogisticRegression(
         fitIntercept=False,
         standardization=False,
-        regParam=1e-3,
+        regParam=1 / example_count,
         tol=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(TERMS), [0.0] * len(TERMS)),
     )
     model = regression.fit(both_ways.withColumn("features", array_to_vector("lead")))
-    fitted = model.coefficients.toArray()
+    fitted = model.coefficients.toArray() * widths
     if not fitted.any():
         return dict(HAND_SET_WEIGHTS)
     scaled = fitted * sum(HAND_SET_WEIGHTS.values()) / fitted.sum()
@@ -107,7 +122,8 @@ def weight_report(examples: DataFrame, learned: Mapping[str, float]) -> DataFram
         learned_accuracy=accuracy(learned),
     )
     rows = ", ".join(
-        f"{literal(name)}, double({HAND_SET_WEIGHTS[name]}), double({learned[name]})" for name in TERMS
+        f"{literal(name)}, double({HAND_SET_WEIGHTS[name]}), double({learned[name]})"
+        for name in TERMS
     )
     return measured.selectExpr(
         f"stack({len(TERMS)}, {rows}) AS (term, hand_set_weight, learned_weight)", "*"

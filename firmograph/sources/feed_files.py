@@ -44,6 +44,12 @@ def read_feed(
     return spread(spark.read.options(**_TEXT_OPTIONS).text(folders).selectExpr(*_FEED_COLUMNS))
 
 
+def feed_dates(spark: SparkSession, root: object) -> set[date]:
+    """The load dates for which any collection has a folder."""
+    folders = Location(spark, root).glob(f"transform/*/{_DATE_GLOB}")
+    return {date.fromisoformat(folder.name) for folder in folders}
+
+
 def stream_feed(spark: SparkSession, root: object, **options: str) -> DataFrame:
     """The lines of ``read_feed`` as a stream, file by file as they arrive."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, **options)

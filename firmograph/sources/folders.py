@@ -30,34 +30,40 @@ class Location:
         return self.path.rpartition("/")[2]
 
     @cached_property
-    def _hadoop_path(self):
+    def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _files(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute path with the scheme of its file system."""
-        return self._files.makeQualified(self._hadoop_path).toString()
+        return self.file_system.makeQualified(self.hadoop_path).toString()
 
     def exists(self) -> bool:
-        return self._files.exists(self._hadoop_path)
+        return self.file_system.exists(self.hadoop_path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def children(self) -> list["Location"]:
         """The entries of a folder by name, without the hidden ones that Spark skips too."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+        names = (
+            entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)
+        )
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def glob(self, pattern: str) -> list["Location"]:
         """The files and folders below this one that match a glob pattern."""
-        found = self._files.globStatus((self / pattern)._hadoop_path) or []
+        found = self.file_system.globStatus((self / pattern).hadoop_path) or []
         return [Location(self.spark, entry.getPath().toString()) for entry in found]
 
     def read_text(self) -> str:
-        stream = self._files.open(self._hadoop_path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -65,7 +71,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file; it must not exist yet."""
-        stream = self._files.create(self._hadoop_path, False)
+        stream = self.file_system.create(self.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -75,8 +81,8 @@ class Location:
         """Rename this file or folder; the target must not exist yet."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._files.mkdirs(target._hadoop_path.getParent())
-        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self} to {target}")
 
 

@@ -1,7 +1,9 @@
 """Intermediate tables in the folder that the cluster shares, so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from firmograph.sources.folders import Location, unique_name
 
 _THIS_RUN = f"firmograph-{unique_name()}"
 
+_tables_in_scope: ContextVar[list[Location]] = ContextVar("tables_in_scope")
+
 
 def _run_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -33,11 +37,22 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
+    _tables_in_scope.get([]).append(folder)
     frame.write.partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. Frames that read from it are void then."""
-    folder = _run_folder(spark)
-    folder._files.delete(folder._hadoop_path, True)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the tables that ``materialize`` made within a block or decorated job.
+
+    Nothing else is ever removed. No frame that reads such a table may be used afterwards.
+    """
+    made: list[Location] = []
+    outer = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)

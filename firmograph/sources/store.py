@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 from firmograph.sources.folders import Location, unique_name
 from firmograph.sources.writers import write_files
 
-_LOAD = "load "
-
 
 class Batch(NamedTuple):
     """What one commit applies: a named batch, or the n-th micro-batch of a named stream."""
@@ -28,8 +26,9 @@ class Batch(NamedTuple):
     number: int = 0
 
     @classmethod
-    def of_load(cls, load_date: date) -> "Batch":
-        return cls(f"{_LOAD}{load_date}")
+    def of_loads(cls, *load_dates: date, job: str = "load") -> "Batch":
+        """Some loads as one batch. Jobs that share a store tell their batches apart by ``job``."""
+        return cls(f"{job}: {' '.join(map(str, sorted(load_dates)))}")
 
 
 @dataclass(frozen=True)
@@ -57,9 +56,11 @@ class Store:
     def has_applied(self, batch: Batch) -> bool:
         return self._state["applied"].get(batch.name, -1) >= batch.number
 
-    def applied_loads(self) -> list[date]:
-        names = (name for name in self._state["applied"] if name.startswith(_LOAD))
-        return sorted(date.fromisoformat(name.removeprefix(_LOAD)) for name in names)
+    def applied_loads(self, job: str = "load") -> list[date]:
+        """The dates in all of a job's applied ``Batch.of_loads``, oldest first."""
+        batches = (name.partition(": ") for name in self._state["applied"])
+        days = {day for owner, _, listed in batches if owner == job for day in listed.split()}
+        return sorted(map(date.fromisoformat, days))
 
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -70,10 +71,7 @@ class Store:
             if initial is None:
                 raise LookupError(f"the store at {self.root} has no table {table!r}")
             return initial
-        entry, folder = self._state["tables"][table], self.root / table
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", folder.path)
-        return reader.parquet(*((folder / part).path for part in entry["parts"])).to(schema)
+        return self._read_parts(self._parts(table))
 
     def write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
@@ -125,9 +123,17 @@ class Store:
         partition_by: Sequence[str] = (),
         max_parts: int = 30,
     ) -> None:
-        """Rewrite a table that has grown to more than ``max_parts`` parts as a single one."""
-        if self.has(table) and len(self._state["tables"][table]["parts"]) > max_parts:
-            self.commit(replace=[self.write(table, merge(self.read(table)), partition_by)])
+        """Once a table has more than ``max_parts`` parts, rewrite its newer ones as one.
+
+        A part that is larger than all later ones together stays, so a row is seldom rewritten.
+        """
+        parts = self._parts(table) if self.has(table) else []
+        if len(parts) > max_parts:
+            sizes, kept = [part.folder.size() for part in parts], 0
+            while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+                kept += 1
+            folded = self.write(table, merge(self._read_parts(parts[kept:])), partition_by)
+            self.commit(replace=[*parts[:kept], folded])
 
     def superseded_folders(self) -> list[Location]:
         """The data folders that the last commit no longer uses, for a retention policy to clear."""
@@ -138,5 +144,15 @@ class Store:
             if folder.name not in entry["parts"]
         ]
 
+    def _parts(self, table: str) -> list[Part]:
+        entry = self._state["tables"][table]
+        schema = StructType.fromJson(entry["schema"])
+        return [Part(table, self.root / table / name, schema) for name in entry["parts"]]
+
+    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        schema, base = parts[0].schema, self.root / parts[0].table
+        reader = self.spark.read.schema(schema).option("basePath", base.path)
+        return reader.parquet(*(part.folder.path for part in parts)).to(schema)
+
     def _new_part(self, table: str, rows: DataFrame) -> Part:
         return Part(table, self.root / table / f"part={unique_name()}", rows.schema.toNullable())

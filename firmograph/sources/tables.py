@@ -111,12 +111,11 @@ def read_source(
     return (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).load()
 
 
-def spread(lines: DataFrame, parts: int | None = None) -> DataFrame:
-    """Deal lines out over all cores if they come in too few ``parts`` to keep these busy.
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal a small input of few files out over all cores, since parsing costs far more than moving.
 
-    By default the parts are the input files. Parsing a line costs many times more than moving it,
-    but an input of many files, as on a cluster, is left where it is.
+    An input with more splits than there are cores, as at any real scale, is left where it is.
     """
-    parts = len(lines.inputFiles()) if parts is None else parts
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 0 < parts < cores else lines
+    is_small = lines.rdd.getNumPartitions() <= cores and len(lines.inputFiles()) < cores
+    return lines.repartition(cores) if is_small else lines

@@ -30,7 +30,7 @@ from firmograph.plans.index_updates import child_increment_job
 from firmograph.plans.ingest import ingest
 from firmograph.plans.load_updates import write_unseen_records
 from firmograph.sources.feed_files import write_feed
-from firmograph.sources.scratch import materialize
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
 from firmograph.sources.tables import spread
 
@@ -53,8 +53,11 @@ def _start_on_store(
     apply: Callable[[DataFrame, Store, Batch], object],
     interval: str | None,
 ) -> StreamingQuery:
+    store = Store(stream.sparkSession, store_path)
+
+    @scratch_scope()
     def handle(rows: DataFrame, number: int) -> None:
-        store, batch = Store(rows.sparkSession, store_path), Batch(f"stream {name}", number)
+        batch = Batch(f"stream {name}", number)
         if store.has_applied(batch):
             # A stateful stream saves its state only once the batch has been read to its end.
             rows.write.format("noop").mode("append").save()
@@ -66,7 +69,7 @@ def _start_on_store(
 
 def _ingest(feed: DataFrame, store: Store, batch: Batch) -> DataFrame:
     quarantine = store.root / "stream_quarantine" / f"batch={batch.number}"
-    return ingest(spread(feed, feed.rdd.getNumPartitions()), quarantine)
+    return ingest(spread(feed), quarantine)
 
 
 def stream_tag_exports(
@@ -110,7 +113,7 @@ def stream_master_upsert(
     columns = list(columns)
 
     def apply(rows: DataFrame, store: Store, batch: Batch) -> None:
-        lines = clean_lines(spread(rows, rows.rdd.getNumPartitions()))
+        lines = clean_lines(spread(rows))
         values = stamped_masters(lines, columns)
         stored = store.read("typed_masters") if store.has("typed_masters") else None
         if stored is not None:

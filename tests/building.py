@@ -18,10 +18,14 @@ def november(day: int) -> date:
 
 def raw(text: str, day: int = 21) -> dict:
     """A feed row with the given line, loaded on a day of November."""
-    return {"folder": f"transform/any/{november(day)}", "load_date": november(day), "raw_line": text}
+    return {
+        "folder": f"transform/any/{november(day)}", "load_date": november(day), "raw_line": text
+    }
 
 
-def line(collection: str, company: str | None, doc: str | None = None, day: int = 21, **fields) -> dict:
+def line(
+    collection: str, company: str | None, doc: str | None = None, day: int = 21, **fields
+) -> dict:
     """A feed row with a well-formed line."""
     envelope = {"entId": company} | ({"_id": {"$oid": doc}} if doc else {})
     body = json.dumps(envelope | fields, ensure_ascii=False, separators=(",", ":"))
@@ -29,7 +33,7 @@ def line(collection: str, company: str | None, doc: str | None = None, day: int
 
 
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
-    """Rows, as tuples or as dictionaries that may lack columns, with the schema of a source table."""
+    """Rows, as tuples or dictionaries that may lack columns, with the schema of a source table."""
     return spark.createDataFrame(rows, SCHEMAS[name])
 
 

@@ -69,11 +69,17 @@ class SqlTables:
         """``replaced`` gives a query to use in place of a table, which it reads as ``original``."""
         self.connection = duckdb.connect()
         self._computed = set()
-        for name in sorted(SCHEMAS, key=replaced.__contains__):
+        for name in SCHEMAS:
             path = Path(f"{folder}/{name}.parquet")
-            source = f"SELECT * FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+            files = path / "*.parquet" if path.is_dir() else path
+            source = f"SELECT * FROM read_parquet('{files}')"
             query = replaced.get(name, "SELECT * FROM original")
-            self.connection.execute(f"CREATE VIEW {name} AS WITH original AS ({source}) {query}")
+            self.connection.execute(f"CREATE TABLE {name} AS WITH original AS ({source}) {query}")
+
+    def add_rows(self, name: str, rows: pa.Table) -> None:
+        """Add rows, whose columns are taken by position, before any statement is computed."""
+        self.connection.register("added_rows", rows)
+        self.connection.execute(f"INSERT INTO {name} SELECT * FROM added_rows")
 
     def table(self, name: str) -> pa.Table:
         for step in (*statements.prerequisites(name), name):

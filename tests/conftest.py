@@ -20,7 +20,9 @@ def spark():
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        )
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

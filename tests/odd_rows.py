@@ -41,11 +41,27 @@ FEED = [
     line("ent_contacts", "odd 1", None, 22, content="x", type="01", source={"name": "年报"}),
     line("ent_contacts", "odd 1", None, 22, content="y", type=6, source=[{"name": "年报"}, {}]),
     line("ent_contacts", "odd 1", "c1", 23, content="y", source=[{"name": None, "url": None}]),
-    line("ent_website", "odd 1", "w1", 22, domainTitle="t", domainKeyword="-★,,", icpList="[broken"),
+    line(
+        "ent_website", "odd 1", "w1", 22, domainTitle="t", domainKeyword="-★,,", icpList="[broken"
+    ),
     line("ent_website", "odd 2", "w2", 22, domainTitle="t", domainKeyword=",a,b", ipList=[{}]),
-    line("ent_website", "odd 3", "w3", ipList=[{"regDate": "2020-12-01"}], icpList=[{"regDate": "2001-01-01"}]),
+    line(
+        "ent_website",
+        "odd 3",
+        "w3",
+        ipList=[{"regDate": "2020-12-01"}],
+        icpList=[{"regDate": "2001-01-01"}],
+    ),
     line("ent_recruit", "odd 1", "r1", title="甲", rdate="2020-11-02", num="-3", salaryTo="1e3"),
-    line("ent_recruit", "odd 1", "r2", title="甲", rdate="2020-11-02", salaryFrom=2147483647, salaryTo=2147483647),
+    line(
+        "ent_recruit",
+        "odd 1",
+        "r2",
+        title="甲",
+        rdate="2020-11-02",
+        salaryFrom=2147483647,
+        salaryTo=2147483647,
+    ),
     line("ent_recruit", "odd 1", "r3", title="乙", rdate="2020-11-01", jobDesc="a \n ,b\n,c\r"),
     line("ent_funding_event", "odd 1", "f1", pubDate="2020-02-30", stag=" A "),
     line("ent_funding_event", "odd 1", "f2", 22, pubDate="2020-03-01", stag="Z"),
@@ -60,7 +76,10 @@ FEED = [
 ODD_ROWS = {
     "feed_lines": FEED * 2,
     "export_lines": [
-        {"file_path": "exports/ent/2020-11-29", "raw_line": '{"entId":"odd 1","entName":"a\\rb"}\r'},
+        {
+            "file_path": "exports/ent/2020-11-29",
+            "raw_line": '{"entId":"odd 1","entName":"a\\rb"}\r',
+        },
         {"file_path": "exports/ent/2020-11-29\n", "raw_line": "{}"},
         {"file_path": "exports/Ent/2020-11-29", "raw_line": "{}"},
         {"file_path": "exports/2021-02-29/ent.json", "raw_line": "{}"},

@@ -90,13 +90,23 @@ def test_the_stream_and_the_batch_job_share_one_ledger(spark, root, tmp_path, ca
 
 
 @pytest.mark.parametrize("command", commands.COMMANDS, ids=lambda command: command.__name__)
-def test_every_command_hands_valid_arguments_to_its_job(spark, root, tmp_path, monkeypatch, command):
+def test_every_command_hands_valid_arguments_to_its_job(
+    spark, root, tmp_path, monkeypatch, command
+):
     jobs = (
         *("handovers", "index_updates", "ingest", "load_updates", "profiles", "recommendations"),
-        *("transfers", "streams", "company_reports", "publish_table", "deliver_in_batches", "Store"),
+        *(
+            "transfers",
+            "streams",
+            "company_reports",
+            "publish_table",
+            "deliver_in_batches",
+            "Store",
+        ),
         *("search_index", "typed_masters", "clean_lines", "with_predicted_sector", "PipelineModel"),
     )
     stand_ins = {name: create_autospec(getattr(commands, name)) for name in jobs}
+    stand_ins["Store"].return_value.configure_mock(spark=spark, root=tmp_path)
     stand_ins["Store"].return_value.has.return_value = False
     for name, stand_in in stand_ins.items():
         monkeypatch.setattr(commands, name, stand_in)
@@ -113,5 +123,9 @@ def test_every_command_hands_valid_arguments_to_its_job(spark, root, tmp_path, m
         "terms": "no_mobile=0",
     }
     parameters = command.__code__.co_varnames[: command.__code__.co_argcount]
-    run(spark, command.__name__.replace("_", "-"), **{n: values[n] for n in parameters if n in values})
+    run(
+        spark,
+        command.__name__.replace("_", "-"),
+        **{n: values[n] for n in parameters if n in values},
+    )
     assert any(stand_in.mock_calls for stand_in in stand_ins.values())

@@ -32,9 +32,13 @@ def test_a_graph_too_large_for_one_task_is_contracted(spark):
     loose = [(f"节点{draw.randrange(300)}", f"节点{draw.randrange(300)}") for _ in range(170)]
     edges = chain + hub + ring * 2 + loose + [("alone", "alone")]
 
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task=100)
+    found = connected_components(
+        spark.createDataFrame(edges, "a string, b string"), edges_per_task=100
+    )
     components = components_by_hand(edges).items()
-    assert_same_rows(found, [{"node": n, "component": min(c), "size": len(c)} for n, c in components])
+    assert_same_rows(
+        found, [{"node": n, "component": min(c), "size": len(c)} for n, c in components]
+    )
 
 
 def test_no_edges_give_no_components(spark):

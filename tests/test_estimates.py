@@ -11,7 +11,9 @@ from tests.comparing import by_key, rows_of
 
 def test_sampled_hot_keys_are_close_to_the_true_ones(spark, tables, sql):
     true_counts = {row["ent_key"]: row["line_count"] for row in sql.rows("key_histogram")}
-    found = sorted(rows_of(queries.hot_keys_sampled(spark, tables)), key=lambda row: row["key_rank"])
+    found = sorted(
+        rows_of(queries.hot_keys_sampled(spark, tables)), key=lambda row: row["key_rank"]
+    )
     estimates = {row["ent_key"]: row["estimated_lines"] for row in found}
 
     assert [row["key_rank"] for row in found] == list(range(1, 11))
@@ -25,7 +27,9 @@ def test_sampled_hot_keys_are_close_to_the_true_ones(spark, tables, sql):
 
 
 def test_a_full_sample_counts_exactly(spark):
-    lines = feed(spark, line("a", "empty"), line("b", None), line("b", " "), line("c", "x"), raw("a|{"))
+    lines = feed(
+        spark, line("a", "empty"), line("b", None), line("b", " "), line("c", "x"), raw("a|{")
+    )
     assert hot_keys(lines, 1.0).collect() == [("", 1, 2.0), ("empty", 2, 1.0), ("x", 3, 1.0)]
 
 

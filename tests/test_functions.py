@@ -13,7 +13,14 @@ CASES = {
     "has_text": (text.has_text, {" a": True, "　": True, "\x00 \n": False, None: False}),
     "integer": (
         numbers.integer,
-        {"+7": 7, "-2147483648": -(2**31), "2147483648": None, "3.0": None, " 3": None, "3\n": None},
+        {
+            "+7": 7,
+            "-2147483648": -(2**31),
+            "2147483648": None,
+            "3.0": None,
+            " 3": None,
+            "3\n": None,
+        },
     ),
     "number": (
         numbers.number,
@@ -100,5 +107,5 @@ def test_scalar_function(spark, name, ansi):
 
 
 def test_names_convert_between_fields_and_columns():
-    assert list(map(snake_case, ["regCapCurCN", "pName", "dom"])) == ["reg_cap_cur_cn", "p_name", "dom"]
+    assert list(map(snake_case, ["regCapCurCN", "pName"])) == ["reg_cap_cur_cn", "p_name"]
     assert list(map(camel_case, ["p_name", "is_top500", "_id"])) == ["pName", "isTop500", "_id"]

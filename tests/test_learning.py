@@ -22,16 +22,22 @@ def tree(spark):
 
 def test_sectors_of_held_out_companies_are_predicted(spark, tables, sql):
     rows = rows_of(similarity.learn_industry_from_scope(spark, tables))
-    assert by_key(rows).keys() == {row["ent_id"] for row in sql.rows("master_typed") if row["op_scope"]}
+    assert by_key(rows).keys() == {
+        row["ent_id"] for row in sql.rows("master_typed") if row["op_scope"]
+    }
     trained = {row["known_sector"] for row in rows if row["role"] == "train"}
     assert all(row["predicted_sector"] in trained and 0 <= row["confidence"] <= 1 for row in rows)
-    right = [row["predicted_sector"] == row["known_sector"] for row in rows if row["role"] == "test"]
+    right = [
+        row["predicted_sector"] == row["known_sector"] for row in rows if row["role"] == "test"
+    ]
     assert sum(right) >= 0.75 * len(right) > 0
 
 
 def test_the_stored_model_serves_later_loads(spark, tmp_path, tree):
     kinds = [("农业", "种植水稻"), ("矿业", "开采煤炭")] * 10
-    masters = [line("ent", f"e{n}", category=c, opScope=scope) for n, (c, scope) in enumerate(kinds)]
+    masters = [
+        line("ent", f"e{n}", category=c, opScope=scope) for n, (c, scope) in enumerate(kinds)
+    ]
     learn_sectors_job(cleaned(spark, *masters), tree, tmp_path)
 
     assert json.loads((tmp_path / "sector_model/accuracy.json").read_text()) == {"test_accuracy": 1}
@@ -43,7 +49,8 @@ def test_the_stored_model_serves_later_loads(spark, tmp_path, tree):
 
 
 def test_without_labels_no_sector_is_predicted(spark, tmp_path, tree):
-    (row,) = learn_sectors_job(cleaned(spark, line("ent", "a", opScope="农业")), tree, tmp_path).collect()
+    lines = cleaned(spark, line("ent", "a", opScope="农业"))
+    (row,) = learn_sectors_job(lines, tree, tmp_path).collect()
     assert (row.role, row.predicted_sector, row.confidence) == ("unlabelled", None, None)
 
 
@@ -58,6 +65,8 @@ def test_learned_weights_rank_held_out_peers_first(spark, tables):
 def test_the_one_telling_term_gets_the_weight(spark):
     draw = random.Random(2)
     leads = [[draw.gauss(float(name == "products"), 0.5) for name in TERMS] for _ in range(400)]
-    examples = spark.createDataFrame([(False, lead) for lead in leads], "held_out boolean, lead array<double>")
+    examples = spark.createDataFrame(
+        [(False, lead) for lead in leads], "held_out boolean, lead array<double>"
+    )
     assert fit_weights(examples)["products"] > 70
     assert fit_weights(examples.limit(0)) == HAND_SET_WEIGHTS

@@ -24,7 +24,8 @@ def compact(value) -> str:
     if isinstance(value, list):
         return f"[{','.join(map(compact, value))}]"
     if isinstance(value, dict):
-        return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value.items()) + "}"
+        members = (f"{compact(key)}:{compact(item)}" for key, item in value.items())
+        return "{" + ",".join(members) + "}"
     return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
@@ -48,7 +49,9 @@ def clean_by_hand(text: str) -> str | dict:
         return "malformed"
     fields = {}
     for name, value in document.items():
-        if isinstance(value, dict) and list(value) in (["$oid"], ["$numberLong"], ["$numberDouble"]):
+        if isinstance(value, dict) and list(value) in (
+            ["$oid"], ["$numberLong"], ["$numberDouble"]
+        ):
             (value,) = value.values()
         value = value if value is None or isinstance(value, str) else compact(value)
         if not (value or "").strip(WHITE_SPACE):
@@ -66,12 +69,26 @@ def clean_by_hand(text: str) -> str | dict:
 
 def random_line(draw: random.Random) -> str:
     scalars = (
-        *("1.50", "12345678.9", "1e3", "1E+400", "-0", "0", "0.0001", "-7", "100.0", "true", "null"),
+        *(
+            "1.50",
+            "12345678.9",
+            "1e3",
+            "1E+400",
+            "-0",
+            "0",
+            "0.0001",
+            "-7",
+            "100.0",
+            "true",
+            "null",
+        ),
         *('""', '" \\t"', '" a "', '"1.50"', '"0"', '"a|b{c}"', '"\\u4e2d\\n"', '"𠮷"', '"x:1.50,"'),
         *('"\\ud83d\\ude42"', '"[1.50]"', '"{\\"n\\": 1.50}"', '"2019-02-30 1"', '"0001-01-01"'),
         *('{"$numberLong":"12"}', '{"$numberDouble" : "NaN"}', '{"$numberDouble":1.50}'),
     )
-    epochs = ("1605974400", "1.605974400123e+09", "5.75", '"17"', '{"$numberLong":"9"}', "null", "-1")
+    epochs = (
+        "1605974400", "1.605974400123e+09", "5.75", '"17"', '{"$numberLong":"9"}', "null", "-1"
+    )
     space = draw.choice(["", "", " "])
 
     def value(depth: int) -> str:
@@ -83,11 +100,14 @@ def random_line(draw: random.Random) -> str:
             return "{" + ",".join(f'"k{n}":{space}{item}' for n, item in enumerate(items)) + "}"
         return draw.choice(scalars)
 
-    members = {name: value(0) for name in draw.sample(["a", "b", "_id", "pubDate", "valTo", "名"], 4)}
+    members = {
+        name: value(0) for name in draw.sample(["a", "b", "_id", "pubDate", "valTo", "名"], 4)
+    }
     members["createdAt"] = draw.choice(epochs)
     members["entId"] = draw.choice(['"e"'] * 8 + ['"empty"', '" "', "7"])
     pairs = [f'"{name}"{space}:{space}{item}' for name, item in members.items()]
-    text = draw.choice(["ent|", " ent\t|retry "]) + "{" + ",".join(draw.sample(pairs, len(pairs))) + "}"
+    draw.shuffle(pairs)
+    text = draw.choice(["ent|", " ent\t|retry "]) + "{" + ",".join(pairs) + "}"
     return draw.choice([text] * 12 + [text[: draw.randrange(len(text))], text + "}", text[4:]])
 
 
@@ -138,13 +158,15 @@ def test_rewritten_copies_are_one_record_and_versions_are_several(spark):
 
 
 def test_very_long_texts_survive_whole(spark):
-    long_text = '长"\\' * 60_000
-    text = f'ent|{{"entId":"a","price":1.50,"list":[{json.dumps(long_text)}],"text":{json.dumps(long_text)}}}'
+    long_text = json.dumps('长"\\' * 60_000)
+    text = f'ent|{{"entId":"a","price":1.50,"list":[{long_text}],"text":{long_text}}}'
     assert clean_lines(feed(spark, raw(text))).first().fields == clean_by_hand(text)
 
 
 def test_messages_keep_their_numbers_as_written(spark):
-    log = table(spark, "message_lines", [('{"ctime":1.6e12,"mobile":" ","sign":"x"}',), ('{"ctime":1',)])
+    log = table(
+        spark, "message_lines", [('{"ctime":1.6e12,"mobile":" ","sign":"x"}',), ('{"ctime":1',)]
+    )
     assert rows_of(project_messages(log).select("ctime", "mobile")) == [
         {"ctime": "1.6e12", "mobile": " "},
         {"ctime": None, "mobile": None},

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from firmograph.operators.profiles import PROFILE_COLUMNS, company_profiles
+from firmograph.operators.profiles import PROFILE_COLUMNS, UNSOURCED_FLAGS, company_profiles
+from firmograph.operators.records import CHILD_COLLECTIONS
 from firmograph.plans import profiles
-from firmograph.queries import companies, increments, statements
+from firmograph.queries import companies, increments, metrics, reports, statements
 from firmograph.sources.feed_files import read_feed
 from firmograph.sources.store import Store
 from firmograph.sources.tables import INDEX_COUNTERS, INDEX_FLAGS, INDEX_REGISTRY_COLUMNS
@@ -16,7 +17,13 @@ from tests.comparing import SqlTables, assert_same_rows, by_key, rows_of
 
 PARTS = (
     *("master_typed", "company_industry", "company_products", "company_org_type", "company_tags"),
-    *("metrics_standing", "metrics_risk", "metrics_apps", "metrics_certificates", "metrics_contacts"),
+    *(
+        "metrics_standing",
+        "metrics_risk",
+        "metrics_apps",
+        "metrics_certificates",
+        "metrics_contacts",
+    ),
     *("metrics_commerce", "metrics_funding", "metrics_media", "metrics_intellectual_property"),
     *("metrics_recruiting", "metrics_website"),
 )
@@ -55,7 +62,9 @@ def test_the_profile_is_the_sum_of_its_parts(spark, tables, sql):
     assert_same_rows(result.select(*expected[0]), expected)
 
 
-def test_an_increment_renews_registry_values_and_leaves_counters(spark, tables, index, increment_profiles):
+def test_an_increment_renews_registry_values_and_leaves_counters(
+    spark, tables, index, increment_profiles
+):
     renewed = (*INDEX_REGISTRY_COLUMNS, "products", "updated_at", "industry_category", "agent_type")
     expected = []
     for row in index:
@@ -83,10 +92,10 @@ def test_counters_add_up_and_flags_are_replaced(spark, tables, index, increment_
 
 
 def test_a_daily_refresh_gives_the_profiles_of_the_combined_feed(spark, tables, sql):
-    exported = f"SELECT 'new', load_date, tagged_line FROM ({statements.own_sql('tag_exports_job')})"
-    combined = SqlTables(tables, feed_lines=f"SELECT * FROM original UNION ALL {exported}")
+    combined = SqlTables(tables)
+    combined.add_rows("feed_lines", sql.table("tag_exports_job"))
     current, known = stated_profiles(combined), by_key(sql.rows("master_typed"))
-    added = [row for row in combined.rows("screened_lines") if row["folder"] == "new"]
+    added = [row for row in combined.rows("screened_lines") if "/" not in row["folder"]]
     touched = [row["ent_id"] for row in added if row["reason"] is None]
 
     result = increments.daily_refresh_job(spark, tables)
@@ -97,6 +106,44 @@ def test_a_daily_refresh_gives_the_profiles_of_the_combined_feed(spark, tables,
     assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
 
 
+def test_the_counters_are_those_of_the_profile(spark, tables, sql):
+    result = metrics.profile_counters(spark, tables)
+    assert {"app_count", "is_stock", "salary_avg", "no_linkedin"} < set(result.columns)
+    expected = (row | dict.fromkeys(UNSOURCED_FLAGS, 1) for row in stated_profiles(sql).values())
+    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+
+
+def test_the_count_sheet_is_the_count_report_laid_flat(spark, tables, sql):
+    result, expected = reports.collection_counts(spark, tables), sql.rows("count_report_job")
+    for row in expected:
+        for name, count, time in map(dict.values, row.pop("children")):
+            if name in CHILD_COLLECTIONS:
+                row |= {name: count, f"{name}_time": time}
+    assert_same_rows(result, [dict.fromkeys(result.columns) | row for row in expected])
+
+
+def test_rolling_forward_gives_the_profiles_of_the_later_day(spark, tables, monkeypatch):
+    as_written = statements.own_sql
+    monkeypatch.setattr(statements, "own_sql", lambda n: as_written(n).replace("-12-01", "-12-08"))
+    result, expected = increments.roll_forward_job(spark, tables), stated_profiles(
+        SqlTables(tables)
+    )
+    assert {"days_since_post", "domain_age_count", "recruit_title_lm"} < set(result.columns)
+    assert_same_rows(result, [{n: row[n] for n in result.columns} for row in expected.values()])
+
+
+def test_raised_flags_equal_a_recount_with_the_new_documents(spark, tables, sql):
+    base = "SELECT * FROM original WHERE load_date <= DATE '2020-11-21'"
+    known = by_key(SqlTables(tables, feed_lines=base).rows("masters"))
+    united = SqlTables(tables, feed_lines=base)
+    new_lines = sql.table("new_document_lines").select(["collection", "load_date", "raw_line"])
+    united.add_rows("feed_lines", new_lines)
+
+    result = increments.delta_profile_figures(spark, tables).drop(*INDEX_COUNTERS)
+    expected = (row for row in stated_profiles(united).values() if row["ent_id"] in known)
+    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+
+
 def test_a_repeated_refresh_adds_no_line_twice(spark, tmp_path, dictionaries):
     store = Store(spark, tmp_path / "store")
     base = feed(spark, line("ent", "old", entName="旧"), line("ent_brand", "orphan", "b1"))
@@ -114,7 +161,9 @@ def test_a_repeated_refresh_adds_no_line_twice(spark, tmp_path, dictionaries):
 
 
 def test_search_documents_hold_no_empty_fields(spark, tmp_path, dictionaries):
-    master = {"regCaption": "50", "regCapCurCN": "美元", "opScope": "其他；种植", "spider": "unknown field"}
+    master = {
+        "regCaption": "50", "regCapCurCN": "美元", "opScope": "其他；种植", "spider": "unknown field"
+    }
     lines = feed(
         spark,
         line("ent", "a", location={"coordinates": [117.5, "31.5"]}, updatedAt=60, **master),
@@ -124,7 +173,9 @@ def test_search_documents_hold_no_empty_fields(spark, tmp_path, dictionaries):
         line("ent_brand", "no master", "b1", name="never indexed"),
     )
     written = profiles.search_index_job(lines, *dictionaries, AS_OF, tmp_path)
-    documents = {row.index_name: json.loads(row.document, parse_float=Decimal) for row in written.collect()}
+    documents = {
+        row.index_name: json.loads(row.document, parse_float=Decimal) for row in written.collect()
+    }
 
     assert documents.keys() == {"ent", "ent_recruit", "ent_contacts"}
     assert documents["ent_recruit"] == {"docId": "r1", "entId": "a", "salaryFrom": "1.005"}

@@ -43,14 +43,19 @@ def as_if_large(spark):
 
 
 def test_the_records_of_a_hot_company_are_joined_in_several_tasks(spark, as_if_large):
-    records = spark.range(60_000).selectExpr("string(IF(id % 2 = 0, 0, id % 999)) ent_id", "md5(string(id)) x")
+    records = spark.range(60_000).selectExpr(
+        "string(IF(id % 2 = 0, 0, id % 999)) ent_id", "md5(string(id)) x"
+    )
     owned = owned_by(records, spark.range(900).selectExpr("string(id) AS ent_id"))
     assert "skew=true" in executed_plan(owned.groupBy("ent_id").agg({"x": "max"}))
 
 
 def test_a_hot_group_is_numbered_across_ranges(spark, as_if_large):
     draw = random.Random(4)
-    rows = [(draw.choice(["hot", f"g{n % 40}"]), draw.choice([None, *range(30)]), n) for n in range(6000)]
+    rows = [
+        (draw.choice(["hot", f"g{n % 40}"]), draw.choice([None, *range(30)]), n)
+        for n in range(6000)
+    ]
     numbered = with_position(spark.createDataFrame(rows, "g string, v int, n int"), "g", ["v", "n"])
 
     assert len(numbered.inputFiles()) > 4

@@ -54,7 +54,9 @@ def terms(one: dict, other: dict) -> dict[str, float]:
     for name in SIZES:
         known = None not in (one[name], other[name])
         found[name] = 1 / (abs(one[name] - other[name]) or 1) if known else 0.0
-    return found | {name: int(one[name] is not None and one[name] == other[name]) for name in ATTRIBUTES}
+    return found | {
+        name: int(one[name] is not None and one[name] == other[name]) for name in ATTRIBUTES
+    }
 
 
 def pairs_in_buckets(rows: list[dict], bucket_size: int = 10_000):
@@ -101,7 +103,12 @@ def ranked_by_hand(pairs: list[dict], limit: int = 300) -> list[dict]:
 
 def alike_by_hand(rows: list[dict], minimum: float, bucket_size: int = 10_000) -> list[dict]:
     return [
-        {"ent_id": one["ent_id"], "other_id": other["ent_id"], "sector": one["sector"], "cosine": found}
+        {
+            "ent_id": one["ent_id"],
+            "other_id": other["ent_id"],
+            "sector": one["sector"],
+            "cosine": found,
+        }
         for one, other in pairs_in_buckets(rows, bucket_size)
         if round(found := cosine(one["op_scope"], other["op_scope"]), 9) > minimum
     ]
@@ -111,7 +118,12 @@ def clusters_by_hand(rows: list[dict], pairs: list[dict]) -> list[dict]:
     edges = [(pair["ent_id"], pair["other_id"]) for pair in pairs]
     components, links = components_by_hand(edges), Counter(itertools.chain(*edges))
     return [
-        {"ent_id": key, "cluster_id": min(found), "cluster_size": len(found), "link_count": links[key]}
+        {
+            "ent_id": key,
+            "cluster_id": min(found),
+            "cluster_size": len(found),
+            "link_count": links[key],
+        }
         for key in (row["ent_id"] for row in rows)
         for found in [components.get(key, {key})]
     ]
@@ -123,7 +135,9 @@ def nearest_by_hand(scopes: dict[str, str], nodes: list[dict]) -> list[dict]:
         best = max(nodes, key=lambda n: (round(cosine(scope, n["node_name"]), 9), -n["node_ord"]))
         found = {name: best[name] for name in ("node_id", "node_name")}
         found["similarity"] = cosine(scope, best["node_name"])
-        nearest.append({"ent_id": ent_id} | (found if found["similarity"] else dict.fromkeys(found)))
+        nearest.append(
+            {"ent_id": ent_id} | (found if found["similarity"] else dict.fromkeys(found))
+        )
     return nearest
 
 
@@ -135,7 +149,9 @@ def made_up_companies(count: int, topics: int = 4) -> list[dict]:
         {
             "ent_id": f"{draw.choice('aZ中𠮷￥')}{number}",
             "sector": draw.choice(["甲", "甲", "甲", "乙"]),
-            "op_scope": draw.choice(stock) + "".join(draw.choices(COMMON_HAN[:300], k=draw.randrange(6))),
+            "op_scope": draw.choice(stock) + "".join(
+                draw.choices(COMMON_HAN[:300], k=draw.randrange(6))
+            ),
             "products": draw.choice([None, "abc", "茶叶", "茶叶茶具", "家具"]),
             "ent_type_cn": draw.choice([None, "个体", "公司", "公司"]),
             **{name: draw.choice([None, 1, 2, 2, 5]) for name in SIZES},
@@ -185,7 +201,9 @@ def test_the_default_alphabet_is_that_of_gb2312():
 
 def test_terms_of_given_pairs():
     rows = made_up_companies(60)
-    found = paired_terms(pa.Table.from_pylist(rows[:-1]), pa.Table.from_pylist(rows[1:]), COMMON_HAN)
+    found = paired_terms(
+        pa.RecordBatch.from_pylist(rows[:-1]), pa.RecordBatch.from_pylist(rows[1:]), COMMON_HAN
+    )
     for computed, (one, other) in zip(found, itertools.pairwise(rows), strict=True):
         assert dict(zip(TERMS, computed)) == pytest.approx(terms(one, other))
 
@@ -215,24 +233,32 @@ def test_clusters_reach_across_tiles(made_up):
 
 def test_another_alphabet_can_be_counted(spark):
     scopes = [("a", "s", "abba"), ("b", "s", "baab!"), ("c", "s", "茶")]
-    bucketed = with_buckets(spark.createDataFrame(scopes, "ent_id string, sector string, op_scope string"))
+    bucketed = with_buckets(
+        spark.createDataFrame(scopes, "ent_id string, sector string, op_scope string")
+    )
     assert neighbours.alike_scopes(bucketed, 0.5, "abc").collect() == [("a", "b", "s", 1.0)]
 
 
 def test_the_nearest_name_is_found_across_tiles(spark, made_up):
     rows, bucketed = made_up
     names = [COMMON_HAN[at : at + 2] for at in range(50)] * 2 + ["", "x"]
-    nodes = [{"node_id": f"n{at}", "node_ord": -at, "node_name": name} for at, name in enumerate(names)]
+    nodes = [
+        {"node_id": f"n{at}", "node_ord": -at, "node_name": name} for at, name in enumerate(names)
+    ]
     tree = table(spark, "industry_tree", nodes)
     found = neighbours.nearest_industries(bucketed, tree, tiling=Tiling(100, 30))
-    assert_same_rows(found, nearest_by_hand({row["ent_id"]: row["op_scope"] for row in rows}, nodes))
+    assert_same_rows(
+        found, nearest_by_hand({row["ent_id"]: row["op_scope"] for row in rows}, nodes)
+    )
 
 
 def test_searching_cells_finds_nine_in_ten_true_neighbours(spark):
     rows = made_up_companies(900, topics=25)
     pairs = scored_by_hand(rows, 80)
     search = SectorSearch(Scoring(80), limit=10, exact_up_to=300, cell_size=15, sample_size=150)
-    found = rows_of(neighbours.neighbour_rows(search.neighbour_lists(spark.createDataFrame(rows, FEATURES))))
+    found = rows_of(
+        neighbours.neighbour_rows(search.neighbour_lists(spark.createDataFrame(rows, FEATURES)))
+    )
 
     scores = {frozenset((pair["ent_id"], pair["other_id"])): pair["score"] for pair in pairs}
     assert all(scores[frozenset((row["ent_id"], row["other_id"]))] == row["score"] for row in found)
@@ -257,7 +283,9 @@ def test_recommendations_of_the_sample_tables(spark, tables, given_pairs):
 
 def test_small_sectors_are_searched_exactly(spark, tables, given_pairs):
     found = similarity.similar_whole_sector(spark, tables)
-    assert_same_rows(found, [{n: row[n] for n in found.columns} for row in ranked_by_hand(given_pairs)])
+    assert_same_rows(
+        found, [{n: row[n] for n in found.columns} for row in ranked_by_hand(given_pairs)]
+    )
 
 
 def test_a_refresh_covers_the_companies_of_the_latest_load(spark, tables, sql, given_pairs):
@@ -274,12 +302,17 @@ def test_lists_within_a_province(spark, tables, given):
     for row in ranked_by_hand(scored_by_hand(rows, 70)):
         score = Decimal(str(row["score"])).quantize(Decimal("0.01"), ROUND_HALF_UP)
         lists[row["ent_id"]].append(f"{row['other_id']}|{score}")
-    expected = [{"ent_id": key, "neighbour_count": len(ids), "similar_ids": ids} for key, ids in lists.items()]
+    expected = [
+        {"ent_id": key, "neighbour_count": len(ids), "similar_ids": ids}
+        for key, ids in lists.items()
+    ]
     assert_same_rows(similarity.similar_in_province(spark, tables), expected)
 
 
 def test_clusters_of_the_sample_tables(spark, tables, given, given_pairs):
-    assert_same_rows(similarity.similar_clusters(spark, tables), clusters_by_hand(given, given_pairs))
+    assert_same_rows(
+        similarity.similar_clusters(spark, tables), clusters_by_hand(given, given_pairs)
+    )
 
 
 def test_nearest_industries_of_the_sample_tables(spark, tables, sql):

@@ -17,7 +17,9 @@ def ids(frame) -> list[int]:
 def test_rows_are_invisible_until_they_are_committed(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("a", spark.range(1), Batch("first"))
-    replacement, addition = store.write("a", spark.range(5, 7)), store.write("b", spark.range(9, 10))
+    replacement, addition = store.write("a", spark.range(5, 7)), store.write(
+        "b", spark.range(9, 10)
+    )
 
     after_a_stop = Store(spark, tmp_path)
     assert ids(after_a_stop.read("a")) == [0]
@@ -67,7 +69,9 @@ def test_a_rerun_replaces_its_output_and_deletes_nothing(spark, tmp_path):
 def test_a_failed_rerun_leaves_the_old_output(spark, tmp_path):
     publish_table(spark.range(2), tmp_path, "result")
     with pytest.raises(Exception, match="stopped on purpose"):
-        publish_table(spark.range(2).where("raise_error('stopped on purpose') IS NULL"), tmp_path, "result")
+        publish_table(
+            spark.range(2).where("raise_error('stopped on purpose') IS NULL"), tmp_path, "result"
+        )
     assert ids(spark.read.parquet(str(tmp_path / "result"))) == [0, 1]
 
 

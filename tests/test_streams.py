@@ -20,7 +20,7 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture
 def run_with_a_stop(spark, tables, tmp_path):
-    """Feeds a table in three shuffled files, as if the stream had died after handling the second."""
+    """Feeds a table in three shuffled files, as if the stream died just after the second."""
 
     def run(name: str, start) -> Path:
         whole, arriving = pq.read_table(f"{tables}/{name}.parquet"), tmp_path / f"{name}.parquet"
@@ -49,13 +49,17 @@ def test_each_export_line_is_tagged_once(spark, sql, run_with_a_stop):
 
     written = read_feed(spark, run_with_a_stop("export_lines", start))
     expected = [row for row in sql.rows("tag_exports_job") if "ent_" not in row["collection"]]
-    tagged = written.selectExpr("split(folder, '/')[1] collection", "load_date", "raw_line tagged_line")
+    tagged = written.selectExpr(
+        "split(folder, '/')[1] collection", "load_date", "raw_line tagged_line"
+    )
     assert_same_rows(tagged, expected)
 
 
 def test_each_record_and_rejected_line_is_stored_once(spark, sql, run_with_a_stop):
     output = run_with_a_stop("feed_lines", jobs.stream_clean_records)
-    records = Store(spark, output).read("records").selectExpr("collection", f"{field_list()} fields")
+    records = Store(spark, output).read("records").selectExpr(
+        "collection", f"{field_list()} fields"
+    )
     assert_same_rows(records, sql.table("feed_clean_records").select(["collection", "fields"]))
     rejected = spark.read.parquet(str(output / "stream_quarantine")).drop("batch")
     assert_same_rows(rejected, sql.table("feed_quarantine"))
@@ -77,7 +81,9 @@ def test_each_new_document_counts_once(spark, tables, sql, run_with_a_stop):
         return jobs.stream_child_increment(later, path, INDEX_COUNTERS, inputs.index(spark, tables))
 
     index = Store(spark, run_with_a_stop("feed_lines", start)).read("index")
-    assert_same_rows(index.select("index_id", "ent_id", *INDEX_COUNTERS), sql.table("delta_counters"))
+    assert_same_rows(
+        index.select("index_id", "ent_id", *INDEX_COUNTERS), sql.table("delta_counters")
+    )
 
 
 def test_hourly_counts_survive_a_replay(spark, sql, run_with_a_stop):

@@ -35,7 +35,8 @@ def test_an_export_has_the_form_of_the_document_store(spark, tmp_path):
     assert lines_in(tmp_path / "exports/ent_bids/2020-11-21") == [
         '{"_id":{"$oid":"d1"},"pName":"","createdAt":5.5}'
     ]
-    assert transfers.export_delta_job(tenders, "ent_bids", tmp_path, 1605974400, 1606060800).isEmpty()
+    delta = transfers.export_delta_job(tenders, "ent_bids", tmp_path, 1605974400, 1606060800)
+    assert delta.isEmpty()
     assert len(lines_in(tmp_path / "exports/ent_bids/2020-11-21")) == 1
 
 
@@ -46,7 +47,8 @@ def test_tagging_reads_both_layouts_and_replaces_only_what_it_covers(spark, tmp_
     write(root / "exports/ent/2020-11-31", "{}\n")
     write(root / "exports/logs/run.log", "x\ny\n")
 
-    assert transfers.tag_exports_job(read_exports(spark, root), root) == [november(29), november(30)]
+    days = transfers.tag_exports_job(read_exports(spark, root), root)
+    assert days == [november(29), november(30)]
     assert lines_in(root / "transform/ent/2020-11-29") == ["ent|", "ent|broken\r", 'ent|{"a":1}']
     assert list(map(json.loads, lines_in(root / "skipped_files"))) == [
         {"file_path": "exports/ent/2020-11-31", "line_count": 1},
@@ -96,20 +98,27 @@ def test_a_large_raw_bundle_spans_several_lines_and_loses_nothing(spark, tmp_pat
 
 def test_a_large_record_bundle_is_stored_in_full(spark, tmp_path):
     news = [line("ent_news", "big", f"n{number}") for number in range(80)]
-    bundles = handovers.record_bundles_job(cleaned(spark, line("ent", "big"), *news * 2), tmp_path, 300)
+    bundles = handovers.record_bundles_job(
+        cleaned(spark, line("ent", "big"), *news * 2), tmp_path, 300
+    )
     pieces = [row.bundle.get("ent_news", []) for row in bundles.collect()]
     assert len(pieces) > 3
-    assert sorted(record["_id"] for piece in pieces for record in piece) == sorted(f"n{n}" for n in range(80))
+    stored = [record["_id"] for piece in pieces for record in piece]
+    assert sorted(stored) == sorted(f"n{number}" for number in range(80))
 
 
 def test_csv_files_parse_back_to_the_records(spark, tmp_path):
     awkward = ' say "a,b"\n\\ '
-    handovers.csv_export_job(cleaned(spark, line("ent", "a", x=awkward), line("ent", "b", 名="值")), tmp_path)
+    handovers.csv_export_job(
+        cleaned(spark, line("ent", "a", x=awkward), line("ent", "b", 名="值")), tmp_path
+    )
     (described,) = map(json.loads, lines_in(tmp_path / "csv/_columns"))
     (path,) = (tmp_path / "csv/folder=ent").glob("part-*")
     with path.open(encoding="utf-8", newline="") as file:
         parsed = list(csv.DictReader(file, described["columns"]))
-    assert_same_rows(parsed, [{"entId": "a", "x": awkward, "名": ""}, {"entId": "b", "x": "", "名": "值"}])
+    assert_same_rows(
+        parsed, [{"entId": "a", "x": awkward, "名": ""}, {"entId": "b", "x": "", "名": "值"}]
+    )
 
 
 def test_every_company_of_the_report_is_delivered_once(spark, tables, sql):

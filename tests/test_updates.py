@@ -26,7 +26,7 @@ class StoppingStore(Store):
     """Stops the job just before it commits the load of the 23rd."""
 
     def commit(self, *batches, **parts):
-        if Batch.of_load(november(23)) in batches:
+        if Batch.of_loads(november(23)) in batches:
             raise InterruptedError
         super().commit(*batches, **parts)
 
@@ -51,7 +51,9 @@ def index(spark, tables):
 @pytest.mark.parametrize("name", LOAD_JOBS)
 def test_a_job_resumes_with_the_first_unfinished_load(spark, tmp_path, lines, index, name):
     job = LOAD_JOBS[name]
-    lines = lines.where("collection IN ('ent', 'ent_apps', 'ent_funding_event', 'ent_court_notice')")
+    lines = lines.where(
+        "collection IN ('ent', 'ent_apps', 'ent_funding_event', 'ent_court_notice')"
+    )
     with pytest.raises(InterruptedError):
         job(lines, index, StoppingStore(spark, tmp_path / "stepwise"))
     assert Store(spark, tmp_path / "stepwise").applied_loads() == [november(21), november(22)]
@@ -85,7 +87,9 @@ def test_upserting_the_same_lines_again_leaves_the_same_store(spark, tmp_path, t
     job, store = getattr(index_updates, f"upsert_{name}_job"), Store(spark, tmp_path)
     batch = loaded_after(lines, november(21))
     once = job(batch, store, Batch("first"), read_table(spark, tables, f"store_{name}"))
-    assert_same_rows(job(batch, store, Batch("under another name")).drop("action"), once.drop("action"))
+    assert_same_rows(
+        job(batch, store, Batch("under another name")).drop("action"), once.drop("action")
+    )
 
 
 def test_a_second_increment_finds_the_company_that_the_first_inserted(spark, tmp_path):
@@ -101,7 +105,9 @@ def test_a_second_increment_finds_the_company_that_the_first_inserted(spark, tmp
 
 def test_a_retried_batch_is_not_accumulated_twice(spark, tmp_path):
     store = Store(spark, tmp_path)
-    index = spark.createDataFrame([("i", "a", 2)], "index_id string, ent_id string, brand_count bigint")
+    index = spark.createDataFrame(
+        [("i", "a", 2)], "index_id string, ent_id string, brand_count bigint"
+    )
     batch = cleaned(spark, line("ent", "a"), line("ent_brand", "a", "b1"))
     for _ in range(2):
         result = index_updates.accumulate_counters_job(batch, AS_OF, store, Batch("day"), index)
@@ -127,7 +133,8 @@ def test_merging_known_records_again_adds_none(spark, tmp_path):
     )
     for name, batch in (("base", base), ("later", later), ("later, under another name", later)):
         load_updates.merge_records_job(batch, store, Batch(name))
-    recounted = load_updates.recount_job(store, recount_metrics(AS_OF).values(), november(21)).first()
+    metrics = recount_metrics(AS_OF).values()
+    recounted = load_updates.recount_job(store, metrics, november(21)).first()
 
     assert store.read("records").count() == 4
     assert (recounted.ent_name, recounted.dom) == ("旧名", "新址")
