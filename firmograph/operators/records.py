@@ -20,12 +20,13 @@ IS_MASTER = f"collection = {literal(MASTER_COLLECTION)}"
 
 # The crawled collections that describe a company. A feed may hold others too.
 CHILD_COLLECTIONS = tuple(
-    f"ent_{name}"
-    for name in """
-    a_taxpayer abnormal_opt alterinfo annual_report apps bids brand cert contacts copyrights
-    court_notice court_operator court_paper dishonesty_operator domain ecommerce equity_pledged
-    funding_event goods growingup invest_company keyperson lawsuit licence listed maimai new_media
-    news patent promotion punishment recruit shareholder software top500 trademark website zhaodao
+    """
+    ent_a_taxpayer ent_abnormal_opt ent_alterinfo ent_annual_report ent_apps ent_bids ent_brand
+    ent_cert ent_contacts ent_copyrights ent_court_notice ent_court_operator ent_court_paper
+    ent_dishonesty_operator ent_domain ent_ecommerce ent_equity_pledged ent_funding_event ent_goods
+    ent_growingup ent_invest_company ent_keyperson ent_lawsuit ent_licence ent_listed ent_maimai
+    ent_new_media ent_news ent_patent ent_promotion ent_punishment ent_recruit ent_shareholder
+    ent_software ent_top500 ent_trademark ent_website ent_zhaodao
     """.split()
 )
 

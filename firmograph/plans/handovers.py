@@ -1,6 +1,7 @@
 """Jobs that hand data on: the count report, bundles, scope terms and CSV files."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from firmograph.operators.masters import typed_masters
 from firmograph.operators.records import IS_MASTER, distinct_records
 from firmograph.operators.scope_terms import scope_terms
 from firmograph.plans.ingest import ingest
-from firmograph.sources.folders import Publication
+from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
 
@@ -21,20 +22,20 @@ log = logging.getLogger(__name__)
 
 
 @scratch_scope()
-def count_report_job(feed: DataFrame, output: object) -> DataFrame:
+def count_report_job(feed: DataFrame, output: Folder) -> DataFrame:
     """Write one completeness report per company to ``output/count_report``."""
     lines = ingest(feed, f"{output}/quarantine", child_fields=())
     return publish_table(count_report(lines), output, "count_report")
 
 
-def scope_terms_job(lines: DataFrame, output: object) -> DataFrame:
+def scope_terms_job(lines: DataFrame, output: Folder) -> DataFrame:
     """Write the terms of each company's business scope to ``output/scope_terms``."""
     return publish_table(scope_terms(typed_masters(lines, ["op_scope"])), output, "scope_terms")
 
 
 @scratch_scope()
 def record_bundles_job(
-    lines: DataFrame, output: object, piece_bytes: int = PIECE_BYTES
+    lines: DataFrame, output: Folder, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Write each company's cleaned records as a nested table to ``output/record_bundles``."""
     return publish_table(record_bundles(lines, piece_bytes), output, "record_bundles")
@@ -42,7 +43,7 @@ def record_bundles_job(
 
 @scratch_scope()
 def bundle_export_job(
-    feed: DataFrame, output: object, day: object, piece_bytes: int = PIECE_BYTES
+    feed: DataFrame, output: Folder, day: date, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Write each company's raw documents as JSON lines to ``output/bundles/<day>``.
 
@@ -71,7 +72,7 @@ def bundle_export_job(
     return contents
 
 
-def csv_export_job(lines: DataFrame, output: object) -> DataFrame:
+def csv_export_job(lines: DataFrame, output: Folder) -> DataFrame:
     """Write the records as fully quoted UTF-8 CSV to ``output/csv``, one folder per collection.
 
     The column names of each collection are in ``output/csv/_columns``. Returns each record's

@@ -15,12 +15,12 @@ from firmograph.operators.parsing import (
     screen_lines,
 )
 from firmograph.operators.records import IS_MASTER, distinct_records
-from firmograph.sources.folders import Publication
+from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import materialize
 from firmograph.sources.writers import publish_table, write_files
 
 
-def write_quarantine(rejected: DataFrame, folder: object) -> DataFrame:
+def write_quarantine(rejected: DataFrame, folder: Folder) -> DataFrame:
     """Write rejected lines by load date, replacing those dates only; return the whole folder."""
     spark = rejected.sparkSession
     publication = Publication(spark, folder)
@@ -29,7 +29,7 @@ def write_quarantine(rejected: DataFrame, folder: object) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(str(folder)).select(rejected.columns)
 
 
-def quarantine_job(feed: DataFrame, output: object) -> DataFrame:
+def quarantine_job(feed: DataFrame, output: Folder) -> DataFrame:
     """Validate a feed and write its rejected lines to ``output/quarantine``."""
     return write_quarantine(rejected_lines(screen_lines(feed)), f"{output}/quarantine")
 
@@ -59,14 +59,14 @@ def staged_clean_lines(staged: DataFrame) -> DataFrame:
     return accepted_lines(staged.where("kind != 'rejected'"))
 
 
-def quarantine_staged(staged: DataFrame, folder: object) -> None:
+def quarantine_staged(staged: DataFrame, folder: Folder) -> None:
     """Write the rejected ones among stored ``lines_to_stage`` to a quarantine folder."""
     write_quarantine(rejected_lines(staged.where("kind = 'rejected'")), folder)
 
 
 def ingest(
     feed: DataFrame,
-    quarantine: object,
+    quarantine: Folder,
     collections: Iterable[str] | None = None,
     child_fields: Iterable[str] | None = None,
 ) -> DataFrame:
@@ -84,7 +84,7 @@ def ingest(
     return staged_clean_lines(staged)
 
 
-def records_job(lines: DataFrame, output: object) -> DataFrame:
+def records_job(lines: DataFrame, output: Folder) -> DataFrame:
     """Write the distinct records to ``output/records``, one folder per collection."""
     records = distinct_records(lines).selectExpr("*", f"{folder_name('collection')} AS folder")
     return publish_table(records, output, "records", partition_by=["folder"]).drop("folder")

@@ -126,28 +126,32 @@ def funding_stages_job(lines: DataFrame, index: DataFrame, store: Store) -> Data
     return store.read(table, stages.limit(0))
 
 
-@scratch_scope()
-def write_unseen_records(lines: DataFrame, store: Store) -> Part:
-    """Write those records of the lines that the store's ``records`` do not hold yet."""
+def write_unseen_records(lines: DataFrame, store: Store) -> tuple[Part, DataFrame]:
+    """Write those records of the lines that the store's ``records`` do not hold yet.
+
+    Returns the part to commit, and all the records of the lines from a table that is cheap to read.
+    """
     records = distinct_records(lines).drop("copies")
-    if store.has("records"):
-        keys = ["collection", "record_id"]
-        unseen = not_yet_in(materialize(records, "records"), store.read("records"), keys)
-        records = unseen.select(records.columns)
-    return store.write("records", records)
+    if not store.has("records"):
+        part = store.write("records", records)
+        return part, part.read()
+    records = materialize(records, "records")
+    unseen = not_yet_in(records, store.read("records"), ["collection", "record_id"])
+    return store.write("records", unseen.selectExpr(*records.columns)), records
 
 
+@scratch_scope()
 def merge_records_job(
     lines: DataFrame, store: Store, batch: Batch, overlaid: Iterable[str] = OVERLAY_FIELDS
 ) -> None:
     """Add a batch's unseen ``records`` to the store, and lay its masters over the stored ones."""
     if store.has_applied(batch):
         return
-    masters = master_fields(lines)
+    unseen, records = write_unseen_records(lines, store)
+    masters = master_fields(records)
     if store.has("master_fields"):
         masters = overlay_masters(store.read("master_fields"), masters, overlaid).drop("origin")
-    records = write_unseen_records(lines, store)
-    store.commit(batch, replace=[store.write("master_fields", masters)], append=[records])
+    store.commit(batch, replace=[store.write("master_fields", masters)], append=[unseen])
     store.fold("records")
 
 

@@ -16,7 +16,7 @@ from firmograph.operators.upserts import upsert
 from firmograph.plans.ingest import ingest, lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.transfers import tag_exports_job
 from firmograph.sources.feed_files import read_feed
-from firmograph.sources.folders import Publication
+from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import scratch_scope
 from firmograph.sources.store import Batch, Part, Store
 from firmograph.sources.writers import write_files
@@ -44,7 +44,7 @@ def profile_job(
 @scratch_scope()
 def daily_refresh_job(
     exports: DataFrame,
-    feed_root: object,
+    feed_root: Folder,
     tree: DataFrame,
     rules: DataFrame,
     as_of: date,
@@ -94,7 +94,7 @@ def roll_forward_job(store: Store, as_of: date) -> DataFrame:
 
 @scratch_scope()
 def search_index_job(
-    feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, output: object
+    feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, output: Folder
 ) -> DataFrame:
     """Write all search documents as JSON lines to ``output/indexes``, one folder per index.
 

@@ -22,7 +22,7 @@ from firmograph.similarity.neighbours import (
 )
 from firmograph.similarity.scoring import Scoring
 from firmograph.similarity.whole_sector import SectorSearch
-from firmograph.sources.folders import Publication
+from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table
 
@@ -34,7 +34,7 @@ def similar_companies_job(
     feed: DataFrame,
     tree: DataFrame,
     scoring: Scoring,
-    output: object,
+    output: Folder,
     limit: int = NEIGHBOUR_LIMIT,
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
@@ -50,7 +50,7 @@ def similar_in_province_job(
     tree: DataFrame,
     province: str,
     scoring: Scoring,
-    output: object,
+    output: Folder,
     limit: int = NEIGHBOUR_LIMIT,
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
@@ -65,7 +65,7 @@ def whole_sector_job(
     lines: DataFrame,
     tree: DataFrame,
     scoring: Scoring,
-    output: object,
+    output: Folder,
     limit: int = NEIGHBOUR_LIMIT,
 ) -> DataFrame:
     """Write ``neighbours`` from each company's whole sector to ``output/similar_in_sector``."""
@@ -75,7 +75,7 @@ def whole_sector_job(
 
 @scratch_scope()
 def peer_clusters_job(
-    lines: DataFrame, tree: DataFrame, scoring: Scoring, output: object
+    lines: DataFrame, tree: DataFrame, scoring: Scoring, output: Folder
 ) -> DataFrame:
     """Write each candidate's cluster of similar companies to ``output/peer_clusters``."""
     clusters = peer_clusters(with_buckets(features(lines, tree)), scoring)
@@ -83,7 +83,7 @@ def peer_clusters_job(
 
 
 @scratch_scope()
-def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: object) -> DataFrame:
+def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: Folder) -> DataFrame:
     """Train the sector model, and write it and its predictions for all companies with a scope.
 
     ``PipelineModel.load`` reads the model from ``output/sector_model/model``; its accuracy on the
@@ -105,7 +105,7 @@ def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: object) -> Data
 
 
 @scratch_scope()
-def learn_weights_job(lines: DataFrame, tree: DataFrame, output: object) -> DataFrame:
+def learn_weights_job(lines: DataFrame, tree: DataFrame, output: Folder) -> DataFrame:
     """Fit the weights of the score, and write them to ``output/similarity_weights``."""
     examples = weights.ranking_examples(features(lines, tree))
     report = weights.weight_report(examples, weights.fit_weights(examples))

@@ -12,7 +12,7 @@ from firmograph.functions.dates import EXPORT_OFFSET_SECONDS
 from firmograph.functions.sql import literal, quoted
 from firmograph.operators import exports as operators
 from firmograph.sources.feed_files import write_feed
-from firmograph.sources.folders import Publication
+from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.tables import read_source
 from firmograph.sources.writers import publish_table, write_files
 
@@ -24,7 +24,7 @@ def _day_ending_at(epoch_seconds: float) -> date:
 
 
 def _export(
-    documents: DataFrame, output: object, collection: str, day: date, fields: Sequence[str] | None
+    documents: DataFrame, output: Folder, collection: str, day: date, fields: Sequence[str] | None
 ) -> DataFrame:
     exported = operators.to_export_form(documents, fields)
     written = publish_table(exported, output, f"exports/{collection}/{day}", "json")
@@ -34,7 +34,7 @@ def _export(
 def export_snapshot_job(
     documents: DataFrame,
     collection: str,
-    output: object,
+    output: Folder,
     cut_off: float | None = None,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def export_snapshot_job(
 def export_delta_job(
     documents: DataFrame,
     collection: str,
-    output: object,
+    output: Folder,
     start: float,
     end: float,
     fields: Sequence[str] | None = None,
@@ -64,7 +64,7 @@ def export_delta_job(
 
 def tag_exports_job(
     exports: DataFrame,
-    feed_root: object,
+    feed_root: Folder,
     collections: Sequence[str] | None = None,
     load_dates: Sequence[date] | None = None,
 ) -> list[date]:
@@ -88,7 +88,7 @@ def _fingerprint(table: DataFrame) -> list[str]:
     return ["count(*) AS row_count", f"sum(CAST(xxhash64({row}) AS DECIMAL(20, 0))) AS checksum"]
 
 
-def _copy_verified(source: DataFrame, target: object, name: str) -> DataFrame:
+def _copy_verified(source: DataFrame, target: Folder, name: str) -> DataFrame:
     """Copy a table in one reading, and publish the copy only if it holds what was read."""
     spark, as_read = source.sparkSession, Observation()
     publication = Publication(spark, target)
@@ -105,7 +105,7 @@ def load_collections_job(
     names: Sequence[str],
     source_format: str,
     options: Mapping[str, str],
-    target: object,
+    target: Folder,
 ) -> DataFrame:
     """Copy each source to ``target/<name>.parquet`` and summarise the copies.
 

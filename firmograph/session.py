@@ -5,17 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A profile has more generated classes than the default cache holds, and a stream would
+    # compile them all again for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(job: str) -> SparkSession:
     """A session for one job. Master, memory and shuffle width come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(f"firmograph {job}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(f"firmograph {job}").config(map=SETTINGS).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.functions.sql import literal
-from firmograph.sources.folders import Location, Publication
+from firmograph.sources.folders import Folder, Location, Publication
 from firmograph.sources.tables import SCHEMAS, spread
 from firmograph.sources.writers import write_files
 
@@ -28,7 +28,7 @@ def _any_of(names: Sequence[object] | None, everything: str) -> str:
 
 def read_feed(
     spark: SparkSession,
-    root: object,
+    root: Folder,
     collections: Sequence[str] | None = None,
     load_dates: Sequence[date] | None = None,
 ) -> DataFrame:
@@ -44,19 +44,19 @@ def read_feed(
     return spread(spark.read.options(**_TEXT_OPTIONS).text(folders).selectExpr(*_FEED_COLUMNS))
 
 
-def feed_dates(spark: SparkSession, root: object) -> set[date]:
+def feed_dates(spark: SparkSession, root: Folder) -> set[date]:
     """The load dates for which any collection has a folder."""
     folders = Location(spark, root).glob(f"transform/*/{_DATE_GLOB}")
     return {date.fromisoformat(folder.name) for folder in folders}
 
 
-def stream_feed(spark: SparkSession, root: object, **options: str) -> DataFrame:
+def stream_feed(spark: SparkSession, root: Folder, **options: str) -> DataFrame:
     """The lines of ``read_feed`` as a stream, file by file as they arrive."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, **options)
     return reader.text(f"{root}/transform/*/{_DATE_GLOB}").selectExpr(*_FEED_COLUMNS)
 
 
-def write_feed(tagged: DataFrame, root: object, part: str | None = None) -> list[date]:
+def write_feed(tagged: DataFrame, root: Folder, part: str | None = None) -> list[date]:
     """Write ``tagged_line`` to the folder of its ``collection`` and ``load_date``.
 
     Each such folder is replaced as a whole. With ``part``, only the sub-folder of that name is,
@@ -83,13 +83,13 @@ def _export_lines(files: DataFrame, root: Location) -> DataFrame:
     )
 
 
-def read_exports(spark: SparkSession, root: object) -> DataFrame:
+def read_exports(spark: SparkSession, root: Folder) -> DataFrame:
     """The lines of all files below ``root/exports`` as ``file_path`` and ``raw_line``."""
     files = spark.read.options(**_TEXT_OPTIONS).text(f"{root}/exports")
     return _export_lines(files, Location(spark, root))
 
 
-def stream_exports(spark: SparkSession, root: object, **options: str) -> DataFrame:
+def stream_exports(spark: SparkSession, root: Folder, **options: str) -> DataFrame:
     """The lines of ``read_exports`` as a stream, file by file as they arrive."""
     files = spark.readStream.options(**_TEXT_OPTIONS, **options).text(f"{root}/exports")
     return _export_lines(files, Location(spark, root))

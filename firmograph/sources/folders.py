@@ -1,28 +1,33 @@
 """Paths on any file system that Spark can reach, and the publishing of finished outputs."""
 
+import os
 import uuid
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+Folder = str | os.PathLike
+
 
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-class Location:
+class Location(os.PathLike):
     """A file or folder, reached through the Hadoop file system that its path names."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Folder):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
     def __str__(self) -> str:
         return self.path
 
-    def __truediv__(self, name: object) -> "Location":
+    __fspath__ = __str__
+
+    def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
     @property
@@ -93,7 +98,7 @@ class Publication:
     writes again. Nothing is deleted: a replaced folder stays under ``_replaced`` for rolling back.
     """
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: Folder):
         self.root = Location(spark, root)
         self._run = unique_name()
         self.draft = self.root / "_drafts" / self._run

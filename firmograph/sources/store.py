@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmograph.sources.folders import Location, unique_name
+from firmograph.sources.folders import Folder, Location, unique_name
 from firmograph.sources.writers import write_files
 
 
@@ -46,7 +46,7 @@ class Part:
 class Store:
     """Named tables in one folder."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Folder):
         self.spark = spark
         self.root = Location(spark, path)
         commits = (self.root / "commits").children()

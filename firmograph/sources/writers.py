@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from firmograph.session import setting
-from firmograph.sources.folders import Location, Publication
+from firmograph.sources.folders import Folder, Location, Publication
 
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -33,7 +33,7 @@ def write_files(
 
 def publish_table(
     frame: DataFrame,
-    root: object,
+    root: Folder,
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),

@@ -30,6 +30,7 @@ from firmograph.plans.index_updates import child_increment_job
 from firmograph.plans.ingest import ingest
 from firmograph.plans.load_updates import write_unseen_records
 from firmograph.sources.feed_files import write_feed
+from firmograph.sources.folders import Folder
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
 from firmograph.sources.tables import spread
@@ -48,7 +49,7 @@ def _start(
 
 def _start_on_store(
     stream: DataFrame,
-    store_path: object,
+    store_path: Folder,
     name: str,
     apply: Callable[[DataFrame, Store, Batch], object],
     interval: str | None,
@@ -73,7 +74,7 @@ def _ingest(feed: DataFrame, store: Store, batch: Batch) -> DataFrame:
 
 
 def stream_tag_exports(
-    exports: DataFrame, feed_root: object, interval: str | None = None
+    exports: DataFrame, feed_root: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Tag export lines and add them to ``feed_root/transform/<collection>/<date>``.
 
@@ -88,12 +89,13 @@ def stream_tag_exports(
 
 
 def stream_clean_records(
-    feed: DataFrame, store_path: object, interval: str | None = None
+    feed: DataFrame, store_path: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Append every record to the store's ``records`` exactly once; quarantine rejected lines."""
 
     def apply(rows: DataFrame, store: Store, batch: Batch) -> None:
-        store.commit(batch, append=[write_unseen_records(_ingest(rows, store, batch), store)])
+        unseen, _ = write_unseen_records(_ingest(rows, store, batch), store)
+        store.commit(batch, append=[unseen])
         store.fold("records")
 
     return _start_on_store(feed, store_path, "clean_records", apply, interval)
@@ -101,7 +103,7 @@ def stream_clean_records(
 
 def stream_master_upsert(
     feed: DataFrame,
-    store_path: object,
+    store_path: Folder,
     columns: Iterable[str] = MASTER_COLUMNS,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -131,7 +133,7 @@ def stream_master_upsert(
 
 def stream_child_increment(
     feed: DataFrame,
-    store_path: object,
+    store_path: Folder,
     columns: Iterable[str],
     initial: DataFrame | None = None,
     interval: str | None = None,
@@ -146,7 +148,7 @@ def stream_child_increment(
 
 
 def stream_crawl_activity(
-    feed: DataFrame, store_path: object, interval: str | None = None
+    feed: DataFrame, store_path: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the store's ``crawl_activity``: lines and late lines per collection and hour.
 

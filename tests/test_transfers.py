@@ -84,16 +84,16 @@ def test_a_large_raw_bundle_spans_several_lines_and_loses_nothing(spark, tmp_pat
         raw(' [b] | {"entId":"small", "createdAt":"soon"} '),
         raw('ent|noise {"entId":"small"}'),
     )
-    contents = handovers.bundle_export_job(lines, tmp_path, "today", piece_bytes=1000)
+    contents = handovers.bundle_export_job(lines, tmp_path, november(21), piece_bytes=1000)
     assert sorted(contents.collect()) == [("big", 2, 61, 1), ("small", 2, 2, 1)]
 
-    *big, small = map(json.loads, lines_in(tmp_path / "bundles/today"))
+    *big, small = map(json.loads, lines_in(tmp_path / "bundles/2020-11-21"))
     assert len(big) > 3 and max(len(piece["bundle"]["ent_news"]) for piece in big) < 30
     assert small["bundle"] == {
         "ent": [{"entId": "small", "tableName": "ent"}],
         "[b]": [{"entId": "small", "createdAt": "soon", "tableName": "[b]"}],
     }
-    assert lines_in(tmp_path / "unparsable/today") == ['ent|noise {"entId":"small"}']
+    assert lines_in(tmp_path / "unparsable/2020-11-21") == ['ent|noise {"entId":"small"}']
 
 
 def test_a_large_record_bundle_is_stored_in_full(spark, tmp_path):
