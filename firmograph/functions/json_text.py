@@ -19,6 +19,7 @@ _MARK = chr(0xFDD0)
 _NEXT_FRAGILE_NUMBER = (
     r'\G((?:"(?:[^"\\]+|\\.)*+"|[^"0-9-]+|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*)'
 )
+_UP_TO_NEXT_STRING_END = r'\G([^"]*"(?:[^"\\]+|\\.)*+)"'
 _ESCAPED_PAIR_OR_OTHER = r"(?s)\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}|\\.?|[^\\]+"
 
 
@@ -54,6 +55,11 @@ def without_repeated_keys(document: str) -> str:
     )
 
 
+def with_padded_strings(text: str) -> str:
+    """JSON with a space at the end of every string and key, so that strings stay recognisable."""
+    return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_STRING_END)}, '$1 "')"""
+
+
 def may_be_rewritten(value: str) -> str:
     """Whether a parsed value looks like a fraction, a zero, a list or an object.
 

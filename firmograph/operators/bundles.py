@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.sql import literal
 from firmograph.functions.text import has_text
 from firmograph.operators.grouping import aggregate
+from firmograph.operators.joins import join_hot_key
 from firmograph.operators.parsing import (
     PLACEHOLDER_ID,
     TAG,
@@ -35,7 +36,7 @@ def _pack(documents: DataFrame, eligible: str, piece_bytes: int) -> DataFrame:
     )
     oversized = materialize(sizes.where("pieces > 1"), "oversized")
     placed = (
-        documents.join(oversized, "ent_id", "left")
+        join_hot_key(documents, oversized, ["ent_id"], "left")
         .where("coalesce(eligible, true)")
         .selectExpr(
             "ent_id",

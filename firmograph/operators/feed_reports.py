@@ -74,24 +74,27 @@ def date_readings(feed: DataFrame) -> DataFrame:
 
 def key_profile(feed: DataFrame) -> DataFrame:
     """Which keys occur in each collection, with which JSON type, how often and in which loads."""
-    documents = parse_lines(feed, "variant").where("document IS NOT NULL")
-    values = documents.selectExpr("collection", "load_date", f"{_DOCUMENT} AS document").selectExpr(
-        "collection", "load_date", "explode(document) AS (field_name, value)"
+    documents = parse_lines(feed, with_padded_strings("body")).selectExpr(
+        "collection", "load_date", f"{_DOCUMENT} AS document"
     )
     json_type = (
-        "CASE left(coalesce(schema_of_variant(value), 'VOID'), 3) WHEN 'STR' THEN 'string' "
-        "WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' WHEN 'BOO' THEN 'boolean' "
-        "WHEN 'VOI' THEN 'null' ELSE 'number' END"
+        "CASE WHEN value IS NULL THEN 'null' WHEN endswith(value, ' ') THEN 'string' "
+        "WHEN endswith(value, '}') THEN 'object' WHEN endswith(value, ']') THEN 'array' "
+        "WHEN value IN ('true', 'false') THEN 'boolean' ELSE 'number' END"
     )
-    is_blank = f"json_type = 'null' OR json_type = 'string' AND NOT {has_text('string(value)')}"
-    return aggregate(
-        values.selectExpr("*", f"{json_type} AS json_type"),
-        ["collection", "field_name", "json_type"],
+    counted = aggregate(
+        documents.selectExpr("*", "explode(document) AS (padded_name, value)"),
+        ["collection", "padded_name", f"{json_type} AS json_type"],
         line_count="count(*)",
-        blank_count=f"count_if({is_blank})",
+        blank_count=f"count_if(NOT {has_text('value')})",
         first_load="min(load_date)",
         last_load="max(load_date)",
     )
+    return counted.selectExpr(
+        "collection",
+        "left(padded_name, length(padded_name) - 1) AS field_name",
+        "* EXCEPT (collection, padded_name)",
+    )
 
 
 def duplicate_report(feed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmograph.operators.joins import join_hot_key
 from firmograph.sources.scratch import materialize
 
 
@@ -45,6 +46,7 @@ def with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFram
     )
     shifts = sizes.selectExpr("range_id", group, f"{earlier} AS shift").where("shift > 0")
     number = f"row_number() OVER (PARTITION BY range_id, {group} ORDER BY {', '.join(order)})"
-    return ranged.join(shifts, ["range_id", group], "left").selectExpr(
-        *rows.columns, f"coalesce(shift, 0) + {number} - 1 AS position"
+    numbered = ranged.selectExpr("*", f"{number} AS number")
+    return join_hot_key(numbered, shifts, ["range_id", group], "left").selectExpr(
+        *rows.columns, "coalesce(shift, 0) + number - 1 AS position"
     )

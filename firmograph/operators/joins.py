@@ -38,7 +38,7 @@ def with_matches(
     probing = rows.selectExpr(
         *keys, "struct(*) AS row", f"posexplode_outer({probes}) AS (position, probe)"
     ).selectExpr(*keys, "IF(position > 0, NULL, row) AS row", "position", "probe")
-    found = probing.join(lookup, "probe", "left").selectExpr(
+    found = join_hot_key(probing, lookup, ["probe"], "left").selectExpr(
         *keys, "row", f"IF(hit IS NOT NULL AND {condition}, struct(position, hit), NULL) AS match"
     )
     return (

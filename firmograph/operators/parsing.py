@@ -87,24 +87,26 @@ def computed_once(frame: DataFrame, **columns: str) -> DataFrame:
     return frame.selectExpr("*", f"inline_outer(array(named_struct({named})))")
 
 
-def _read_json(frame: DataFrame, text: str, value_type: str) -> DataFrame:
-    marked = json_with_end_mark(text, f"map<string,{value_type}>")
-    return frame.selectExpr("*", f"{marked} AS marked")
+def _read_json(frame: DataFrame, text: str) -> DataFrame:
+    return frame.selectExpr("*", f"{json_with_end_mark(text, 'map<string,string>')} AS marked")
 
 
-def _read_bodies(feed: DataFrame, value_type: str) -> DataFrame:
+def _read_bodies(feed: DataFrame, text: str = "body") -> DataFrame:
     tagged = feed.selectExpr("*", f"{TAG} AS collection", f"{_BODY} AS body")
-    return _read_json(tagged, f"IF({IS_TAGGED}, body, NULL)", value_type)
+    return _read_json(tagged, f"IF({IS_TAGGED}, {text}, NULL)")
 
 
 def with_document(frame: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the top-level values by key if the text is one JSON object, else null."""
-    return computed_once(_read_json(frame, text, "string"), document=sole_value("marked"))
+    return computed_once(_read_json(frame, text), document=sole_value("marked"))
 
 
-def parse_lines(feed: DataFrame, value_type: str = "string") -> DataFrame:
-    """Add ``collection``, ``body`` and the uncleaned ``document``, which is null if malformed."""
-    return computed_once(_read_bodies(feed, value_type), document=sole_value("marked"))
+def parse_lines(feed: DataFrame, text: str = "body") -> DataFrame:
+    """Add ``collection``, ``body`` and the uncleaned ``document``, which is null if malformed.
+
+    ``text`` may rewrite the body before it is parsed.
+    """
+    return computed_once(_read_bodies(feed, text), document=sole_value("marked"))
 
 
 def document_field(name: str) -> str:
@@ -163,7 +165,7 @@ def screen_lines(feed: DataFrame) -> DataFrame:
     """
     raw = ", ".join(f"get(marked, 0)[{literal(name)}]" for name in _ENVELOPE)
     texts = f"transform(array({raw}), raw -> {unwrapped('raw')})"
-    opened = _read_bodies(feed, "string").selectExpr(
+    opened = _read_bodies(feed).selectExpr(
         "*",
         f"{sole_value('marked')} AS document",
         f"transform({texts}, text -> {non_blank('text')}) AS envelope",

@@ -1,18 +1,24 @@
 """Comparing results as multisets of rows, and running the DuckDB statements."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from firmograph.queries import statements
 from firmograph.sources.tables import SCHEMAS
 
 
+def checks(*queries: Callable) -> pytest.MarkDecorator:
+    """Run a test once for each of the ready-made queries, with its ``result``."""
+    return pytest.mark.parametrize("result", queries, indirect=True)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         return {name: _plain(item) for name, item in value.items()}

@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from firmograph.session import SETTINGS
 from tests.comparing import SqlTables
 from tests.odd_rows import copy_with_odd_rows
 
@@ -11,35 +14,50 @@ from tests.odd_rows import copy_with_odd_rows
 @pytest.fixture(scope="session")
 def spark():
     """A small session. Its zone is not UTC, so that any dependence on the zone shows."""
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.driver.memory", "4g")
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-        )
-        .getOrCreate()
-    )
+    settings = SETTINGS | {
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def tables(data_dir, tmp_path_factory) -> str:
+def tables(tmp_path_factory) -> str:
     """The sample tables with some odd rows added."""
-    return copy_with_odd_rows(data_dir / "sf0.01", tmp_path_factory.mktemp("tables"))
+    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return copy_with_odd_rows(sample, tmp_path_factory.mktemp("tables"))
 
 
 @pytest.fixture(scope="session")
 def sql(tables) -> SqlTables:
     return SqlTables(tables)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request):
+    """The queries that the selected tests check, started beside them: each one mostly waits."""
+    checked = (item for item in request.session.items if "result" in item.fixturenames)
+    queries = [item.callspec.params["result"] for item in checked]
+    if not queries:
+        yield {}
+        return
+    session = request.getfixturevalue("spark").newSession()
+    folder = request.getfixturevalue("tables")
+    with ThreadPoolExecutor(2) as pool:
+        yield {
+            query: pool.submit(lambda q: q(session, folder).toArrow(), query) for query in queries
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries) -> pa.Table:
+    """What the query named by the test's ``checks`` mark returns for the ``tables``."""
+    return running_queries[request.param].result()

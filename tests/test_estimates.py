@@ -6,13 +6,14 @@ from collections import defaultdict
 from firmograph.operators.feed_reports import hot_keys
 from firmograph.queries import feed as queries
 from tests.building import feed, line, raw
-from tests.comparing import by_key, rows_of
+from tests.comparing import by_key, checks, rows_of
 
 
-def test_sampled_hot_keys_are_close_to_the_true_ones(spark, tables, sql):
+@checks(queries.hot_keys_sampled)
+def test_sampled_hot_keys_are_close_to_the_true_ones(result, sql):
     true_counts = {row["ent_key"]: row["line_count"] for row in sql.rows("key_histogram")}
     found = sorted(
-        rows_of(queries.hot_keys_sampled(spark, tables)), key=lambda row: row["key_rank"]
+        rows_of(result), key=lambda row: row["key_rank"]
     )
     estimates = {row["ent_key"]: row["estimated_lines"] for row in found}
 
@@ -33,11 +34,12 @@ def test_a_full_sample_counts_exactly(spark):
     assert hot_keys(lines, 1.0).collect() == [("", 1, 2.0), ("empty", 2, 1.0), ("x", 3, 1.0)]
 
 
-def test_size_estimates_are_close_to_the_true_sizes(spark, tables, sql):
+@checks(queries.collection_size_estimates)
+def test_size_estimates_are_close_to_the_true_sizes(result, sql):
     collections = defaultdict(list)
     for row in sql.rows("clean_lines"):
         collections[row["collection"]].append(row)
-    estimates = by_key(queries.collection_size_estimates(spark, tables), "collection")
+    estimates = by_key(result, "collection")
 
     assert estimates.keys() == collections.keys()
     for name, lines in collections.items():

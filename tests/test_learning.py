@@ -12,7 +12,7 @@ from firmograph.similarity.scoring import HAND_SET_WEIGHTS, TERMS
 from firmograph.similarity.sector_model import with_predicted_sector
 from firmograph.similarity.weights import fit_weights
 from tests.building import cleaned, line, table
-from tests.comparing import by_key, rows_of
+from tests.comparing import by_key, checks, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +20,9 @@ def tree(spark):
     return table(spark, "industry_tree", [("A", 1, None, "农业"), ("B", 2, None, "矿业")])
 
 
-def test_sectors_of_held_out_companies_are_predicted(spark, tables, sql):
-    rows = rows_of(similarity.learn_industry_from_scope(spark, tables))
+@checks(similarity.learn_industry_from_scope)
+def test_sectors_of_held_out_companies_are_predicted(result, sql):
+    rows = rows_of(result)
     assert by_key(rows).keys() == {
         row["ent_id"] for row in sql.rows("master_typed") if row["op_scope"]
     }
@@ -54,8 +55,9 @@ def test_without_labels_no_sector_is_predicted(spark, tmp_path, tree):
     assert (row.role, row.predicted_sector, row.confidence) == ("unlabelled", None, None)
 
 
-def test_learned_weights_rank_held_out_peers_first(spark, tables):
-    report = by_key(similarity.learn_similarity_weights(spark, tables), "term")
+@checks(similarity.learn_similarity_weights)
+def test_learned_weights_rank_held_out_peers_first(result):
+    report = by_key(result, "term")
     assert {term: row["hand_set_weight"] for term, row in report.items()} == HAND_SET_WEIGHTS
     learned = [row["learned_weight"] for row in report.values()]
     assert min(learned) >= 0 and sum(learned) == pytest.approx(104, abs=0.01)

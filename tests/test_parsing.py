@@ -7,6 +7,7 @@ import re
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
+from firmograph.operators.feed_reports import key_profile
 from firmograph.operators.parsing import clean_lines, project_messages, screen_lines
 from firmograph.operators.records import distinct_records
 from tests.building import feed, line, raw, table
@@ -143,6 +144,15 @@ def test_a_repeated_key_keeps_its_first_value(spark):
     ]
 
 
+def test_the_key_profile_takes_every_well_formed_line(spark):
+    text = 'ent|{"a":{"x":1,"x":2},"b":1e400,"b":"again","c":"\\t","d":[],"e":true,"f":null}'
+    found = key_profile(feed(spark, raw(text))).select("field_name", "json_type", "blank_count")
+    assert sorted(found.collect()) == [
+        *(("a", "object", 0), ("b", "number", 0), ("c", "string", 1)),
+        *(("d", "array", 0), ("e", "boolean", 0), ("f", "null", 1)),
+    ]
+
+
 def test_rewritten_copies_are_one_record_and_versions_are_several(spark):
     lines = clean_lines(
         feed(

@@ -13,7 +13,7 @@ from firmograph.sources.feed_files import read_feed
 from firmograph.sources.store import Store
 from firmograph.sources.tables import INDEX_COUNTERS, INDEX_FLAGS, INDEX_REGISTRY_COLUMNS
 from tests.building import AS_OF, feed, line, table
-from tests.comparing import SqlTables, assert_same_rows, by_key, rows_of
+from tests.comparing import SqlTables, assert_same_rows, by_key, checks, rows_of
 
 PARTS = (
     *("master_typed", "company_industry", "company_products", "company_org_type", "company_tags"),
@@ -55,16 +55,15 @@ def dictionaries(spark):
     return tree, table(spark, "match_rules", [(1, "source_site", "B2B", "示例网")])
 
 
-def test_the_profile_is_the_sum_of_its_parts(spark, tables, sql):
+@checks(companies.company_profile_job)
+def test_the_profile_is_the_sum_of_its_parts(result, sql):
     expected = list(stated_profiles(sql).values())
-    result = companies.company_profile_job(spark, tables)
-    assert result.columns == ["ent_id", *PROFILE_COLUMNS]
-    assert_same_rows(result.select(*expected[0]), expected)
+    assert result.column_names == ["ent_id", *PROFILE_COLUMNS]
+    assert_same_rows(result.select(list(expected[0])), expected)
 
 
-def test_an_increment_renews_registry_values_and_leaves_counters(
-    spark, tables, index, increment_profiles
-):
+@checks(increments.increment_job)
+def test_an_increment_renews_registry_values_and_leaves_counters(result, index, increment_profiles):
     renewed = (*INDEX_REGISTRY_COLUMNS, "products", "updated_at", "industry_category", "agent_type")
     expected = []
     for row in index:
@@ -75,10 +74,11 @@ def test_an_increment_renews_registry_values_and_leaves_counters(
     for ent_id in increment_profiles.keys() - {row["ent_id"] for row in index}:
         profile = increment_profiles[ent_id] | {"index_id": ent_id, "action": "inserted"}
         expected.append({name: profile[name] for name in expected[0]})
-    assert_same_rows(increments.increment_job(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_counters_add_up_and_flags_are_replaced(spark, tables, index, increment_profiles):
+@checks(increments.accumulate_counters)
+def test_counters_add_up_and_flags_are_replaced(result, index, increment_profiles):
     expected = []
     for row in index:
         new = increment_profiles.get(row["ent_id"], {})
@@ -88,60 +88,71 @@ def test_counters_add_up_and_flags_are_replaced(spark, tables, index, increment_
         for name in ("app_score_avg", *INDEX_FLAGS):
             figures[name] = row[name] if new.get(name) is None else new[name]
         expected.append(figures)
-    assert_same_rows(increments.accumulate_counters(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_a_daily_refresh_gives_the_profiles_of_the_combined_feed(spark, tables, sql):
+@checks(increments.daily_refresh_job)
+def test_a_daily_refresh_gives_the_profiles_of_the_combined_feed(result, tables, sql):
     combined = SqlTables(tables)
     combined.add_rows("feed_lines", sql.table("tag_exports_job"))
     current, known = stated_profiles(combined), by_key(sql.rows("master_typed"))
     added = [row for row in combined.rows("screened_lines") if "/" not in row["folder"]]
     touched = [row["ent_id"] for row in added if row["reason"] is None]
 
-    result = increments.daily_refresh_job(spark, tables)
     expected = (
         current[ent_id] | {"is_new": ent_id not in known, "new_lines": touched.count(ent_id)}
         for ent_id in current.keys() & touched
     )
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+    assert_same_rows(
+        result, [{name: row[name] for name in result.column_names} for row in expected]
+    )
 
 
-def test_the_counters_are_those_of_the_profile(spark, tables, sql):
-    result = metrics.profile_counters(spark, tables)
-    assert {"app_count", "is_stock", "salary_avg", "no_linkedin"} < set(result.columns)
+@checks(metrics.profile_counters)
+def test_the_counters_are_those_of_the_profile(result, sql):
+    assert {"app_count", "is_stock", "salary_avg", "no_linkedin"} < set(result.column_names)
     expected = (row | dict.fromkeys(UNSOURCED_FLAGS, 1) for row in stated_profiles(sql).values())
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+    assert_same_rows(
+        result, [{name: row[name] for name in result.column_names} for row in expected]
+    )
 
 
-def test_the_count_sheet_is_the_count_report_laid_flat(spark, tables, sql):
-    result, expected = reports.collection_counts(spark, tables), sql.rows("count_report_job")
+@checks(reports.collection_counts)
+def test_the_count_sheet_is_the_count_report_laid_flat(result, sql):
+    expected = sql.rows("count_report_job")
     for row in expected:
         for name, count, time in map(dict.values, row.pop("children")):
             if name in CHILD_COLLECTIONS:
                 row |= {name: count, f"{name}_time": time}
-    assert_same_rows(result, [dict.fromkeys(result.columns) | row for row in expected])
+    assert_same_rows(result, [dict.fromkeys(result.column_names) | row for row in expected])
 
 
-def test_rolling_forward_gives_the_profiles_of_the_later_day(spark, tables, monkeypatch):
+@checks(increments.roll_forward_job)
+def test_rolling_forward_gives_the_profiles_of_the_later_day(result, tables, monkeypatch):
     as_written = statements.own_sql
     monkeypatch.setattr(statements, "own_sql", lambda n: as_written(n).replace("-12-01", "-12-08"))
-    result, expected = increments.roll_forward_job(spark, tables), stated_profiles(
+    expected = stated_profiles(
         SqlTables(tables)
     )
-    assert {"days_since_post", "domain_age_count", "recruit_title_lm"} < set(result.columns)
-    assert_same_rows(result, [{n: row[n] for n in result.columns} for row in expected.values()])
+    assert {"days_since_post", "domain_age_count", "recruit_title_lm"} < set(result.column_names)
+    assert_same_rows(
+        result, [{n: row[n] for n in result.column_names} for row in expected.values()]
+    )
 
 
-def test_raised_flags_equal_a_recount_with_the_new_documents(spark, tables, sql):
+@checks(increments.delta_profile_figures)
+def test_raised_flags_equal_a_recount_with_the_new_documents(result, tables, sql):
     base = "SELECT * FROM original WHERE load_date <= DATE '2020-11-21'"
     known = by_key(SqlTables(tables, feed_lines=base).rows("masters"))
     united = SqlTables(tables, feed_lines=base)
     new_lines = sql.table("new_document_lines").select(["collection", "load_date", "raw_line"])
     united.add_rows("feed_lines", new_lines)
 
-    result = increments.delta_profile_figures(spark, tables).drop(*INDEX_COUNTERS)
+    result = result.drop_columns(INDEX_COUNTERS)
     expected = (row for row in stated_profiles(united).values() if row["ent_id"] in known)
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+    assert_same_rows(
+        result, [{name: row[name] for name in result.column_names} for row in expected]
+    )
 
 
 def test_a_repeated_refresh_adds_no_line_twice(spark, tmp_path, dictionaries):

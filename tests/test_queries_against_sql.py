@@ -3,7 +3,6 @@
 import importlib
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,21 +21,13 @@ def stated_queries() -> list:
     ]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, tables):
-    """The selected queries, run side by side: on small tables each one mostly waits."""
-    cases = (item.callspec for item in request.session.items if "results" in item.fixturenames)
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            query: pool.submit(lambda query: query(spark, tables).toArrow(), query)
-            for query in (case.params["query"] for case in cases)
-        }
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("query", stated_queries(), ids=lambda query: query.__name__)
-def test_query_equals_its_statement(results, sql, query):
-    result, expected = results[query].result(), sql.table(query.__name__)
+@pytest.mark.parametrize(
+    "result, name",
+    [pytest.param(query, query.__name__, id=query.__name__) for query in stated_queries()],
+    indirect=["result"],
+)
+def test_query_equals_its_statement(result, sql, name):
+    expected = sql.table(name)
     assert expected.num_rows > 0
     assert result.column_names == expected.column_names
     assert_same_rows(result, expected)

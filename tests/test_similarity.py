@@ -8,13 +8,14 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from firmograph.queries import companies, similarity
 from firmograph.similarity import neighbours
 from firmograph.similarity.candidates import with_buckets
-from firmograph.similarity.cosines import COMMON_HAN
+from firmograph.similarity.cosines import COMMON_HAN, CosineTile, text_cosine
 from firmograph.similarity.scoring import (
     ATTRIBUTES,
     FLAGS,
@@ -28,7 +29,7 @@ from firmograph.similarity.scoring import (
 from firmograph.similarity.tiles import Tiling
 from firmograph.similarity.whole_sector import SectorSearch
 from tests.building import table
-from tests.comparing import assert_same_rows, by_key, rows_of
+from tests.comparing import assert_same_rows, by_key, checks, rows_of
 from tests.test_components import components_by_hand
 
 SMALL_TILES = Tiling(query_rows=20, member_rows=30)
@@ -199,6 +200,20 @@ def test_the_default_alphabet_is_that_of_gb2312():
     assert "体" in COMMON_HAN and "體" not in COMMON_HAN
 
 
+def test_the_cosine_of_two_columns(spark):
+    pairs = [("茶叶，茶具", "具茶叶茶 2"), ("茶叶", "茶具"), ("tea", "tea"), (None, "茶")]
+    texts = spark.createDataFrame(pairs, "a string, b string")
+    assert [row[0] for row in texts.select(text_cosine("a", "b")).collect()] == [1, 0.5, 0, 0]
+
+
+def test_rare_and_frequent_characters_count_alike():
+    draw, by_rank = random.Random(6), [1 / rank for rank in range(1, 2001)]
+    texts = ["".join(draw.choices(COMMON_HAN[:2000], by_rank, k=size % 60)) for size in range(300)]
+    strip = CosineTile(pa.array(texts[:200]), pa.array(texts), COMMON_HAN).strip(slice(50, 90), 70)
+    expected = [[cosine(one, other) for other in texts[70:]] for one in texts[50:90]]
+    assert strip.exact(*np.indices(strip.dots.shape)).tolist() == expected
+
+
 def test_terms_of_given_pairs():
     rows = made_up_companies(60)
     found = paired_terms(
@@ -269,34 +284,39 @@ def test_searching_cells_finds_nine_in_ten_true_neighbours(spark):
     assert sum(row["score"] >= lowest[row["ent_id"]] for row in found) >= 0.9 * len(truth)
 
 
-def test_pair_scores_of_the_sample_tables(spark, tables, given_pairs):
-    assert_same_rows(similarity.similarity_pair_scores(spark, tables), given_pairs)
+@checks(similarity.similarity_pair_scores)
+def test_pair_scores_of_the_sample_tables(result, given_pairs):
+    assert_same_rows(result, given_pairs)
 
 
-def test_alike_scopes_of_the_sample_tables(spark, tables, given):
-    assert_same_rows(similarity.scope_cosine_pairs(spark, tables), alike_by_hand(given, 0.9))
+@checks(similarity.scope_cosine_pairs)
+def test_alike_scopes_of_the_sample_tables(result, given):
+    assert_same_rows(result, alike_by_hand(given, 0.9))
 
 
-def test_recommendations_of_the_sample_tables(spark, tables, given_pairs):
-    assert_same_rows(similarity.similar_companies_job(spark, tables), ranked_by_hand(given_pairs))
+@checks(similarity.similar_companies_job)
+def test_recommendations_of_the_sample_tables(result, given_pairs):
+    assert_same_rows(result, ranked_by_hand(given_pairs))
 
 
-def test_small_sectors_are_searched_exactly(spark, tables, given_pairs):
-    found = similarity.similar_whole_sector(spark, tables)
+@checks(similarity.similar_whole_sector)
+def test_small_sectors_are_searched_exactly(result, given_pairs):
     assert_same_rows(
-        found, [{n: row[n] for n in found.columns} for row in ranked_by_hand(given_pairs)]
+        result, [{n: row[n] for n in result.column_names} for row in ranked_by_hand(given_pairs)]
     )
 
 
-def test_a_refresh_covers_the_companies_of_the_latest_load(spark, tables, sql, given_pairs):
+@checks(similarity.similar_refresh)
+def test_a_refresh_covers_the_companies_of_the_latest_load(result, sql, given_pairs):
     lines = sql.rows("screened_lines")
     latest = max(row["load_date"] for row in lines)
     touched = {row["ent_id"] for row in lines if row["load_date"] == latest and not row["reason"]}
     expected = [row for row in ranked_by_hand(given_pairs) if row["ent_id"] in touched]
-    assert_same_rows(similarity.similar_refresh(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_lists_within_a_province(spark, tables, given):
+@checks(similarity.similar_in_province)
+def test_lists_within_a_province(result, given):
     rows = [row for row in given if (row["reg_prov"] or "").startswith("安徽")]
     lists = {row["ent_id"]: [] for row in rows}
     for row in ranked_by_hand(scored_by_hand(rows, 70)):
@@ -306,16 +326,18 @@ def test_lists_within_a_province(spark, tables, given):
         {"ent_id": key, "neighbour_count": len(ids), "similar_ids": ids}
         for key, ids in lists.items()
     ]
-    assert_same_rows(similarity.similar_in_province(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_clusters_of_the_sample_tables(spark, tables, given, given_pairs):
+@checks(similarity.similar_clusters)
+def test_clusters_of_the_sample_tables(result, given, given_pairs):
     assert_same_rows(
-        similarity.similar_clusters(spark, tables), clusters_by_hand(given, given_pairs)
+        result, clusters_by_hand(given, given_pairs)
     )
 
 
-def test_nearest_industries_of_the_sample_tables(spark, tables, sql):
+@checks(companies.nearest_industry)
+def test_nearest_industries_of_the_sample_tables(result, sql):
     scopes = {row["ent_id"]: row["op_scope"] for row in sql.rows("master_typed") if row["op_scope"]}
     nodes = rows_of(sql.connection.sql("SELECT * FROM industry_tree").to_arrow_table())
-    assert_same_rows(companies.nearest_industry(spark, tables), nearest_by_hand(scopes, nodes))
+    assert_same_rows(result, nearest_by_hand(scopes, nodes))

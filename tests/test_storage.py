@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from firmograph.sources.scratch import scratch_folder
+from firmograph.sources.scratch import materialize, scratch_folder, scratch_scope
 from firmograph.sources.store import Batch, Store
 from firmograph.sources.writers import publish_table
+from tests.building import november
 
 
 def ids(frame) -> list[int]:
@@ -41,13 +42,23 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert reopened.has_applied(Batch("stream", 2)) and not reopened.has_applied(Batch("stream", 4))
 
 
-def test_folding_keeps_the_rows(spark, tmp_path):
+def test_folding_keeps_the_rows_and_leaves_a_large_part_alone(spark, tmp_path):
     store = Store(spark, tmp_path)
-    for start in range(3):
+    large = store.write("a", spark.range(10_000))
+    store.commit(append=[large])
+    for start in range(10_000, 10_003):
         store.commit(append=[store.write("a", spark.range(start, start + 1))])
     store.fold("a", max_parts=2)
-    assert ids(store.read("a")) == [0, 1, 2]
-    assert len({Path(path).parent for path in store.read("a").inputFiles()}) == 1
+    assert ids(store.read("a")) == list(range(10_003))
+    parts = {Path(path).parent.name for path in store.read("a").inputFiles()}
+    assert len(parts) == 2 and large.folder.name in parts
+
+
+def test_jobs_that_share_a_store_keep_their_loads_apart(spark, tmp_path):
+    days = november(22), november(23)
+    Store(spark, tmp_path).commit(Batch.of_loads(*days, job="one"), Batch.of_loads(days[0]))
+    store = Store(spark, tmp_path)
+    assert (store.applied_loads("one"), store.applied_loads()) == (list(days), [days[0]])
 
 
 def test_a_missing_table_is_an_error_unless_it_has_a_start(spark, tmp_path):
@@ -75,6 +86,17 @@ def test_a_failed_rerun_leaves_the_old_output(spark, tmp_path):
     assert ids(spark.read.parquet(str(tmp_path / "result"))) == [0, 1]
 
 
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    def exists(frame) -> bool:
+        return Path(frame.inputFiles()[0].removeprefix("file:")).exists()
+
+    before = materialize(spark.range(1), "before")
+    with scratch_scope():
+        within = materialize(before, "within")
+        assert exists(within)
+    assert exists(before) and not exists(within)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

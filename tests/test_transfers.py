@@ -12,7 +12,7 @@ from firmograph.queries import transfers as queries
 from firmograph.sources.delivery import FolderReceiver, deliver_in_batches, read_received
 from firmograph.sources.feed_files import read_exports, read_feed
 from tests.building import cleaned, feed, line, november, raw, table
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, checks, rows_of
 
 
 def lines_in(folder: Path) -> list[str]:
@@ -121,10 +121,10 @@ def test_csv_files_parse_back_to_the_records(spark, tmp_path):
     )
 
 
-def test_every_company_of_the_report_is_delivered_once(spark, tables, sql):
-    delivered = queries.batched_delivery(spark, tables)
+@checks(queries.batched_delivery)
+def test_every_company_of_the_report_is_delivered_once(result, sql):
     columns = ["ent_id", "collection_count"]
-    assert_same_rows(delivered.select(columns), sql.table("count_report_job").select(columns))
+    assert_same_rows(result.select(columns), sql.table("count_report_job").select(columns))
 
 
 def test_batches_are_bounded_and_a_redelivery_changes_nothing(spark, tmp_path):
