@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from firmograph import commands
+from firmograph.queries.catalog import all_queries
 from firmograph.session import build_session
 from firmograph.sources.scratch import scratch_scope
 
@@ -52,7 +53,7 @@ _OPTIONS = {
     "base_load": {"type": _day, "help": "last load that the stored data already reflects"},
     "collection": {"help": "name of the collection"},
     "collections": {"nargs": "+", "help": "names of the collections"},
-    "source_format": {"help": "Spark data source to read from"},
+    "source_format": {"help": "name of a Spark data source"},
     "source_options": {
         "type": _key_and_value,
         "nargs": "+",
@@ -70,7 +71,9 @@ _OPTIONS = {
     "bucket_size": {"type": _positive, "help": "companies per bucket"},
     "batch_size": {"type": _positive, "help": "most rows per batch"},
     "source": {"help": "Parquet table to read"},
-    "name": {"choices": sorted(commands.REPORTS), "help": "the report to write"},
+    "name": {"choices": sorted(commands.reports.REPORTS), "help": "the report to write"},
+    "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "tables": {"help": "folder that holds the source tables as <name>.parquet"},
     "interval": {"help": "such as '5 minutes'; by default the stream stops when it has caught up"},
 }
 

@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal
 from firmograph.functions.text import has_text
+from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
-from firmograph.operators.parsing import (
-    PLACEHOLDER_ID,
-    TAG,
-    computed_once,
-    document_field,
-    with_document,
-)
+from firmograph.operators.parsing import PLACEHOLDER_ID, TAG, document_field, with_document
 from firmograph.operators.records import IS_MASTER, distinct_records
 from firmograph.sources.scratch import materialize
 

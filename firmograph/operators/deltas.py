@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal, mapped
 from firmograph.functions.text import comma_set_union
+from firmograph.operators.columns import computed_once
 from firmograph.operators.documents import TEXT_DOCUMENTS, document_fields
 from firmograph.operators.grouping import aggregate, last_present
 from firmograph.operators.metric_catalog import (
@@ -22,7 +23,6 @@ from firmograph.operators.metric_catalog import (
     profile_metrics,
 )
 from firmograph.operators.metrics import Metric, raised_value
-from firmograph.operators.parsing import computed_once
 from firmograph.operators.records import fields_read_by, of_collections, owned_by
 from firmograph.operators.upserts import update
 from firmograph.sources.tables import INDEX_COUNTERS

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from firmograph.functions.dates import export_day, is_date_field, lenient_date, strict_date_text
-from firmograph.functions.json_text import without_repeated_keys
+from firmograph.functions.json_text import with_padded_strings, without_repeated_keys
 from firmograph.functions.sql import literal
 from firmograph.functions.text import has_text, non_blank
 from firmograph.operators.grouping import aggregate

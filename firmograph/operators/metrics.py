@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal, one_of
 from firmograph.functions.text import listed
+from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate
-from firmograph.operators.parsing import computed_once
 from firmograph.operators.records import company_ids, fields_read_by, records_with_fields
 
 

@@ -39,6 +39,7 @@ from firmograph.functions.json_text import (
 from firmograph.functions.numbers import rounded_down
 from firmograph.functions.sql import literal, mapped, once, one_of, snake_case
 from firmograph.functions.text import has_text, non_blank, trimmed
+from firmograph.operators.columns import computed_once
 
 # The company id that crawlers write when they do not know the company.
 PLACEHOLDER_ID = "empty"
@@ -46,18 +47,6 @@ PLACEHOLDER_ID = "empty"
 # The field without which a line of that collection is rejected.
 REQUIRED_FIELDS = {"ent_invest_company": "isBrunch"}
 
-# The fields of a text message that the delivery log is reduced to.
-MESSAGE_FIELDS = (
-    "mobile",
-    "channelId",
-    "customerId",
-    "smUuid",
-    "ctime",
-    "batchId",
-    "content",
-    "deliverResultReal",
-)
-
 CLEAN_COLUMNS = (
     "collection",
     "load_date",
@@ -70,6 +59,7 @@ CLEAN_COLUMNS = (
     "record_id",
 )
 
+# The fields that decide whether a line is accepted, and whose it is.
 _ENVELOPE = ("_id", "entId", *EPOCH_FIELDS, *REQUIRED_FIELDS.values())
 
 TAG = trimmed("substring_index(raw_line, '|', 1)")
@@ -77,16 +67,6 @@ _BODY = "substr(raw_line, instr(raw_line, '{'))"
 IS_TAGGED = "collection != '' AND NOT contains(collection, '{') AND contains(raw_line, '{')"
 
 
-def computed_once(frame: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns so that later filters reuse them.
-
-    The optimizer copies a projected expression into every filter that mentions it, but it moves
-    nothing through a generator; so the columns come from a generator of exactly one row.
-    """
-    named = ", ".join(f"{literal(name)}, {value}" for name, value in columns.items())
-    return frame.selectExpr("*", f"inline_outer(array(named_struct({named})))")
-
-
 def _read_json(frame: DataFrame, text: str) -> DataFrame:
     return frame.selectExpr("*", f"{json_with_end_mark(text, 'map<string,string>')} AS marked")
 
@@ -207,14 +187,3 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
 def clean_lines(feed: DataFrame) -> DataFrame:
     """The accepted lines of a feed, cleaned, repeats included."""
     return accepted_lines(screen_lines(feed))
-
-
-def project_messages(log: DataFrame) -> DataFrame:
-    """The standard fields of each line of the message log; all null for a broken line."""
-    names = ", ".join(map(literal, MESSAGE_FIELDS))
-    raw = "document[name]"
-    value = f"IF({may_be_rewritten(raw)}, {as_written('name', raw, 'raw_line')}, {raw})"
-    parsed = with_document(log, "raw_line")
-    return computed_once(parsed, texts=f"transform(array({names}), name -> {value})").selectExpr(
-        *(f"texts[{at}] AS {snake_case(name)}" for at, name in enumerate(MESSAGE_FIELDS))
-    )

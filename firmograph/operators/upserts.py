@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.json_text import json_records
 from firmograph.functions.numbers import integer
 from firmograph.functions.sql import mapped, quoted
+from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate, keep_last
 from firmograph.operators.joins import join_hot_key
 from firmograph.operators.profiles import PROFILE_COLUMNS, REGISTRY_COLUMNS
@@ -149,13 +150,8 @@ def keyed_children(lines: DataFrame) -> DataFrame:
         return f"IF(fields.{key.required or key.fields[0]} IS NULL, NULL, concat_ws('|', {values}))"
 
     natural_key = mapped("collection", {name: key_text(key) for name, key in NATURAL_KEYS.items()})
-    keyed = of_collections(lines, NATURAL_KEYS).selectExpr(
-        "collection",
-        "ent_id",
-        f"explode_outer(array({natural_key})) AS natural_key",
-        *("load_date", "record_time", "doc_id", "record_id", "fields"),
-    )
-    return keyed.where("natural_key IS NOT NULL")
+    keyed = computed_once(of_collections(lines, NATURAL_KEYS), natural_key=natural_key)
+    return keyed.where("natural_key IS NOT NULL").drop("created_at", "updated_at")
 
 
 def latest_children(children: DataFrame, *also_by: str) -> DataFrame:

@@ -44,6 +44,28 @@ def similar_companies_job(
     return publish_table(lists, output, "similar_companies")
 
 
+@scratch_scope()
+def refresh_recommendations_job(
+    lines: DataFrame,
+    touched: DataFrame,
+    tree: DataFrame,
+    scoring: Scoring,
+    output: Folder,
+    limit: int = NEIGHBOUR_LIMIT,
+    bucket_size: int = BUCKET_SIZE,
+) -> DataFrame:
+    """Renew the stored lists of the ``touched`` companies only, against everyone's current data.
+
+    A touched company that is no candidate any more loses its list.
+    """
+    touched = materialize(touched.select("ent_id").distinct(), "touched")
+    bucketed = with_buckets(features(lines, tree), bucket_size)
+    stored = lines.sparkSession.read.parquet(f"{output}/similar_companies")
+    renewed = neighbour_lists(bucketed, scoring, limit, only=touched)
+    lists = stored.join(touched, "ent_id", "left_anti").unionByName(renewed)
+    return publish_table(lists, output, "similar_companies")
+
+
 @scratch_scope()
 def similar_in_province_job(
     lines: DataFrame,

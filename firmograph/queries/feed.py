@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.operators import feed_reports
-from firmograph.operators.parsing import project_messages
+from firmograph.operators.messages import project_messages
 from firmograph.operators.records import field_list
 from firmograph.plans.ingest import quarantine_job, records_job
 from firmograph.queries import inputs

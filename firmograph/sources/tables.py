@@ -98,6 +98,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, **options: str) ->
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
+def _options_for(name: str, options: Mapping[str, str]) -> dict[str, str]:
+    return {key: value.replace("{name}", name) for key, value in options.items()}
+
+
 def read_source(
     spark: SparkSession, name: str, source_format: str, options: Mapping[str, str]
 ) -> DataFrame:
@@ -106,11 +110,18 @@ def read_source(
     ``{name}`` in an option stands for the source's name, as in ``{"collection": "{name}"}`` for a
     document-store connector or ``{"path": "/dumps/{name}.parquet"}`` for files.
     """
-    named = {key: value.replace("{name}", name) for key, value in options.items()}
-    reader = spark.read.format(source_format).options(**named)
+    reader = spark.read.format(source_format).options(**_options_for(name, options))
     return (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).load()
 
 
+def append_to_sources(
+    tables: Mapping[str, DataFrame], source_format: str, options: Mapping[str, str]
+) -> None:
+    """Add each table to the collection or index of its name, with options as in ``read_source``."""
+    for name, rows in tables.items():
+        rows.write.save(format=source_format, mode="append", **_options_for(name, options))
+
+
 def spread(lines: DataFrame) -> DataFrame:
     """Deal a small input of few files out over all cores, since parsing costs far more than moving.
 

@@ -1,7 +1,8 @@
 """The commands, run on text files the way an operator would."""
 
+import inspect
 import json
-from unittest.mock import create_autospec
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,7 +42,8 @@ def root(spark, tmp_path_factory):
 def run(spark, job: str, **options: object) -> None:
     arguments = [job]
     for name, value in options.items():
-        arguments += [f"--{name.replace('_', '-')}", str(value)]
+        values = value if isinstance(value, list) else [value]
+        arguments += [f"--{name.replace('_', '-')}", *map(str, values)]
     parsed = vars(build_parser().parse_args(arguments))
     parsed.pop("command")(spark, **parsed)
 
@@ -89,43 +91,70 @@ def test_the_stream_and_the_batch_job_share_one_ledger(spark, root, tmp_path, ca
     assert "|1       |1         |a     |" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", commands.COMMANDS, ids=lambda command: command.__name__)
-def test_every_command_hands_valid_arguments_to_its_job(
-    spark, root, tmp_path, monkeypatch, command
-):
-    jobs = (
-        *("handovers", "index_updates", "ingest", "load_updates", "profiles", "recommendations"),
-        *(
-            "transfers",
-            "streams",
-            "company_reports",
-            "publish_table",
-            "deliver_in_batches",
-            "Store",
-        ),
-        *("search_index", "typed_masters", "clean_lines", "with_predicted_sector", "PipelineModel"),
-    )
-    stand_ins = {name: create_autospec(getattr(commands, name)) for name in jobs}
-    stand_ins["Store"].return_value.configure_mock(spark=spark, root=tmp_path)
-    stand_ins["Store"].return_value.has.return_value = False
-    for name, stand_in in stand_ins.items():
-        monkeypatch.setattr(commands, name, stand_in)
-    values = {
-        **dict.fromkeys(["feed", "exports"], root),
-        **dict.fromkeys(["index", "source", "tree", "rules"], root / "company_index"),
-        **dict.fromkeys(["dates", "as_of", "base_load"], "2020-11-22"),
-        **dict.fromkeys(["start", "end", "threshold"], 1),
-        **dict.fromkeys(["collection", "collections", "table"], "company_index"),
-        **dict.fromkeys(["output", "store", "model"], tmp_path),
-        "source_options": f"path={root}/{{name}}",
-        "messages": root / "exports/ent",
-        "name": "key_profile",
-        "terms": "no_mobile=0",
-    }
-    parameters = command.__code__.co_varnames[: command.__code__.co_argcount]
-    run(
-        spark,
-        command.__name__.replace("_", "-"),
-        **{n: values[n] for n in parameters if n in values},
-    )
-    assert any(stand_in.mock_calls for stand_in in stand_ins.values())
+def test_a_refresh_renews_only_the_lists_of_touched_companies(spark, root, tmp_path):
+    outdated = [(name, [("outdated", 99.0)]) for name in "abc"]
+    schema = "ent_id string, neighbours array<struct<other_id:string,score:double>>"
+    spark.createDataFrame(outdated, schema).write.parquet(str(tmp_path / "similar_companies"))
+    inputs = {"feed": root, "tree": root / "industry_tree", "dates": "2020-11-22"}
+    run(spark, "refresh-recommendations", threshold=80, output=tmp_path, **inputs)
+    stored = spark.read.parquet(str(tmp_path / "similar_companies"))
+    assert sorted(stored.collect()) == [("a", [("b", 86.0)]), ("b", [("outdated", 99.0)])]
+
+
+def test_a_day_counts_once_and_only_after_it_has_arrived(spark, root, tmp_path):
+    inputs = {"feed": root, "as_of": "2020-12-01", "initial": root / "company_index"}
+    with pytest.raises(SystemExit, match="no load of 2020-11-23"):
+        run(spark, "accumulate-counters", dates="2020-11-23", store=tmp_path, **inputs)
+    for dates in (["2020-11-21"], ["2020-11-21", "2020-11-22"]):
+        run(spark, "accumulate-counters", dates=dates, store=tmp_path, **inputs)
+    assert Store(spark, tmp_path).read("index").first().brand_count == 6
+
+
+# Commands that work on what others wrote.
+SEQUENCES = [
+    ["build-profiles", "daily-refresh", "roll-forward", "market-summary", "preview"],
+    ["learn-sectors", "predict-sectors"],
+    ["recommend", "refresh-recommendations"],
+]
+INITIAL_TABLES = {
+    "propagate-names": "store_bids",
+    "upsert-contacts": "store_contacts",
+    "upsert-websites": "store_websites",
+}
+
+
+def test_every_command_runs(spark, root, tables, tmp_path):
+    functions = {command.__name__.replace("_", "-"): command for command in commands.COMMANDS}
+
+    def run_in_order(jobs: list[str]) -> None:
+        folder = tmp_path / jobs[0]
+        for job in jobs:
+            parameters = inspect.signature(functions[job]).parameters
+            values = {
+                **dict.fromkeys(["output", "store"], folder),
+                **dict.fromkeys(["index", "source"], root / "company_index"),
+                **dict.fromkeys(["dates", "as_of"], "2020-11-22"),
+                **dict.fromkeys(["start", "end", "threshold"], 1),
+                **dict.fromkeys(["collection", "collections"], "store_contacts"),
+                "exports": root,
+                "feed": folder if "exports" in parameters else root,
+                "tree": root / "industry_tree",
+                "rules": root / "match_rules",
+                "initial": f"{tables}/{INITIAL_TABLES.get(job, 'company_index')}.parquet",
+                "base_load": "2020-11-21",
+                "source_format": "parquet",
+                "source_options": f"path={folder if job == 'send' else tables}/{{name}}.parquet",
+                "messages": root / "exports/ent",
+                "model": folder / "sector_model/model",
+                "name": "duplicates",
+                "query": "industry_paths",
+                "tables": tables,
+                "table": "profiles",
+                "terms": "no_mobile=0",
+            }
+            run(spark, job, **{name: values[name] for name in parameters if name in values})
+        assert job == "search" or any(folder.iterdir())
+
+    alone = [[job] for job in functions if not any(job in sequence for sequence in SEQUENCES)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run_in_order, SEQUENCES + alone))

@@ -8,7 +8,8 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 from firmograph.operators.feed_reports import key_profile
-from firmograph.operators.parsing import clean_lines, project_messages, screen_lines
+from firmograph.operators.messages import project_messages
+from firmograph.operators.parsing import clean_lines, screen_lines
 from firmograph.operators.records import distinct_records
 from tests.building import feed, line, raw, table
 from tests.comparing import rows_of

@@ -1,31 +1,19 @@
 """Every query that has a DuckDB statement returns what that statement does."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-from firmograph import queries
 from firmograph.queries import statements
+from firmograph.queries.catalog import all_queries
 from tests.comparing import SqlTables, assert_same_rows
 
-
-def stated_queries() -> list:
-    names = (f"{queries.__name__}.{found.name}" for found in pkgutil.iter_modules(queries.__path__))
-    return [
-        function
-        for module in map(importlib.import_module, names)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and statements.exists(name)
-    ]
+STATED = [
+    pytest.param(query, name, id=name)
+    for name, query in all_queries().items()
+    if statements.exists(name)
+]
 
 
-@pytest.mark.parametrize(
-    "result, name",
-    [pytest.param(query, query.__name__, id=query.__name__) for query in stated_queries()],
-    indirect=["result"],
-)
+@pytest.mark.parametrize("result, name", STATED, indirect=["result"])
 def test_query_equals_its_statement(result, sql, name):
     expected = sql.table(name)
     assert expected.num_rows > 0
