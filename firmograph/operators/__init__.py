@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know no input or output folders."""
+"""Transformations from DataFrames to DataFrames. They know no input or output folders.
+
+A few store an intermediate table in the scratch folder, and so run a Spark job when called.
+"""

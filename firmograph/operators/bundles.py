@@ -61,6 +61,20 @@ def record_bundles(lines: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFram
     return _pack(materialize(documents, "records"), _HAS_MASTER, piece_bytes)
 
 
+def bundle_contents(bundles: DataFrame) -> DataFrame:
+    """Per company and collection of ``record_bundles``, its records, fields and range of ids."""
+    lists = bundles.selectExpr("ent_id", "explode(bundle) AS (collection, records)")
+    outlines = "transform(records, fields -> struct(fields._id AS doc_id, size(fields) AS size))"
+    return aggregate(
+        lists.selectExpr("ent_id", "collection", f"inline({outlines})"),
+        ["ent_id", "collection"],
+        record_count="count(*)",
+        field_count="sum(size)",
+        first_doc_id="min(doc_id)",
+        last_doc_id="max(doc_id)",
+    )
+
+
 def raw_documents(feed: DataFrame) -> DataFrame:
     """Every line as an uncleaned JSON ``document`` with a ``tableName``, or with its ``problem``.
 

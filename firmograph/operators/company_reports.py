@@ -13,8 +13,8 @@ from firmograph.operators.records import IS_MASTER, record_envelopes
 
 # The profile columns that the market summary reads.
 MARKET_COLUMNS = (
-    *("industry_category", "reg_prov", "corp_status", "no_mobile", "no_tel", "no_email"),
-    *("ltm_post_count", "is_abnormally", "reg_caption", "reg_cap_cur_cn"),
+    "industry_category", "reg_prov", "corp_status", "no_mobile", "no_tel", "no_email",
+    "ltm_post_count", "is_abnormally", "reg_caption", "reg_cap_cur_cn",
 )
 
 # Without any update time among some records, their record times are their creation times.

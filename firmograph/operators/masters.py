@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.dates import utc_time
 from firmograph.functions.numbers import decimal, integer, number
 from firmograph.functions.sql import literal, one_of, quoted, snake_case
+from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate, last_present
 from firmograph.operators.records import IS_MASTER
 
@@ -42,7 +43,7 @@ REGISTRY_FIELDS = tuple(
 _NEVER_OVERLAID = ("entName", "industryCo", "createdAt", "updatedAt", "checkedAt")
 OVERLAY_FIELDS = (
     *(name for name in REGISTRY_FIELDS if name not in _NEVER_OVERLAID),
-    *("domain", "source", "sourceUrl", "spider"),
+    "domain", "source", "sourceUrl", "spider",
 )
 
 # The status codes: existing, in business, revoked, deregistered, moved in, moved out, suspended,
@@ -92,8 +93,9 @@ def _typed(column: str, text: str) -> str:
 def stamped_masters(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per company, ``stamped``: the newest text of each column, with the stamp in front."""
     masters = lines.where(IS_MASTER).selectExpr("ent_id", "fields", f"{_STAMP} AS stamp")
-    newest = (f"max(concat(stamp, fields[{literal(MASTER_COLUMNS[name])}]))" for name in columns)
-    return aggregate(masters, ["ent_id"], stamped=f"array({', '.join(newest)})")
+    texts = (f"concat(stamp, fields[{literal(MASTER_COLUMNS[name])}])" for name in columns)
+    # Picked out beforehand, only these texts are sorted for the merge, not all the fields.
+    return merge_stamped(computed_once(masters, stamped=f"array({', '.join(texts)})"), columns)
 
 
 def merge_stamped(masters: DataFrame, columns: Sequence[str]) -> DataFrame:

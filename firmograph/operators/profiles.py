@@ -62,9 +62,9 @@ _INPUTS = {
     "industry_category": ("category", "op_scope"),
     "agent_type": ("ent_type_cn",),
     "system_tags": (
-        *("corp_status", "is_abnormally", "is_top500", "is_gazelle", "is_unicorn", "is_high_tech"),
-        *("is_stock", "stag", "is_tax_a_rate", "agent_type", "reg_caption", "reg_cap_cur_cn"),
-        *("employees_min", "employees_max", "cert_type", "industry_category", "products"),
+        "corp_status", "is_abnormally", "is_top500", "is_gazelle", "is_unicorn", "is_high_tech",
+        "is_stock", "stag", "is_tax_a_rate", "agent_type", "reg_caption", "reg_cap_cur_cn",
+        "employees_min", "employees_max", "cert_type", "industry_category", "products",
     ),
 }
 _DERIVED = {

@@ -179,7 +179,7 @@ def contact_changes(lines: DataFrame) -> DataFrame:
     """What a batch says about each company and contact value, in the columns of the store."""
     sources = json_records("fields.source", "name string, url string")
     contacts = of_collections(lines, ["ent_contacts"]).selectExpr(
-        *("ent_id", "load_date", "record_time", "doc_id"),
+        "ent_id", "load_date", "record_time", "doc_id",
         "fields.content AS contact_value",
         "fields.type AS contact_type",
         f"CAST({sources} AS {SOURCES_TYPE}) AS sources",
@@ -198,7 +198,7 @@ def website_changes(lines: DataFrame) -> DataFrame:
     address = "domain string, regDate string, ips array<struct<ip:string,loc:string>>"
     filing = "icp string, regDate string"
     sites = of_collections(lines, ["ent_website"]).selectExpr(
-        *("ent_id", "load_date", "record_time", "doc_id"),
+        "ent_id", "load_date", "record_time", "doc_id",
         "fields.domainTitle AS domain_title",
         "fields.domain AS site_domain",
         f"CAST({json_records('fields.ipList', address)} AS {IP_LIST_TYPE}) AS ip_list",

@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from firmograph.sources.writers import publish_table, write_files
 
 log = logging.getLogger(__name__)
 
+# One outside source seldom keeps a cluster busy.
+_COPIES_AT_ONCE = 4
+
 
 def _day_ending_at(epoch_seconds: float) -> date:
     return datetime.fromtimestamp(epoch_seconds - 1 + EXPORT_OFFSET_SECONDS, UTC).date()
@@ -123,4 +128,6 @@ def load_collections_job(
             f"coalesce(sum({entries}), 0) AS list_entries",
         )
 
-    return reduce(DataFrame.union, map(summary, names))
+    with ThreadPoolExecutor(_COPIES_AT_ONCE) as pool:
+        copies = [pool.submit(inheritable_thread_target(spark)(summary), name) for name in names]
+    return reduce(DataFrame.union, (copy.result() for copy in copies))

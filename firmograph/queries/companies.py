@@ -10,9 +10,9 @@ from firmograph.queries import inputs
 from firmograph.similarity.neighbours import nearest_industries
 
 CORE_MASTER_COLUMNS = (
-    *("ent_name", "unisc_id", "reg_no", "legal_name", "ent_type_cn", "corp_status", "est_date"),
-    *("appr_date", "reg_caption", "reg_cap_cur_cn", "employees_min", "employees_max", "reg_prov"),
-    *("reg_city", "dom", "op_scope", "location", "created_at", "updated_at"),
+    "ent_name", "unisc_id", "reg_no", "legal_name", "ent_type_cn", "corp_status", "est_date",
+    "appr_date", "reg_caption", "reg_cap_cur_cn", "employees_min", "employees_max", "reg_prov",
+    "reg_city", "dom", "op_scope", "location", "created_at", "updated_at",
 )
 
 

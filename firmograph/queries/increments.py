@@ -23,14 +23,14 @@ from firmograph.sources.tables import (
 
 # The fields that a newly crawled master renews, as far as this feed has them.
 OVERLAID_FIELDS = (
-    *("uniscId", "regNo", "legalName", "entTypeCN", "corpStatusString", "estDate", "apprDate"),
-    *("opFrom", "opScope", "category", "products", "regCaption", "regCapCurCN", "employeesMin"),
-    *("employeesMax", "regProv", "regCity", "dom", "location", "sourceUrl", "spider"),
+    "uniscId", "regNo", "legalName", "entTypeCN", "corpStatusString", "estDate", "apprDate",
+    "opFrom", "opScope", "category", "products", "regCaption", "regCapCurCN", "employeesMin",
+    "employeesMax", "regProv", "regCity", "dom", "location", "sourceUrl", "spider",
 )
 
 RECOUNTED = (
-    *("no_licence", "contact_count", "ec_shop_count", "app_score_avg", "prmt_key_count"),
-    *("prmt_links_count", "no_prmt", "lic_count", "cert_count", "patent_count", "lm_news_count"),
+    "no_licence", "contact_count", "ec_shop_count", "app_score_avg", "prmt_key_count",
+    "prmt_links_count", "no_prmt", "lic_count", "cert_count", "patent_count", "lm_news_count",
 )
 
 _INDEX_FIGURES = ("app_score_avg", "app_download_count", *INDEX_COUNTERS, *INDEX_FLAGS)
@@ -48,8 +48,8 @@ def increment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         inputs.index(spark, sf_dir),
     )
     return index.selectExpr(
-        *("index_id", "ent_id", "action", *INDEX_REGISTRY_COLUMNS, "products", "updated_at"),
-        *("industry_category", "agent_type", "system_tags", "cert_type", *_INDEX_FIGURES),
+        "index_id", "ent_id", "action", *INDEX_REGISTRY_COLUMNS, "products", "updated_at",
+        "industry_category", "agent_type", "system_tags", "cert_type", *_INDEX_FIGURES,
     )
 
 
@@ -60,8 +60,8 @@ def daily_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     profiles.profile_job(inputs.feed(spark, sf_dir), tree, rules, AS_OF, store)
     refreshed = profiles.daily_refresh_job(exports, store.root / "feed", tree, rules, AS_OF, store)
     return refreshed.selectExpr(
-        *("ent_id", "is_new", "new_lines", "ent_name", "corp_status", "industry_category"),
-        *("contact_count", "post_count", "patent_count", "salary_avg", "system_tags"),
+        "ent_id", "is_new", "new_lines", "ent_name", "corp_status", "industry_category",
+        "contact_count", "post_count", "patent_count", "salary_avg", "system_tags",
     )
 
 
@@ -122,7 +122,7 @@ def upsert_websites(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines, store = inputs.increment_lines(spark, sf_dir), inputs.new_store(spark, "websites")
     stored = read_table(spark, sf_dir, "store_websites")
     return index_updates.upsert_websites_job(lines, store, INCREMENT, stored).selectExpr(
-        *("doc_id", "ent_id", "site_domain", "domain_title"),
+        "doc_id", "ent_id", "site_domain", "domain_title",
         "coalesce(array_size(ip_list), 0) AS ip_count",
         "coalesce(array_size(icp_list), 0) AS icp_count",
         "sort_array(array_distinct(array_compact(coalesce(icp_list.icp, array())))) AS icps",
@@ -134,7 +134,7 @@ def upsert_masters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master store after every load has replaced the documents of its companies."""
     store = inputs.new_store(spark, "masters")
     return load_updates.upsert_masters_job(inputs.lines(spark, sf_dir), store).selectExpr(
-        *("ent_id", "first_load", "load_date AS last_load", "load_count"),
+        "ent_id", "first_load", "load_date AS last_load", "load_count",
         "fields.entName AS ent_name",
         "fields.corpStatusString AS corp_status_string",
         "fields.opScope AS op_scope",

@@ -14,8 +14,8 @@ from firmograph.sources.tables import INDEX_COUNTERS, stream_table
 from firmograph.streaming import jobs
 
 STREAMED_MASTER_COLUMNS = (
-    *("ent_name", "legal_name", "corp_status", "reg_caption", "employees_min", "employees_max"),
-    *("reg_prov", "op_scope", "updated_at"),
+    "ent_name", "legal_name", "corp_status", "reg_caption", "employees_min", "employees_max",
+    "reg_prov", "op_scope", "updated_at",
 )
 
 

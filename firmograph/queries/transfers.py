@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmograph.operators.grouping import aggregate
+from firmograph.operators.bundles import bundle_contents
 from firmograph.plans import handovers, transfers
 from firmograph.queries import inputs
 from firmograph.sources.delivery import FolderReceiver, deliver_in_batches, read_received
@@ -54,18 +54,7 @@ def bundle_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def company_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per company and collection, the records, fields and document ids in its stored bundle."""
     output = scratch_folder(spark, "bundles")
-    bundles = handovers.record_bundles_job(inputs.lines(spark, sf_dir), output)
-    records = bundles.selectExpr("ent_id", "explode(bundle) AS (collection, records)").selectExpr(
-        "ent_id", "collection", "explode(records) AS fields"
-    )
-    return aggregate(
-        records,
-        ["ent_id", "collection"],
-        record_count="count(*)",
-        field_count="sum(size(fields))",
-        first_doc_id="min(fields._id)",
-        last_doc_id="max(fields._id)",
-    )
+    return bundle_contents(handovers.record_bundles_job(inputs.lines(spark, sf_dir), output))
 
 
 def records_quoted_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def ranking_examples(
     division = "substring_index(declared_industry, ',', 2) AS division"
     held_out = "pmod(xxhash64('held out', ent_id), 5) = 0 AS held_out"
     dealt = labelled.selectExpr(
-        *("ent_id", "sector", division),
+        "ent_id", "sector", division,
         f"pmod(xxhash64(ent_id), {shards}) AS shard",
         f"struct({division}, {held_out}, {', '.join(TERMS)}) AS company",
     ).repartition("shard")

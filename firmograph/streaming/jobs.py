@@ -2,13 +2,13 @@
 
 Crawled lines come days late and are repeated weeks apart, so no stream here has a watermark: what
 must be remembered lies in the job's store. A micro-batch is committed together with its number, and
-one that is replayed after a stop is skipped. The checkpoint lies inside the store, so that the two
-cannot be mixed up with those of another run.
+one that is replayed after a stop is skipped. The checkpoint lies inside the store.
 
 Each function returns the started query. Without an ``interval`` such as ``"5 minutes"``, it takes
 what has arrived and then stops.
 """
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -55,17 +55,20 @@ def _start_on_store(
     interval: str | None,
 ) -> StreamingQuery:
     store = Store(stream.sparkSession, store_path)
+    checkpoint = store.root / "checkpoints" / name
 
     @scratch_scope()
     def handle(rows: DataFrame, number: int) -> None:
-        batch = Batch(f"stream {name}", number)
+        # Numbers start again with a new checkpoint, so they count only together with its id.
+        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        batch = Batch(f"stream {name} {stream_id}", number)
         if store.has_applied(batch):
             # A stateful stream saves its state only once the batch has been read to its end.
             rows.write.format("noop").mode("append").save()
         else:
             apply(rows, store, batch)
 
-    return _start(stream, f"{store_path}/checkpoints/{name}", handle, interval)
+    return _start(stream, checkpoint.path, handle, interval)
 
 
 def _ingest(feed: DataFrame, store: Store, batch: Batch) -> DataFrame:

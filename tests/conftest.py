@@ -13,7 +13,7 @@ from tests.odd_rows import copy_with_odd_rows
 
 @pytest.fixture(scope="session")
 def spark():
-    """A small session. Its zone is not UTC, so that any dependence on the zone shows."""
+    """A session that retries tasks. Its zone is not UTC, so that any dependence on it shows."""
     settings = SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -23,7 +23,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -84,9 +84,9 @@ def random_line(draw: random.Random) -> str:
             "true",
             "null",
         ),
-        *('""', '" \\t"', '" a "', '"1.50"', '"0"', '"a|b{c}"', '"\\u4e2d\\n"', '"𠮷"', '"x:1.50,"'),
-        *('"\\ud83d\\ude42"', '"[1.50]"', '"{\\"n\\": 1.50}"', '"2019-02-30 1"', '"0001-01-01"'),
-        *('{"$numberLong":"12"}', '{"$numberDouble" : "NaN"}', '{"$numberDouble":1.50}'),
+        '""', '" \\t"', '" a "', '"1.50"', '"0"', '"a|b{c}"', '"\\u4e2d\\n"', '"𠮷"', '"x:1.50,"',
+        '"\\ud83d\\ude42"', '"[1.50]"', '"{\\"n\\": 1.50}"', '"2019-02-30 1"', '"0001-01-01"',
+        '{"$numberLong":"12"}', '{"$numberDouble" : "NaN"}', '{"$numberDouble":1.50}',
     )
     epochs = (
         "1605974400", "1.605974400123e+09", "5.75", '"17"', '{"$numberLong":"9"}', "null", "-1"
@@ -149,8 +149,8 @@ def test_the_key_profile_takes_every_well_formed_line(spark):
     text = 'ent|{"a":{"x":1,"x":2},"b":1e400,"b":"again","c":"\\t","d":[],"e":true,"f":null}'
     found = key_profile(feed(spark, raw(text))).select("field_name", "json_type", "blank_count")
     assert sorted(found.collect()) == [
-        *(("a", "object", 0), ("b", "number", 0), ("c", "string", 1)),
-        *(("d", "array", 0), ("e", "boolean", 0), ("f", "null", 1)),
+        ("a", "object", 0), ("b", "number", 0), ("c", "string", 1),
+        ("d", "array", 0), ("e", "boolean", 0), ("f", "null", 1),
     ]
 
 

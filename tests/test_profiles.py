@@ -16,7 +16,7 @@ from tests.building import AS_OF, feed, line, table
 from tests.comparing import SqlTables, assert_same_rows, by_key, checks, rows_of
 
 PARTS = (
-    *("master_typed", "company_industry", "company_products", "company_org_type", "company_tags"),
+    "master_typed", "company_industry", "company_products", "company_org_type", "company_tags",
     *(
         "metrics_standing",
         "metrics_risk",
@@ -24,8 +24,8 @@ PARTS = (
         "metrics_certificates",
         "metrics_contacts",
     ),
-    *("metrics_commerce", "metrics_funding", "metrics_media", "metrics_intellectual_property"),
-    *("metrics_recruiting", "metrics_website"),
+    "metrics_commerce", "metrics_funding", "metrics_media", "metrics_intellectual_property",
+    "metrics_recruiting", "metrics_website",
 )
 
 

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 
 from firmograph.operators.exports import changed_between
 from firmograph.operators.grouping import with_position
-from firmograph.operators.records import owned_by
+from firmograph.operators.parsing import clean_lines
+from firmograph.operators.records import loaded_after, owned_by
 from firmograph.queries import companies, metrics, search
 from firmograph.session import setting
 from firmograph.similarity.scoring import Scoring, links_in
 from firmograph.sources.delivery import FolderReceiver
+from firmograph.sources.feed_files import read_feed
 from firmograph.sources.tables import read_table
+from tests.building import november
 from tests.comparing import assert_same_rows
 
 
@@ -89,6 +92,13 @@ def test_an_export_window_reaches_the_scan(spark, tables):
     assert "PushedFilters: [Or(And(GreaterThan(created_at,1.5)" in executed_plan(changed)
 
 
+def test_the_files_of_other_loads_are_never_opened(spark, tmp_path):
+    for day, name in (("2020-11-21", "not really compressed.gz"), ("2020-11-22", "lines")):
+        (tmp_path / "transform/ent" / day).mkdir(parents=True)
+        (tmp_path / "transform/ent" / day / name).write_text('ent|{"entId":"a"}')
+    assert loaded_after(clean_lines(read_feed(spark, tmp_path)), november(21)).count() == 1
+
+
 def test_executors_need_not_have_the_package(tmp_path):
     shipped = cloudpickle.dumps([partial(links_in, scoring=Scoring(80)), FolderReceiver("file:/x")])
     script = "import pickle, sys; sys.modules['firmograph'] = None; pickle.load(sys.stdin.buffer)"

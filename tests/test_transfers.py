@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from firmograph.plans import handovers, transfers
 from firmograph.queries import transfers as queries
@@ -142,6 +143,19 @@ def test_batches_are_bounded_and_a_redelivery_changes_nothing(spark, tmp_path):
         assert_same_rows(read_received(spark, target, rows.schema), first)
 
 
+def test_a_task_that_dies_halfway_delivers_nothing_twice(spark, tmp_path):
+    folder = FolderReceiver(tmp_path.as_uri())
+
+    def unreliable(batch_id: str, rows: list[dict]) -> None:
+        folder(batch_id, rows)
+        if batch_id.endswith("2") and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+
+    deliver_in_batches(spark.range(200), "id", unreliable, batch_size=3)
+    received = read_received(spark, folder, spark.range(0).schema)
+    assert_same_rows(received.select("id"), spark.range(200))
+
+
 def test_nothing_to_deliver_sends_no_batch(spark, tmp_path):
     receiver = FolderReceiver((tmp_path / "received").as_uri())
     deliver_in_batches(spark.range(0), "id", receiver, batch_size=3)
