@@ -37,7 +37,7 @@ COUNTERS = {name: _METRICS[name] for name in INDEX_COUNTERS} | {
 }
 
 # What a new document can switch.
-FLAGS = {name: metric for name, metric in _METRICS.items() if metric.default is not None}
+FLAGS = {name: metric for name, metric in _METRICS.items() if metric.is_flag}
 
 
 def document_ids(lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:

@@ -74,16 +74,14 @@ def date_readings(feed: DataFrame) -> DataFrame:
 
 def key_profile(feed: DataFrame) -> DataFrame:
     """Which keys occur in each collection, with which JSON type, how often and in which loads."""
-    documents = parse_lines(feed, with_padded_strings("body")).selectExpr(
-        "collection", "load_date", f"{_DOCUMENT} AS document"
-    )
+    documents = parse_lines(feed, with_padded_strings("body"))
     json_type = (
         "CASE WHEN value IS NULL THEN 'null' WHEN endswith(value, ' ') THEN 'string' "
         "WHEN endswith(value, '}') THEN 'object' WHEN endswith(value, ']') THEN 'array' "
         "WHEN value IN ('true', 'false') THEN 'boolean' ELSE 'number' END"
     )
     counted = aggregate(
-        documents.selectExpr("*", "explode(document) AS (padded_name, value)"),
+        documents.selectExpr("*", f"explode({_DOCUMENT}) AS (padded_name, value)"),
         ["collection", "padded_name", f"{json_type} AS json_type"],
         line_count="count(*)",
         blank_count=f"count_if(NOT {has_text('value')})",

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmograph.functions.sql import quoted
+
 
 def join_hot_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows with a lookup of one row per key, in such a way that hot keys can be split.
@@ -41,12 +43,13 @@ def with_matches(
     found = join_hot_key(probing, lookup, ["probe"], "left").selectExpr(
         *keys, "row", f"IF(hit IS NOT NULL AND {condition}, struct(position, hit), NULL) AS match"
     )
-    return (
-        found.where("row IS NOT NULL OR match IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.expr("first(row, true) AS row"), F.expr("sort_array(collect_set(match)) AS matches"))
-        .selectExpr("row.*", "matches")
+    grouped = found.where("row IS NOT NULL OR match IS NOT NULL").groupBy(*map(F.expr, keys))
+    gathered = grouped.agg(
+        F.expr("first(row, true) AS row"), F.expr("sort_array(collect_set(match)) AS matches")
     )
+    # Keys taken from the grouping, not from the row, keep its partitioning known to later steps.
+    columns = (name if name in keys else f"row.{quoted(name)}" for name in rows.columns)
+    return gathered.selectExpr(*columns, "matches")
 
 
 def not_yet_in(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

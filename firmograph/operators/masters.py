@@ -123,8 +123,9 @@ def typed_masters(lines: DataFrame, columns: Iterable[str] = MASTER_COLUMNS) ->
 def master_fields(lines: DataFrame, *also_by: str) -> DataFrame:
     """The masters with every field ever crawled: a ``field_name`` and ``field_value`` per row."""
     keys = ["ent_id", *also_by]
+    # A plain explode would add a filter for empty maps, and with it clean every line twice more.
     values = lines.where(IS_MASTER).selectExpr(
-        *keys, *NEWEST, "explode(fields) AS (field_name, field_value)"
+        *keys, *NEWEST, "explode_outer(fields) AS (field_name, field_value)"
     )
     return aggregate(values, [*keys, "field_name"], field_value=last_present("field_value", NEWEST))
 

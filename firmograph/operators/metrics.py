@@ -24,7 +24,7 @@ class Metric:
 
     ``aggregate`` runs over all the records of a company, reading ``fields.name``. If ``item`` is
     set, it runs instead over that expression's distinct values, as ``item`` and ``repeats``.
-    ``default`` replaces a null result. Flags and counts keep the condition that a record must meet
+    ``default`` is the value of a flag that is not raised. Flags and counts keep their condition
     in ``when``, so that they can also be maintained document by document. ``keeps_text`` marks an
     aggregate whose running value is more than a number.
     """
@@ -37,6 +37,10 @@ class Metric:
     item: str | None = None
     keeps_text: bool = False
 
+    @property
+    def is_flag(self) -> bool:
+        return self.default is not None
+
 
 @dataclass(frozen=True)
 class Source:
@@ -46,7 +50,7 @@ class Source:
 
     def own(self, value: str, when: str = "true") -> str:
         """The value in those records of this collection that meet the condition; else null."""
-        return f"IF(collection = {literal(self.collection)} AND {when}, {value}, NULL)"
+        return f"IF(collection = {literal(self.collection)} AND ({when}), {value}, NULL)"
 
     def metric(self, name: str, aggregate: str) -> Metric:
         return Metric(name, self.collection, aggregate)
@@ -99,30 +103,36 @@ def with_metrics(companies: DataFrame, lines: DataFrame, metrics: Iterable[Metri
     metrics = list(metrics)
     if not metrics:
         return companies
+    for result in _aggregates(lines, metrics):
+        companies = companies.join(result, "ent_id", "left")
+    return companies.selectExpr(
+        f"* EXCEPT ({', '.join(metric.name for metric in metrics)})", *map(_with_default, metrics)
+    )
+
+
+def _aggregates(lines: DataFrame, metrics: list[Metric]) -> list[DataFrame]:
+    """The metrics by ``ent_id``, in one or several frames that share one pass over the lines.
+
+    On their own, numbers are folded in compiled code with fixed buffers, far faster than together
+    with texts. That is not worth a second frame if they are all flags.
+    """
     wanted = defaultdict(set)
     for metric in metrics:
         wanted[metric.collection] |= fields_behind(metric)
     records = records_with_fields(lines, wanted)
 
-    # Numbers alone are folded in compiled code with fixed buffers, many times faster than texts.
     numbers = [metric for metric in metrics if not (metric.item or metric.keeps_text)]
     texts = [metric for metric in metrics if metric.keeps_text]
-    results = [_over_items(records, metric) for metric in metrics if metric.item]
-    if numbers:
-        results.append(_per_company(records, numbers))
-    if texts:
-        results.append(_per_company(_own_records(records, texts), texts))
-    for result in results:
-        companies = companies.join(result, "ent_id", "left")
-    return companies.selectExpr(
-        f"* EXCEPT ({', '.join(metric.name for metric in metrics)})", *map(_with_default, metrics)
-    )
+    if numbers == metrics or all(metric.is_flag or metric.keeps_text for metric in metrics):
+        return [_per_company(records, metrics)]
+    plain = (_per_company(_own_records(records, kind), kind) for kind in (numbers, texts) if kind)
+    return [*plain, *(_over_items(records, metric) for metric in metrics if metric.item)]
 
 
 def _with_default(metric: Metric) -> str:
-    if metric.default is None:
-        return metric.name
-    return f"coalesce({metric.name}, {metric.default}) AS {metric.name}"
+    if metric.is_flag:
+        return f"coalesce({metric.name}, {metric.default}) AS {metric.name}"
+    return metric.name
 
 
 def _per_company(rows: DataFrame, metrics: list[Metric]) -> DataFrame:

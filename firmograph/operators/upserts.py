@@ -178,18 +178,11 @@ def _changes(
 def contact_changes(lines: DataFrame) -> DataFrame:
     """What a batch says about each company and contact value, in the columns of the store."""
     sources = json_records("fields.source", "name string, url string")
-    contacts = of_collections(lines, ["ent_contacts"]).selectExpr(
-        "ent_id", "load_date", "record_time", "doc_id",
-        "fields.content AS contact_value",
-        "fields.type AS contact_type",
-        f"CAST({sources} AS {SOURCES_TYPE}) AS sources",
-    )
-    changes = _changes(
-        contacts.where("contact_value IS NOT NULL"),
-        ["ent_id", "contact_value"],
-        ["contact_type"],
-        ["sources"],
+    keyed = computed_once(of_collections(lines, ["ent_contacts"]), contact_value="fields.content")
+    contacts = keyed.where("contact_value IS NOT NULL").selectExpr(
+        "*", "fields.type AS contact_type", f"CAST({sources} AS {SOURCES_TYPE}) AS sources"
     )
+    changes = _changes(contacts, ["ent_id", "contact_value"], ["contact_type"], ["sources"])
     return changes.selectExpr("* EXCEPT (contact_type)", f"{integer('contact_type')} contact_type")
 
 
@@ -197,19 +190,16 @@ def website_changes(lines: DataFrame) -> DataFrame:
     """What a batch says about each company's website, in the columns of the store."""
     address = "domain string, regDate string, ips array<struct<ip:string,loc:string>>"
     filing = "icp string, regDate string"
-    sites = of_collections(lines, ["ent_website"]).selectExpr(
-        "ent_id", "load_date", "record_time", "doc_id",
-        "fields.domainTitle AS domain_title",
+    titled = computed_once(
+        of_collections(lines, ["ent_website"]), domain_title="fields.domainTitle"
+    )
+    sites = titled.where("domain_title IS NOT NULL").selectExpr(
+        "*",
         "fields.domain AS site_domain",
         f"CAST({json_records('fields.ipList', address)} AS {IP_LIST_TYPE}) AS ip_list",
         f"CAST({json_records('fields.icpList', filing)} AS {ICP_LIST_TYPE}) AS icp_list",
     )
-    return _changes(
-        sites.where("domain_title IS NOT NULL"),
-        ["ent_id"],
-        ["domain_title", "site_domain"],
-        ["ip_list", "icp_list"],
-    )
+    return _changes(sites, ["ent_id"], ["domain_title", "site_domain"], ["ip_list", "icp_list"])
 
 
 def upsert_uniting_lists(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -147,4 +147,6 @@ def test_one_more_day_moves_records_out_of_their_windows(lines):
 
 def test_a_metric_of_ones_own(lines):
     designs = Source("ent_patent").count("design_patent_count", "fields.type = '外观'")
-    assert sorted(company_metrics(lines, [designs]).collect()) == [("busy", 1), ("idle", None)]
+    either = Source("ent_patent").flag("is_typed", "fields.type = '2' OR fields.type = '1'")
+    found = company_metrics(lines, [designs, either, profile_metrics(AS_OF)["no_mobile"]])
+    assert sorted(found.collect()) == [("busy", 1, 0, 0), ("idle", None, 0, 1)]

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 
 from firmograph.operators.exports import changed_between
 from firmograph.operators.grouping import with_position
+from firmograph.operators.industries import with_industry
+from firmograph.operators.masters import typed_masters
+from firmograph.operators.org_types import with_org_type
 from firmograph.operators.parsing import clean_lines
 from firmograph.operators.records import loaded_after, owned_by
-from firmograph.queries import companies, metrics, search
+from firmograph.queries import companies, inputs, metrics, search
 from firmograph.session import setting
 from firmograph.similarity.scoring import Scoring, links_in
 from firmograph.sources.delivery import FolderReceiver
@@ -76,10 +79,27 @@ def test_profiles_need_no_broadcast_cross_join_or_python(spark, tables, sql, as_
     assert_same_rows(tags, sql.table("company_tags"))
 
 
-def test_each_line_is_parsed_once_however_many_aggregates_read_it(spark, tables):
-    plan = executed_plan(metrics.recount_recruiting(spark, tables))
-    masters_and_posts = 2
-    assert plan.count("FileScan") == plan.count("from_json(ArrayType(MapType") == masters_and_posts
+@pytest.mark.parametrize(
+    "query, parses, cleanings",
+    [
+        (metrics.recount_recruiting, 2, 1),
+        (companies.company_tags, 2, 2),
+        (companies.master_merge, 1, 1),
+    ],
+)
+def test_masters_and_children_are_each_parsed_and_cleaned_at_most_once(
+    spark, tables, query, parses, cleanings
+):
+    plan = executed_plan(query(spark, tables))
+    assert plan.count("from_json(ArrayType(MapType") == parses
+    assert plan.count("map_filter(transform_values") == cleanings
+
+
+def test_classifying_masters_needs_no_further_shuffle(spark, tables):
+    masters = typed_masters(inputs.lines(spark, tables), ["category", "op_scope", "ent_type_cn"])
+    classified = with_industry(masters, inputs.tree(spark, tables))
+    plan = executed_plan(with_org_type(classified, inputs.rules(spark, tables)))
+    assert plan.count("Exchange hashpartitioning(ent_id") == 1
 
 
 def test_a_search_is_cut_to_its_limit_before_the_shuffle(spark, tables, as_if_large):
