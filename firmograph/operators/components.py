@@ -44,14 +44,16 @@ def _stars(edges: DataFrame, slices: int, step: int) -> DataFrame:
 
     def connect(edge_slice: pd.DataFrame) -> pd.DataFrame:
         ends, nodes = pd.factorize(pd.concat([edge_slice["source"], edge_slice["target"]]))
-        ranks = pd.util.hash_array(nodes.to_numpy(), hash_key=f"{step:016d}").view(np.int64)
+        hashes = pd.util.hash_array(nodes.to_numpy()) + np.uint64(step)
+        ranks = pd.util.hash_array(hashes).view(np.int64)
         by_rank = np.argsort(ranks)
         nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends]
         roots = lowest_connected(*np.split(ends, 2), len(nodes))
         return pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
     sliced = edges.selectExpr("*", f"pmod(xxhash64(source, target), {slices}) AS slice")
-    return sliced.groupBy("slice").applyInPandas(connect, "node string, root string, rank bigint")
+    node = edges.schema["source"].dataType.simpleString()
+    return sliced.groupBy("slice").applyInPandas(connect, f"node {node}, root {node}, rank bigint")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` linked to another: the least node of its ``component``, and its ``size``.
 
-    ``edges`` has two text columns, the ends of each edge in any order.
+    ``edges`` has two columns of texts or of whole numbers, the ends of each edge in any order.
     """
     history = []
     for step in itertools.count():
