@@ -2,41 +2,62 @@
 
 Spark's JSON reader is forgiving in ways that would change crawled data. It ignores whatever
 follows the first value, keeps a repeated key twice, respells fractions (``1.50`` as ``1.5``,
-``12345678.9`` as ``1.23456789E7``) and escapes rare characters inside lists. The functions here
-undo all four.
+``12345678.9`` as ``1.23456789E7``), escapes rare characters inside lists, and gives a list and a
+string that spells one as the same text.
+
+So a text is ``protected`` before it is read: one pass turns the tokens at risk into marked
+strings, which the reader leaves alone. ``as_written`` and ``unwrapped`` take the marks off again.
 """
 
+import secrets
+
 from firmograph.functions.sql import literal, once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# Drawn anew by every process, so that no input can hold it.
+_MARK = f"~{secrets.token_hex(8)}"
+
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_OPENS_NESTED = r"(?:[\[{]|\\u00[57][bB])"
+_SAFE_TOKEN = (
+    rf'"(?!{_OPENS_NESTED}){_CONTENT}"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE])|"{_CONTENT}"(?=\s*+:)'
+)
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_TOKEN_AT_RISK = rf'\G((?:{_SAFE_TOKEN})*+)(?:({_NUMBER})(?=\s*+[,\]}}])|"({_CONTENT})")'
+
 # The document store's wrappers around ids and numbers.
-_WRAPPER = r'\A\{"\$(?:oid|numberLong|numberDouble)":(?:"(?:[^"\\]+|\\.)*+"|[^"{\[,]*)\}\z'
+_WRAPPER = rf'\A\{{"\$(?:oid|numberLong|numberDouble)":(?:"{_CONTENT}"|[^"{{\[,]*)\}}\z'
 _USUAL_ID = r'\A\{"\$oid":"[0-9a-f]{24}"\}\z'
 
-# A Unicode non-character marks the numbers that pass through the reader as strings.
-_MARK = chr(0xFDD0)
-_NEXT_FRAGILE_NUMBER = (
-    r'\G((?:"(?:[^"\\]+|\\.)*+"|[^"0-9-]+|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*)'
-)
-_UP_TO_NEXT_STRING_END = r'\G([^"]*"(?:[^"\\]+|\\.)*+)"'
+_UP_TO_NEXT_STRING_END = rf'\G([^"]*"{_CONTENT})"'
 _ESCAPED_PAIR_OR_OTHER = r"(?s)\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}|\\.?|[^\\]+"
 
 
-def json_with_end_mark(text: str, value_type: str) -> str:
-    """Read a JSON value and a null put right after it; ``sole_value`` takes the result."""
-    return f"from_json(concat('[', {text}, ',null]'), 'array<{value_type}>', {_STRICT})"
+def protected(text: str) -> str:
+    """JSON with its fractions, and its strings that begin like a list or object, marked."""
+    return f"""regexp_replace({text}, {literal(_NEXT_TOKEN_AT_RISK)}, '$1"{_MARK}$2$3"')"""
+
+
+def object_with_end_mark(text: str) -> str:
+    """Read a JSON object and a mark put right after it; ``sole_object`` takes the result."""
+    whole = f"""concat('[', {text}, ',{{"":"{_MARK}"}}]')"""
+    return f"from_json({whole}, 'array<map<string,string>>', {_STRICT})"
 
 
-def sole_value(marked: str) -> str:
-    """The value that ``json_with_end_mark`` read; null if it is broken or anything followed it."""
-    return f"IF(size({marked}) = 2 AND get({marked}, 1) IS NULL, get({marked}, 0), NULL)"
+def sole_object(marked: str) -> str:
+    """The object that ``object_with_end_mark`` read; null if it is broken or anything followed."""
+    return f"IF(get({marked}, 1)[''] = '{_MARK}', get({marked}, 0), NULL)"
 
 
 def json_array(text: str) -> str:
     """The entries as text if the text is exactly one JSON array, else no entries."""
-    marked = json_with_end_mark(f"IF(contains({text}, '['), {text}, NULL)", "array<string>")
-    return f"coalesce({once(marked, sole_value)}, array())"
+    whole = f"""IF(contains({text}, '['), concat('[', {text}, ',["{_MARK}"]]'), NULL)"""
+    entries = once(
+        f"from_json({whole}, 'array<array<string>>', {_STRICT})",
+        lambda marked: f"IF(get({marked}, 1) = array('{_MARK}'), get({marked}, 0), NULL)",
+    )
+    return f"coalesce({entries}, array())"
 
 
 def json_records(text: str, entry_type: str) -> str:
@@ -60,48 +81,29 @@ def with_padded_strings(text: str) -> str:
     return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_STRING_END)}, '$1 "')"""
 
 
-def may_be_rewritten(value: str) -> str:
-    """Whether a parsed value looks like a fraction, a zero, a list or an object.
-
-    Any other value is a plain string or integer, exactly as written and in no wrapper.
-    """
-    numeric = f"""contains({value}, '.') OR {value} = '0' OR endswith({value}, 'Infinity"')"""
-    nested = f"startswith({value}, '[') OR startswith({value}, '{{')"
-    return f"({value} < '|' AND IF({value} < ':', {numeric}, {nested}))"
-
-
-def as_written(key: str, value: str, source: str) -> str:
-    """A top-level value of the JSON object ``source``, with numbers and characters as written.
-
-    It is meant for values that ``may_be_rewritten``. Nearly all of these are found verbatim in the
-    source. Only for the rest is the source read again, with its fractions put in quotes.
-    """
-    verbatim = " OR ".join(
-        f"""contains({source}, concat('"', {key}, '":{before}', {value}, '{after}'))"""
-        for before, after in (("", ","), ('"', '"'), ("", "}"))
-    )
-    marked = f"""regexp_replace({source}, {literal(_NEXT_FRAGILE_NUMBER)}, '$1"{_MARK}$2"')"""
-    reread = f"from_json({marked}, 'map<string,string>')[{key}]"
-    restored = f"""regexp_replace({reread}, '^{_MARK}|"{_MARK}([^"]*)"', '$1')"""
-    return f"IF({verbatim}, {value}, {_with_rare_characters(restored, source)})"
-
-
-def _with_rare_characters(text: str, source: str) -> str:
-    """Decode escaped surrogate pairs, unless a string of the source spells one out as text."""
-    escape, spelled_escape = literal("\\uD"), literal("\\\\uD")
-    is_pair = f"startswith(piece, {escape}) AND NOT contains({source}, {spelled_escape})"
+def as_written(value: str) -> str:
+    """A top-level value of a ``protected`` object, with numbers and characters as written."""
+    bare_numbers = f"""regexp_replace({value}, '"{_MARK}([-0-9][^"]*)"', '$1')"""
+    unmarked = f"replace({bare_numbers}, '{_MARK}')"
+    escape = literal("\\uD")
     decoded = """get_json_object(concat('["', piece, '"]'), '$[0]')"""
-    pieces = f"regexp_extract_all({text}, {literal(_ESCAPED_PAIR_OR_OTHER)}, 0)"
-    return f"array_join(transform({pieces}, piece -> IF({is_pair}, {decoded}, piece)), '')"
+    pieces = f"regexp_extract_all({unmarked}, {literal(_ESCAPED_PAIR_OR_OTHER)}, 0)"
+    unescaped = f"transform({pieces}, piece -> IF(startswith(piece, {escape}), {decoded}, piece))"
+    return (
+        f"CASE WHEN startswith({value}, '{_MARK}') THEN substr({value}, {len(_MARK) + 1}) "
+        f"WHEN NOT (startswith({value}, '[') OR startswith({value}, '{{')) THEN {value} "
+        f"WHEN contains({value}, {escape}) THEN array_join({unescaped}, '') "
+        f"WHEN contains({value}, '{_MARK}') THEN {unmarked} ELSE {value} END"
+    )
 
 
 def unwrapped(value: str) -> str:
-    """The content of an ``$oid``, ``$numberLong`` or ``$numberDouble`` wrapper; else the value."""
-    text = f"get(map_values(from_json({value}, 'map<string,string>')), 0)"
+    """Like ``as_written``, but the content of an ``$oid``, ``$numberLong`` or ``$numberDouble``."""
+    text = f"replace(get(map_values(from_json({value}, 'map<string,string>')), 0), '{_MARK}')"
     bare = f"regexp_extract({value}, ':(?:null|(.*)).', 1)"
     content = f"""IF(endswith({value}, '"}}'), {text}, {bare})"""
-    return (
-        f"""CASE WHEN NOT startswith({value}, '{{"$') THEN {value} """
-        f"WHEN {value} RLIKE {literal(_USUAL_ID)} THEN substr({value}, 10, 24) "
-        f"WHEN {value} RLIKE {literal(_WRAPPER)} THEN {content} ELSE {value} END"
+    opened = (
+        f"CASE WHEN {value} RLIKE {literal(_USUAL_ID)} THEN substr({value}, 10, 24) "
+        f"WHEN {value} RLIKE {literal(_WRAPPER)} THEN {content} END"
     )
+    return f"""coalesce(IF(startswith({value}, '{{"$'), {opened}, NULL), {as_written(value)})"""

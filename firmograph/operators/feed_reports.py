@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from firmograph.functions.dates import export_day, is_date_field, lenient_date, strict_date_text
-from firmograph.functions.json_text import with_padded_strings, without_repeated_keys
+from firmograph.functions.json_text import unwrapped, with_padded_strings, without_repeated_keys
 from firmograph.functions.sql import literal
 from firmograph.functions.text import has_text, non_blank
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
-from firmograph.operators.parsing import document_field, field_text, parse_lines, screen_lines
+from firmograph.operators.parsing import document_field, parse_lines, screen_lines
 from firmograph.operators.records import IS_MASTER
 from firmograph.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def stage_counts(feed: DataFrame) -> DataFrame:
 def date_readings(feed: DataFrame) -> DataFrame:
     """Every crawled date value with its standard and its strict reading, and its ``line_count``."""
     dates = f"map_filter({_DOCUMENT}, (name, raw) -> {is_date_field('name')})"
-    texts = f"transform_values({dates}, (name, raw) -> {field_text('name', 'raw')})"
+    texts = f"transform_values({dates}, (name, raw) -> {unwrapped('raw')})"
     values = _accepted(feed).selectExpr(
         "collection", f"explode({texts}) AS (field_name, raw_value)"
     )

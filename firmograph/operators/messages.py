@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from firmograph.functions.json_text import as_written, may_be_rewritten
+from firmograph.functions.json_text import as_written
 from firmograph.functions.sql import literal, snake_case
 from firmograph.operators.columns import computed_once
 from firmograph.operators.parsing import with_document
@@ -22,8 +22,7 @@ MESSAGE_FIELDS = (
 
 def project_messages(log: DataFrame) -> DataFrame:
     """The standard fields of each ``raw_line`` of the log, as text; all null for a broken line."""
-    names, raw = ", ".join(map(literal, MESSAGE_FIELDS)), "document[name]"
-    value = f"IF({may_be_rewritten(raw)}, {as_written('name', raw, 'raw_line')}, {raw})"
+    names, value = ", ".join(map(literal, MESSAGE_FIELDS)), as_written("document[name]")
     parsed = with_document(log, "raw_line")
     return computed_once(parsed, texts=f"transform(array({names}), name -> {value})").selectExpr(
         *(f"texts[{at}] AS {snake_case(name)}" for at, name in enumerate(MESSAGE_FIELDS))

@@ -29,10 +29,9 @@ from firmograph.functions.dates import (
     utc_text,
 )
 from firmograph.functions.json_text import (
-    as_written,
-    json_with_end_mark,
-    may_be_rewritten,
-    sole_value,
+    object_with_end_mark,
+    protected,
+    sole_object,
     unwrapped,
     without_repeated_keys,
 )
@@ -68,25 +67,25 @@ IS_TAGGED = "collection != '' AND NOT contains(collection, '{') AND contains(raw
 
 
 def _read_json(frame: DataFrame, text: str) -> DataFrame:
-    return frame.selectExpr("*", f"{json_with_end_mark(text, 'map<string,string>')} AS marked")
+    return frame.selectExpr("*", f"{object_with_end_mark(text)} AS marked")
 
 
-def _read_bodies(feed: DataFrame, text: str = "body") -> DataFrame:
+def _read_bodies(feed: DataFrame, text: str = protected("body")) -> DataFrame:
     tagged = feed.selectExpr("*", f"{TAG} AS collection", f"{_BODY} AS body")
     return _read_json(tagged, f"IF({IS_TAGGED}, {text}, NULL)")
 
 
 def with_document(frame: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the top-level values by key if the text is one JSON object, else null."""
-    return computed_once(_read_json(frame, text), document=sole_value("marked"))
+    """Add ``document``: the ``protected`` values by key if the text is one object, else null."""
+    return computed_once(_read_json(frame, protected(text)), document=sole_object("marked"))
 
 
-def parse_lines(feed: DataFrame, text: str = "body") -> DataFrame:
+def parse_lines(feed: DataFrame, text: str = protected("body")) -> DataFrame:
     """Add ``collection``, ``body`` and the uncleaned ``document``, which is null if malformed.
 
-    ``text`` may rewrite the body before it is parsed.
+    ``text`` is the body as it goes to the JSON reader.
     """
-    return computed_once(_read_bodies(feed, text), document=sole_value("marked"))
+    return computed_once(_read_bodies(feed, text), document=sole_object("marked"))
 
 
 def document_field(name: str) -> str:
@@ -98,11 +97,6 @@ def _envelope(name: str) -> str:
     return f"envelope[{_ENVELOPE.index(name)}]"
 
 
-def field_text(name: str, raw: str) -> str:
-    """A value parsed from the ``body`` column as text: as written, and with its wrapper opened."""
-    return f"IF({may_be_rewritten(raw)}, {once(as_written(name, raw, 'body'), unwrapped)}, {raw})"
-
-
 def _clean_fields() -> str:
     """The ``document`` with times and dates normalised, other values as text, and no blanks.
 
@@ -113,7 +107,7 @@ def _clean_fields() -> str:
     cleaned = (
         f"CASE WHEN {one_of('name', EPOCH_FIELDS)} THEN {time} "
         """WHEN name = '_id' AND raw = concat('{"$oid":"', doc_id, '"}') THEN doc_id """
-        f"WHEN NOT {is_date_field('name')} THEN {field_text('name', 'raw')} "
+        f"WHEN NOT {is_date_field('name')} THEN {unwrapped('raw')} "
         f"WHEN {is_usual_date('raw')} THEN substr(raw, 1, 10) ELSE {any_date} END"
     )
     fields = f"transform_values({without_repeated_keys('document')}, (name, raw) -> {cleaned})"
@@ -147,7 +141,7 @@ def screen_lines(feed: DataFrame) -> DataFrame:
     texts = f"transform(array({raw}), raw -> {unwrapped('raw')})"
     opened = _read_bodies(feed).selectExpr(
         "*",
-        f"{sole_value('marked')} AS document",
+        f"{sole_object('marked')} AS document",
         f"transform({texts}, text -> {non_blank('text')}) AS envelope",
     )
     timed = opened.selectExpr(
@@ -181,6 +175,7 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
         "raw_line",
         "IF(reason = 'malformed', NULL, collection) AS collection",
         "reason",
+        *(["file"] if "file" in screened.columns else []),
     )
 
 

@@ -86,10 +86,12 @@ def random_line(draw: random.Random) -> str:
         ),
         '""', '" \\t"', '" a "', '"1.50"', '"0"', '"a|b{c}"', '"\\u4e2d\\n"', '"𠮷"', '"x:1.50,"',
         '"\\ud83d\\ude42"', '"[1.50]"', '"{\\"n\\": 1.50}"', '"2019-02-30 1"', '"0001-01-01"',
+        '"{\\"$numberLong\\":\\"5\\"}"', '"\\u007b\\"$oid\\":1}"', '"[\\\\uD83D\\\\uDE42"', "1.5",
         '{"$numberLong":"12"}', '{"$numberDouble" : "NaN"}', '{"$numberDouble":1.50}',
     )
     epochs = (
-        "1605974400", "1.605974400123e+09", "5.75", '"17"', '{"$numberLong":"9"}', "null", "-1"
+        "1605974400", "1.605974400123e+09", "5.75", '"17"', '{"$numberLong":"9"}', "null", "-1",
+        "1605974399.99999999", "2147483647.99999999", '{"$numberDouble":1605974399.99999999}',
     )
     space = draw.choice(["", "", " "])
 
@@ -106,7 +108,7 @@ def random_line(draw: random.Random) -> str:
         name: value(0) for name in draw.sample(["a", "b", "_id", "pubDate", "valTo", "名"], 4)
     }
     members["createdAt"] = draw.choice(epochs)
-    members["entId"] = draw.choice(['"e"'] * 8 + ['"empty"', '" "', "7"])
+    members["entId"] = draw.choice(['"e"'] * 8 + ['"empty"', '" "', "7", "1.50"])
     pairs = [f'"{name}"{space}:{space}{item}' for name, item in members.items()]
     draw.shuffle(pairs)
     text = draw.choice(["ent|", " ent\t|retry "]) + "{" + ",".join(pairs) + "}"
@@ -128,6 +130,9 @@ def test_the_first_reason_that_applies_is_given(spark):
         'ent|{"entId":"a","n":NaN}': "malformed",
         'ent|{"entId":"a",}': "malformed",
         'ent|{"entId":"a"}]': "malformed",
+        'ent|{"entId":"a"},null]junk': "malformed",
+        'ent|{"entId":"a"},{"":""}': "malformed",
+        **{f'ent|{{"entId":"a",{bad}}}': "malformed" for bad in ('"n":01.5', '"n":1.', "1.5:2")},
         'ent|{"entId":"empty","checkedAt":1605974400000}': "bad_time",
         'ent_invest_company|{"entId":null}': "no_key",
         'ent_invest_company|{"entId":"empty"}': "sentinel",
@@ -138,6 +143,20 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert dict(screened.select("raw_line", "reason").collect()) == expected
 
 
+def test_numbers_and_strings_are_taken_as_written(spark):
+    expected = {
+        '"createdAt":1605974399.99999999': {"createdAt": "2020-11-21 15:59:59"},
+        '"createdAt":2147483647.99999999': {"createdAt": "2038-01-19 03:14:07"},
+        r'"n":"{\"$numberLong\":\"5\"}"': {"n": '{"$numberLong":"5"}'},
+        '"price":1.50,"x":{"price":1.5}': {"price": "1.50", "x": '{"price":1.5}'},
+        '"{key":["{text",1.0]': {"{key": '["{text",1.0]'},
+    }
+    lines = clean_lines(feed(spark, *(raw(f'ent|{{"entId":1.50,{text}}}') for text in expected)))
+    assert lines.select("ent_id", "fields").collect() == [
+        ("1.50", fields | {"entId": "1.50"}) for fields in expected.values()
+    ]
+
+
 def test_a_repeated_key_keeps_its_first_value(spark):
     lines = clean_lines(feed(spark, raw('ent|{"entId":"a","x":1,"x":2,"entId":"b"}')))
     assert rows_of(distinct_records(lines).select("ent_id", "fields")) == [
@@ -175,10 +194,9 @@ def test_very_long_texts_survive_whole(spark):
 
 
 def test_messages_keep_their_numbers_as_written(spark):
-    log = table(
-        spark, "message_lines", [('{"ctime":1.6e12,"mobile":" ","sign":"x"}',), ('{"ctime":1',)]
-    )
+    texts = ['{"ctime":1.6e12,"mobile":" ","sign":"x"}', '{"ctime":1', '{"ctime":1},null]junk']
+    log = table(spark, "message_lines", [(text,) for text in texts])
     assert rows_of(project_messages(log).select("ctime", "mobile")) == [
         {"ctime": "1.6e12", "mobile": " "},
-        {"ctime": None, "mobile": None},
+        *[{"ctime": None, "mobile": None}] * 2,
     ]
