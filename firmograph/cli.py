@@ -70,6 +70,8 @@ _OPTIONS = {
     "limit": {"type": _positive, "help": "most results to keep"},
     "bucket_size": {"type": _positive, "help": "companies per bucket"},
     "batch_size": {"type": _positive, "help": "most rows per batch"},
+    "batch_bytes": {"type": _positive, "help": "most bytes of input per micro-batch"},
+    "reviews": {"help": "Parquet table of opinions on which companies are peers"},
     "source": {"help": "Parquet table to read"},
     "name": {"choices": sorted(commands.reports.REPORTS), "help": "the report to write"},
     "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},

@@ -105,10 +105,13 @@ def cluster_peers(
 
 
 @command
-def learn_weights(spark: SparkSession, feed: str, tree: str, output: str) -> None:
-    """Fit the weights of the similarity score."""
+def learn_weights(
+    spark: SparkSession, feed: str, tree: str, output: str, reviews: str | None = None
+) -> None:
+    """Fit the weights of the similarity score to reviews, or else to declared industries."""
     lines = ingested_lines(spark, feed, output, None, SCORED_COLLECTIONS)
-    recommendations.learn_weights_job(lines, table_at(spark, tree), output).show()
+    industries, opinions = table_at(spark, tree), table_at(spark, reviews)
+    recommendations.learn_weights_job(lines, industries, output, opinions).show()
 
 
 @command

@@ -127,8 +127,17 @@ def learn_sectors_job(lines: DataFrame, tree: DataFrame, output: Folder) -> Data
 
 
 @scratch_scope()
-def learn_weights_job(lines: DataFrame, tree: DataFrame, output: Folder) -> DataFrame:
-    """Fit the weights of the score, and write them to ``output/similarity_weights``."""
-    examples = weights.ranking_examples(features(lines, tree))
+def learn_weights_job(
+    lines: DataFrame, tree: DataFrame, output: Folder, reviews: DataFrame | None = None
+) -> DataFrame:
+    """Fit the weights of the score, and write them to ``output/similarity_weights``.
+
+    They are fitted to the ``reviews`` if there are any, and else to the declared industries.
+    """
+    companies = features(lines, tree)
+    if reviews is None:
+        examples = weights.ranking_examples(companies)
+    else:
+        examples = weights.reviewed_examples(companies, reviews)
     report = weights.weight_report(examples, weights.fit_weights(examples))
     return publish_table(report, output, "similarity_weights")

@@ -1,9 +1,10 @@
 """Fitting the weights of the score to data, so that true peers rank first.
 
-Companies are *peers* if the industries they declare, which the score never sees, lie in the same
-division, the level below the sector. An example sets a company against one peer and one other
-company, taken in turn from its own sector and from the whole market. Logistic regression on the
-differences of their terms finds the weights that most often put the peer first.
+An example sets a company against one peer and one other company of its own sector, since only
+those are ever compared. Logistic regression on the differences of their terms finds the weights
+that most often put the peer first. Who is a *peer* comes from reviews by people, or else from the
+industries that companies declare, which the score never sees: peers declare the same division,
+the level below the sector.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal
 from firmograph.operators.grouping import aggregate
+from firmograph.operators.joins import join_hot_key
 from firmograph.similarity.cosines import COMMON_HAN
 from firmograph.similarity.scoring import HAND_SET_WEIGHTS, TERMS, paired_terms
 from firmograph.sources.scratch import materialize
@@ -52,8 +54,7 @@ def ranking_examples(
         return f"lead(company, {distance}) OVER (PARTITION BY {group} ORDER BY {shuffled})"
 
     partners = ", ".join(
-        f"struct({follower(n, 'division')} AS peer, "
-        f"{follower(n, 'sector') if n % 2 else follower(n)} AS other)"
+        f"struct({follower(n, 'division')} AS peer, {follower(n, 'sector')} AS other)"
         for n in range(1, per_company + 1)
     )
     triples = (
@@ -62,19 +63,58 @@ def ranking_examples(
         .where("peer IS NOT NULL AND other.division != company.division")
         .selectExpr("*", "company.held_out OR peer.held_out OR other.held_out AS held_out")
     )
+    return _leads(triples, alphabet)
+
+
+def reviewed_examples(
+    features: DataFrame, reviews: DataFrame, per_pair: int = 4, alphabet: str = COMMON_HAN
+) -> DataFrame:
+    """The rows of ``ranking_examples`` from reviews: ``ent_id``, ``other_id`` and ``verdict``.
+
+    A pair of two candidates of one sector, in either order, is judged by the majority of its
+    ``peer`` and ``not_peer`` verdicts; a tie teaches nothing. An example sets a pair of peers
+    against one of the ``per_pair`` pairs that follow it in a shuffled shard of its sector, if those
+    are no peers. A fifth of the pairs are ``held_out``, and meet only each other.
+    """
+    votes = aggregate(
+        reviews.where("ent_id != other_id"),
+        ["least(ent_id, other_id) AS one_id", "greatest(ent_id, other_id) AS two_id"],
+        majority="count_if(verdict = 'peer') - count_if(verdict = 'not_peer')",
+    )
+    terms = features.selectExpr("ent_id", "sector", f"struct({', '.join(TERMS)}) AS terms")
+    terms = materialize(terms, "terms")
+    first, second = terms.toDF("one_id", "sector", "one"), terms.toDF("two_id", "sector", "two")
+    pairs = join_hot_key(votes.where("majority != 0"), first, ["one_id"], "inner")
+    pairs = materialize(join_hot_key(pairs, second, ["two_id", "sector"], "inner"), "reviewed")
+
+    shards = max(1, math.ceil(pairs.count() / _SHARD_ROWS))
+    drawn = pairs.selectExpr("*", "xxhash64(one_id, two_id) AS lot", "lot % 5 = 0 AS held_out")
+    shuffled = f"PARTITION BY sector, held_out, pmod(lot DIV 5, {shards}) ORDER BY lot"
+    followers = ", ".join(
+        f"lead(struct(majority, one, two), {n}) OVER ({shuffled})" for n in range(1, per_pair + 1)
+    )
+    rivals = drawn.selectExpr("*", f"array({followers}) AS rivals").where("majority > 0")
+    opposed = rivals.selectExpr("*", "explode(rivals) AS rival").where("rival.majority < 0")
+    named = ("one AS company", "two AS peer", "rival.one AS stranger", "rival.two AS other")
+    return _leads(opposed.selectExpr("held_out", *named), alphabet)
+
+
+def _leads(examples: DataFrame, alphabet: str) -> DataFrame:
+    """Compare ``company`` and ``peer``, and ``other`` with a ``stranger`` or else that company."""
+    base = "stranger" if "stranger" in examples.columns else "company"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            company, peer, other = (
+            company, peer, stranger, other = (
                 pa.RecordBatch.from_struct_array(batch[name])
-                for name in ("company", "peer", "other")
+                for name in ("company", "peer", base, "other")
             )
-            lead = paired_terms(company, peer, alphabet) - paired_terms(company, other, alphabet)
+            lead = paired_terms(company, peer, alphabet) - paired_terms(stranger, other, alphabet)
             leads = pa.ListArray.from_arrays(range(0, lead.size + 1, lead.shape[1]), lead.ravel())
             yield pa.record_batch({"held_out": batch["held_out"], "lead": leads})
 
     return materialize(
-        triples.mapInArrow(compare, "held_out boolean, lead array<double>"), "examples"
+        examples.mapInArrow(compare, "held_out boolean, lead array<double>"), "examples"
     )
 
 

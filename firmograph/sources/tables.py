@@ -61,6 +61,9 @@ SCHEMAS = {
     "message_lines": "raw_line string",
     "industry_tree": "node_id string, node_ord bigint, parent_id string, node_name string",
     "match_rules": "rule_ord bigint, rule_set string, rule_label string, needle string",
+    "peer_reviews": (
+        "review_id bigint, ent_id string, other_id string, verdict string, reviewed_at timestamp"
+    ),
     "store_bids": (
         "doc_id string, ent_id string, ent_name string, p_name string, bid_category string, "
         "p_budget string, pub_time string, bid_text string, created_at double, updated_at double"

@@ -108,6 +108,7 @@ ODD_ROWS = {
         {"doc_id": "odd 2", "ent_id": "odd 1", "contact_value": "y"},
         {"doc_id": "odd 1", "ent_id": "odd 1", "contact_value": "y", "sources": [{}, {}]},
     ],
+    "peer_reviews": [{"review_id": -1}, {"review_id": -2, "ent_id": "odd 1", "verdict": "peer"}],
     "store_websites": [{"doc_id": "odd 1", "ent_id": "odd 2", "ip_list": [{}, {"ips": []}]}],
 }
 

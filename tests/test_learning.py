@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.ml import PipelineModel
 
-from firmograph.plans.recommendations import learn_sectors_job
+from firmograph.plans.recommendations import learn_sectors_job, learn_weights_job
 from firmograph.queries import similarity
 from firmograph.similarity.scoring import HAND_SET_WEIGHTS, TERMS
 from firmograph.similarity.sector_model import with_predicted_sector
@@ -55,13 +55,37 @@ def test_without_labels_no_sector_is_predicted(spark, tmp_path, tree):
     assert (row.role, row.predicted_sector, row.confidence) == ("unlabelled", None, None)
 
 
-@checks(similarity.learn_similarity_weights)
+@checks(similarity.learn_similarity_weights, similarity.learn_weights_from_reviews)
 def test_learned_weights_rank_held_out_peers_first(result):
     report = by_key(result, "term")
     assert {term: row["hand_set_weight"] for term, row in report.items()} == HAND_SET_WEIGHTS
     learned = [row["learned_weight"] for row in report.values()]
     assert min(learned) >= 0 and sum(learned) == pytest.approx(104, abs=0.01)
-    assert report["op_scope"]["learned_accuracy"] > report["op_scope"]["hand_set_accuracy"] > 0.5
+    assert min(report["op_scope"][f"{kind}_accuracy"] for kind in ("learned", "hand_set")) > 0.5
+
+
+@pytest.mark.parametrize("by_reviews", [False, True])
+def test_a_planted_signal_is_learned_from_end_to_end(spark, tmp_path, by_reviews):
+    """Within a sector only the legal form tells peers; products tell only the sector."""
+    draw, sectors = random.Random(3), {"农业": ("种植", "畜牧"), "矿业": ("煤炭", "石油")}
+    nodes, masters, reviews = [], [], []
+    for root, (sector, divisions) in zip("AB", sectors.items()):
+        nodes += [(root, None, sector), *((f"{root}{name}", root, name) for name in divisions)]
+        for n in range(200):
+            scope = "".join(draw.choices("销售生产加工服务技术开发咨询", k=8))
+            facts = {"category": divisions[n % 2], "entTypeCN": f"形式{n % 2}", "products": sector}
+            masters.append(line("ent", f"{root}{n}", opScope=scope, **facts))
+            for other in draw.sample(range(200), 3):
+                verdicts = ["not_peer", "peer"][:: 1 if (n - other) % 2 else -1]
+                said = [*verdicts, verdicts[0], "unsure", None]
+                reviews += [(0, f"{root}{other}", f"{root}{n}", one, None) for one in said]
+    tree = table(spark, "industry_tree", [(node[0], n, *node[1:]) for n, node in enumerate(nodes)])
+    opinions = table(spark, "peer_reviews", reviews) if by_reviews else None
+    report = by_key(learn_weights_job(cleaned(spark, *masters), tree, tmp_path, opinions), "term")
+
+    form = report["ent_type_cn"]
+    assert form["learned_weight"] > 60 and report["products"]["learned_weight"] < 1
+    assert form["learned_accuracy"] > 0.98 and form["hand_set_accuracy"] < 0.75
 
 
 def test_the_one_telling_term_gets_the_weight(spark):

@@ -15,7 +15,7 @@ import pytest
 from firmograph.queries import companies, similarity
 from firmograph.similarity import neighbours
 from firmograph.similarity.candidates import with_buckets
-from firmograph.similarity.cosines import COMMON_HAN, CosineTile, text_cosine
+from firmograph.similarity.cosines import COMMON_HAN, CharacterCounts, CosineTile, paired_cosines
 from firmograph.similarity.scoring import (
     ATTRIBUTES,
     FLAGS,
@@ -200,10 +200,10 @@ def test_the_default_alphabet_is_that_of_gb2312():
     assert "体" in COMMON_HAN and "體" not in COMMON_HAN
 
 
-def test_the_cosine_of_two_columns(spark):
+def test_the_cosine_of_two_columns():
     pairs = [("茶叶，茶具", "具茶叶茶 2"), ("茶叶", "茶具"), ("tea", "tea"), (None, "茶")]
-    texts = spark.createDataFrame(pairs, "a string, b string")
-    assert [row[0] for row in texts.select(text_cosine("a", "b")).collect()] == [1, 0.5, 0, 0]
+    counts = (CharacterCounts(pa.array(texts), COMMON_HAN) for texts in zip(*pairs))
+    assert paired_cosines(*counts).tolist() == [1, 0.5, 0, 0]
 
 
 def test_rare_and_frequent_characters_count_alike():
@@ -270,7 +270,7 @@ def test_the_nearest_name_is_found_across_tiles(spark, made_up):
 def test_searching_cells_finds_nine_in_ten_true_neighbours(spark):
     rows = made_up_companies(900, topics=25)
     pairs = scored_by_hand(rows, 80)
-    search = SectorSearch(Scoring(80), limit=10, exact_up_to=300, cell_size=15, sample_size=150)
+    search = SectorSearch(Scoring(80), limit=10, cell_size=15, sample_size=150)
     found = rows_of(
         neighbours.neighbour_rows(search.neighbour_lists(spark.createDataFrame(rows, FEATURES)))
     )
@@ -284,6 +284,28 @@ def test_searching_cells_finds_nine_in_ten_true_neighbours(spark):
     assert sum(row["score"] >= lowest[row["ent_id"]] for row in found) >= 0.9 * len(truth)
 
 
+def test_the_depth_of_a_search_is_bounded_and_its_recall_is_reported(spark):
+    features = spark.createDataFrame(made_up_companies(900, topics=25), FEATURES)
+    search = SectorSearch(Scoring(80), limit=10, cell_size=10, sample_size=150, reach=0.1)
+    largest = search.index(features).depths.orderBy("companies", ascending=False).first()
+    assert largest.cells > 20 and largest.depth == 1 and 0.3 < largest.recall < 0.95
+    assert search.neighbour_lists(features.limit(0)).isEmpty()
+
+
+@checks(similarity.sector_search_recall)
+def test_every_sample_sector_reaches_its_recall(result, given):
+    sectors = by_key(result, "sector")
+    sizes = Counter(row["sector"] for row in given)
+    assert {name: row["companies"] for name, row in sectors.items()} == sizes
+    assert min(row["recall"] for row in sectors.values() if row["sampled_pairs"]) >= 0.95
+
+
+def test_without_a_dictionary_every_company_still_has_its_row(spark):
+    masters = spark.createDataFrame([("a", "种植"), ("b", None)], "ent_id string, op_scope string")
+    found = neighbours.nearest_industries(masters, table(spark, "industry_tree", []))
+    assert found.collect() == [("a", None, None, None)]
+
+
 @checks(similarity.similarity_pair_scores)
 def test_pair_scores_of_the_sample_tables(result, given_pairs):
     assert_same_rows(result, given_pairs)
