@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.text import split_at, trimmed
 from firmograph.operators.grouping import aggregate
-from firmograph.operators.joins import with_matches
+from firmograph.operators.joins import join_hot_key, with_matches
 from firmograph.sources.scratch import materialize
 
 # The punctuation that separates the phrases of a business scope.
@@ -72,13 +72,15 @@ def with_industry(masters: DataFrame, tree: DataFrame) -> DataFrame:
     names = aggregate(named, ["node_name AS probe"], hit="min(struct(node_ord, node_id, path))")
     # Stored, the names have a known size, so the phrases need not be shuffled to meet them.
     names = materialize(names, "industry-names")
-    phrases = split_at("coalesce(op_scope, '')", PHRASE_SEPARATORS)
-    probes = f"transform(array_prepend({phrases}, category), phrase -> {trimmed('phrase')})"
-    best = "get(matches, 0)"
-    return with_matches(masters, ["ent_id"], probes, names).selectExpr(
-        "* EXCEPT (matches)",
-        f"{best}.hit.node_id AS node_id",
-        f"{best}.hit.path AS industry_category",
-        f"CASE WHEN {best}.position = 0 THEN 'category' "
-        f"WHEN {best}.position > 0 THEN 'scope' END AS matched_by",
+    declared = masters.selectExpr("*", f"{trimmed('category')} AS probe")
+    declared = join_hot_key(declared, names.toDF("probe", "by_category"), ["probe"], "left")
+    phrases = split_at("IF(by_category IS NULL, op_scope, NULL)", PHRASE_SEPARATORS)
+    probes = f"transform({phrases}, phrase -> {trimmed('phrase')})"
+    best = "coalesce(by_category, get(matches, 0).hit)"
+    return with_matches(declared.drop("probe"), ["ent_id"], probes, names).selectExpr(
+        "* EXCEPT (by_category, matches)",
+        f"{best}.node_id AS node_id",
+        f"{best}.path AS industry_category",
+        "CASE WHEN by_category IS NOT NULL THEN 'category' "
+        "WHEN size(matches) > 0 THEN 'scope' END AS matched_by",
     )

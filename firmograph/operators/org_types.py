@@ -1,8 +1,11 @@
 """The organisation type of a company, derived from its legal form."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal
+from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import with_matches
 
@@ -26,33 +29,38 @@ def first_rules(rules: DataFrame, rule_set: str) -> DataFrame:
     return aggregate(chosen, ["needle"], rule="min(struct(rule_ord, rule_label, needle))")
 
 
-def with_org_type(masters: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``agent_type`` and whether a rule, a keyword or the default ``decided_by`` it.
+def _with_rule_label(masters: DataFrame, rules: DataFrame, max_listed: int) -> DataFrame:
+    """Add ``by_rule``, the label of the first rule whose needle occurs in ``ent_type_cn``.
 
-    The first rule whose needle occurs in ``ent_type_cn`` wins. Rules are joined on their first
-    character, so a legal form is tested only against needles that could occur in it.
+    Up to ``max_listed`` rules travel with the plan. A longer list is joined on first characters,
+    so that a legal form is tested only against needles that could occur in it.
     """
-    by_initial = first_rules(rules, "org_type").selectExpr(
-        "left(needle, 1) AS probe", "rule AS hit"
-    )
+    chosen = rules.where("rule_set = 'org_type'").select("rule_ord", "rule_label", "needle")
+    if len(listed := chosen.dropna().take(max_listed + 1)) <= max_listed:
+        pairs = json.dumps([[needle, label] for _, label, needle in sorted(listed)])
+        in_order = f"from_json({literal(pairs)}, 'array<array<string>>')"
+        fitting = f"filter({in_order}, pair -> contains(ent_type_cn, pair[0]))"
+        return computed_once(masters, by_rule=f"get({fitting}, 0)[1]")
+
+    by_initial = first_rules(rules, "org_type").selectExpr("left(needle, 1) probe", "rule AS hit")
     initials = "array_distinct(regexp_extract_all(ent_type_cn, '(?s).?', 0))"
-    matched = with_matches(
-        masters,
-        ["ent_id", "ent_type_cn"],
-        initials,
-        by_initial,
-        "contains(ent_type_cn, hit.needle)",
-    )
+    keys, fits = ["ent_id", "ent_type_cn"], "contains(ent_type_cn, hit.needle)"
+    matched = with_matches(masters, keys, initials, by_initial, fits)
+    return matched.selectExpr("* EXCEPT (matches)", "array_min(matches.hit).rule_label AS by_rule")
+
+
+def with_org_type(masters: DataFrame, rules: DataFrame, max_listed: int = 500) -> DataFrame:
+    """Add ``agent_type`` and whether a rule, a keyword or the default ``decided_by`` it.
+
+    The first rule whose needle occurs in ``ent_type_cn`` wins, however long the list of rules is.
+    """
     by_keyword = " ".join(
         f"WHEN contains(ent_type_cn, {literal(keyword)}) THEN {literal(label)}"
         for label, keywords in KEYWORDS.items()
         for keyword in keywords
     )
-    labelled = matched.selectExpr(
-        "* EXCEPT (matches)",
-        "array_min(matches.hit).rule_label AS by_rule",
-        f"CASE {by_keyword} END AS by_keyword",
-    )
+    matched = _with_rule_label(masters, rules, max_listed)
+    labelled = matched.selectExpr("*", f"CASE {by_keyword} END AS by_keyword")
     return labelled.selectExpr(
         "* EXCEPT (by_rule, by_keyword)",
         f"IF(ent_type_cn IS NULL, NULL, coalesce(by_rule, by_keyword, {literal(OTHER_TYPE)})) "

@@ -81,8 +81,9 @@ def test_rules_go_before_keywords_and_keywords_before_the_default(spark):
         None: (None, None),
     }
     masters = spark.createDataFrame(enumerate(expected), "ent_id string, ent_type_cn string")
-    found = with_org_type(masters, table(spark, "match_rules", rules)).collect()
-    assert {row.ent_type_cn: (row.agent_type, row.decided_by) for row in found} == expected
+    for max_listed in (500, 1):
+        found = with_org_type(masters, table(spark, "match_rules", rules), max_listed).collect()
+        assert {row.ent_type_cn: (row.agent_type, row.decided_by) for row in found} == expected
 
 
 def test_notices_are_removed_only_where_the_brackets_balance(spark):
