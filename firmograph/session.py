@@ -1,8 +1,5 @@
 """The Spark session of the command line, and settings that jobs read from any session."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Opening a file is slow whatever its size, so many small folders are not left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A profile has more generated classes than the default cache holds, and a stream would
     # compile them all again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,14 +24,3 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle that must not be coalesced to fit its size in bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the actions run inside the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

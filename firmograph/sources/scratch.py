@@ -1,10 +1,12 @@
 """Intermediate tables in the folder that the cluster shares, so that they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.sources.folders import Location, unique_name
@@ -12,6 +14,7 @@ from firmograph.sources.folders import Location, unique_name
 _THIS_RUN = f"firmograph-{unique_name()}"
 
 _tables_in_scope: ContextVar[list[Location]] = ContextVar("tables_in_scope")
+_tables_outside_scopes: list[Location] = []
 
 
 def _run_folder(spark: SparkSession) -> Location:
@@ -33,11 +36,12 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into a scratch table and read it from there.
 
-    This cuts its lineage, and gives the planner its true size when it considers a broadcast.
+    This cuts its lineage, and gives the planner its true size when it considers a broadcast. The
+    table is removed at the end of the enclosing ``scratch_scope``, or else when Python exits.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    _tables_in_scope.get([]).append(folder)
+    _tables_in_scope.get(_tables_outside_scopes).append(folder)
     frame.write.partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
@@ -54,5 +58,16 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _tables_in_scope.reset(outer)
-        for folder in made:
-            folder.file_system.delete(folder.hadoop_path, True)
+        _remove(made)
+
+
+def _remove(tables: list[Location]) -> None:
+    for folder in tables:
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
+@atexit.register
+def _remove_tables_outside_scopes() -> None:
+    # If the JVM has gone first, there is no way left to reach the file system.
+    with suppress(Py4JError, ConnectionError):
+        _remove(_tables_outside_scopes)

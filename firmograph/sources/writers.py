@@ -4,11 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firmograph.session import setting
 from firmograph.sources.folders import Folder, Location, Publication
 
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-
 
 def write_files(
     frame: DataFrame,
@@ -21,14 +18,12 @@ def write_files(
     """Write a new folder, divided into sub-folders by the ``partition_by`` columns.
 
     Rows are rebalanced first: a small sub-folder gets one file instead of one per task, and a huge
-    one is split over many tasks. Opening files is slow whatever their size, so small sub-folders
-    are not left to a single task either. With just a few sub-folders, skip the ``rebalance``.
+    one is split over many tasks. Where the rows come from a shuffle already, or there are just a
+    few sub-folders, skip the ``rebalance``.
     """
     if partition_by and rebalance:
         frame = frame.hint("rebalance", *partition_by)
-    writer = frame.write.format(file_format).options(**options).partitionBy(*partition_by)
-    with setting(frame.sparkSession, _SMALLEST_TASK, "16k"):
-        writer.save(folder.path)
+    frame.write.format(file_format).options(**options).partitionBy(*partition_by).save(folder.path)
 
 
 def publish_table(
@@ -37,11 +32,13 @@ def publish_table(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> DataFrame:
     """Make the frame the content of ``root/name`` and return it as read back from there."""
     spark = frame.sparkSession
     publication = Publication(spark, root)
-    write_files(frame, publication.draft, file_format, partition_by, ignoreNullFields="true")
+    options = {"ignoreNullFields": "true"}
+    write_files(frame, publication.draft, file_format, partition_by, rebalance, **options)
     folder = publication.publish(name)
     return spark.read.format(file_format).schema(frame.schema).load(folder.path).to(
         frame.schema.toNullable()

@@ -1,6 +1,8 @@
 """Small inputs for tests. All companies, people and contacts in them are made up."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +46,14 @@ def feed(spark: SparkSession, *rows: dict) -> DataFrame:
 def cleaned(spark: SparkSession, *rows: dict) -> DataFrame:
     """The clean lines of some feed rows, parsed once."""
     return materialize(clean_lines(feed(spark, *rows)), "test-lines")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the actions run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -5,7 +5,7 @@ import pytest
 
 from firmograph.functions import dates, json_text, numbers, text
 from firmograph.functions.sql import camel_case, literal, snake_case
-from firmograph.session import setting
+from tests.building import setting
 
 CASES = {
     "literal": (str, {value: value for value in ("it's", "a\\b", "\x00\n", "${x}", "%_", "𠮷")}),

@@ -18,12 +18,11 @@ from firmograph.operators.org_types import with_org_type
 from firmograph.operators.parsing import clean_lines
 from firmograph.operators.records import loaded_after, owned_by
 from firmograph.queries import companies, inputs, metrics, search
-from firmograph.session import setting
 from firmograph.similarity.scoring import Scoring, links_in
 from firmograph.sources.delivery import FolderReceiver
 from firmograph.sources.feed_files import read_feed
 from firmograph.sources.tables import read_table
-from tests.building import november
+from tests.building import november, setting
 from tests.comparing import assert_same_rows
 
 
