@@ -12,25 +12,50 @@ from firmograph.sources.feed_files import read_feed, stream_exports, stream_feed
 from firmograph.sources.store import Store
 from firmograph.streaming import jobs as streams
 
+# How much input a micro-batch takes at most, so that a backlog is worked off in steps.
+BATCH_BYTES = 16 << 30
+
+
+def _limit(batch_bytes: int) -> dict[str, str]:
+    return {"maxBytesPerTrigger": str(batch_bytes)}
+
 
 @command
 def stream_tag_exports(
-    spark: SparkSession, exports: str, feed: str, interval: str | None = None
+    spark: SparkSession,
+    exports: str,
+    feed: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Tag export files as they land and add them to the feed."""
-    streams.stream_tag_exports(stream_exports(spark, exports), feed, interval).awaitTermination()
+    arriving = stream_exports(spark, exports, **_limit(batch_bytes))
+    streams.stream_tag_exports(arriving, feed, interval).awaitTermination()
 
 
 @command
-def stream_records(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
+def stream_records(
+    spark: SparkSession,
+    feed: str,
+    store: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Clean and deduplicate the feed into a record table as it arrives."""
-    streams.stream_clean_records(stream_feed(spark, feed), store, interval).awaitTermination()
+    arriving = stream_feed(spark, feed, **_limit(batch_bytes))
+    streams.stream_clean_records(arriving, store, interval).awaitTermination()
 
 
 @command
-def stream_masters(spark: SparkSession, feed: str, store: str, interval: str | None = None) -> None:
+def stream_masters(
+    spark: SparkSession,
+    feed: str,
+    store: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Keep the typed masters current as the feed arrives."""
-    arriving = stream_feed(spark, feed)
+    arriving = stream_feed(spark, feed, **_limit(batch_bytes))
     streams.stream_master_upsert(arriving, store, interval=interval).awaitTermination()
 
 
@@ -42,19 +67,25 @@ def stream_child_increment(
     store: str,
     initial: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Raise the counters and flags of the stored index as new documents arrive."""
     stored, start = Store(spark, store), table_at(spark, initial)
     columns = stored.read(index_updates.INDEX, start).columns
     base = loaded_until(clean_lines(read_feed(spark, feed)), base_load)
     index_updates.remember_base_documents(base, stored, columns)
-    arriving = loaded_after(stream_feed(spark, feed), base_load)
+    arriving = loaded_after(stream_feed(spark, feed, **_limit(batch_bytes)), base_load)
     streams.stream_child_increment(arriving, store, columns, start, interval).awaitTermination()
 
 
 @command
 def stream_activity(
-    spark: SparkSession, feed: str, store: str, interval: str | None = None
+    spark: SparkSession,
+    feed: str,
+    store: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Count the arriving lines per collection and hour of change."""
-    streams.stream_crawl_activity(stream_feed(spark, feed), store, interval).awaitTermination()
+    arriving = stream_feed(spark, feed, **_limit(batch_bytes))
+    streams.stream_crawl_activity(arriving, store, interval).awaitTermination()

@@ -1,6 +1,6 @@
 """Commands that apply loads to stored indexes and collections."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,37 +9,89 @@ from firmograph.commands.shared import Dates, command, index_at, ingested_lines,
 from firmograph.operators.metric_catalog import recount_metrics
 from firmograph.operators.parsing import clean_lines
 from firmograph.operators.records import MASTER_COLLECTION, loaded_until
-from firmograph.plans import index_updates, ingest, load_updates
-from firmograph.sources.feed_files import feed_dates, read_feed
+from firmograph.plans import deliveries, index_updates, ingest, live_indexes, load_updates
+from firmograph.sources.feed_files import feed_dates, load_date_of, read_feed, read_feed_files
 from firmograph.sources.folders import unique_name
+from firmograph.sources.index_files import IndexFiles
 from firmograph.sources.store import Batch, Store
 
 
-def _pending_lines(
-    feed: str, store: Store, dates: Dates, collection: str | None = None
-) -> DataFrame:
-    """The clean lines of the loads that a load-by-load job has yet to apply."""
-    lines = read_feed(store.spark, feed, collection and [collection], dates)
-    return ingest.ingest(load_updates.pending(lines, store), store.root / "quarantine")
+def _ingest(lines: DataFrame, store: Store) -> DataFrame:
+    return ingest.ingest(lines, store.root / "quarantine", whole_folders=False)
+
+
+def _pending(
+    feed: str, store: Store, job: str, dates: Dates, collection: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The clean lines of the files that a load-by-load job has yet to apply, and these files."""
+    files = deliveries.new_files(feed, store, job, collection and [collection], dates)
+    return _ingest(read_feed_files(store.spark, feed, files), store), files
 
 
 def _next_batch(
-    feed: str, store: Store, job: str, dates: Sequence[date], collection: str | None = None
+    feed: str,
+    store: Store,
+    job: str,
+    dates: Sequence[date],
+    collection: str | None = None,
+    owed: Callable[..., list[str]] = deliveries.files_to_replay,
 ) -> tuple[DataFrame, Batch]:
-    """The raw lines of those dates that a job has not applied yet, and their batch."""
+    """The raw lines that a job must apply to be up to date with some dates, and their batch."""
     if missing := set(dates) - feed_dates(store.spark, feed):
         raise SystemExit(f"the feed has no load of {', '.join(map(str, sorted(missing)))}")
-    fresh = sorted(set(dates) - set(store.applied_loads(job)))
-    lines = read_feed(store.spark, feed, collection and [collection], fresh)
-    return lines, Batch.of_loads(*fresh, job=job)
+    files = owed(feed, store, job, collection and [collection], dates)
+    return read_feed_files(store.spark, feed, files), Batch.of_files(files, job)
 
 
-def _next_lines(
-    feed: str, store: Store, job: str, dates: Sequence[date], collection: str | None = None
-) -> tuple[DataFrame, Batch]:
+def _next_lines(feed: str, store: Store, *choice: object, **how: object) -> tuple[DataFrame, Batch]:
     """Like ``_next_batch``, with the lines cleaned and the rejected ones in quarantine."""
-    lines, batch = _next_batch(feed, store, job, dates, collection)
-    return ingest.ingest(lines, store.root / "quarantine"), batch
+    lines, batch = _next_batch(feed, store, *choice, **how)
+    return _ingest(lines, store), batch
+
+
+def _loads_before(spark: SparkSession, feed: str, dates: Sequence[date]) -> DataFrame:
+    earlier = [day for day in feed_dates(spark, feed) if day < min(dates)]
+    return read_feed(spark, feed, load_dates=earlier)
+
+
+@command
+def update_company_index(
+    spark: SparkSession,
+    feed: str,
+    dates: Sequence[date],
+    tree: str,
+    rules: str,
+    as_of: date,
+    output: str,
+) -> None:
+    """Apply some loads to the company index that build-indexes wrote from the earlier ones."""
+    indexes, built_from = IndexFiles(spark, output), _loads_before(spark, feed, dates)
+    lines, batch = _next_batch(feed, indexes.store, "company-index", dates)
+    dictionaries = table_at(spark, tree), table_at(spark, rules)
+    live_indexes.live_company_index_job(lines, built_from, *dictionaries, as_of, indexes, batch)
+
+
+@command
+def update_child_indexes(
+    spark: SparkSession, feed: str, dates: Sequence[date], rules: str, output: str
+) -> None:
+    """Apply some loads to the child indexes that build-indexes wrote from the earlier ones."""
+    indexes, built_from = IndexFiles(spark, output), _loads_before(spark, feed, dates)
+    lines, batch = _next_batch(feed, indexes.store, "child-indexes", dates)
+    live_indexes.live_child_indexes_job(lines, built_from, table_at(spark, rules), indexes, batch)
+
+
+@command
+def apply_deliveries(
+    spark: SparkSession,
+    feed: str,
+    store: str,
+    collections: Sequence[str] | None = None,
+    dates: Dates = None,
+) -> None:
+    """Apply the feed files that have arrived to the master and child stores, and show the runs."""
+    report = deliveries.apply_deliveries_job(feed, Store(spark, store), collections, dates)
+    report.orderBy("run_number", "collection", ascending=[False, True]).show(50)
 
 
 @command
@@ -74,7 +126,7 @@ def child_increment(
     columns = stored.read(index_updates.INDEX, start).columns
     base = loaded_until(clean_lines(read_feed(spark, feed)), base_load)
     index_updates.remember_base_documents(base, stored, columns)
-    lines, batch = _next_lines(feed, stored, "child increment", dates)
+    lines, batch = _next_lines(feed, stored, "child-increment", dates, owed=deliveries.new_files)
     index_updates.child_increment_job(lines, columns, stored, batch, start)
 
 
@@ -89,7 +141,11 @@ def accumulate_counters(
 ) -> None:
     """Add the counters of some loads' companies to those in the stored index."""
     stored = Store(spark, store)
-    lines, batch = _next_lines(feed, stored, "accumulate", dates)
+    lines, batch = _next_lines(feed, stored, "accumulate", dates, owed=deliveries.new_files)
+    # Sums cannot be replayed, and the rest of a load cannot be counted without its masters.
+    counted = set(map(load_date_of, stored.applied_files("accumulate")))
+    if late := [file for file in batch.files if load_date_of(file) in counted]:
+        raise SystemExit(f"{late[0]} came after its load was added; use child-increment for it")
     index_updates.accumulate_counters_job(lines, as_of, stored, batch, table_at(spark, initial))
 
 
@@ -145,44 +201,46 @@ def upsert_websites(
 
 @command
 def upsert_masters(spark: SparkSession, feed: str, store: str, dates: Dates = None) -> None:
-    """Apply the pending loads to the master store, replacing whole documents."""
+    """Apply the new feed files to the master store, replacing whole documents."""
     stored = Store(spark, store)
-    load_updates.upsert_masters_job(_pending_lines(feed, stored, dates, MASTER_COLLECTION), stored)
+    lines, files = _pending(feed, stored, load_updates.MASTERS.name, dates, MASTER_COLLECTION)
+    load_updates.upsert_masters_job(lines, stored, files)
 
 
 @command
 def upsert_children(spark: SparkSession, feed: str, store: str, dates: Dates = None) -> None:
-    """Apply the pending loads to the child collections by natural key."""
+    """Apply the new feed files to the child collections by natural key."""
     stored = Store(spark, store)
-    load_updates.upsert_children_job(_pending_lines(feed, stored, dates), stored)
+    lines, files = _pending(feed, stored, load_updates.CHILDREN.name, dates)
+    load_updates.upsert_children_job(lines, stored, files)
 
 
 @command
 def patch_documents(
     spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None
 ) -> None:
-    """Apply the pending loads to the child search indexes."""
+    """Apply the new feed files to the child search indexes."""
     stored = Store(spark, store)
-    lines = _pending_lines(feed, stored, dates)
-    load_updates.patch_documents_job(lines, index_at(spark, index), stored)
+    lines, files = _pending(feed, stored, load_updates.DOCUMENTS.name, dates)
+    load_updates.patch_documents_job(lines, index_at(spark, index), stored, files)
 
 
 @command
 def track_apps(spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None) -> None:
-    """Apply the pending loads to each company's app count, mean rating and downloads."""
+    """Apply the new feed files to each company's app count, mean rating and downloads."""
     stored = Store(spark, store)
-    lines = _pending_lines(feed, stored, dates, "ent_apps")
-    load_updates.app_figures_job(lines, index_at(spark, index), stored)
+    lines, files = _pending(feed, stored, load_updates.APP_FIGURES, dates, "ent_apps")
+    load_updates.app_figures_job(lines, index_at(spark, index), stored, files)
 
 
 @command
 def track_funding(
     spark: SparkSession, feed: str, index: str, store: str, dates: Dates = None
 ) -> None:
-    """Apply the pending loads to each company's funding stage."""
+    """Apply the new feed files to each company's funding stage."""
     stored = Store(spark, store)
-    lines = _pending_lines(feed, stored, dates, "ent_funding_event")
-    load_updates.funding_stages_job(lines, index_at(spark, index), stored)
+    lines, files = _pending(feed, stored, load_updates.FUNDING_STAGES, dates, "ent_funding_event")
+    load_updates.funding_stages_job(lines, index_at(spark, index), stored, files)
 
 
 @command

@@ -1,7 +1,5 @@
 """Reports on the companies: how complete their data is, and how it compares with the index."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from firmograph.operators.grouping import aggregate
 from firmograph.operators.industries import SECTOR
 from firmograph.operators.masters import IS_ACTIVE
 from firmograph.operators.records import IS_MASTER, record_envelopes
+from firmograph.sources.scratch import materialize
 
 # The profile columns that the market summary reads.
 MARKET_COLUMNS = (
@@ -44,13 +43,21 @@ def count_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def count_matrix(report: DataFrame, collections: Iterable[str]) -> DataFrame:
-    """The ``count_report`` as a flat sheet: ``<collection>`` and ``<collection>_time`` columns."""
-    cells = (
-        f"entries[{literal(collection)}].{field} AS {quoted(collection + suffix)}"
-        for collection in collections
-        for field, suffix in (("record_count", ""), ("newest_time", "_time"))
-    )
+def count_matrix(report: DataFrame) -> DataFrame:
+    """The ``count_report`` as a flat sheet: ``<collection>`` and ``<collection>_time`` columns.
+
+    Every collection that occurs gets its two. Where a name is taken, in any case of its letters,
+    underscores are added to it.
+    """
+    report = materialize(report, "count-report")
+    found = report.selectExpr("explode(children.collection)").distinct().collect()
+    taken, cells = {*report.columns, "entries"}, []
+    for (collection,) in sorted(found):
+        for field, name in (("record_count", collection), ("newest_time", f"{collection}_time")):
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            cells.append(f"entries[{literal(collection)}].{field} AS {quoted(name)}")
     keyed = report.selectExpr("*", "map_from_arrays(children.collection, children) AS entries")
     return keyed.selectExpr("* EXCEPT (children, entries)", *cells)
 

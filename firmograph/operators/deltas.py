@@ -5,7 +5,7 @@ recognised again and are ignored. Metrics over time windows are not maintained t
 they change without any new document.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 
@@ -15,26 +15,28 @@ from firmograph.functions.sql import literal, mapped
 from firmograph.functions.text import comma_set_union
 from firmograph.operators.columns import computed_once
 from firmograph.operators.documents import TEXT_DOCUMENTS, document_fields
-from firmograph.operators.grouping import aggregate, last_present
+from firmograph.operators.grouping import aggregate
 from firmograph.operators.metric_catalog import (
     IS_OPEN_IRREGULARITY,
     app_downloads,
     app_rating,
     profile_metrics,
+    time_bound_metrics,
 )
 from firmograph.operators.metrics import Metric, raised_value
 from firmograph.operators.records import fields_read_by, of_collections, owned_by
-from firmograph.operators.upserts import update
-from firmograph.sources.tables import INDEX_COUNTERS
+from firmograph.operators.upserts import is_additive, update
 
 DOCUMENT = ("collection", "ent_id", "doc_id")
+EFFECT = (*DOCUMENT, "metric")
 
 _METRICS = profile_metrics(date.min)
+_TIME_BOUND = {metric.name for metric in time_bound_metrics(date.min)}
 
-# What a new document adds 1 to. Unlike a full count, an irregularity adds only while it is open.
-COUNTERS = {name: _METRICS[name] for name in INDEX_COUNTERS} | {
-    "abnormal_count": replace(_METRICS["abnormal_count"], when=IS_OPEN_IRREGULARITY)
-}
+# What a new document adds to. Unlike a full count, an irregularity adds only while it is open.
+COUNTERS = {
+    name: _METRICS[name] for name in _METRICS if is_additive(name) and name not in _TIME_BOUND
+} | {"abnormal_count": replace(_METRICS["abnormal_count"], when=IS_OPEN_IRREGULARITY)}
 
 # What a new document can switch.
 FLAGS = {name: metric for name, metric in _METRICS.items() if metric.is_flag}
@@ -47,30 +49,42 @@ def document_ids(lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
 
 
 def document_effects(lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
-    """One row per document and ``metric`` whose condition some version of the document meets."""
+    """One row per document and ``metric`` whose condition some version of the document meets.
+
+    Its ``amount`` is 1, or for a total such as the downloads the greatest among the versions.
+    """
     tests: dict[str, list[str]] = {}
     for metric in metrics:
-        test = f"IF({metric.when}, {literal(metric.name)}, NULL)"
-        tests.setdefault(metric.collection, []).append(test)
+        effect = f"struct({literal(metric.name)} AS metric, bigint({metric.amount}) AS amount)"
+        tests.setdefault(metric.collection, []).append(f"IF({metric.when}, {effect}, NULL)")
     met = mapped(
         "collection", {name: f"array({', '.join(found)})" for name, found in tests.items()}
     )
     documents = of_collections(lines, tests).where("doc_id IS NOT NULL")
-    effects = documents.selectExpr(*DOCUMENT, f"explode_outer({met}) AS metric")
-    return effects.where("metric IS NOT NULL").distinct()
+    effects = documents.selectExpr(*DOCUMENT, f"inline_outer({met})").where("metric IS NOT NULL")
+    return aggregate(effects, EFFECT, amount="max(amount)")
+
+
+def effects_beyond(effects: DataFrame, applied: DataFrame) -> DataFrame:
+    """What ``document_effects`` add to those applied before: new ones, and grown amounts."""
+    so_far = aggregate(applied, EFFECT, so_far="sum(amount)")
+    grown = effects.join(so_far, list(EFFECT), "left").where("so_far IS NULL OR amount > so_far")
+    return grown.selectExpr(*EFFECT, "amount - coalesce(so_far, 0) AS amount")
 
 
 def apply_effects(index: DataFrame, effects: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     """Raise the counters and switch the flags of the index rows that ``document_effects`` name."""
-    names = [metric.name for metric in metrics]
-    tallies = {name: f"count_if(metric = {literal(name)})" for name in names}
 
     def affected(name: str) -> str:
-        value = f"coalesce({name}, 0) + new.{name}" if name in COUNTERS else raised_value(name)
-        return f"IF(new.{name} > 0, {value}, {name})"
+        amount = f"new.amounts[{literal(name)}]"
+        value = f"coalesce({name}, 0) + {amount}" if name in COUNTERS else raised_value(name)
+        return f"IF({amount} IS NULL, {name}, {value})"
 
-    per_company = aggregate(effects, ["ent_id"], **tallies)
-    return update(index, per_company, {name: affected(name) for name in names}).drop("changed")
+    totals = aggregate(effects, ["ent_id", "metric"], amount="sum(amount)")
+    amounts = "map_from_entries(collect_list(struct(metric, amount)))"
+    assignments = {metric.name: affected(metric.name) for metric in metrics}
+    per_company = aggregate(totals, ["ent_id"], amounts=amounts)
+    return update(index, per_company, assignments).drop("changed")
 
 
 def extend_cert_types(index: DataFrame, lines: DataFrame) -> DataFrame:
@@ -93,37 +107,38 @@ _SOURCE_NAMES = mapped(
 )
 
 
-def _patch(
-    versions: DataFrame, keys: Iterable[str], order: str, others: Mapping[str, str]
-) -> DataFrame:
-    """Merge versions into ``fields``, each taking the last value present by ``order``.
+def document_patches(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """What each load says about each text document of an indexed company.
 
-    The n-th source field of every collection shares one aggregate, so that a document is merged
-    in one shuffle rather than one per field.
+    The n-th source field of every collection shares one of the ``slots``, so that a document is
+    merged in one shuffle rather than one per field. A slot keeps the age of its value.
     """
-    values = (last_present(f"fields[get({_SOURCE_NAMES}, {n})]", [order]) for n in _SLOTS)
-    merged = aggregate(versions, list(keys), slots=f"array({', '.join(values)})", **others)
-    named = f"map_from_arrays({_SOURCE_NAMES}, slice(slots, 1, size({_SOURCE_NAMES})))"
-    present = f"map_filter({named}, (name, value) -> value IS NOT NULL)"
-    return merged.selectExpr("* EXCEPT (slots)", f"{present} AS fields")
-
-
-def document_patches(lines: DataFrame, index: DataFrame) -> DataFrame:
-    """What each load says about each text document of an indexed company."""
-    versions = of_collections(lines, TEXT_DOCUMENTS).where("doc_id IS NOT NULL")
-    patches = _patch(versions, [*DOCUMENT, "load_date"], "record_time", {})
-    return owned_by(patches, index).selectExpr("*", "load_date AS first_load")
+    values = (f"fields[get({_SOURCE_NAMES}, {n})]" for n in _SLOTS)
+    aged = "text -> IF(text IS NULL, NULL, struct(load_date, record_time, text AS text))"
+    versions = computed_once(
+        of_collections(lines, TEXT_DOCUMENTS).where("doc_id IS NOT NULL"),
+        first_load="load_date",
+        load="load_date",
+        slots=f"transform(array({', '.join(values)}), {aged})",
+    )
+    return owned_by(merge_patches(versions, "load").drop("load"), index)
 
 
-def merge_patches(patches: DataFrame) -> DataFrame:
-    """One patch per document: later loads override earlier ones, but never with a blank."""
-    loads = {"load_date": "max(load_date)", "first_load": "min(first_load)"}
-    return _patch(patches, DOCUMENT, "load_date", loads)
+def merge_patches(patches: DataFrame, *also_by: str) -> DataFrame:
+    """One patch per document: later values override earlier ones, but never with a blank."""
+    return aggregate(
+        patches,
+        [*DOCUMENT, *also_by],
+        first_load="min(first_load)",
+        load_date="max(load_date)",
+        slots=f"array({', '.join(f'max(slots[{n}])' for n in _SLOTS)})",
+    )
 
 
 def patched_documents(merged: DataFrame) -> DataFrame:
     """The search documents of ``merge_patches``, with their ``first_load`` and ``last_load``."""
-    return merged.selectExpr(
+    named = f"map_from_arrays({_SOURCE_NAMES}, slice(slots.text, 1, size({_SOURCE_NAMES})))"
+    return computed_once(merged, fields=named).selectExpr(
         "collection AS index_name",
         "ent_id",
         "doc_id",
@@ -133,15 +148,22 @@ def patched_documents(merged: DataFrame) -> DataFrame:
     )
 
 
+def _newest_app_values(versions: DataFrame) -> DataFrame:
+    keys = ["ent_id", "doc_id", "load_date"]
+    return aggregate(versions, keys, rating="max(rating)", downloads="max(downloads)")
+
+
 def app_versions(lines: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``rating`` and ``downloads`` that each load gives each app of an indexed company."""
-    versions = aggregate(
-        of_collections(lines, ["ent_apps"]).where("doc_id IS NOT NULL"),
-        ["ent_id", "doc_id", "load_date"],
-        rating=last_present("fields.appFraction", ["record_time"]),
-        downloads=last_present("fields.appDownloadCount", ["record_time"]),
+    """The ``rating`` and ``downloads`` that each load gives each app of an indexed company.
+
+    Both keep the time of their ``text``, so that parts of a load can be merged later.
+    """
+    aged = (
+        f"IF(fields.{field} IS NULL, NULL, struct(record_time, fields.{field} AS text)) AS {name}"
+        for name, field in (("rating", "appFraction"), ("downloads", "appDownloadCount"))
     )
-    return owned_by(versions, index)
+    apps = of_collections(lines, ["ent_apps"]).where("doc_id IS NOT NULL")
+    return owned_by(_newest_app_values(apps.selectExpr("*", *aged)), index)
 
 
 def app_figures(versions: DataFrame) -> DataFrame:
@@ -152,12 +174,12 @@ def app_figures(versions: DataFrame) -> DataFrame:
     lists here span the loads of an app or company, never its documents.
     """
     by_load = "OVER (PARTITION BY ent_id, doc_id ORDER BY load_date)"
-    held = versions.selectExpr(
+    held = _newest_app_values(versions).selectExpr(
         "ent_id",
         "load_date AS since",
         f"lead(load_date) {by_load} AS until",
-        f"last(rating, true) {by_load} AS rating",
-        f"last(downloads, true) {by_load} AS downloads",
+        f"last(rating.text, true) {by_load} AS rating",
+        f"last(downloads.text, true) {by_load} AS downloads",
     )
     spans = aggregate(
         held,
@@ -177,27 +199,24 @@ def app_figures(versions: DataFrame) -> DataFrame:
     )
 
 
-def funding_stages(lines: DataFrame, index: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Each indexed company's funding stage after every load that brings it a dated event.
-
-    A load's latest event replaces the stage only if it is strictly later than the one held.
-    ``held`` has each company's last result from the loads before these lines, if there were any.
-    """
+def funding_events(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """The latest dated funding ``event`` that each load brings for each indexed company."""
     event = "struct(try_cast(fields.pubDate AS DATE) AS stag_date, fields.stag AS stag)"
     events = computed_once(of_collections(lines, ["ent_funding_event"]), event=event)
     complete = events.where("event.stag_date IS NOT NULL AND event.stag IS NOT NULL")
-    best = owned_by(aggregate(complete, ["ent_id", "load_date"], event="max(event)"), index)
-    steps = best.selectExpr("ent_id", "load_date", "event", "true AS is_new")
-    if held is not None:
-        steps = steps.union(
-            held.selectExpr("ent_id", "load_date", "struct(stag_date, stag)", "false")
-        )
+    return owned_by(aggregate(complete, ["ent_id", "load_date"], event="max(event)"), index)
+
+
+def funding_stages(events: DataFrame) -> DataFrame:
+    """Each company's funding stage after every load that has one of its ``funding_events``.
+
+    A load's latest event replaces the stage only if it is strictly later than the one held.
+    """
+    steps = aggregate(events, ["ent_id", "load_date"], event="max(event)")
     by_load = "PARTITION BY ent_id ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
     latest_before = f"max(event.stag_date) OVER ({by_load} 1 PRECEDING)"
     judged = steps.selectExpr("*", f"coalesce(event.stag_date > {latest_before}, true) AS replaced")
     stage = f"last(IF(replaced, event, NULL), true) OVER ({by_load} CURRENT ROW)"
-    return (
-        judged.selectExpr("*", f"{stage} AS stage")
-        .where("is_new")
-        .selectExpr("ent_id", "load_date", "stage.stag", "stage.stag_date", "replaced")
+    return judged.selectExpr("*", f"{stage} AS stage").selectExpr(
+        "ent_id", "load_date", "stage.stag", "stage.stag_date", "replaced"
     )

@@ -123,6 +123,14 @@ TYPED_DOCUMENTS = {
 }
 CONTACTS = "ent_contacts"
 
+# The members of each child index's JSON documents in their order, and those that are numbers.
+_CONTACT_SHAPE = {CONTACTS: ("content", "contactType", "sourceField", "sources", "displayName")}
+CHILD_MEMBERS = {
+    name: ("docId", "entId", *shape)
+    for name, shape in (TEXT_DOCUMENTS | TYPED_DOCUMENTS | _CONTACT_SHAPE).items()
+}
+NUMERIC_MEMBERS = {"appFraction": "DOUBLE", "appDownloadCount": "INT", "contactType": "INT"}
+
 # All that search documents read of child records.
 DOCUMENT_CHILD_FIELDS = {"content", "type", "source"}.union(
     *(fields_read_by(*shape.values()) for shape in (TEXT_DOCUMENTS | TYPED_DOCUMENTS).values())
@@ -171,6 +179,14 @@ def contact_documents(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
     Contacts are numbered from 0 within their company, in an order that follows from their values.
     """
+    return _numbered_contacts(lines, rules, company_ids(lines))
+
+
+def _of_owners(rows: DataFrame, owners: DataFrame | None) -> DataFrame:
+    return rows if owners is None else owned_by(rows, owners)
+
+
+def _numbered_contacts(lines: DataFrame, rules: DataFrame, owners: DataFrame | None) -> DataFrame:
     known_type = one_of("fields.type", map(str, CONTACT_TYPES))
     contacts = of_collections(lines, [CONTACTS]).selectExpr(
         "ent_id",
@@ -188,7 +204,7 @@ def contact_documents(lines: DataFrame, rules: DataFrame) -> DataFrame:
         "* EXCEPT (sites, matches)", f"{listed('matches.hit', '#')} AS sources"
     )
     order = ["doc_id", "contact_type", "content", "sources", "record_id"]
-    numbered = with_position(owned_by(classified, company_ids(lines)), "ent_id", order)
+    numbered = with_position(_of_owners(classified, owners), "ent_id", order)
     source_field, label = (
         f"elt(contact_type, {', '.join(map(literal, names))})"
         for names in zip(*CONTACT_TYPES.values())
@@ -204,34 +220,38 @@ def contact_documents(lines: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _json(fields: dict[str, str]) -> str:
-    members = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
-    return f"to_json(named_struct({members}), map('ignoreNullFields', 'true', 'timeZone', 'UTC'))"
+def json_object(members: dict[str, str]) -> str:
+    """A document with the given members and their expressions, without the null ones."""
+    named = ", ".join(f"{literal(name)}, {value}" for name, value in members.items())
+    return f"to_json(named_struct({named}), map('ignoreNullFields', 'true', 'timeZone', 'UTC'))"
 
 
-def _profile_json(profiles: DataFrame) -> str:
+def profile_documents(profiles: DataFrame) -> DataFrame:
+    """The contents of the company index: ``index_name`` and the ``document`` as JSON."""
     values = {
         name: f"nullif({quoted(name)}, '')" if kind == "string" else quoted(name)
         for name, kind in profiles.dtypes
     }
     values["salary_avg"] = "round(salary_avg, 2)"
-    return _json({camel_case(name): value for name, value in values.items()})
+    document = json_object({camel_case(name): value for name, value in values.items()})
+    return profiles.selectExpr(f"{literal(MASTER_COLLECTION)} index_name", f"{document} document")
 
 
-def index_documents(profiles: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """The contents of all search indexes: ``index_name`` and the ``document`` as JSON.
+def child_documents(
+    lines: DataFrame, rules: DataFrame, owners: DataFrame | None = None
+) -> DataFrame:
+    """The contents of the child indexes: ``index_name``, the two ids and the JSON ``document``.
 
-    A collection without a document shape in this module is not indexed.
+    There is one for each record, or each record of the ``owners``. A collection without a document
+    shape in this module is not indexed.
     """
     shapes = TEXT_DOCUMENTS | TYPED_DOCUMENTS
     ids = {"docId": "doc_id", "entId": "ent_id"}
-    as_json = mapped("collection", {name: _json(ids | shape) for name, shape in shapes.items()})
-    records = record_envelopes(of_collections(lines, shapes), f"{as_json} AS document")
-    children = owned_by(records, company_ids(lines))
-    contacts = contact_documents(lines, rules)
-    contact_json = _json({camel_case(name): name for name in contacts.columns})
-    return (
-        children.selectExpr("collection AS index_name", "document")
-        .union(contacts.selectExpr(literal(CONTACTS), contact_json))
-        .union(profiles.selectExpr(literal(MASTER_COLLECTION), _profile_json(profiles)))
+    forms = {name: json_object(ids | shape) for name, shape in shapes.items()}
+    document = f"{mapped('collection', forms)} AS document"
+    records = _of_owners(record_envelopes(of_collections(lines, shapes), document), owners)
+    contact = json_object({name: snake_case(name) for name in CHILD_MEMBERS[CONTACTS]})
+    contacts = _numbered_contacts(lines, rules, owners)
+    return records.selectExpr("collection AS index_name", "ent_id", "doc_id", "document").union(
+        contacts.selectExpr(literal(CONTACTS), "ent_id", "doc_id", contact)
     )

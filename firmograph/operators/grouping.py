@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmograph.functions.sql import quoted
 from firmograph.operators.joins import join_hot_key
 from firmograph.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def last_present(value: str, order: Sequence[str]) -> str:
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of the rows with equal keys, the one that comes last by ``order``; nulls come first."""
-    winner = f"max_by(struct({', '.join(rows.columns)}), struct({', '.join(order)}))"
+    winner = f"max_by(struct({', '.join(map(quoted, rows.columns))}), struct({', '.join(order)}))"
     return aggregate(rows, keys, winner=winner).selectExpr("winner.*")
 
 

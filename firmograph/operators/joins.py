@@ -50,14 +50,3 @@ def with_matches(
     # Keys taken from the grouping, not from the row, keep its partitioning known to later steps.
     columns = (name if name in keys else f"row.{quoted(name)}" for name in rows.columns)
     return gathered.selectExpr(*columns, "matches")
-
-
-def not_yet_in(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fresh rows whose keys are not among the stored ones.
-
-    The stored table is cut down to the fresh keys first. When these are few enough to broadcast,
-    it is scanned but never shuffled. ``fresh`` is read twice, so it should be cheap to read.
-    """
-    keys = list(keys)
-    known = stored.select(keys).join(fresh.select(keys).distinct(), keys, "left_semi")
-    return fresh.join(known, keys, "left_anti")

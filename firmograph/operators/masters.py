@@ -24,7 +24,19 @@ _STAMP = (
     "concat(coalesce(string(unix_seconds(record_time) + 10000000000), '0'), "
     "coalesce(hex(doc_id), ''), ' ')"
 )
-TEXTS_WITHOUT_STAMPS = "transform(stamped, text -> substr(text, instr(text, ' ') + 1)) AS texts"
+_UNSTAMPED = "substr({0}, instr({0}, ' ') + 1)".format
+TEXTS_WITHOUT_STAMPS = f"transform(stamped, text -> {_UNSTAMPED('text')}) AS texts"
+
+# What reports show of a row of ``latest_masters``.
+MASTER_SUMMARY = (
+    "loads[0] AS first_load",
+    "load_date AS last_load",
+    "size(loads) AS load_count",
+    f"{_UNSTAMPED('stamped.entName')} AS ent_name",
+    f"{_UNSTAMPED('stamped.corpStatusString')} AS corp_status_string",
+    f"{_UNSTAMPED('stamped.opScope')} AS op_scope",
+    "size(stamped) AS field_count",
+)
 
 # The fields of the business register that a profile keeps.
 REGISTRY_FIELDS = tuple(
@@ -120,14 +132,14 @@ def typed_masters(lines: DataFrame, columns: Iterable[str] = MASTER_COLUMNS) ->
     return master_texts(lines, columns).selectExpr("ent_id", *typed_columns(columns).values())
 
 
-def master_fields(lines: DataFrame, *also_by: str) -> DataFrame:
+def master_fields(lines: DataFrame) -> DataFrame:
     """The masters with every field ever crawled: a ``field_name`` and ``field_value`` per row."""
-    keys = ["ent_id", *also_by]
     # A plain explode would add a filter for empty maps, and with it clean every line twice more.
     values = lines.where(IS_MASTER).selectExpr(
-        *keys, *NEWEST, "explode_outer(fields) AS (field_name, field_value)"
+        "ent_id", *NEWEST, "explode_outer(fields) AS (field_name, field_value)"
     )
-    return aggregate(values, [*keys, "field_name"], field_value=last_present("field_value", NEWEST))
+    newest = last_present("field_value", NEWEST)
+    return aggregate(values, ["ent_id", "field_name"], field_value=newest)
 
 
 def typed_master_fields(fields: DataFrame, columns: Iterable[str] = MASTER_COLUMNS) -> DataFrame:
@@ -141,9 +153,37 @@ def typed_master_fields(fields: DataFrame, columns: Iterable[str] = MASTER_COLUM
 
 
 def masters_by_load(lines: DataFrame) -> DataFrame:
-    """For each company and load, the map of ``fields`` merged from that load's lines alone."""
-    fields = "map_from_entries(sort_array(collect_list(struct(field_name, field_value))))"
-    return aggregate(master_fields(lines, "load_date"), ["ent_id", "load_date"], fields=fields)
+    """For each company and load, its master merged from that load's lines alone.
+
+    The rows are those of ``latest_masters``, and can be merged further with it.
+    """
+    stamped = f"transform_values(fields, (name, text) -> concat({_STAMP}, text))"
+    masters = lines.where(IS_MASTER).selectExpr(
+        "ent_id", "load_date", f"explode_outer({stamped}) AS (name, text)"
+    )
+    newest = aggregate(masters, ["ent_id", "load_date", "name"], text="max(text)")
+    entries = "sort_array(collect_list(struct(name, text)))"
+    merged = aggregate(newest, ["ent_id", "load_date"], stamped=f"map_from_entries({entries})")
+    return merged.selectExpr("*", "array(load_date) AS loads")
+
+
+def latest_masters(masters: DataFrame, *also_by: str) -> DataFrame:
+    """Of each company's masters, that of its last ``load_date``, with all the ``loads`` it had.
+
+    ``stamped`` holds each field with its stamp in front, so that parts of one load that arrived
+    separately merge as if they had come together. A company has one row per load and part here.
+    """
+    gathered = aggregate(
+        masters,
+        ["ent_id", *also_by],
+        load_date="max(load_date)",
+        parts="collect_list(struct(load_date, stamped))",
+        loads="sort_array(array_distinct(flatten(collect_list(loads))))",
+    )
+    latest = "filter(parts, part -> part.load_date = load_date).stamped"
+    newest = "(merged, part) -> map_zip_with(merged, part, (name, a, b) -> greatest(a, b))"
+    merged = f"aggregate({latest}, CAST(map() AS MAP<STRING, STRING>), {newest})"
+    return gathered.selectExpr("ent_id", *also_by, "load_date", f"{merged} AS stamped", "loads")
 
 
 def overlay_masters(

@@ -227,6 +227,14 @@ def website(as_of: date) -> list[Metric]:
     ]
 
 
+def outreach() -> list[Metric]:
+    """Whether the company has an official microblog, and whether it advertises."""
+    return [
+        Source("ent_new_media").flag("no_weibo_org", "fields.type = '2'"),
+        Source("ent_promotion").flag("no_prmt"),
+    ]
+
+
 def website_products() -> Metric:
     """The first two keywords of the newest website that has usable ones."""
     site = Source("ent_website")
@@ -253,6 +261,7 @@ def profile_metrics(as_of: date) -> dict[str, Metric]:
         *intellectual_property(as_of),
         *recruiting(as_of),
         *website(as_of),
+        *outreach(),
     )
     return {metric.name: metric for metric in metrics}
 
@@ -294,7 +303,6 @@ def recount_metrics(as_of: date) -> dict[str, Metric]:
         Source("ent_apps").mean("app_score_avg", number("fields.appScore")),
         promotion.count("prmt_key_count"),
         promotion.count("prmt_links_count"),
-        promotion.flag("no_prmt"),
         *recruiting_by_title(as_of),
     )
     return profile_metrics(as_of) | {metric.name: metric for metric in own_rules}

@@ -25,8 +25,8 @@ class Metric:
     ``aggregate`` runs over all the records of a company, reading ``fields.name``. If ``item`` is
     set, it runs instead over that expression's distinct values, as ``item`` and ``repeats``.
     ``default`` is the value of a flag that is not raised. Flags and counts keep their condition
-    in ``when``, so that they can also be maintained document by document. ``keeps_text`` marks an
-    aggregate whose running value is more than a number.
+    in ``when``, and totals what a record adds in ``amount``, so that they can also be maintained
+    document by document. ``keeps_text`` marks an aggregate whose running value is not a number.
     """
 
     name: str
@@ -36,6 +36,7 @@ class Metric:
     when: str = "true"
     item: str | None = None
     keeps_text: bool = False
+    amount: str = "1"
 
     @property
     def is_flag(self) -> bool:
@@ -70,7 +71,7 @@ class Source:
         return Metric(name, self.collection, f"sum({self.own(f'IF({when}, 1, 0)')})", when=when)
 
     def total(self, name: str, value: str) -> Metric:
-        return self.metric(name, f"sum({self.own(value)})")
+        return Metric(name, self.collection, f"sum({self.own(value)})", amount=value)
 
     def mean(self, name: str, value: str) -> Metric:
         return self.metric(name, f"avg({self.own(value)})")

@@ -19,8 +19,6 @@ UNSOURCED_FLAGS = (
     "no_linkedin",
     "no_fiscal_agent",
     "no_trade_credit",
-    "no_weibo_org",
-    "no_prmt",
     "no_mortgage",
     "no_ipr_pledge",
     "no_judicial_aid",

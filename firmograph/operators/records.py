@@ -18,18 +18,6 @@ from firmograph.operators.joins import join_hot_key
 MASTER_COLLECTION = "ent"
 IS_MASTER = f"collection = {literal(MASTER_COLLECTION)}"
 
-# The crawled collections that describe a company. A feed may hold others too.
-CHILD_COLLECTIONS = tuple(
-    """
-    ent_a_taxpayer ent_abnormal_opt ent_alterinfo ent_annual_report ent_apps ent_bids ent_brand
-    ent_cert ent_contacts ent_copyrights ent_court_notice ent_court_operator ent_court_paper
-    ent_dishonesty_operator ent_domain ent_ecommerce ent_equity_pledged ent_funding_event ent_goods
-    ent_growingup ent_invest_company ent_keyperson ent_lawsuit ent_licence ent_listed ent_maimai
-    ent_new_media ent_news ent_patent ent_promotion ent_punishment ent_recruit ent_shareholder
-    ent_software ent_top500 ent_trademark ent_website ent_zhaodao
-    """.split()
-)
-
 FIELD_LIST_TYPE = "array<struct<name:string,value:string>>"
 
 

@@ -53,6 +53,10 @@ NATURAL_KEYS = {
     "ent_trademark": NaturalKey(("tmId",)),
 }
 
+# What identifies a stored child document, and what reports show of it.
+CHILD_KEYS = ("collection", "ent_id", "natural_key")
+CHILD_SUMMARY = ("load_date", "record_time", "doc_id")
+
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert the rows of the batch, replacing stored rows with the same keys as a whole."""
@@ -156,8 +160,7 @@ def keyed_children(lines: DataFrame) -> DataFrame:
 
 def latest_children(children: DataFrame, *also_by: str) -> DataFrame:
     """Of ``keyed_children`` with equal keys, the one of the latest load, then the newest."""
-    keys = ["collection", "ent_id", "natural_key", *also_by]
-    return keep_last(children, keys, ["load_date", "record_time", "doc_id", "record_id"])
+    return keep_last(children, [*CHILD_KEYS, *also_by], [*CHILD_SUMMARY, "record_id"])
 
 
 def _changes(

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from firmograph.operators import deltas, upserts
-from firmograph.operators.joins import not_yet_in
 from firmograph.operators.masters import typed_masters
 from firmograph.operators.metric_catalog import profile_metrics
 from firmograph.operators.metrics import Metric, company_metrics
 from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
+from firmograph.operators.records import of_collections
 from firmograph.plans.ingest import ingest
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
@@ -51,7 +51,7 @@ def increment_job(
     """Insert the batch's unknown companies into the index, and renew the registry of known ones."""
 
     def change(index: DataFrame) -> DataFrame:
-        lines = ingest(feed, store.root / "quarantine", child_fields=PROFILE_CHILD_FIELDS)
+        lines = ingest(feed, store.root / "quarantine", None, PROFILE_CHILD_FIELDS, not batch.files)
         columns = upserts.indexed_profile_columns(index)
         profiles = materialize(company_profiles(lines, tree, rules, as_of, columns), "profiles")
         return upserts.upsert_index(index, profiles)
@@ -152,21 +152,26 @@ def child_increment_job(
     The store keeps a ledger of which document has affected which column, and commits it together
     with the index. So a document counts once, in whichever batch and version it first qualifies.
     If ``cert_type`` is among the columns, it is extended too. Call ``remember_base_documents``
-    before the first batch.
+    before the first batch. That one stores the whole index; later ones read and write only the
+    rows of the companies that they change.
     """
     if store.has_applied(batch):
         return store.read(INDEX)
     columns = list(columns)
     metrics = maintained_metrics(columns)
     effects = materialize(deltas.document_effects(lines, metrics), "effects")
-    fresh = not_yet_in(effects, store.read("base_documents"), deltas.DOCUMENT)
+    known = store.lookup("base_documents", effects, deltas.DOCUMENT)
+    fresh = effects.join(known, list(deltas.DOCUMENT), "left_anti")
     if store.has("effects"):
-        fresh = not_yet_in(fresh, store.read("effects"), effects.columns)
+        fresh = deltas.effects_beyond(fresh, store.lookup("effects", effects, deltas.DOCUMENT))
     ledger = store.write("effects", fresh)
 
-    index = deltas.apply_effects(store.read(INDEX, initial).drop(*_REMARKS), ledger.read(), metrics)
+    touched = ledger.read().select("ent_id")
     if "cert_type" in columns:
-        index = deltas.extend_cert_types(index, lines)
-    store.commit(batch, replace=[store.write(INDEX, index)], append=[ledger])
-    store.fold("effects")
+        touched = touched.union(of_collections(lines, ["ent_cert"]).select("ent_id"))
+    rows = store.lookup(INDEX, touched) if store.has(INDEX) else store.read(INDEX, initial)
+    rows = deltas.apply_effects(rows, ledger.read(), metrics)
+    if "cert_type" in columns:
+        rows = deltas.extend_cert_types(rows, lines)
+    store.add(batch, ledger, store.write(INDEX, rows.drop(*_REMARKS), keys=["ent_id"]))
     return store.read(INDEX)

@@ -1,6 +1,6 @@
 """The first step of a job: parse the feed once, set rejected lines aside, keep the clean ones."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +16,58 @@ from firmograph.operators.parsing import (
 )
 from firmograph.operators.records import IS_MASTER, distinct_records
 from firmograph.sources.folders import Folder, Publication
-from firmograph.sources.scratch import materialize
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
 
+_NO_FILE = "string(NULL) AS file"
 
-def write_quarantine(rejected: DataFrame, folder: Folder) -> DataFrame:
-    """Write rejected lines by load date, replacing those dates only; return the whole folder."""
-    spark = rejected.sparkSession
-    publication = Publication(spark, folder)
-    write_files(rejected, publication.draft, partition_by=["load_date"])
+
+def _wanted(feed: DataFrame, collections: Iterable[str] | None) -> DataFrame:
+    """Add ``is_wanted``: false for a line that is tagged as another than the given collections."""
+    if collections is None:
+        return feed.selectExpr("*", "true AS is_wanted")
+    wanted = f"{one_of('collection', sorted(collections))} OR NOT ({IS_TAGGED})"
+    return feed.selectExpr("*", f"exists(array({TAG}), collection -> {wanted}) AS is_wanted")
+
+
+def write_quarantine(
+    rejected: DataFrame,
+    read: DataFrame,
+    folder: Folder,
+    collections: Iterable[str] | None = None,
+    whole_folders: bool = True,
+) -> DataFrame:
+    """Write rejected lines by load date, and return the whole folder.
+
+    They replace the earlier rejects of just what was ``read``: its ``whole_folders`` or else its
+    files, and there only the lines of the ``collections``. So jobs can share a quarantine, and a
+    rerun that rejects nothing clears its own rejects.
+    """
+    publication = Publication(rejected.sparkSession, folder)
+    unit = ["load_date", "folder" if whole_folders else "file"]
+    with_file = rejected if "file" in rejected.columns else rejected.selectExpr("*", _NO_FILE)
+    reader, stale = rejected.sparkSession.read.schema(with_file.schema), []
+    if held := {child.name for child in publication.root.children()}:
+        units = materialize(read.select(unit).distinct(), "read")
+        days = [day for (day,) in units.select("load_date").distinct().collect()]
+        if stale := [day for day in days if f"load_date={day}" in held]:
+            earlier = _wanted(reader.parquet(str(folder)), collections)
+            earlier = earlier.where(one_of("load_date", stale))
+            judged = units.selectExpr("*", "true AS is_wanted")
+            others = earlier.join(judged, judged.columns, "left_anti").drop("is_wanted")
+            with_file = with_file.unionByName(others)
+    write_files(with_file, publication.draft, partition_by=["load_date"])
+    cleared = {f"load_date={day}" for day in stale} - {f.name for f in publication.draft.children()}
     publication.publish_each()
-    return spark.read.schema(rejected.schema).parquet(str(folder)).select(rejected.columns)
+    for name in cleared:
+        publication.withdraw(name)
+    return reader.parquet(str(folder)).select(rejected.columns)
 
 
+@scratch_scope()
 def quarantine_job(feed: DataFrame, output: Folder) -> DataFrame:
     """Validate a feed and write its rejected lines to ``output/quarantine``."""
-    return write_quarantine(rejected_lines(screen_lines(feed)), f"{output}/quarantine")
+    return write_quarantine(rejected_lines(screen_lines(feed)), feed, f"{output}/quarantine")
 
 
 def lines_to_stage(feed: DataFrame, child_fields: Iterable[str] | None = None) -> DataFrame:
@@ -47,7 +83,8 @@ def lines_to_stage(feed: DataFrame, child_fields: Iterable[str] | None = None) -
     return screen_lines(feed).selectExpr(
         *(fields if name == "fields" else name for name in CLEAN_COLUMNS),
         "reason",
-        "IF(reason IS NULL, NULL, folder) AS folder",
+        "folder",
+        "file" if "file" in feed.columns else _NO_FILE,
         "IF(reason IS NULL, NULL, raw_line) AS raw_line",
         f"CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN {IS_MASTER} THEN 'master' "
         "ELSE 'child' END AS kind",
@@ -59,32 +96,42 @@ def staged_clean_lines(staged: DataFrame) -> DataFrame:
     return accepted_lines(staged.where("kind != 'rejected'"))
 
 
-def quarantine_staged(staged: DataFrame, folder: Folder) -> None:
+def quarantine_staged(
+    staged: DataFrame,
+    folder: Folder,
+    collections: Iterable[str] | None = None,
+    whole_folders: bool = True,
+) -> None:
     """Write the rejected ones among stored ``lines_to_stage`` to a quarantine folder."""
-    write_quarantine(rejected_lines(staged.where("kind = 'rejected'")), folder)
+    rejected = rejected_lines(staged.where("kind = 'rejected'"))
+    write_quarantine(rejected, staged, folder, collections, whole_folders)
 
 
 def ingest(
     feed: DataFrame,
     quarantine: Folder,
-    collections: Iterable[str] | None = None,
+    collections: Collection[str] | None = None,
     child_fields: Iterable[str] | None = None,
+    whole_folders: bool = True,
 ) -> DataFrame:
     """Quarantine the rejected lines and return the clean ones from a scratch table.
 
     With ``collections``, lines tagged as any other are skipped unparsed. A job that reads few
-    fields of child lines should name them as ``child_fields``, to keep the table small.
+    fields of child lines should name them as ``child_fields``, to keep the table small. A feed of
+    single files is not one of ``whole_folders``, and leaves the rejects of other files alone.
     """
     if collections is not None:
-        tagged = feed.selectExpr("*", f"{TAG} AS collection")
-        wanted = f"{one_of('collection', sorted(collections))} OR NOT ({IS_TAGGED})"
-        feed = tagged.where(wanted).drop("collection")
+        feed = _wanted(feed, collections).where("is_wanted").drop("is_wanted")
     staged = materialize(lines_to_stage(feed, child_fields), "lines", partition_by=["kind"])
-    quarantine_staged(staged, quarantine)
+    quarantine_staged(staged, quarantine, collections, whole_folders)
     return staged_clean_lines(staged)
 
 
 def records_job(lines: DataFrame, output: Folder) -> DataFrame:
-    """Write the distinct records to ``output/records``, one folder per collection."""
+    """Write the distinct records to ``output/records``, one folder per collection.
+
+    They are written by the tasks that found them distinct, so their fields are shuffled once.
+    """
     records = distinct_records(lines).selectExpr("*", f"{folder_name('collection')} AS folder")
-    return publish_table(records, output, "records", partition_by=["folder"]).drop("folder")
+    written = publish_table(records, output, "records", partition_by=["folder"], rebalance=False)
+    return written.drop("folder")

@@ -1,129 +1,154 @@
 """Jobs that keep stored tables up to date load by load.
 
-Each takes clean lines of any loads and applies those that its store has not applied yet. All
-pending loads are worked out in one pass, and then committed one by one, oldest first; after a stop
-a job resumes with the first unfinished load.
-
-Applying a load writes only that load's rows, so its cost does not grow with the store. Where rows
-supersede each other ``current_rows`` picks the latest, and from time to time the newer parts of
-the table are folded into one.
+Each takes clean lines of any loads. What a line contributes is merged with the stored row of its
+key in a way that depends neither on order nor on repeats. So lines may come late, collection by
+collection or twice, and the store ends up as if all had come at once.
+
+All loads are worked out in one pass, and then committed one by one, oldest first, each together
+with its share of the feed ``files`` that the lines were read from. After a stop, the files that
+the store's ledger lacks begin with the first unfinished load. Only the stored rows of the touched
+companies are read, and only the rows of the touched keys are written.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from firmograph.functions.sql import one_of
 from firmograph.operators import deltas, upserts
-from firmograph.operators.grouping import aggregate, keep_last
-from firmograph.operators.joins import not_yet_in
+from firmograph.operators.grouping import aggregate
 from firmograph.operators.masters import (
     MASTER_COLUMNS,
     OVERLAY_FIELDS,
+    latest_masters,
     master_fields,
     masters_by_load,
     overlay_masters,
     typed_master_fields,
 )
 from firmograph.operators.metrics import Metric, with_metrics
-from firmograph.operators.records import IS_MASTER, distinct_records, owned_by
+from firmograph.operators.records import IS_MASTER, distinct_records
+from firmograph.sources.feed_files import load_date_of
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Part, Store
 
 
-def pending(rows: DataFrame, store: Store) -> DataFrame:
-    """The rows of the loads that the store has not applied yet."""
-    return rows.where(f"NOT {one_of('load_date', store.applied_loads())}")
-
-
-def _commit_in_order(store: Store, *tables: dict[date, Part]) -> None:
-    """Commit load after load. Each builds on those before it, so none may come out of turn."""
-    applied = store.applied_loads()
-    for load_date in tables[0]:
-        if applied and load_date < applied[-1]:
-            raise ValueError(f"the load of {load_date} comes too late: {applied[-1]} is applied")
-        store.commit(Batch.of_loads(load_date), append=[parts[load_date] for parts in tables])
+class MergedTable(NamedTuple):
+    """A stored table, and how to ``merge`` rows with equal ``keys`` and equal further columns."""
 
+    name: str
+    keys: Sequence[str]
+    merge: Callable[..., DataFrame]
+    partition_by: Sequence[str] = ()
 
-def _latest_masters(masters: DataFrame) -> DataFrame:
-    return aggregate(
-        masters,
-        ["ent_id"],
-        load_date="max(load_date)",
-        fields="max_by(fields, load_date)",
-        first_load="min(first_load)",
-        load_count="int(sum(load_count))",
-    )
 
+MASTERS = MergedTable("masters", ["ent_id"], latest_masters)
+CHILDREN = MergedTable("children", upserts.CHILD_KEYS, upserts.latest_children, ["collection"])
+DOCUMENTS = MergedTable("search_documents", deltas.DOCUMENT, deltas.merge_patches, ["collection"])
+APP_FIGURES, FUNDING_STAGES = "app_figures", "funding_stages"
 
-# How the stored rows of a table supersede each other.
-_MERGES = {
-    "masters": _latest_masters,
-    "children": upserts.latest_children,
-    "search_documents": deltas.merge_patches,
-}
 
-
-def current_rows(store: Store, table: str) -> DataFrame:
-    """A stored table without its superseded rows."""
-    rows = store.read(table)
-    return _MERGES[table](rows) if table in _MERGES else rows
+def _commit_in_order(
+    store: Store, job: str, files: Sequence[str], **tables: dict[date, Part]
+) -> None:
+    """Commit load after load, each with its parts and its files."""
+    for day in sorted(set(map(load_date_of, files)).union(*tables.values())):
+        delivered = Batch.of_files((file for file in files if load_date_of(file) == day), job)
+        parts = [by_load[day] for by_load in tables.values() if day in by_load]
+        store.commit(Batch.of_loads(day), delivered, append=parts)
+    for table in tables:
+        store.fold(table)
+
+
+def _states_by_load(table: MergedTable, changes: DataFrame, store: Store) -> DataFrame:
+    """Each key's row after every ``load`` that touches it; the window spans the loads of a key."""
+    if store.has(table.name):
+        changes = materialize(changes, "changes")
+    rows = changes.selectExpr("*", "load_date AS since")
+    if store.has(table.name):
+        rows = rows.unionByName(store.lookup(table.name, changes, table.keys), True)
+    loads = f"collect_set(since) OVER (PARTITION BY {', '.join(table.keys)}) AS days"
+    reached = "explode(filter(days, day -> since IS NULL OR day >= since)) AS load"
+    return table.merge(rows.selectExpr("*", loads).selectExpr(*changes.columns, reached), "load")
 
 
 def _upsert_loads(
-    store: Store, table: str, changes: DataFrame, partition_by: Sequence[str] = ()
+    table: MergedTable, states: DataFrame, store: Store, files: Sequence[str]
 ) -> DataFrame:
-    _commit_in_order(store, store.write_by_load(table, changes, partition_by))
-    store.fold(table, _MERGES[table], partition_by)
-    return current_rows(store, table) if store.has(table) else changes.limit(0)
+    parts = store.write_by_load(table.name, states, table.keys, table.partition_by)
+    _commit_in_order(store, table.name, files, **{table.name: parts})
+    return store.read(table.name, states.drop("load").limit(0))
 
 
-def upsert_masters_job(lines: DataFrame, store: Store) -> DataFrame:
+@scratch_scope()
+def upsert_masters_job(lines: DataFrame, store: Store, files: Sequence[str] = ()) -> DataFrame:
     """Keep the ``masters``: each load replaces the whole document of the companies it brings."""
-    changes = masters_by_load(pending(lines, store)).selectExpr(
-        "*", "load_date AS first_load", "1 AS load_count"
-    )
-    return _upsert_loads(store, "masters", changes)
+    states = _states_by_load(MASTERS, masters_by_load(lines), store)
+    return _upsert_loads(MASTERS, states, store, files)
 
 
-def upsert_children_job(lines: DataFrame, store: Store) -> DataFrame:
+@scratch_scope()
+def upsert_children_job(lines: DataFrame, store: Store, files: Sequence[str] = ()) -> DataFrame:
     """Keep the ``children``, a folder per collection: a recrawled fact replaces its old copy."""
-    changes = upserts.latest_children(upserts.keyed_children(pending(lines, store)), "load_date")
-    return _upsert_loads(store, "children", changes, ["collection"])
+    changes = upserts.latest_children(upserts.keyed_children(lines), "load_date")
+    if store.has(CHILDREN.name):
+        states = _states_by_load(CHILDREN, changes, store)
+    else:
+        # With nothing stored that could be later, each load's winners are the state after it.
+        states = changes.selectExpr("*", "load_date AS load")
+    return _upsert_loads(CHILDREN, states, store, files)
 
 
-def patch_documents_job(lines: DataFrame, index: DataFrame, store: Store) -> DataFrame:
+@scratch_scope()
+def patch_documents_job(
+    lines: DataFrame, index: DataFrame, store: Store, files: Sequence[str] = ()
+) -> DataFrame:
     """Keep the ``search_documents``, a folder per index: insert new ones and patch known ones."""
-    changes = deltas.document_patches(pending(lines, store), index)
-    patched = _upsert_loads(store, "search_documents", changes, ["collection"])
-    return deltas.patched_documents(patched)
+    states = _states_by_load(DOCUMENTS, deltas.document_patches(lines, index), store)
+    return deltas.patched_documents(_upsert_loads(DOCUMENTS, states, store, files))
+
+
+def _extend_history(
+    table: str,
+    facts: DataFrame,
+    history: Callable[[DataFrame], DataFrame],
+    store: Store,
+    files: Sequence[str],
+) -> DataFrame:
+    """Store the facts of some loads, and work their companies' history out again from there on.
+
+    A late fact changes the later rows of its company too; these are committed with its load.
+    """
+    kept, facts = f"{table}_facts", materialize(facts, "facts")
+    known = store.lookup(kept, facts).union(facts) if store.has(kept) else facts
+    loads = aggregate(facts, ["ent_id"], loads="collect_set(load_date)")
+    cause = "array_max(filter(loads, day -> day <= load_date)) AS load"
+    renewed = history(known).join(loads, "ent_id").selectExpr("* EXCEPT (loads)", cause)
+    parts = {
+        kept: store.write_by_load(kept, facts.selectExpr("*", "load_date AS load"), ()),
+        table: store.write_by_load(table, renewed.dropna(subset="load"), ["ent_id", "load_date"]),
+    }
+    _commit_in_order(store, table, files, **parts)
+    return store.read(table, renewed.drop("load").limit(0))
 
 
 @scratch_scope()
-def app_figures_job(lines: DataFrame, index: DataFrame, store: Store) -> DataFrame:
+def app_figures_job(
+    lines: DataFrame, index: DataFrame, store: Store, files: Sequence[str] = ()
+) -> DataFrame:
     """Keep the history of each indexed company's app count, mean rating and downloads."""
-    versions = materialize(deltas.app_versions(pending(lines, store), index), "apps")
-    earlier = owned_by(store.read("app_versions", versions.limit(0)), versions)
-    figures = pending(deltas.app_figures(earlier.unionByName(versions)), store)
-    _commit_in_order(
-        store,
-        store.write_by_load("app_versions", versions),
-        store.write_by_load("app_figures", figures),
-    )
-    store.fold("app_versions")
-    store.fold("app_figures")
-    return store.read("app_figures", figures.limit(0))
-
-
-def funding_stages_job(lines: DataFrame, index: DataFrame, store: Store) -> DataFrame:
+    versions = deltas.app_versions(lines, index)
+    return _extend_history(APP_FIGURES, versions, deltas.app_figures, store, files)
+
+
+@scratch_scope()
+def funding_stages_job(
+    lines: DataFrame, index: DataFrame, store: Store, files: Sequence[str] = ()
+) -> DataFrame:
     """Keep the history of each indexed company's funding stage."""
-    table = "funding_stages"
-    held = keep_last(store.read(table), ["ent_id"], ["load_date"]) if store.has(table) else None
-    stages = deltas.funding_stages(pending(lines, store), index, held)
-    _commit_in_order(store, store.write_by_load(table, stages))
-    store.fold(table)
-    return store.read(table, stages.limit(0))
+    events = deltas.funding_events(lines, index)
+    return _extend_history(FUNDING_STAGES, events, deltas.funding_stages, store, files)
 
 
 def write_unseen_records(lines: DataFrame, store: Store) -> tuple[Part, DataFrame]:
@@ -135,8 +160,8 @@ def write_unseen_records(lines: DataFrame, store: Store) -> tuple[Part, DataFram
     if not store.has("records"):
         part = store.write("records", records)
         return part, part.read()
-    records = materialize(records, "records")
-    unseen = not_yet_in(records, store.read("records"), ["collection", "record_id"])
+    records, keys = materialize(records, "records"), ["collection", "ent_id", "record_id"]
+    unseen = records.join(store.lookup("records", records, keys), keys, "left_anti")
     return store.write("records", unseen.selectExpr(*records.columns)), records
 
 
@@ -150,9 +175,9 @@ def merge_records_job(
     unseen, records = write_unseen_records(lines, store)
     masters = master_fields(records)
     if store.has("master_fields"):
-        masters = overlay_masters(store.read("master_fields"), masters, overlaid).drop("origin")
-    store.commit(batch, replace=[store.write("master_fields", masters)], append=[unseen])
-    store.fold("records")
+        held = store.lookup("master_fields", records.where(IS_MASTER))
+        masters = overlay_masters(held, masters, overlaid).drop("origin")
+    store.add(batch, unseen, store.write("master_fields", masters, keys=["ent_id"]))
 
 
 def recount_job(

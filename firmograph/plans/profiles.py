@@ -6,39 +6,50 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import quoted
-from firmograph.operators.documents import DOCUMENT_CHILD_FIELDS, index_documents
+from firmograph.operators.documents import DOCUMENT_CHILD_FIELDS, child_documents, profile_documents
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.metric_catalog import time_bound_metrics
 from firmograph.operators.metrics import with_metrics
 from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
-from firmograph.operators.records import company_ids, owned_by
-from firmograph.operators.upserts import upsert
+from firmograph.operators.records import company_ids
 from firmograph.plans.ingest import ingest, lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.transfers import tag_exports_job
-from firmograph.sources.feed_files import read_feed
-from firmograph.sources.folders import Folder, Publication
-from firmograph.sources.scratch import scratch_scope
+from firmograph.sources.feed_files import feed_files, read_feed_files
+from firmograph.sources.folders import Folder
+from firmograph.sources.index_files import IndexFiles, write_indexes
+from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Part, Store
-from firmograph.sources.writers import write_files
 
+_PROFILES = "profiles"
 
-def _store_lines(feed: DataFrame, store: Store) -> Part:
+# The ledger of the feed files in the stored lines. As a table, a new build starts it afresh.
+_FILES = "profiled_files"
+
+
+def _store_lines(feed: DataFrame, store: Store, whole_folders: bool) -> Part:
     """Keep the parsed lines with the profiles, so that no refresh has to parse them again."""
     staged = lines_to_stage(feed, PROFILE_CHILD_FIELDS)
     part = store.write("lines", staged, partition_by=["kind"], rebalance=False)
-    quarantine_staged(part.read(), store.root / "quarantine")
+    quarantine_staged(part.read(), store.root / "quarantine", whole_folders=whole_folders)
     return part
 
 
+def _store_files(lines: Part, store: Store) -> Part:
+    return store.write(_FILES, lines.read().select("file").dropna().distinct())
+
+
 @scratch_scope()
 def profile_job(
     feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, store: Store
 ) -> DataFrame:
     """Build the profile of every company from the whole feed, as the store's ``profiles``."""
-    lines = _store_lines(feed, store)
+    lines = _store_lines(feed, store, whole_folders=True)
     profiles = company_profiles(staged_clean_lines(lines.read()), tree, rules, as_of)
-    store.commit(replace=[lines, store.write("profiles", profiles)])
-    return store.read("profiles")
+    parts = [lines, store.write(_PROFILES, profiles)]
+    if "file" in feed.columns or store.has(_FILES):
+        parts.append(_store_files(lines, store))
+    store.commit(replace=parts)
+    return store.read(_PROFILES)
 
 
 @scratch_scope()
@@ -53,29 +64,33 @@ def daily_refresh_job(
 ) -> DataFrame:
     """Tag new exports into the feed and rebuild the stored profiles of the companies they touch.
 
-    The store must come from ``profile_job``. Days that it has taken in already are not added again.
+    The store must come from ``profile_job``. Each feed file is taken in once, whenever it arrives.
+    Only the stored lines of the touched companies are read, and only their profiles are written.
     Returns the profiles that the last refresh rebuilt, each with its ``new_lines`` and with whether
     the company ``is_new``.
     """
-    earlier = staged_clean_lines(store.read("lines"))
-    tagged_days = tag_exports_job(exports, feed_root, load_dates=load_dates)
-    days = [day for day in tagged_days if not store.has_applied(Batch.of_loads(day))]
-    if not days and store.has("refreshed"):
+    tag_exports_job(exports, feed_root, load_dates=load_dates, replace_folders=False)
+    taken = {row.file for row in store.read(_FILES).collect()} if store.has(_FILES) else set()
+    files = sorted(set(feed_files(store.spark, feed_root, load_dates=load_dates)) - taken)
+    if not files and store.has("refreshed"):
         return store.read("refreshed")
 
-    new_part = _store_lines(read_feed(store.spark, feed_root, load_dates=days), store)
-    added = staged_clean_lines(new_part.read())
-    touched = aggregate(added, ["ent_id"], new_lines="count(*)")
-    profiles = company_profiles(owned_by(earlier, touched).unionByName(added), tree, rules, as_of)
-    known = company_ids(earlier).selectExpr("ent_id", "true AS was_known")
+    lines = _store_lines(read_feed_files(store.spark, feed_root, files), store, whole_folders=False)
+    added = staged_clean_lines(lines.read())
+    touched = materialize(aggregate(added, ["ent_id"], new_lines="count(*)"), "touched")
+    earlier = materialize(store.lookup("lines", touched), "history", partition_by=["kind"])
+    profiles = company_profiles(staged_clean_lines(earlier).union(added), tree, rules, as_of)
+    known = store.lookup(_PROFILES, touched).selectExpr("ent_id", "true AS was_known")
     report = profiles.join(touched, "ent_id").join(known, "ent_id", "left")
     refreshed = store.write(
         "refreshed", report.selectExpr("* EXCEPT (was_known)", "was_known IS NULL AS is_new")
     )
 
-    rebuilt = refreshed.read().drop("new_lines", "is_new")
-    current = store.write("profiles", upsert(store.read("profiles"), rebuilt, ["ent_id"]))
-    store.commit(*map(Batch.of_loads, days), replace=[current, refreshed], append=[new_part])
+    rebuilt = store.write(_PROFILES, refreshed.read().drop("new_lines", "is_new"), keys=["ent_id"])
+    grown = [lines, _store_files(lines, store), rebuilt]
+    store.commit(replace=[refreshed], append=grown)
+    for part in grown:
+        store.fold(part.table)
     return store.read("refreshed")
 
 
@@ -85,11 +100,11 @@ def roll_forward_job(store: Store, as_of: date) -> DataFrame:
     Only the metrics that depend on the day are computed again. A daily refresh rebuilds just the
     companies with new lines, so this keeps the others from ageing.
     """
-    profiles, metrics = store.read("profiles"), time_bound_metrics(as_of)
+    profiles, metrics = store.read(_PROFILES), time_bound_metrics(as_of)
     others = profiles.drop(*(metric.name for metric in metrics))
     current = with_metrics(others, staged_clean_lines(store.read("lines")), metrics)
-    store.replace("profiles", current.selectExpr(*map(quoted, profiles.columns)))
-    return store.read("profiles")
+    store.replace(_PROFILES, current.selectExpr(*map(quoted, profiles.columns)))
+    return store.read(_PROFILES)
 
 
 @scratch_scope()
@@ -98,15 +113,11 @@ def search_index_job(
 ) -> DataFrame:
     """Write all search documents as JSON lines to ``output/indexes``, one folder per index.
 
-    Returns the ``index_name`` and the JSON ``document`` of each.
+    Returns what ``IndexFiles.read`` finds there.
     """
-    spark = feed.sparkSession
     needed = PROFILE_CHILD_FIELDS | DOCUMENT_CHILD_FIELDS
     lines = ingest(feed, f"{output}/quarantine", child_fields=needed)
-    documents = index_documents(company_profiles(lines, tree, rules, as_of), lines, rules)
-    publication = Publication(spark, output)
-    write_files(documents, publication.draft, "text", partition_by=["index_name"])
-    return spark.read.text(publication.publish("indexes").path).selectExpr(
-        "regexp_extract(_metadata.file_path, 'index_name=([^/]+)/[^/]+$', 1) AS index_name",
-        "value AS document",
-    )
+    companies = profile_documents(company_profiles(lines, tree, rules, as_of))
+    children = child_documents(lines, rules, company_ids(lines)).select(companies.columns)
+    write_indexes(children.union(companies), output)
+    return IndexFiles(feed.sparkSession, output).read()

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmograph.functions.dates import EXPORT_OFFSET_SECONDS
-from firmograph.functions.sql import literal, quoted
+from firmograph.functions.sql import literal, one_of, quoted
 from firmograph.operators import exports as operators
-from firmograph.sources.feed_files import write_feed
+from firmograph.sources.feed_files import load_date_of, tagged_origins, with_origin, write_feed
 from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.tables import read_source
 from firmograph.sources.writers import publish_table, write_files
@@ -67,20 +67,54 @@ def export_delta_job(
     return _export(changed, output, collection, _day_ending_at(end), fields)
 
 
+def tag_new_exports(
+    exports: DataFrame,
+    feed_root: Folder,
+    collections: Sequence[str] | None = None,
+    load_dates: Sequence[date] | None = None,
+    replace_folders: bool = False,
+) -> list[date]:
+    """Tag the export files that the feed does not hold yet; return the dates that were written.
+
+    A file that has changed replaces its earlier version. With ``replace_folders``, a folder that
+    gains a file also loses whatever does not stem from the exports as they are now.
+    """
+    spark = exports.sparkSession
+    tagged = operators.tag_lines(with_origin(exports))
+    chosen = operators.chosen_exports(tagged, collections, load_dates)
+    held = tagged_origins(spark, feed_root, collections or None, load_dates or None)
+    unseen = chosen.where(f"NOT {one_of('origin', sorted(set().union(*held.values())))}")
+    publication = Publication(spark, feed_root)
+    written = write_feed(unseen, publication)
+
+    added_to = sorted(written.keys() & held.keys())
+    present = None
+    if replace_folders and added_to:
+        theirs = one_of("concat_ws('/', 'transform', collection, string(load_date))", added_to)
+        present = {row.origin for row in chosen.where(theirs).select("origin").distinct().collect()}
+    for folder in added_to:
+        renewed = {origin.partition("-")[0] for origin in written[folder]}
+        for origin in held[folder]:
+            if origin.partition("-")[0] in renewed or (present and origin not in present):
+                publication.withdraw(f"{folder}/{origin}")
+    return sorted(set(map(load_date_of, written)))
+
+
 def tag_exports_job(
     exports: DataFrame,
     feed_root: Folder,
     collections: Sequence[str] | None = None,
     load_dates: Sequence[date] | None = None,
+    replace_folders: bool = True,
 ) -> list[date]:
-    """Tag export lines and write them to ``feed_root/transform/<collection>/<date>``.
+    """Bring ``feed_root/transform/<collection>/<date>`` up to date with the export lines.
 
     Files whose path names no collection and date are listed in ``feed_root/skipped_files``.
     Returns the dates that were written.
     """
-    tagged = operators.tag_lines(exports)
-    written = write_feed(operators.chosen_exports(tagged, collections, load_dates), feed_root)
-    publish_table(operators.skipped_files(tagged), feed_root, "skipped_files", "json")
+    written = tag_new_exports(exports, feed_root, collections, load_dates, replace_folders)
+    skipped = operators.skipped_files(operators.tag_lines(exports))
+    publish_table(skipped, feed_root, "skipped_files", "json")
     log.info(
         "tagged %d days; skipped files are listed in %s/skipped_files", len(written), feed_root
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.functions.sql import literal
-from firmograph.operators.masters import master_fields, overlay_masters
+from firmograph.operators.masters import MASTER_SUMMARY, master_fields, overlay_masters
 from firmograph.operators.metric_catalog import recount_metrics, time_bound_metrics
 from firmograph.operators.metrics import company_metrics
 from firmograph.operators.profiles import PROFILE_COLUMNS
@@ -133,13 +133,8 @@ def upsert_websites(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_masters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master store after every load has replaced the documents of its companies."""
     store = inputs.new_store(spark, "masters")
-    return load_updates.upsert_masters_job(inputs.lines(spark, sf_dir), store).selectExpr(
-        "ent_id", "first_load", "load_date AS last_load", "load_count",
-        "fields.entName AS ent_name",
-        "fields.corpStatusString AS corp_status_string",
-        "fields.opScope AS op_scope",
-        "size(fields) AS field_count",
-    )
+    masters = load_updates.upsert_masters_job(inputs.lines(spark, sf_dir), store)
+    return masters.selectExpr("ent_id", *MASTER_SUMMARY)
 
 
 def upsert_children(spark: SparkSession, sf_dir: str) -> DataFrame:

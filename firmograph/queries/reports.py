@@ -6,7 +6,6 @@ from firmograph.operators import company_reports
 from firmograph.operators.holdings import corporate_groups
 from firmograph.operators.masters import typed_masters
 from firmograph.operators.profiles import company_profiles
-from firmograph.operators.records import CHILD_COLLECTIONS
 from firmograph.plans import handovers
 from firmograph.queries import inputs
 from firmograph.sources.scratch import scratch_folder
@@ -20,8 +19,7 @@ def count_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def collection_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The completeness report as a flat sheet, with a count and a time column per collection."""
-    report = company_reports.count_report(inputs.lines(spark, sf_dir))
-    return company_reports.count_matrix(report, CHILD_COLLECTIONS)
+    return company_reports.count_matrix(company_reports.count_report(inputs.lines(spark, sf_dir)))
 
 
 def orphan_records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,35 @@
 """Search documents, the indexes that hold them, and searches on the company index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from firmograph.functions.dates import lenient_date
 from firmograph.operators import documents
 from firmograph.operators.grouping import aggregate
+from firmograph.operators.live_documents import child_fields, indexed_profiles
+from firmograph.operators.records import MASTER_COLLECTION, loaded_after, loaded_until
 from firmograph.operators.search import search
-from firmograph.plans import profiles
+from firmograph.plans import live_indexes, profiles
 from firmograph.queries import inputs
+from firmograph.queries.inputs import AS_OF, BASE_LOAD, INCREMENT
+from firmograph.sources.index_files import IndexFiles
 from firmograph.sources.scratch import scratch_folder
+from firmograph.sources.tables import INDEX_COUNTERS, INDEX_FLAGS
+
+_SHOWN_OF_A_COMPANY = ", ".join(
+    [
+        "ent_name string, unisc_id string, reg_no string, legal_name string, ent_type_cn string",
+        "corp_status string, est_date date, appr_date date, reg_caption decimal(18,2)",
+        "reg_cap_cur_cn string, employees_min int, employees_max int, reg_prov string",
+        "reg_city string, dom string, op_scope string, location array<double>",
+        "created_at timestamp, updated_at timestamp, op_from string, category string",
+        "checked_at timestamp, industry_category string, agent_type string, products string",
+        "system_tags string",
+        *(f"{name} bigint" for name in INDEX_COUNTERS),
+        "cert_type string",
+        *(f"{name} int" for name in INDEX_FLAGS),
+    ]
+)
 
 
 def search_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -16,20 +38,45 @@ def search_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         inputs.feed(spark, sf_dir),
         inputs.tree(spark, sf_dir),
         inputs.rules(spark, sf_dir),
-        inputs.AS_OF,
+        AS_OF,
         scratch_folder(spark, "indexes"),
     )
-    ids = written.selectExpr(
-        "index_name", "json_tuple(document, 'entId', 'docId') (ent_id, doc_id)"
-    )
     return aggregate(
-        ids,
+        written,
         ["index_name", "ent_id"],
         document_count="count(*)",
         source_count="count(DISTINCT IF(index_name = 'ent', ent_id, doc_id))",
     )
 
 
+def _base_indexes(spark: SparkSession, folder: str) -> tuple[IndexFiles, DataFrame, DataFrame]:
+    """The indexes of the base load, with the raw lines of the later loads and of that one."""
+    feed, output = inputs.feed(spark, folder), scratch_folder(spark, "indexes")
+    base, tree = loaded_until(feed, BASE_LOAD), inputs.tree(spark, folder)
+    profiles.search_index_job(base, tree, inputs.rules(spark, folder), AS_OF, output)
+    return IndexFiles(spark, output), loaded_after(feed, BASE_LOAD), base
+
+
+def live_company_index_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The company index of the base load after the later loads, and what they did to each row."""
+    indexes, *feeds = _base_indexes(spark, sf_dir)
+    dictionaries = inputs.tree(spark, sf_dir), inputs.rules(spark, sf_dir)
+    live_indexes.live_company_index_job(*feeds, *dictionaries, AS_OF, indexes, INCREMENT)
+    written = live_indexes.documents_with_actions(indexes, [MASTER_COLLECTION])
+    shown = StructType.fromDDL(_SHOWN_OF_A_COMPANY)
+    columns = (f"{lenient_date(n)} AS {n}" if n == "op_from" else n for n in shown.names)
+    return indexed_profiles(written, shown, "ent_id", "action").selectExpr(
+        "ent_id", "action", *columns
+    )
+
+
+def live_child_indexes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The child indexes of the base load after the later loads, and what these did to each row."""
+    indexes, *feeds = _base_indexes(spark, sf_dir)
+    live_indexes.live_child_indexes_job(*feeds, inputs.rules(spark, sf_dir), indexes, INCREMENT)
+    return child_fields(live_indexes.documents_with_actions(indexes, list(documents.CHILD_MEMBERS)))
+
+
 def docs_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of tax, irregularity, certificate, funding, licence and court records."""
     return documents.text_documents(inputs.lines(spark, sf_dir), documents.REGISTRY_DOCUMENTS)

@@ -1,9 +1,16 @@
-"""The text files of the feed, ``transform/<collection>/<date>/``, and of the raw exports."""
+"""The text files of the feed, ``transform/<collection>/<date>/``, and of the raw exports.
 
+A feed file is named by its path below the feed's root. It must not change once it is there; more
+lines for the same collection and date come as further files.
+"""
+
+import re
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmograph.functions.sql import literal
 from firmograph.sources.folders import Folder, Location, Publication
@@ -14,40 +21,80 @@ from firmograph.sources.writers import write_files
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_FEED_FOLDER = literal(r".*/(transform/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2}))(?:/|\z)")
+_FEED_FOLDER = literal(r".*/(transform/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2}))(/.*|\z)")
 _FEED_COLUMNS = (
     f"regexp_extract(_metadata.file_path, {_FEED_FOLDER}, 1) AS folder",
     f"try_cast(regexp_extract(_metadata.file_path, {_FEED_FOLDER}, 2) AS DATE) AS load_date",
     "value AS raw_line",
+    f"url_decode(replace(regexp_replace(_metadata.file_path, {_FEED_FOLDER}, '$1$3'), '+', '%2B'))"
+    " AS file",
 )
+_NO_LINES = f"{SCHEMAS['feed_lines']}, file string"
 
 
 def _any_of(names: Sequence[object] | None, everything: str) -> str:
     return everything if names is None else "{" + ",".join(map(str, names)) + "}"
 
 
+def _feed_folders(
+    spark: SparkSession,
+    root: Folder,
+    collections: Sequence[str] | None = None,
+    load_dates: Sequence[date] | None = None,
+) -> list[Location]:
+    pattern = f"transform/{_any_of(collections, '*')}/{_any_of(load_dates, _DATE_GLOB)}"
+    return [] if "{}" in pattern else Location(spark, root).glob(pattern)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], _NO_LINES)
+    as_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spread(spark.read.options(**_TEXT_OPTIONS).text(as_patterns).selectExpr(*_FEED_COLUMNS))
+
+
 def read_feed(
     spark: SparkSession,
     root: Folder,
     collections: Sequence[str] | None = None,
     load_dates: Sequence[date] | None = None,
 ) -> DataFrame:
-    """The lines below ``root/transform`` as ``folder``, ``load_date`` and ``raw_line``.
+    """The lines below ``root/transform`` as ``folder``, ``load_date``, ``raw_line`` and ``file``.
 
     Only the folders of the given collections and dates are opened; by default all are.
     """
-    pattern = f"transform/{_any_of(collections, '*')}/{_any_of(load_dates, _DATE_GLOB)}"
-    found = [] if "{}" in pattern else Location(spark, root).glob(pattern)
-    folders = [folder.path for folder in found]
-    if not folders:
-        return spark.createDataFrame([], SCHEMAS["feed_lines"])
-    return spread(spark.read.options(**_TEXT_OPTIONS).text(folders).selectExpr(*_FEED_COLUMNS))
+    folders = _feed_folders(spark, root, collections, load_dates)
+    return _read_lines(spark, [folder.path for folder in folders])
+
+
+def feed_files(
+    spark: SparkSession,
+    root: Folder,
+    collections: Sequence[str] | None = None,
+    load_dates: Sequence[date] | None = None,
+) -> list[str]:
+    """The files that ``read_feed`` would open, named as in its column ``file``."""
+    names = []
+    for folder in _feed_folders(spark, root, collections, load_dates):
+        name = "/".join(folder.path.split("/")[-3:])
+        is_folder = folder.file_system.getFileStatus(folder.hadoop_path).isDirectory()
+        names += [f"{name}/{file}" for file in folder.files()] if is_folder else [name]
+    return names
+
+
+def read_feed_files(spark: SparkSession, root: Folder, files: Sequence[str]) -> DataFrame:
+    """The lines of ``read_feed`` from just the given ``feed_files``."""
+    return _read_lines(spark, [f"{root}/{file}" for file in files])
+
+
+def load_date_of(file: str) -> date:
+    """The load that one of the ``feed_files`` belongs to."""
+    return date.fromisoformat(file.split("/")[2])
 
 
 def feed_dates(spark: SparkSession, root: Folder) -> set[date]:
     """The load dates for which any collection has a folder."""
-    folders = Location(spark, root).glob(f"transform/*/{_DATE_GLOB}")
-    return {date.fromisoformat(folder.name) for folder in folders}
+    return {date.fromisoformat(folder.name) for folder in _feed_folders(spark, root)}
 
 
 def stream_feed(spark: SparkSession, root: Folder, **options: str) -> DataFrame:
@@ -56,35 +103,65 @@ def stream_feed(spark: SparkSession, root: Folder, **options: str) -> DataFrame:
     return reader.text(f"{root}/transform/*/{_DATE_GLOB}").selectExpr(*_FEED_COLUMNS)
 
 
-def write_feed(tagged: DataFrame, root: Folder, part: str | None = None) -> list[date]:
-    """Write ``tagged_line`` to the folder of its ``collection`` and ``load_date``.
+def tagged_origins(
+    spark: SparkSession,
+    root: Folder,
+    collections: Sequence[str] | None = None,
+    load_dates: Sequence[date] | None = None,
+) -> dict[str, list[str]]:
+    """For each feed folder, the origins of the exports in it; so the feed is its own ledger."""
+    return {
+        "/".join(folder.path.split("/")[-3:]): [child.name for child in folder.children()]
+        for folder in _feed_folders(spark, root, collections, load_dates)
+    }
+
 
-    Each such folder is replaced as a whole. With ``part``, only the sub-folder of that name is,
-    so that several writers can add to one day. Returns the dates that were written.
+def write_feed(tagged: DataFrame, publication: Publication) -> dict[str, list[str]]:
+    """Write ``tagged_line`` to ``transform/<collection>/<load_date>/<origin>``.
+
+    The lines of an origin appear all at once. Returns the written origins by feed folder.
     """
-    publication = Publication(tagged.sparkSession, root)
-    lines = tagged.selectExpr("collection", "load_date", "tagged_line")
-    write_files(lines, publication.draft, "text", ("collection", "load_date"), lineSep="\n")
-    load_dates = set()
-    for written in publication.draft.glob("collection=*/load_date=*"):
-        collection, load_date = (name.partition("=")[2] for name in written.path.split("/")[-2:])
-        folder = f"transform/{collection}/{load_date}"
-        publication.publish(f"{folder}/{part}" if part else folder, written)
-        load_dates.add(date.fromisoformat(load_date))
-    return sorted(load_dates)
+    levels = ("collection", "load_date", "origin")
+    lines = tagged.select(*levels, "tagged_line")
+    write_files(lines, publication.draft, "text", levels, lineSep="\n")
+    written: dict[str, list[str]] = {}
+    for draft in publication.draft.glob("/".join(f"{level}=*" for level in levels)):
+        *names, origin = (name.partition("=")[2] for name in draft.path.split("/")[-3:])
+        folder = "/".join(["transform", *names])
+        publication.publish(f"{folder}/{origin}", draft)
+        written.setdefault(folder, []).append(origin)
+    return written
 
 
 def _export_lines(files: DataFrame, root: Location) -> DataFrame:
     """Name each line's export relative to the root. A folder of part files is one export."""
     depth = len([name for name in root.uri().split("/") if name])
     around = literal(rf"\A(?:[^/]+/+){{{depth}}}|/part-[^/]*\z")
-    return files.selectExpr(
-        f"regexp_replace(_metadata.file_path, {around}, '') AS file_path", "value AS raw_line"
-    )
+    export = f"regexp_replace(_metadata.file_path, {around}, '') AS file_path"
+    return with_origin(files.selectExpr(export, "value AS raw_line"))
+
+
+def with_origin(exports: DataFrame) -> DataFrame:
+    """Add ``origin``, which says which file a line came from and, after a hyphen, which version.
+
+    It follows from the file's name, size and time, so files can be skipped without being opened.
+    Lines that Spark does not read from files are told apart by their ``file_path`` and content.
+    """
+    if "origin" in exports.columns:
+        return exports
+    try:
+        described = exports.select("*", exports.metadataColumn("_metadata").alias("file"))
+        name, version = "file.file_name", "file.file_size, file.file_modification_time"
+    except AnalysisException:
+        content = F.expr("sum(CAST(xxhash64(raw_line) AS DECIMAL(20, 0))) AS content")
+        described = exports.join(exports.groupBy("file_path").agg(content), "file_path")
+        name, version = "''", "content"
+    origin = f"concat(hex(xxhash64(file_path, {name})), '-', hex(xxhash64({version}))) AS origin"
+    return described.selectExpr("file_path", "raw_line", origin)
 
 
 def read_exports(spark: SparkSession, root: Folder) -> DataFrame:
-    """The lines of all files below ``root/exports`` as ``file_path`` and ``raw_line``."""
+    """The lines below ``root/exports`` as ``file_path``, ``raw_line`` and ``origin``."""
     files = spark.read.options(**_TEXT_OPTIONS).text(f"{root}/exports")
     return _export_lines(files, Location(spark, root))
 

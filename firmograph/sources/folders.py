@@ -67,6 +67,15 @@ class Location(os.PathLike):
         found = self.file_system.globStatus((self / pattern).hadoop_path) or []
         return [Location(self.spark, entry.getPath().toString()) for entry in found]
 
+    def files(self) -> list[str]:
+        """The relative paths of all the files below this folder that Spark would read."""
+        found = []
+        for entry in self.file_system.listStatus(self.hadoop_path):
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                is_folder = entry.isDirectory()
+                found += [f"{name}/{f}" for f in (self / name).files()] if is_folder else [name]
+        return sorted(found)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:
@@ -105,11 +114,14 @@ class Publication:
 
     def publish(self, name: str, written: Location | None = None) -> Location:
         """Move the draft, or the part of it given as ``written``, to ``root/name``."""
-        target = self.root / name
-        if target.exists():
-            target.move_to(self.root / "_replaced" / self._run / name)
-        (written or self.draft).move_to(target)
-        return target
+        self.withdraw(name)
+        (written or self.draft).move_to(self.root / name)
+        return self.root / name
+
+    def withdraw(self, name: str) -> None:
+        """Take ``root/name``, if it exists, out of the output; it stays under ``_replaced``."""
+        if (self.root / name).exists():
+            (self.root / name).move_to(self.root / "_replaced" / self._run / name)
 
     def publish_each(self) -> None:
         """Publish every folder of the draft under its own name."""

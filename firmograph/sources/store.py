@@ -4,48 +4,80 @@ Data files are never changed. A job writes new folders and then one small file,
 that lists the folders of each table and the batches applied so far. So a stop at any moment leaves
 the old state or the new one, several tables change together, and a batch that is delivered twice
 is recognised. One job writes to a store at a time; any number may read it.
+
+A change costs in proportion to its own size. It adds a part with just the changed rows, which
+supersede the earlier rows with the same keys. To look rows up, large parts are divided by company
+into buckets of a fixed size, and only the buckets of the wanted companies are opened.
 """
 
+import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmograph.sources.folders import Folder, Location, unique_name
 from firmograph.sources.writers import write_files
 
+_AS_KEY = "struct({}) AS stored_key"
+
 
 class Batch(NamedTuple):
-    """What one commit applies: a named batch, or the n-th micro-batch of a named stream."""
+    """What one commit applies: a named batch, a stream's n-th micro-batch, or some feed files."""
 
     name: str
     number: int = 0
+    files: tuple[str, ...] = ()
 
     @classmethod
     def of_loads(cls, *load_dates: date, job: str = "load") -> "Batch":
         """Some loads as one batch. Jobs that share a store tell their batches apart by ``job``."""
         return cls(f"{job}: {' '.join(map(str, sorted(load_dates)))}")
 
+    @classmethod
+    def of_files(cls, files: Iterable[str], job: str) -> "Batch":
+        """Some feed files as one batch; committing it enters them in the job's ledger."""
+        files = tuple(sorted(files))
+        return cls(f"{job}/{hashlib.sha256(repr(files).encode()).hexdigest()[:24]}", files=files)
+
 
 @dataclass(frozen=True)
 class Part:
-    """Rows written for a table, which become visible with a commit."""
+    """Rows written for a table, which become visible with a commit.
+
+    If the table has ``keys``, they replace all rows of earlier parts with the same keys.
+    """
 
     table: str
     folder: Location
     schema: StructType
+    keys: Sequence[str] = ()
+
+    @property
+    def buckets(self) -> int:
+        return int(self.folder.name.partition("-by-")[2] or 1)
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(self.folder.path).to(self.schema)
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
+    """The keys as one struct, so that nulls compare equal and a hot key can be split in a join."""
+    return rows.selectExpr(*others, _AS_KEY.format(", ".join(keys)))
 
 
 class Store:
     """Named tables in one folder."""
 
+    max_parts = 30
+    bucket_bytes = 32 << 20
+
     def __init__(self, spark: SparkSession, path: Folder):
         self.spark = spark
         self.root = Location(spark, path)
@@ -62,6 +94,12 @@ class Store:
         days = {day for owner, _, listed in batches if owner == job for day in listed.split()}
         return sorted(map(date.fromisoformat, days))
 
+    def applied_files(self, job: str) -> set[str]:
+        """The files in all of a job's applied ``Batch.of_files``."""
+        names = (name for name in self._state["applied"] if name.startswith(f"{job}/"))
+        ledgers = (self.root / "ledger" / name for name in names)
+        return {file for page in ledgers if page.exists() for file in json.loads(page.read_text())}
+
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
@@ -71,26 +109,54 @@ class Store:
             if initial is None:
                 raise LookupError(f"the store at {self.root} has no table {table!r}")
             return initial
-        return self._read_parts(self._parts(table))
+        parts = self._parts(table)
+        return self._current(parts, [part.read() for part in parts])
+
+    def lookup(self, table: str, wanted: DataFrame, keys: Sequence[str] = ("ent_id",)) -> DataFrame:
+        """The rows with the ``keys`` of a wanted row, of which one must be ``ent_id``.
+
+        ``wanted`` is read twice, so it should be cheap to read.
+        """
+        parts = self._in_buckets(table)
+        if (most := max(part.buckets for part in parts)) > 1:
+            touched = wanted.selectExpr(f"pmod(xxhash64(ent_id), {most})").distinct().collect()
+
+        def opened(part: Part) -> DataFrame:
+            if part.buckets == 1:
+                return part.read()
+            names = {f"bucket={number % part.buckets}" for (number,) in touched}
+            folders = [folder.path for name in names if (folder := part.folder / name).exists()]
+            reader = self.spark.read.schema(part.schema).option("basePath", part.folder.path)
+            return reader.parquet(*folders).to(part.schema)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            probes = _keyed(wanted.select(*keys).distinct(), keys)
+            return _keyed(rows, keys, "*").join(probes, "stored_key", "left_semi").to(rows.schema)
+
+        return matching(self._current(parts, list(map(opened, parts))))
 
     def write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+        keys: Sequence[str] = (),
     ) -> Part:
         """Write rows for a later commit."""
-        part = self._new_part(table, rows)
+        part = self._new_part(table, rows.schema, keys)
         write_files(rows, part.folder, partition_by=partition_by, rebalance=rebalance)
         return part
 
     def write_by_load(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> dict[date, Part]:
-        """Write one part for each ``load_date`` of the rows, in one pass; oldest load first."""
-        draft = self.root / "_drafts" / unique_name()
-        by_load = rows.selectExpr("*", "load_date AS load")
-        write_files(by_load, draft, partition_by=("load", *partition_by))
+        """Write one part for each date in the column ``load``, which is not kept, in one pass."""
+        draft, schema = self.root / "_drafts" / unique_name(), rows.drop("load").schema
+        write_files(rows, draft, partition_by=("load", *partition_by))
         parts = {}
         for folder in draft.children():
-            part = self._new_part(table, rows)
+            part = self._new_part(table, schema, keys)
             folder.move_to(part.folder)
             parts[date.fromisoformat(folder.name.removeprefix("load="))] = part
         return parts
@@ -104,35 +170,39 @@ class Store:
             tables.pop(part.table, None)
         for part in (*replace, *append):
             parts = [*tables.get(part.table, {}).get("parts", ()), part.folder.name]
-            tables[part.table] = {"schema": part.schema.jsonValue(), "parts": parts}
-        applied = self._state["applied"] | dict(batches)
+            schema = part.schema.jsonValue()
+            tables[part.table] = {"schema": schema, "keys": list(part.keys), "parts": parts}
+        for batch in batches:
+            if batch.files and not (page := self.root / "ledger" / batch.name).exists():
+                self._put(page, batch.files)
+        applied = self._state["applied"] | {batch.name: batch.number for batch in batches}
         state = {"version": self._state["version"] + 1, "applied": applied, "tables": tables}
-        draft = self.root / "commits" / f"_{unique_name()}"
-        draft.write_text(json.dumps(state))
-        draft.move_to(self.root / "commits" / f"{state['version']:010d}")
+        self._put(self.root / "commits" / f"{state['version']:010d}", state)
         self._state = state
 
     def replace(self, table: str, rows: DataFrame, *batches: Batch) -> None:
         """Write new contents for one table and commit them."""
         self.commit(*batches, replace=[self.write(table, rows)])
 
-    def fold(
-        self,
-        table: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
-        partition_by: Sequence[str] = (),
-        max_parts: int = 30,
-    ) -> None:
+    def add(self, batch: Batch, *parts: Part) -> None:
+        """Commit a batch with those of its parts that change anything, and fold their tables."""
+        changing = [part for part in parts if not (self.has(part.table) and part.read().isEmpty())]
+        self.commit(batch, append=changing)
+        for part in changing:
+            self.fold(part.table)
+
+    def fold(self, table: str, max_parts: int | None = None) -> None:
         """Once a table has more than ``max_parts`` parts, rewrite its newer ones as one.
 
         A part that is larger than all later ones together stays, so a row is seldom rewritten.
         """
         parts = self._parts(table) if self.has(table) else []
-        if len(parts) > max_parts:
+        if len(parts) > (max_parts or self.max_parts):
             sizes, kept = [part.folder.size() for part in parts], 0
             while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
                 kept += 1
-            folded = self.write(table, merge(self._read_parts(parts[kept:])), partition_by)
+            rows = self._current(parts[kept:], [part.read() for part in parts[kept:]])
+            folded = self.write(table, rows, _divided_by(parts[-1]), keys=parts[-1].keys)
             self.commit(replace=[*parts[:kept], folded])
 
     def superseded_folders(self) -> list[Location]:
@@ -144,15 +214,64 @@ class Store:
             if folder.name not in entry["parts"]
         ]
 
+    def _current(self, parts: Sequence[Part], frames: Sequence[DataFrame]) -> DataFrame:
+        """The rows read from the parts, without the superseded ones.
+
+        Only the later parts are regrouped. The first, usually by far the largest, is just filtered.
+        """
+        if len(parts) == 1:
+            return frames[0]
+        keys = parts[-1].keys
+        later = _union([rows.withColumn("age", F.lit(-n)) for n, rows in enumerate(frames[1:])])
+        if not keys:
+            return frames[0].union(later.drop("age"))
+        is_latest = f"age = min(age) OVER (PARTITION BY {', '.join(keys)}) AS is_latest"
+        latest = later.selectExpr("*", is_latest).where("is_latest").drop("age", "is_latest")
+        first = _keyed(frames[0], keys, "*").join(_keyed(later, keys), "stored_key", "left_anti")
+        return first.drop("stored_key").union(latest)
+
+    def _in_buckets(self, table: str) -> list[Part]:
+        """The table's parts, after dividing those that are large and still whole; each once."""
+
+        def divided(part: Part) -> Part:
+            if part.buckets > 1 or (size := part.folder.size()) < 2 * self.bucket_bytes:
+                return part
+            buckets = 1 << (size // self.bucket_bytes - 1).bit_length()
+            result = self._new_part(table, part.schema, part.keys, f"-by-{buckets}")
+            rows = part.read().selectExpr("*", f"pmod(xxhash64(ent_id), {buckets}) AS bucket")
+            write_files(rows, result.folder, partition_by=("bucket", *_divided_by(part)))
+            return result
+
+        before = self._parts(table)
+        parts = list(map(divided, before))
+        if any(part is not old for part, old in zip(parts, before)):
+            self.commit(replace=parts)
+        return parts
+
+    def _put(self, target: Location, content: object) -> None:
+        draft = self.root / "_drafts" / unique_name()
+        draft.write_text(json.dumps(content))
+        draft.move_to(target)
+
     def _parts(self, table: str) -> list[Part]:
         entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        return [Part(table, self.root / table / name, schema) for name in entry["parts"]]
+        schema, keys = StructType.fromJson(entry["schema"]), entry.get("keys", ())
+        return [Part(table, self.root / table / name, schema, keys) for name in entry["parts"]]
+
+    def _new_part(self, table: str, schema: StructType, keys: Sequence[str], end: str = "") -> Part:
+        folder = self.root / table / f"part={unique_name()}{end}"
+        return Part(table, folder, schema.toNullable(), keys)
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    half = len(frames) // 2
+    return _union(frames[:half]).union(_union(frames[half:])) if half else frames[0]
 
-    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        schema, base = parts[0].schema, self.root / parts[0].table
-        reader = self.spark.read.schema(schema).option("basePath", base.path)
-        return reader.parquet(*(part.folder.path for part in parts)).to(schema)
 
-    def _new_part(self, table: str, rows: DataFrame) -> Part:
-        return Part(table, self.root / table / f"part={unique_name()}", rows.schema.toNullable())
+def _divided_by(part: Part) -> list[str]:
+    """The table's columns that the sub-folders of a part stand for."""
+    names, folder = [], part.folder
+    while below := [child for child in folder.children() if "=" in child.name]:
+        folder = below[0]
+        names.append(folder.name.partition("=")[0])
+    return [name for name in names if name in part.schema.names]

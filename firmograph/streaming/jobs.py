@@ -2,7 +2,8 @@
 
 Crawled lines come days late and are repeated weeks apart, so no stream here has a watermark: what
 must be remembered lies in the job's store. A micro-batch is committed together with its number, and
-one that is replayed after a stop is skipped. The checkpoint lies inside the store.
+one that is replayed after a stop is skipped. The checkpoint lies inside the store. A micro-batch
+looks up only the companies that it brings, and writes only the rows that it changes.
 
 Each function returns the started query. Without an ``interval`` such as ``"5 minutes"``, it takes
 what has arrived and then stops.
@@ -14,7 +15,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmograph.operators.exports import chosen_exports, tag_lines
 from firmograph.operators.feed_reports import crawl_activity
 from firmograph.operators.masters import (
     MASTER_COLUMNS,
@@ -24,12 +24,11 @@ from firmograph.operators.masters import (
     typed_columns,
 )
 from firmograph.operators.parsing import clean_lines
-from firmograph.operators.records import owned_by
-from firmograph.operators.upserts import upsert
 from firmograph.plans.index_updates import child_increment_job
 from firmograph.plans.ingest import ingest
 from firmograph.plans.load_updates import write_unseen_records
-from firmograph.sources.feed_files import write_feed
+from firmograph.plans.transfers import tag_new_exports
+from firmograph.sources.feed_files import with_origin
 from firmograph.sources.folders import Folder
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
@@ -72,7 +71,8 @@ def _start_on_store(
 
 
 def _ingest(feed: DataFrame, store: Store, batch: Batch) -> DataFrame:
-    quarantine = store.root / "stream_quarantine" / f"batch={batch.number}"
+    stream_id = batch.name.rpartition(" ")[2]
+    quarantine = store.root / "stream_quarantine" / f"batch={stream_id}-{batch.number}"
     return ingest(spread(feed), quarantine)
 
 
@@ -81,14 +81,13 @@ def stream_tag_exports(
 ) -> StreamingQuery:
     """Tag export lines and add them to ``feed_root/transform/<collection>/<date>``.
 
-    Each micro-batch has a sub-folder of its own there, which a replay replaces.
+    A file that the feed holds already is skipped, whether this stream or a batch job tagged it.
     """
 
-    def handle(tagged: DataFrame, number: int) -> None:
-        write_feed(tagged, feed_root, part=f"batch-{number}")
+    def handle(lines: DataFrame, number: int) -> None:
+        tag_new_exports(lines, feed_root)
 
-    tagged = chosen_exports(tag_lines(exports))
-    return _start(tagged, f"{feed_root}/checkpoints/tag_exports", handle, interval)
+    return _start(with_origin(exports), f"{feed_root}/checkpoints/tag_exports", handle, interval)
 
 
 def stream_clean_records(
@@ -98,8 +97,7 @@ def stream_clean_records(
 
     def apply(rows: DataFrame, store: Store, batch: Batch) -> None:
         unseen, _ = write_unseen_records(_ingest(rows, store, batch), store)
-        store.commit(batch, append=[unseen])
-        store.fold("records")
+        store.add(batch, unseen)
 
     return _start_on_store(feed, store_path, "clean_records", apply, interval)
 
@@ -120,16 +118,14 @@ def stream_master_upsert(
     def apply(rows: DataFrame, store: Store, batch: Batch) -> None:
         lines = clean_lines(spread(rows))
         values = stamped_masters(lines, columns)
-        stored = store.read("typed_masters") if store.has("typed_masters") else None
-        if stored is not None:
+        if store.has("typed_masters"):
             values = materialize(values, "masters")
-            held = owned_by(stored, values).select("ent_id", "stamped")
+            held = store.lookup("typed_masters", values).select("ent_id", "stamped")
             values = merge_stamped(values.union(held), columns)
         masters = values.selectExpr("*", TEXTS_WITHOUT_STAMPS).selectExpr(
             "ent_id", *typed_columns(columns).values(), "stamped"
         )
-        current = masters if stored is None else upsert(stored, masters, ["ent_id"])
-        store.replace("typed_masters", current, batch)
+        store.add(batch, store.write("typed_masters", masters, keys=["ent_id"]))
 
     return _start_on_store(feed, store_path, "master_upsert", apply, interval)
 
@@ -159,10 +155,7 @@ def stream_crawl_activity(
     """
 
     def apply(hours: DataFrame, store: Store, batch: Batch) -> None:
-        if store.has("crawl_activity"):
-            changed = materialize(hours, "hours")
-            hours = upsert(store.read("crawl_activity"), changed, ["collection", "hour_start"])
-        store.replace("crawl_activity", hours, batch)
+        store.add(batch, store.write("crawl_activity", hours, keys=["collection", "hour_start"]))
 
     counts = crawl_activity(clean_lines(feed))
     return _start_on_store(counts, store_path, "crawl_activity", apply, interval)

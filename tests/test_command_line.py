@@ -113,6 +113,7 @@ def test_a_day_counts_once_and_only_after_it_has_arrived(spark, root, tmp_path):
 # Commands that work on what others wrote.
 SEQUENCES = [
     ["build-profiles", "daily-refresh", "roll-forward", "market-summary", "preview"],
+    ["build-indexes", "update-company-index", "update-child-indexes"],
     ["learn-sectors", "predict-sectors"],
     ["recommend", "refresh-recommendations"],
 ]
@@ -122,6 +123,38 @@ INITIAL_TABLES = {
     "upsert-websites": "store_websites",
 }
 
+# A table or output of a command, and its rows after the load of 2020-11-22.
+ROWS_WRITTEN = {
+    "validate": ("quarantine", 1),
+    "clean-records": ("records", 3),
+    "build-profiles": ("profiles", 1),
+    "daily-refresh": ("lines", 4),
+    "roll-forward": ("profiles", 1),
+    "count-report": ("count_report", 1),
+    "report": ("duplicates", 2),
+    "index-drift": ("index_drift", 3),
+    "recommend": ("similar_companies", 2),
+    "refresh-recommendations": ("similar_companies", 2),
+    "recommend-across-sector": ("similar_in_sector", 2),
+    "cluster-peers": ("peer_clusters", 2),
+    "learn-weights": ("similarity_weights", 13),
+    "learn-sectors": ("predicted_sectors", 2),
+    "message-fields": ("messages", 2),
+    "apply-deliveries": ("masters", 1),
+    "upsert-masters": ("masters", 1),
+    "patch-documents": ("search_documents", 2),
+    "child-increment": ("effects", 1),
+    "recount": ("recounted", 1),
+    "stream-records": ("records", 5),
+    "stream-masters": ("typed_masters", 3),
+    "stream-child-increment": ("effects", 1),
+}
+
+
+def rows_written(spark, folder, name: str) -> int:
+    store = Store(spark, folder)
+    return (store.read(name) if store.has(name) else spark.read.parquet(str(folder / name))).count()
+
 
 def test_every_command_runs(spark, root, tables, tmp_path):
     functions = {command.__name__.replace("_", "-"): command for command in commands.COMMANDS}
@@ -135,9 +168,10 @@ def test_every_command_runs(spark, root, tables, tmp_path):
                 **dict.fromkeys(["index", "source"], root / "company_index"),
                 **dict.fromkeys(["dates", "as_of"], "2020-11-22"),
                 **dict.fromkeys(["start", "end", "threshold"], 1),
-                **dict.fromkeys(["collection", "collections"], "store_contacts"),
+                "collection": "store_contacts",
+                "collections": "store_contacts" if job == "load-collections" else "ent",
                 "exports": root,
-                "feed": folder if "exports" in parameters else root,
+                "feed": folder if "tag-exports" in job else root,
                 "tree": root / "industry_tree",
                 "rules": root / "match_rules",
                 "initial": f"{tables}/{INITIAL_TABLES.get(job, 'company_index')}.parquet",
@@ -153,6 +187,9 @@ def test_every_command_runs(spark, root, tables, tmp_path):
                 "terms": "no_mobile=0",
             }
             run(spark, job, **{name: values[name] for name in parameters if name in values})
+            if job in ROWS_WRITTEN:
+                name, count = ROWS_WRITTEN[job]
+                assert rows_written(spark, folder, name) == count, job
         assert job == "search" or any(folder.iterdir())
 
     alone = [[job] for job in functions if not any(job in sequence for sequence in SEQUENCES)]

@@ -5,14 +5,15 @@ from decimal import Decimal
 
 import pytest
 
+from firmograph.operators.company_reports import count_matrix, count_report
+from firmograph.operators.deltas import COUNTERS
 from firmograph.operators.profiles import PROFILE_COLUMNS, UNSOURCED_FLAGS, company_profiles
-from firmograph.operators.records import CHILD_COLLECTIONS
 from firmograph.plans import profiles
 from firmograph.queries import companies, increments, metrics, reports, statements
 from firmograph.sources.feed_files import read_feed
 from firmograph.sources.store import Store
 from firmograph.sources.tables import INDEX_COUNTERS, INDEX_FLAGS, INDEX_REGISTRY_COLUMNS
-from tests.building import AS_OF, feed, line, table
+from tests.building import AS_OF, cleaned, feed, line, table
 from tests.comparing import SqlTables, assert_same_rows, by_key, checks, rows_of
 
 PARTS = (
@@ -35,6 +36,14 @@ def stated_profiles(sql: SqlTables) -> dict[str, dict]:
         for row in sql.rows(part):
             known = {name: row[name] for name in row if name in ("ent_id", *PROFILE_COLUMNS)}
             merged.setdefault(row["ent_id"], {}).update(known)
+    advertisers = {
+        row["ent_id"]
+        for row in sql.rows("count_report_job")
+        if any(child["collection"] == "ent_promotion" for child in row["children"])
+    }
+    for ent_id, row in merged.items():
+        row["no_prmt"] = int(ent_id not in advertisers)
+        row["no_weibo_org"] = int(not row["weibo_org_count"])
     return merged
 
 
@@ -122,11 +131,21 @@ def test_the_count_sheet_is_the_count_report_laid_flat(result, sql):
     expected = sql.rows("count_report_job")
     for row in expected:
         for name, count, time in map(dict.values, row.pop("children")):
-            if name in CHILD_COLLECTIONS:
-                row |= {name: count, f"{name}_time": time}
+            row |= {name: count, f"{name}_time": time}
     assert_same_rows(result, [dict.fromkeys(result.column_names) | row for row in expected])
 
 
+def test_any_collection_gets_its_columns_in_the_count_sheet(spark):
+    names = ["ent", "never_listed", "never_listed", "Never_Listed", "ent_id", "a.`b"]
+    lines = cleaned(spark, *(line(name, "a", str(at)) for at, name in enumerate(names)))
+    (row,) = rows_of(count_matrix(count_report(lines)))
+    assert {name: count for name, count in row.items() if count is not None} == {
+        "ent_id": "a", "ent_field_count": 2, "collection_count": 5,
+        "Never_Listed": 1, "never_listed_": 2, "ent_id_": 1, "a.`b": 1,
+    }
+    assert {"Never_Listed_time", "never_listed_time_", "ent_id_time", "a.`b_time"} < row.keys()
+
+
 @checks(increments.roll_forward_job)
 def test_rolling_forward_gives_the_profiles_of_the_later_day(result, tables, monkeypatch):
     as_written = statements.own_sql
@@ -148,7 +167,8 @@ def test_raised_flags_equal_a_recount_with_the_new_documents(result, tables, sql
     new_lines = sql.table("new_document_lines").select(["collection", "load_date", "raw_line"])
     united.add_rows("feed_lines", new_lines)
 
-    result = result.drop_columns(INDEX_COUNTERS)
+    # Counters go by document and a recount by version; they have a hand-worked test of their own.
+    result = result.drop_columns(list(COUNTERS))
     expected = (row for row in stated_profiles(united).values() if row["ent_id"] in known)
     assert_same_rows(
         result, [{name: row[name] for name in result.column_names} for row in expected]

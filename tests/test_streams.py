@@ -61,7 +61,7 @@ def test_each_record_and_rejected_line_is_stored_once(spark, sql, run_with_a_sto
         "collection", f"{field_list()} fields"
     )
     assert_same_rows(records, sql.table("feed_clean_records").select(["collection", "fields"]))
-    rejected = spark.read.parquet(str(output / "stream_quarantine")).drop("batch")
+    rejected = spark.read.parquet(str(output / "stream_quarantine")).drop("batch", "file")
     assert_same_rows(rejected, sql.table("feed_quarantine"))
 
 

@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, checks, rows_of
 
 
 def lines_in(folder: Path) -> list[str]:
-    texts = (path.read_bytes().decode() for path in folder.glob("part-*"))
+    texts = (path.read_bytes().decode() for path in folder.rglob("part-*"))
     return sorted(text for whole in texts for text in whole.split("\n")[:-1])
 
 
@@ -59,7 +59,7 @@ def test_tagging_reads_both_layouts_and_replaces_only_what_it_covers(spark, tmp_
     write(root / "exports/ent/2020-11-29", "{}\n")
     write(root / "exports/2020-11-30/ent_news.json", "not asked for\n")
     transfers.tag_exports_job(read_exports(spark, root), root, ["ent"])
-    assert sorted(read_feed(spark, root).collect()) == [
+    assert sorted(read_feed(spark, root).drop("file").collect()) == [
         ("transform/ent/2020-11-29", november(29), "ent|{}"),
         ("transform/ent_news/2020-11-30", november(30), 'ent_news|{"b":2}'),
     ]
@@ -76,6 +76,13 @@ def test_the_library_can_tag_its_own_exports(spark, tmp_path):
     ]
 
 
+def test_copying_sources_leaves_the_session_as_it_was(spark, tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert queries.load_collections_job(session, tables).count() == 4
+    assert session.conf.getAll == before
+
+
 def test_a_large_raw_bundle_spans_several_lines_and_loses_nothing(spark, tmp_path):
     lines = feed(
         spark,

@@ -2,6 +2,7 @@
 
 import pytest
 
+from firmograph.operators.deltas import COUNTERS
 from firmograph.operators.metric_catalog import recount_metrics
 from firmograph.operators.records import loaded_after, loaded_until
 from firmograph.operators.upserts import accumulate_counters, counter_columns
@@ -64,11 +65,46 @@ def test_a_job_resumes_with_the_first_unfinished_load(spark, tmp_path, lines, in
     assert_same_rows(repeated, job(lines, index, Store(spark, tmp_path / "at once")))
 
 
-def test_a_history_refuses_a_load_that_comes_too_late(spark, tmp_path, lines, index):
+@pytest.mark.parametrize("name", LOAD_JOBS)
+def test_late_lines_and_loads_give_the_result_of_a_fresh_build(spark, tmp_path, lines, index, name):
+    job, store = LOAD_JOBS[name], Store(spark, tmp_path / "late")
+    lines = lines.where("collection IN ('ent', 'ent_apps', 'ent_funding_event')")
+    is_late = "xxhash64(record_id) % 3 = 0 OR load_date = DATE '2020-11-22'"
+    job(lines.where(f"NOT ({is_late})"), index, store)
+    late = job(lines.where(is_late), index, store)
+    assert_same_rows(late, job(lines, index, Store(spark, tmp_path / "at once")))
+
+
+def test_every_counter_of_the_profile_is_raised_by_new_documents(spark, tmp_path):
+    plain = "brand cert copyrights ecommerce funding_event goods licence patent punishment software"
+    first = [line(f"ent_{name}", "a", doc) for name in plain.split() for doc in ("1", "1", None)]
+    first += [
+        line("ent_patent", "a", "known"),
+        line("ent_abnormal_opt", "a", "1", abntime="2020-01-01"),
+        line("ent_abnormal_opt", "a", "2", abntime="2020-01-01", remDate="2020-02-01"),
+        line("ent_invest_company", "a", "1", brunch="分", isBrunch=1),
+        *(line("ent_contacts", "a", str(kind), type=kind) for kind in (1, 2, 6)),
+        *(line("ent_new_media", "a", str(n), type=kind) for n, kind in enumerate((1, 2, 2, 2))),
+        line("ent_apps", "a", "1", appDownloadCount=70),
+        line("ent_apps", "a", "2", appDownloadCount="many"),
+        line("ent_recruit", "a", "1", num=5),
+        line("ent_recruit", "a", "2"),
+        line("ent_website", "a", "1", icpList=[{"icp": "x"}, {"icp": "y"}]),
+    ]
+    second = [line("ent_apps", "a", "1", appDownloadCount=90), line("ent_recruit", "a", "1", num=2)]
+    ones = "abnormal branch brand cert cr ec_shop financing goods lic patent punishment sr wechat"
+    added = dict.fromkeys(ones.split(), 1) | dict.fromkeys(["app", "contact", "icp", "post"], 2)
+    added |= {"weibo_org": 3, "recruit": 6, "app_download": 90}
+
     store = Store(spark, tmp_path)
-    load_updates.funding_stages_job(loaded_after(lines, november(21)), index, store)
-    with pytest.raises(ValueError, match="2020-11-21 comes too late"):
-        load_updates.funding_stages_job(lines, index, store)
+    index = spark.range(1).selectExpr("'a' AS ent_id", *(f"100L AS {name}" for name in COUNTERS))
+    base = cleaned(spark, line("ent_patent", "a", "known"))
+    index_updates.remember_base_documents(base, store, COUNTERS)
+    for name, rows in (("first", first), ("second", second)):
+        batch = cleaned(spark, *rows)
+        raised = index_updates.child_increment_job(batch, COUNTERS, store, Batch(name), index)
+    expected = {f"{name}_count": 100 + amount for name, amount in added.items()}
+    assert_same_rows(raised.drop("ent_id"), [expected])
 
 
 def test_documents_count_once_across_overlapping_batches(spark, tmp_path, sql, lines, index):
