@@ -126,7 +126,7 @@ def _shared_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness) -
                 shingles, bounds = shingle_sets(part, likeness.width)
                 rows = np.repeat(np.arange(done, done + len(part)), np.diff(bounds))
                 held = batch.select(["leader", "component"]).take(rows)
-                held = pa.table(held.append_column("shingle", pa.array(shingles)))
+                held = pa.table(held.append_column("shingle", pa.array(shingles.view(np.int64))))
                 yield from held.group_by(held.column_names, False).aggregate([]).to_batches()
                 done += len(part)
 
