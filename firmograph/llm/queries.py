@@ -20,7 +20,7 @@ from firmograph.sources.scratch import scratch_folder
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
 }
 
