@@ -22,11 +22,11 @@ def sample_per_label(examples: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` distinct examples of each non-null ``label``, numbered from 1 as ``draw``.
 
     The draw depends on the values alone, so reruns agree. Frequent labels are thinned out where
-    their rows lie, and only about twice the limit is shuffled for each.
+    their rows lie, and only about three times the limit is shuffled for each.
     """
     labelled = examples.where("label IS NOT NULL")
     counts = labelled.selectExpr("string(label) AS label").groupBy("label").count().collect()
-    share = mapped("string(label)", {label: f"{2 * limit / count}D" for label, count in counts})
+    share = mapped("string(label)", {label: f"{3 * limit / count}D" for label, count in counts})
     ticket = f"xxhash64({', '.join(map(quoted, examples.columns))})"
     thinned = labelled.where(f"pmod({ticket}, {1 << 52}) < {1 << 52} * {share}").distinct()
     draw = f"row_number() OVER (PARTITION BY label ORDER BY {ticket})"

@@ -87,7 +87,10 @@ def fit_boosted_trees(
 
     With one class only, the chance is that class's; with none it is 0.
     """
-    classifier = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
+    # Offering each split a part of the features keeps all trees from leaning on the same one.
+    classifier = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, featureSubsetStrategy="onethird", seed=0
+    )
     return _fit(classifier, examples, features, per_class)
 
 

@@ -17,10 +17,10 @@ from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
 from firmograph.sources.scratch import materialize
 
-# Words in the names of gambling, drug, adult, piracy and advertising hosts.
+# Words in the names of gambling, drug, adult, piracy, spam and advertising hosts.
 UNWANTED_HOST_WORDS = (
-    "ads adserver bet bets betting casino escort jackpot keygen loans lottery pharmacy pills "
-    "poker porn slots torrent viagra warez xxx"
+    "ads adserver adult bet bets betting casino escort jackpot keygen loans lottery pharmacy "
+    "pills poker porn slots spam torrent viagra warez xxx"
 ).split()
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
