@@ -6,6 +6,8 @@ that they were given. The operators' docstrings say what becomes of null, empty
 an empty table passes through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.llm.boilerplate import without_boilerplate
@@ -14,7 +16,8 @@ from firmograph.llm.languages import fit_languages, keep_identified
 from firmograph.llm.mixing import cycled_weights, plan_mix
 from firmograph.llm.near_duplicates import drop_near_duplicates
 from firmograph.llm.queries import HELD_OUT, read_corpus
-from firmograph.sources.scratch import materialize
+from firmograph.session import build_session
+from firmograph.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +58,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in a folder, and return the training blocks."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name).path
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training blocks.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the blocks, with a sub-folder per shard")
+    options = parser.parse_args()
+    blocks = run(build_session("corpus pipeline"), options.tables).repartition("shard")
+    blocks.sortWithinPartitions("shard", "slot").write.parquet(options.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
