@@ -46,8 +46,10 @@ def files_to_replay(
     """
     if not (fresh := new_files(feed_root, store, job, collections, load_dates)):
         return []
-    first = min(map(load_date_of, fresh))
-    return sorted({*fresh, *(f for f in store.applied_files(job) if load_date_of(f) >= first)})
+    applied, first = store.applied_files(job), min(map(load_date_of, fresh))
+    again = sorted(day for day in set(map(load_date_of, applied)) if day >= first)
+    still_there = feed_files(store.spark, feed_root, collections, again)
+    return sorted(applied.intersection(still_there).union(fresh))
 
 
 def _upsert(

@@ -39,9 +39,12 @@ class IndexFiles:
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The ``DOCUMENT_KEY``, JSON ``document`` and ``file`` of all or of the named indexes."""
+        documents = self._read([self._folder.path])
+        return documents if names is None else documents.where(one_of("index_name", names))
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         reader = self.root.spark.read.schema("value string, index_name string")
-        lines = reader.text(self._folder.path)
-        return lines.where("true" if names is None else one_of("index_name", names)).selectExpr(
+        return reader.option("basePath", self._folder.path).text(paths).selectExpr(
             "index_name",
             "json_tuple(value, 'entId', 'docId') AS (ent_id, doc_id)",
             "value AS document",
@@ -56,7 +59,7 @@ class IndexFiles:
         name = unique_name()
         files = [row.file for row in old.select("file").distinct().collect()]
         key = f"struct({', '.join(DOCUMENT_KEY)}) AS key"
-        neighbours = self.read().where(one_of("file", files)).selectExpr("*", key)
+        neighbours = self._read([f"{self._folder}/{file}" for file in files]).selectExpr("*", key)
         staying = neighbours.join(old.selectExpr(key), "key", "left_anti")
         rewritten = staying["index_name", "document"].union(new["index_name", "document"])
         draft = self.root / "_drafts" / name

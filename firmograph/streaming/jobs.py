@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from firmograph.operators.exports import chosen_exports, tag_lines
 from firmograph.operators.feed_reports import crawl_activity
 from firmograph.operators.masters import (
     MASTER_COLUMNS,
@@ -85,7 +86,9 @@ def stream_tag_exports(
     """
 
     def handle(lines: DataFrame, number: int) -> None:
-        tag_new_exports(lines, feed_root)
+        exported = chosen_exports(tag_lines(lines)).select("collection", "load_date")
+        if folders := exported.distinct().collect():
+            tag_new_exports(lines, feed_root, *(sorted(set(names)) for names in zip(*folders)))
 
     return _start(with_origin(exports), f"{feed_root}/checkpoints/tag_exports", handle, interval)
 
