@@ -1,9 +1,9 @@
 """From raw documents to shuffled training blocks, in five stages of ``firmograph.llm``.
 
 Every stage is written as Parquet below ``spark.checkpoint.dir`` and read again by the next, so a
-lost executor never costs more than a part of one stage. All stages but the last return the columns
-that they were given. The operators' docstrings say what becomes of null, empty and repeated rows;
-an empty table passes through all stages.
+lost executor never costs more than a part of one stage. Every stage works on whole texts, however
+long, and an empty table passes through all of them. All but the last return the columns that they
+were given, whatever further ones these include.
 """
 
 import argparse
@@ -21,27 +21,43 @@ from firmograph.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those not recognised as one of the corpus's languages."""
+    """Drop the documents that are not recognised as one of the corpus's languages.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing but is judged
+    like any other, as are repeated rows and null ids.
+    """
     return keep_identified(docs, fit_languages(docs.where(f"({HELD_OUT}) IS NOT TRUE")))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that had nothing else."""
+    """Drop each source's boilerplate lines, and the documents that had nothing else.
+
+    Null is a source like any other, repeated texts count once, and null and empty texts stay.
+    """
     return without_boilerplate(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with one id, one stays. Rows without id or without words are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark in ``sf_dir``."""
+    """Drop the documents that hold a passage of the benchmark in ``sf_dir``.
+
+    Each row is judged by its own text, also with a null or repeated id; null and empty texts stay.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training blocks, by shard and slot, with the sources weighted 1, 2 and 3 in turn."""
+    """The training blocks, by shard and slot, with the sources weighted 1, 2 and 3 in turn.
+
+    The null source comes last, a repeated row counts once, and null and blank texts give nothing.
+    """
     return plan_mix(docs, cycled_weights(docs)).blocks()
 
 
