@@ -68,7 +68,7 @@ def strip_boilerplate(
 
     ``site`` is a column or an expression such as ``urls.host_of("url")``; null is a site like any
     other. A line must also be on ``min_pages`` pages, which spares the content of small sites.
-    ``n_lines`` and ``dropped_lines`` are added, and every row stays.
+    ``n_lines`` and ``dropped_lines`` are added or replaced; all rows and other columns stay.
 
     Lines are compared without the white space around them. A line counts once for a page however
     often it occurs there, and pages of a site with the same text count once, so that a much-copied

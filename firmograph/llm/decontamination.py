@@ -172,7 +172,8 @@ def with_overlaps(
     An item with fewer words than ``scheme.matches`` counts only where it occurs whole, and one
     shorter than every mask is ignored, being too short to tell from ordinary prose. Null and empty
     texts are clean, as is everything if the benchmark is empty. Each row is judged by its own
-    whole text, also if its ``doc_id`` is null or repeated.
+    whole text, also if its ``doc_id`` is null or repeated. Other columns stay, unless they have
+    the name of a result.
     """
     judged = packed(docs, _DOCUMENT_KEY).join(_overlaps(docs, benchmark, scheme), "key", "left")
     return unpacked(

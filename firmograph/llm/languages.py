@@ -237,7 +237,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judging each row by its whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    has learned no language. Ties go to the language that sorts first.
+    has learned no language. Ties go to the language that sorts first. Every row stays, repeats
+    included, and so does every column that does not have the name of a result.
     """
     return unpacked(_with_guess(docs, model), lang_pred="guess.language", score="guess.score")
 

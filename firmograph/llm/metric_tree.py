@@ -57,6 +57,7 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
     A row takes no part if its id or embedding is null, if a component is null or not finite, or
     if it is so long that scores would not fit 64 bits. A repeated id keeps its greatest vector.
+    Further columns are ignored.
     """
     squares = f"aggregate(embedding, 0D, (total, x) -> total + pow({scale} * double(x), 2))"
     usable = embeddings.where(f"vec_id IS NOT NULL AND {squares} < 9e18").selectExpr(

@@ -134,7 +134,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     their patterns alone, and those of different kinds may overlap. The classifier adds names,
     addresses, accounts, social security numbers, birth dates, national phone numbers (``tel``) and
     disguised e-mail addresses (``mailbox``), which overlap nothing. Spans are ordered by start and
-    then as the base kinds are listed. Null and empty texts have none. Every row stays.
+    then as the base kinds are listed. Null and empty texts have none. Every row stays, repeats
+    included, and so does every column but one named ``pii``.
     """
 
     def find(texts: list[str]) -> pa.Array:

@@ -1,7 +1,7 @@
 """Finding credentials in texts: generous patterns, and a random forest against false positives.
 
 The patterns report every long token and every assigned value, most of which are checksums,
-identifiers and placeholders. The forest has learned from reviewed findings to tell these from
+identifiers and placeholders. The forest has learned from labelled findings to tell these from
 secrets by their make-up, the file's path and the words around them. Everything runs as Spark SQL.
 """
 
@@ -88,12 +88,13 @@ _FEATURES = {
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per possible secret, to be scored or to be labelled by a reviewer.
+    """One row per possible secret, to be scored or to be labelled by hand.
 
     A row has ``doc_id``, ``path``, ``start`` and ``end`` (code points from 0, end exclusive),
     ``kind``, the ``value``, and the text ``before`` and ``after`` it as far as the next candidate.
     ``path`` is the column or expression that says where a document comes from; null reads as ''.
     Null and empty texts have no candidates. Rows equal in id, path and text are reported once.
+    Texts are scanned whole, further columns are ignored, and an empty table gives no rows.
     """
     suspect = docs.where(f"text RLIKE {_CANDIDATE}").selectExpr(
         "doc_id",

@@ -125,7 +125,8 @@ def judge_urls(
     ``rules`` is a short list of exceptions, such as ``{"example.org/private/": "block"}``. A rule
     fits its host and all subdomains if the path starts with its own, and the longest one decides.
     Where none fits, a score above ``threshold`` blocks. A URL that is null or has no ``://`` has an
-    empty host and path and is scored like any other. Every row stays, repeats included.
+    empty host and path and is scored like any other. Every row stays, repeats included, and so does
+    every column that does not have the name of a result.
     """
     scored = join_hot_key(_parsed(pages), model.suffixes, ["suffix"], "left").selectExpr(
         "*", f"{_fitting_rule(rules)} AS rule", f"{model.trees.chance(_FEATURES)} AS block_score"
