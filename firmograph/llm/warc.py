@@ -18,26 +18,36 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Offer the format ``warc`` in a session, and turn on the filter pushdown that it needs."""
+    """Offer the format ``warc`` in a session, and turn on the filter pushdown that it needs.
+
+    Spark 4.1 keeps the predicates last pushed into a loaded Python source, and applies them to
+    other uses of that frame too. So load it anew for each filter, or use ``read_warc``.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
 def read_warc(
-    spark: SparkSession, path: Folder, columns: Sequence[str] = tuple(COLUMNS), **options: str
+    spark: SparkSession,
+    path: Folder,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: str = "true",
+    **options: str,
 ) -> DataFrame:
-    """The records of a WARC file, or of all below a folder; missing headers are null.
+    """The records of a WARC file, or of all below a folder, ``where`` a condition holds.
 
-    Name only the ``columns`` that are needed, as Spark does not prune those of a Python source.
-    Call this anew for each different filter: Spark keeps the predicates last pushed into a loaded
-    Python source, and would apply them to every other use of that frame too. A corrupt file is an
-    error, unless ``ignoreCorruptFiles`` is true and the records before the damage will do.
+    What the condition says about headers is pushed down. Later filters are not, which makes the
+    result safe to use more than once. Name only the ``columns`` that the condition and the caller
+    need, as Spark does not prune those of a Python source. Missing headers are null. A corrupt file
+    is an error, unless ``ignoreCorruptFiles`` is true and the records before the damage will do.
     """
     register_warc(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
     options = {"minPartitions": str(spark.sparkContext.defaultParallelism)} | options
     reader = spark.read.format("warc").schema(schema).options(**options)
-    return reader.load(Location(spark, path).uri())
+    records = reader.load(Location(spark, path).uri()).where(where)
+    # The optimizer moves no filter through a generator.
+    return records.selectExpr("inline(array(struct(*)))")
 
 
 def _record_id(page: str, date: str) -> str:
@@ -99,8 +109,9 @@ def archive_index(spark: SparkSession, folder: Folder) -> DataFrame:
     """
     page_id = "try_cast(other_headers['page-id'] AS bigint) AS page_id"
     shared = ["record_type", "target_uri", "other_headers"]
-    responses = read_warc(spark, folder, [*shared, "record_id", "payload"])
-    responses = responses.where("record_type = 'response'").selectExpr(
+    responses = read_warc(
+        spark, folder, [*shared, "record_id", "payload"], "record_type = 'response'"
+    ).selectExpr(
         page_id,
         "bigint(length(payload)) AS payload_bytes",
         "sha2(payload, 256) AS payload_digest",
@@ -111,7 +122,7 @@ def archive_index(spark: SparkSession, folder: Folder) -> DataFrame:
     )
     responses = materialize(responses, "responses")
 
-    revisits = read_warc(spark, folder, [*shared, "refers_to"]).where("record_type = 'revisit'")
+    revisits = read_warc(spark, folder, [*shared, "refers_to"], "record_type = 'revisit'")
     revisits = revisits.selectExpr(page_id, "record_type", "target_uri url", "refers_to record_id")
     originals = responses.selectExpr(
         "record_id", "payload_bytes", "payload_digest", "page_id AS refers_to"

@@ -97,11 +97,19 @@ def test_foreign_archives_are_read_and_their_bodies_decoded(spark, crawl):
     ],
 )
 def test_header_predicates_are_pushed_down_with_their_null_rules(spark, crawl, condition, kinds):
-    found = read_warc(spark, crawl / "plain.warc").where(condition)
+    found = read_warc(spark, crawl / "plain.warc", where=condition)
     assert sorted(row.record_type for row in found.collect()) == kinds
     assert "Filter " not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_filtering_the_records_does_not_change_what_other_uses_of_them_see(spark, crawl):
+    records = read_warc(spark, crawl / "plain.warc", where="target_uri IS NOT NULL")
+    requests, responses = (records.where(f"record_type = '{k}'") for k in ("request", "response"))
+    assert (requests.count(), records.count()) == (1, 3)
+    both = requests.union(responses).collect()
+    assert sorted(row.record_type for row in both) == ["request", "response"]
+
+
 def test_only_wanted_payloads_are_decoded(crawl, monkeypatch):
     decoded, decode = [], warc_records.Record.content
     monkeypatch.setattr(warc_records.Record, "content", lambda r: decoded.append(r) or decode(r))
