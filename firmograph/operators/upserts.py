@@ -1,4 +1,4 @@
-"""Merging a batch into stored rows. Every function returns the whole new table.
+"""Merging a batch into stored rows. Every function returns all the rows that it was given.
 
 The batch is always reduced to one row per key first and then left-joined, never full-joined, so
 that a small batch can be broadcast and a hot stored key can be split. Functions that also insert
@@ -58,11 +58,6 @@ CHILD_KEYS = ("collection", "ent_id", "natural_key")
 CHILD_SUMMARY = ("load_date", "record_time", "doc_id")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert the rows of the batch, replacing stored rows with the same keys as a whole."""
-    return stored.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-
-
 def update(stored: DataFrame, batch: DataFrame, assignments: Mapping[str, str]) -> DataFrame:
     """Set columns of the stored rows whose ``ent_id`` is in the batch; no row is added.
 

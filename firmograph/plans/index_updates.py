@@ -1,8 +1,9 @@
 """Jobs that apply one batch to a stored index or collection.
 
 Each works on a table of a ``Store``. Until that table is first written, ``initial`` stands for it:
-the index or collection as it was loaded from outside, which is never changed. A batch that the
-store has applied already is skipped.
+the index or collection as it was loaded from outside, which is never changed. So the first batch
+stores the whole table; later ones read and write only the rows of the companies that they bring.
+A batch that the store has applied already is skipped.
 """
 
 from collections.abc import Callable, Iterable
@@ -15,16 +16,27 @@ from firmograph.operators.masters import typed_masters
 from firmograph.operators.metric_catalog import profile_metrics
 from firmograph.operators.metrics import Metric, company_metrics
 from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
-from firmograph.operators.records import of_collections
+from firmograph.operators.records import company_ids, of_collections
 from firmograph.plans.ingest import ingest
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
 
 INDEX = "index"
 
-# What the last job did to a row; no part of the data itself.
+# What the last job that looked at a row did to it; no part of the data itself.
 _REMARKS = ("action", "changed")
 
+# Gives at least all the stored rows of the companies in a frame.
+_StoredRows = Callable[[DataFrame], DataFrame]
+
+
+def _stored_rows(store: Store, table: str, initial: DataFrame | None) -> _StoredRows:
+    def rows_of(companies: DataFrame) -> DataFrame:
+        rows = store.lookup(table, companies) if store.has(table) else store.read(table, initial)
+        return rows.drop(*_REMARKS)
+
+    return rows_of
+
 
 @scratch_scope()
 def _apply(
@@ -32,10 +44,11 @@ def _apply(
     table: str,
     initial: DataFrame | None,
     batch: Batch,
-    change: Callable[[DataFrame], DataFrame],
+    change: Callable[[_StoredRows], DataFrame],
 ) -> DataFrame:
     if not store.has_applied(batch):
-        store.replace(table, change(store.read(table, initial).drop(*_REMARKS)), batch)
+        changed = change(_stored_rows(store, table, initial))
+        store.add(batch, store.write(table, changed, keys=["ent_id"]))
     return store.read(table)
 
 
@@ -50,15 +63,16 @@ def increment_job(
 ) -> DataFrame:
     """Insert the batch's unknown companies into the index, and renew the registry of known ones."""
 
-    def change(index: DataFrame) -> DataFrame:
+    def change(rows_of: _StoredRows) -> DataFrame:
         lines = ingest(feed, store.root / "quarantine", None, PROFILE_CHILD_FIELDS, not batch.files)
-        columns = upserts.indexed_profile_columns(index)
+        columns = upserts.indexed_profile_columns(store.read(INDEX, initial))
         profiles = materialize(company_profiles(lines, tree, rules, as_of, columns), "profiles")
-        return upserts.upsert_index(index, profiles)
+        return upserts.upsert_index(rows_of(profiles), profiles)
 
     return _apply(store, INDEX, initial, batch, change)
 
 
+@scratch_scope()
 def refresh_tags_job(
     lines: DataFrame,
     tree: DataFrame,
@@ -67,14 +81,13 @@ def refresh_tags_job(
     batch: Batch,
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Write freshly computed tags into the index; ``lines`` should be those of all loads."""
-
-    def change(index: DataFrame) -> DataFrame:
+    """Write freshly computed tags into the whole index; ``lines`` should be those of all loads."""
+    if not store.has_applied(batch):
         # No tag depends on a time window, so any day will do.
         tags = company_profiles(lines, tree, rules, date.min, ["system_tags"])
-        return upserts.refresh_tags(index, tags)
-
-    return _apply(store, INDEX, initial, batch, change)
+        index = store.read(INDEX, initial).drop(*_REMARKS)
+        store.replace(INDEX, upserts.refresh_tags(index, tags), batch)
+    return store.read(INDEX)
 
 
 def accumulate_counters_job(
@@ -82,7 +95,8 @@ def accumulate_counters_job(
 ) -> DataFrame:
     """Add the counters of the batch's companies to the index, and overwrite flags and averages."""
 
-    def change(index: DataFrame) -> DataFrame:
+    def change(rows_of: _StoredRows) -> DataFrame:
+        index = rows_of(company_ids(lines))
         stored = upserts.counter_columns(index.columns)
         metrics = [metric for name, metric in profile_metrics(as_of).items() if name in stored]
         return upserts.accumulate_counters(index, company_metrics(lines, metrics))
@@ -95,8 +109,9 @@ def propagate_names_job(
 ) -> DataFrame:
     """Push the batch's company names to the stored ``documents`` of indexed companies."""
 
-    def change(documents: DataFrame) -> DataFrame:
-        return upserts.rename_owners(documents, typed_masters(lines, ["ent_name"]), index)
+    def change(rows_of: _StoredRows) -> DataFrame:
+        masters = typed_masters(lines, ["ent_name"])
+        return upserts.rename_owners(rows_of(company_ids(lines)), masters, index)
 
     return _apply(store, "documents", initial, batch, change)
 
@@ -106,9 +121,9 @@ def upsert_contacts_job(
 ) -> DataFrame:
     """Upsert the batch into the stored ``contacts`` by company and value, uniting their sources."""
 
-    def change(contacts: DataFrame) -> DataFrame:
+    def change(rows_of: _StoredRows) -> DataFrame:
         changes = materialize(upserts.contact_changes(lines), "contacts")
-        return upserts.upsert_uniting_lists(contacts, changes, ["ent_id", "contact_value"])
+        return upserts.upsert_uniting_lists(rows_of(changes), changes, ["ent_id", "contact_value"])
 
     return _apply(store, "contacts", initial, batch, change)
 
@@ -118,9 +133,9 @@ def upsert_websites_job(
 ) -> DataFrame:
     """Upsert the batch into the stored ``websites`` by company, uniting addresses and filings."""
 
-    def change(websites: DataFrame) -> DataFrame:
+    def change(rows_of: _StoredRows) -> DataFrame:
         changes = materialize(upserts.website_changes(lines), "websites")
-        return upserts.upsert_uniting_lists(websites, changes, ["ent_id"])
+        return upserts.upsert_uniting_lists(rows_of(changes), changes, ["ent_id"])
 
     return _apply(store, "websites", initial, batch, change)
 
@@ -152,8 +167,7 @@ def child_increment_job(
     The store keeps a ledger of which document has affected which column, and commits it together
     with the index. So a document counts once, in whichever batch and version it first qualifies.
     If ``cert_type`` is among the columns, it is extended too. Call ``remember_base_documents``
-    before the first batch. That one stores the whole index; later ones read and write only the
-    rows of the companies that they change.
+    before the first batch.
     """
     if store.has_applied(batch):
         return store.read(INDEX)
@@ -169,9 +183,9 @@ def child_increment_job(
     touched = ledger.read().select("ent_id")
     if "cert_type" in columns:
         touched = touched.union(of_collections(lines, ["ent_cert"]).select("ent_id"))
-    rows = store.lookup(INDEX, touched) if store.has(INDEX) else store.read(INDEX, initial)
+    rows = _stored_rows(store, INDEX, initial)(touched)
     rows = deltas.apply_effects(rows, ledger.read(), metrics)
     if "cert_type" in columns:
         rows = deltas.extend_cert_types(rows, lines)
-    store.add(batch, ledger, store.write(INDEX, rows.drop(*_REMARKS), keys=["ent_id"]))
+    store.add(batch, ledger, store.write(INDEX, rows, keys=["ent_id"]))
     return store.read(INDEX)

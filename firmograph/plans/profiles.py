@@ -18,7 +18,7 @@ from firmograph.sources.feed_files import feed_files, read_feed_files
 from firmograph.sources.folders import Folder
 from firmograph.sources.index_files import IndexFiles, write_indexes
 from firmograph.sources.scratch import materialize, scratch_scope
-from firmograph.sources.store import Batch, Part, Store
+from firmograph.sources.store import Part, Store
 
 _PROFILES = "profiles"
 

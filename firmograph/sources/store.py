@@ -24,8 +24,6 @@ from pyspark.sql.types import StructType
 from firmograph.sources.folders import Folder, Location, unique_name
 from firmograph.sources.writers import write_files
 
-_AS_KEY = "struct({}) AS stored_key"
-
 
 class Batch(NamedTuple):
     """What one commit applies: a named batch, a stream's n-th micro-batch, or some feed files."""
@@ -69,7 +67,7 @@ class Part:
 
 def _keyed(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
     """The keys as one struct, so that nulls compare equal and a hot key can be split in a join."""
-    return rows.selectExpr(*others, _AS_KEY.format(", ".join(keys)))
+    return rows.selectExpr(*others, f"struct({', '.join(keys)}) AS stored_key")
 
 
 class Store:
@@ -129,11 +127,9 @@ class Store:
             reader = self.spark.read.schema(part.schema).option("basePath", part.folder.path)
             return reader.parquet(*folders).to(part.schema)
 
-        def matching(rows: DataFrame) -> DataFrame:
-            probes = _keyed(wanted.select(*keys).distinct(), keys)
-            return _keyed(rows, keys, "*").join(probes, "stored_key", "left_semi").to(rows.schema)
-
-        return matching(self._current(parts, list(map(opened, parts))))
+        rows = _keyed(self._current(parts, list(map(opened, parts))), keys, "*")
+        probes = _keyed(wanted.select(*keys).distinct(), keys)
+        return rows.join(probes, "stored_key", "left_semi").drop("stored_key")
 
     def write(
         self,
@@ -217,18 +213,15 @@ class Store:
     def _current(self, parts: Sequence[Part], frames: Sequence[DataFrame]) -> DataFrame:
         """The rows read from the parts, without the superseded ones.
 
-        Only the later parts are regrouped. The first, usually by far the largest, is just filtered.
+        Only the keys of the later parts are regrouped; the rows themselves are just filtered.
         """
-        if len(parts) == 1:
-            return frames[0]
-        keys = parts[-1].keys
-        later = _union([rows.withColumn("age", F.lit(-n)) for n, rows in enumerate(frames[1:])])
-        if not keys:
-            return frames[0].union(later.drop("age"))
-        is_latest = f"age = min(age) OVER (PARTITION BY {', '.join(keys)}) AS is_latest"
-        latest = later.selectExpr("*", is_latest).where("is_latest").drop("age", "is_latest")
-        first = _keyed(frames[0], keys, "*").join(_keyed(later, keys), "stored_key", "left_anti")
-        return first.drop("stored_key").union(latest)
+        if len(parts) == 1 or not (keys := parts[-1].keys):
+            return _union(frames)
+        numbered = [rows.selectExpr("*", f"{number} AS part") for number, rows in enumerate(frames)]
+        latest = _union(numbered[1:]).groupBy(*keys).agg(F.max("part").alias("latest_part"))
+        latest = _keyed(latest, keys, "latest_part")
+        marked = _keyed(_union(numbered), keys, "*").join(latest, "stored_key", "left")
+        return marked.where("latest_part IS NULL OR part = latest_part").to(parts[-1].schema)
 
     def _in_buckets(self, table: str) -> list[Part]:
         """The table's parts, after dividing those that are large and still whole; each once."""

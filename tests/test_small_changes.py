@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmograph.plans import load_updates, profiles
-from firmograph.plans.index_updates import remember_base_documents
-from firmograph.sources.store import Store
+from firmograph.plans.index_updates import remember_base_documents, upsert_contacts_job
+from firmograph.sources.store import Batch, Store
 from firmograph.sources.tables import stream_table
 from firmograph.streaming import jobs
 from tests.building import AS_OF, cleaned, feed, line, table
@@ -93,10 +93,25 @@ def test_a_refresh_reads_and_writes_only_for_the_touched_company(spark, tmp_path
     ]
 
 
+def test_a_second_batch_of_contacts_leaves_the_others_unread(spark, tmp_path, cost):
+    rows = [{"doc_id": name, "ent_id": name, "contact_value": "old"} for name in COMPANIES]
+    store, initial = Store(spark, tmp_path / "store"), table(spark, "store_contacts", rows)
+
+    def upsert(content: str) -> None:
+        lines = cleaned(spark, line("ent_contacts", COMPANIES[7], content, content=content))
+        upsert_contacts_job(lines, store, Batch(content), initial)
+
+    upsert("first")
+    upsert("second")
+    read, written = cost(lambda: upsert("third"))
+    assert 0 < read < len(COMPANIES) / 10 and written == 4
+    assert store.read("contacts").count() == len(COMPANIES) + 3
+
+
 def test_reading_a_changed_table_does_not_shuffle_its_base(spark, tmp_path):
     store = Store(spark, tmp_path)
     load_updates.upsert_children_job(cleaned(spark, *LARGE), store)
     current = load_updates.upsert_children_job(cleaned(spark, *small("2")), store)
-    base, later = executed_plan(current).split("Window", 1)
-    assert "Exchange hashpartitioning" not in base and later.count("Exchange hashpartitioning") == 1
+    rows, keys = executed_plan(current).split("BroadcastExchange", 1)
+    assert "Exchange" not in rows and keys.count("Exchange hashpartitioning") == 1
     assert current.count() == len(COMPANIES) + 1
