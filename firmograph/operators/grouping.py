@@ -30,13 +30,28 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return aggregate(rows, keys, winner=winner).selectExpr("winner.*")
 
 
-def with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+def with_position(
+    rows: DataFrame, group: str, order: Sequence[str], task_rows: int = 200_000
+) -> DataFrame:
     """Add each row's ``position``, from 0, among the rows of its group in the given order.
 
-    A window by group would sort the largest group in one task. Instead the rows are cut into
-    ranges of equal size and numbered within each range. Only the last group of a range can go on
-    in later ones, so one count per range is enough to shift these numbers into place. The order
-    should end in a unique column, or else equal rows cannot be parted.
+    A group of up to ``task_rows`` is numbered by a window, and a larger one range by range. The
+    order should end in a unique column, or else equal rows cannot be parted.
+    """
+    rows = materialize(rows, "unnumbered")
+    large = aggregate(rows, [group], size="count(*)").where(f"size > {task_rows}").drop("size")
+    window = f"row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(order)}) - 1L position"
+    if large.isEmpty():
+        return rows.selectExpr("*", window)
+    small = join_hot_key(rows, large, [group], "left_anti").selectExpr("*", window)
+    return small.union(_by_ranges(join_hot_key(rows, large, [group], "left_semi"), group, order))
+
+
+def _by_ranges(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Cut the rows into ranges of equal size and number them within each range.
+
+    Only the last group of a range can go on in later ones, so one count per range is enough to
+    shift these numbers into place.
     """
     ranged = rows.repartitionByRange(group, *order)
     ranged = materialize(ranged.selectExpr("*", "spark_partition_id() AS range_id"), "ranges")

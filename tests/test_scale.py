@@ -61,7 +61,8 @@ def test_a_hot_group_is_numbered_across_ranges(spark, as_if_large):
         (draw.choice(["hot", f"g{n % 40}"]), draw.choice([None, *range(30)]), n)
         for n in range(6000)
     ]
-    numbered = with_position(spark.createDataFrame(rows, "g string, v int, n int"), "g", ["v", "n"])
+    frame = spark.createDataFrame(rows, "g string, v int, n int")
+    numbered = with_position(frame, "g", ["v", "n"], task_rows=80)
 
     assert len(numbered.inputFiles()) > 4
     seen, expected = {}, []
