@@ -15,16 +15,16 @@ from firmograph.functions.sql import literal, once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# Drawn anew by every process, so that no input can hold it.
-_MARK = f"~{secrets.token_hex(8)}"
+# Drawn anew by every process, so that no input can hold it. It begins like a list, so that one
+# look at the first character tells the values that need no further thought.
+_MARK = f"[~{secrets.token_hex(8)}"
 
-_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _OPENS_NESTED = r"(?:[\[{]|\\u00[57][bB])"
-_SAFE_TOKEN = (
-    rf'"(?!{_OPENS_NESTED}){_CONTENT}"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE])|"{_CONTENT}"(?=\s*+:)'
-)
+_SAFE_TOKEN = rf'"(?!{_OPENS_NESTED}){_CONTENT}"|(?!-0)-?[0-9]++(?![.eE])|"{_CONTENT}"(?=\s*+:)'
+_SAFE_RUN = rf'(?:[^"0-9-]*+(?:{_SAFE_TOKEN}))*+[^"0-9-]*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_TOKEN_AT_RISK = rf'\G((?:{_SAFE_TOKEN})*+)(?:({_NUMBER})(?=\s*+[,\]}}])|"({_CONTENT})")'
+_NEXT_TOKEN_AT_RISK = rf'\G({_SAFE_RUN})(?:({_NUMBER})(?=\s*+[,\]}}])|"({_CONTENT})")'
 
 # The document store's wrappers around ids and numbers.
 _WRAPPER = rf'\A\{{"\$(?:oid|numberLong|numberDouble)":(?:"{_CONTENT}"|[^"{{\[,]*)\}}\z'
@@ -81,22 +81,30 @@ def with_padded_strings(text: str) -> str:
     return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_STRING_END)}, '$1 "')"""
 
 
-def as_written(value: str) -> str:
-    """A top-level value of a ``protected`` object, with numbers and characters as written."""
-    bare_numbers = f"""regexp_replace({value}, '"{_MARK}([-0-9][^"]*)"', '$1')"""
-    unmarked = f"replace({bare_numbers}, '{_MARK}')"
+def _is_marked_or_nested(value: str) -> str:
+    return f"startswith({value}, '[') OR startswith({value}, '{{')"
+
+
+def _restored(value: str) -> str:
+    """A marked value, list or object as it was written."""
+    marked_number = literal(rf'"\Q{_MARK}\E([-0-9][^"]*)"')
+    unmarked = f"replace(regexp_replace({value}, {marked_number}, '$1'), '{_MARK}')"
     escape = literal("\\uD")
     decoded = """get_json_object(concat('["', piece, '"]'), '$[0]')"""
     pieces = f"regexp_extract_all({unmarked}, {literal(_ESCAPED_PAIR_OR_OTHER)}, 0)"
     unescaped = f"transform({pieces}, piece -> IF(startswith(piece, {escape}), {decoded}, piece))"
     return (
         f"CASE WHEN startswith({value}, '{_MARK}') THEN substr({value}, {len(_MARK) + 1}) "
-        f"WHEN NOT (startswith({value}, '[') OR startswith({value}, '{{')) THEN {value} "
         f"WHEN contains({value}, {escape}) THEN array_join({unescaped}, '') "
         f"WHEN contains({value}, '{_MARK}') THEN {unmarked} ELSE {value} END"
     )
 
 
+def as_written(value: str) -> str:
+    """A top-level value of a ``protected`` object, with numbers and characters as written."""
+    return f"IF({_is_marked_or_nested(value)}, {_restored(value)}, {value})"
+
+
 def unwrapped(value: str) -> str:
     """Like ``as_written``, but the content of an ``$oid``, ``$numberLong`` or ``$numberDouble``."""
     text = f"replace(get(map_values(from_json({value}, 'map<string,string>')), 0), '{_MARK}')"
@@ -106,4 +114,5 @@ def unwrapped(value: str) -> str:
         f"CASE WHEN {value} RLIKE {literal(_USUAL_ID)} THEN substr({value}, 10, 24) "
         f"WHEN {value} RLIKE {literal(_WRAPPER)} THEN {content} END"
     )
-    return f"""coalesce(IF(startswith({value}, '{{"$'), {opened}, NULL), {as_written(value)})"""
+    special = f"""coalesce(IF(startswith({value}, '{{"$'), {opened}, NULL), {_restored(value)})"""
+    return f"IF({_is_marked_or_nested(value)}, {special}, {value})"
