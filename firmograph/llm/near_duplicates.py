@@ -18,14 +18,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmograph.llm.bloom import bloom_filter, may_hold
 from firmograph.llm.rows import packed, unpacked
-from firmograph.llm.superminhash import Sets, band_keys, fingerprints, shingle_sets, spanning_links
+from firmograph.llm.superminhash import (
+    HELD,
+    Sets,
+    band_keys,
+    count_shared,
+    fingerprints,
+    shingle_sets,
+    spanning_links,
+)
 from firmograph.llm.texts import bounds_of, of_each_text, text_slices
 from firmograph.operators.components import connected_components
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
+from firmograph.session import shuffle_width
 from firmograph.sources.scratch import materialize
 
 _SET = ["n_shingles", "high", "low"]
@@ -33,6 +43,11 @@ _SET = ["n_shingles", "high", "low"]
 # What a document weighs in a tile besides its shingles; this bounds the documents of a tile.
 _DOCUMENT_WEIGHT = 1024
 
+# A row holds either a count of a component's shared shingles, or a block of entries for a shelf.
+_TALLY = pa.schema(
+    dict.fromkeys(["leader", "component", "shared", "shelf"], pa.int64()) | {"held": pa.binary()}
+)
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -111,33 +126,65 @@ def _verified_links(placed: DataFrame, texts: DataFrame, likeness: Likeness) ->
         ends = tile["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2)]
         return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
-    tiles = placed.select("leader", "tile", "doc_id", "component").join(texts, "doc_id")
+    # The planner does not see into how many tiles a document goes, and might broadcast them.
+    tiles = placed["leader", "tile", "doc_id", "component"].hint("merge").join(texts, "doc_id")
     links = tiles.groupBy("leader", "tile").applyInArrow(verify, "one long, other long")
     return materialize(links, "links")
 
 
+def _tally(leader: int, **columns: object) -> pa.RecordBatch:
+    rows = len(next(iter(columns.values())))
+    given = {"leader": np.full(rows, leader)} | columns
+    arrays = [given.get(field.name, pa.nulls(rows, field.type)) for field in _TALLY]
+    return pa.record_batch(arrays, _TALLY)
+
+
+def _tallies(leader: int, shelves: int, sets: Sets, holders: np.ndarray) -> list[pa.RecordBatch]:
+    """The shingles that some documents share among themselves, and one entry for each by shelf."""
+    held = np.zeros(len(sets.shingles), HELD)
+    held["shingle"], held["holder"] = sets.shingles, np.repeat(holders, np.diff(sets.bounds))
+    held, components, counts = count_shared(held)
+    shelf, starts = np.unique((held["shingle"] >> 32) * shelves >> 32, return_index=True)
+    blocks = [block.tobytes() for block in np.split(held, starts)[1:]]
+    return [
+        _tally(leader, component=components, shared=counts),
+        _tally(leader, shelf=shelf.view(np.int64), held=blocks),
+    ]
+
+
 def _shared_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per group and component, how many of its shingles another component there has as well."""
+    """Per group and component, a bound on how many of its shingles other components there have.
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A shingle that many hold is recognised among neighbouring rows and travels on as one entry.
+    Entries go in blocks to ``shelves`` of bounded size, where the rest of the sharing shows.
+    """
+
+    def count_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaders, starts = np.unique(batch["leader"].to_numpy(), return_index=True)
+            for leader, start, end in zip(leaders, starts, [*starts[1:], len(batch)]):
+                shelves = batch["shelves"][start].as_py()
+                for part in text_slices(batch["text"][start:end]):
+                    holders = batch["component"][start : start + len(part)].to_numpy()
+                    sets = shingle_sets(part, likeness.width)
+                    yield from _tallies(leader, shelves, sets, holders)
+                    start += len(part)
+
+    def count_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, HELD)
         for batch in batches:
-            done = 0
-            for part in text_slices(batch["text"]):
-                shingles, bounds = shingle_sets(part, likeness.width)
-                rows = np.repeat(np.arange(done, done + len(part)), np.diff(bounds))
-                held = batch.select(["leader", "component"]).take(rows)
-                held = pa.table(held.append_column("shingle", pa.array(shingles.view(np.int64))))
-                yield from held.group_by(held.column_names, False).aggregate([]).to_batches()
-                done += len(part)
-
-    held = members.join(texts, "doc_id").select("leader", "component", "text")
-    held = held.sortWithinPartitions("leader", "component")
-    held = held.mapInArrow(spell_out, "leader long, component long, shingle long").distinct()
-    held = materialize(held, "crowd-shingles")
-    holders = aggregate(held, ["leader", "shingle"], component="min(component)", n="count(*)")
-    own = holders.where("n = 1").selectExpr("leader", "component", "-1 AS change")
-    changes = held.selectExpr("leader", "component", "1 AS change").unionByName(own)
-    return aggregate(changes, ["leader", "component"], shared="sum(change)")
+            arriving = np.frombuffer(b"".join(batch["held"].to_pylist()), HELD)
+            held, components, counts = count_shared(np.concatenate([held, arriving]))
+            yield _tally(batch["leader"][0].as_py(), component=components, shared=counts)
+
+    order, schema = ("leader", "component", "doc_id"), from_arrow_schema(_TALLY)
+    rows = members.join(texts, "doc_id").selectExpr(*order, "ceil(tiles / 4) AS shelves", "text")
+    nearby = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+    nearby = nearby.sortWithinPartitions(*order).mapInArrow(count_nearby, schema)
+    nearby = materialize(nearby, "crowd-shingles")
+    shelved = nearby.where("held IS NOT NULL").groupBy("leader", "shelf")
+    counts = nearby.where("held IS NULL").union(shelved.applyInArrow(count_shelf, schema))
+    return aggregate(counts, ["leader", "component"], shared="sum(shared)")
 
 
 def _links_across_tiles(
@@ -150,7 +197,7 @@ def _links_across_tiles(
     """
     found = connected_components(links).selectExpr("node AS doc_id", "component")
     members = crowded.join(found, "doc_id", "left").selectExpr(
-        "leader", "doc_id", "n_shingles", "coalesce(component, doc_id) AS component"
+        "leader", "doc_id", "n_shingles", "tiles", "coalesce(component, doc_id) AS component"
     )
     unsettled = aggregate(
         members,
@@ -162,10 +209,9 @@ def _links_across_tiles(
     members = materialize(members, "crowds")
 
     shared = _shared_shingles(members, texts, likeness)
-    members = join_hot_key(members, shared, ["leader", "component"], "inner").selectExpr(
-        "*", f"component != main AND 100 * shared >= {likeness.percent} * n_shingles AS is_open"
-    )
-    members = materialize(members, "open-documents")
+    is_open = f"component != main AND 100 * coalesce(shared, 0) >= {likeness.percent} * n_shingles"
+    members = join_hot_key(members, shared, ["leader", "component"], "left")
+    members = materialize(members.selectExpr("*", f"{is_open} AS is_open"), "open-documents")
     parts = aggregate(
         members,
         ["leader"],

@@ -7,7 +7,10 @@ import numpy as np
 from firmograph.llm.texts import bounds_of, hashed_words, mix, multipliers, owners
 
 _UNSET = np.iinfo(np.uint64).max
-_RANK_SHIFT = 54
+_FRACTION_BITS = 40
+
+# A shingle, who holds it, and whether it has been counted as shared already.
+HELD = np.dtype([("shingle", np.uint64), ("holder", np.int64), ("counted", bool)])
 
 
 class Sets(NamedTuple):
@@ -64,12 +67,13 @@ def signatures(sets: Sets, size: int) -> np.ndarray:
         if not len(elements):
             break
         random = mix(elements + salt)
-        position = swap = rank + ((random >> 40) * (size - rank) >> 24).astype(np.intp)
+        drawn = (random >> _FRACTION_BITS) * (size - rank) >> (64 - _FRACTION_BITS)
+        position = swap = rank + drawn.astype(np.intp)
         if rank:
             # One step of a Fisher-Yates shuffle for every element.
             position = orders[row + swap]
             orders[row + swap] = orders[row + rank]
-        offers = (rank << _RANK_SHIFT) | (random & ((1 << 40) - 1))
+        offers = (rank << _FRACTION_BITS) | (random & ((1 << _FRACTION_BITS) - 1))
         np.minimum.at(values.ravel(), owner * size + position, offers)
 
         goes_on = (values.max(axis=1) == _UNSET)[owner]
@@ -126,3 +130,19 @@ def spanning_links(sets: Sets, known: np.ndarray, percent: int) -> list[tuple[in
                 links.append((one, other))
                 absorb(other)
     return links
+
+
+def count_shared(held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Reduce ``HELD`` entries to one per shingle, and count per holder those found to be shared.
+
+    The reduced entries can be counted again together with others. A holder's counts then add up
+    to at least the number of its shingles that anyone else holds.
+    """
+    held = held[np.lexsort((~held["counted"], held["holder"], held["shingle"]))]
+    is_first, is_other = np.ones(len(held), bool), np.zeros(len(held), bool)
+    is_first[1:] = held["shingle"][1:] != held["shingle"][:-1]
+    is_other[1:] = (held["holder"][1:] != held["holder"][:-1]) & ~is_first[1:]
+    run, reduced = np.cumsum(is_first) - 1, held[is_first]
+    reduced["counted"] = np.bincount(run, is_other | held["counted"]) > 0
+    is_found = (is_first | is_other) & reduced["counted"][run] & ~held["counted"]
+    return reduced, *np.unique(held["holder"][is_found], return_counts=True)
