@@ -224,7 +224,8 @@ def plan_mix(
     sized = docs.selectExpr("doc_id", "source", "xxhash64(text) AS text_hash", size)
     sizes = materialize(sized.distinct(), "sizes")
     targets = materialize(_targets(sizes, weights, share, max_epochs), "targets")
-    slots = _slots(_quotas(targets, block_words), block_words, shard_blocks, seed)
+    # The planner does not see how many slots a row of counts becomes, and would broadcast them.
+    slots = _slots(_quotas(targets, block_words), block_words, shard_blocks, seed).hint("merge")
 
     filled = join_hot_key(_packed(sizes, block_words, seed), slots, ["source", "block"], "inner")
     spans = filled.selectExpr(
