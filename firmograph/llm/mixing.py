@@ -19,7 +19,7 @@ from firmograph.sources.scratch import materialize
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _DOCUMENT = ["doc_id", "source", "text_hash"]
-_LANES = 1024
+_MIN_LANES, _LANE_DOCUMENTS = 1024, 100_000
 _CELLS = 1024
 _SHUFFLE_ROUNDS = 64
 
@@ -184,7 +184,8 @@ def _packed(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
 
     Running totals are kept per lane and then shifted, so no task sums up a whole source.
     """
-    lane = f"pmod(xxhash64(doc_id, text_hash, {seed}), {_LANES}) AS lane"
+    lane_count = max(_MIN_LANES, sizes.count() // _LANE_DOCUMENTS)
+    lane = f"pmod(xxhash64(doc_id, text_hash, {seed}), {lane_count}) AS lane"
     laned = sizes.where("size > 0").selectExpr("*", lane)
     lanes = aggregate(laned, ["source", "lane"], words="sum(size)").selectExpr(
         "source", "lane", "sum(words) OVER (PARTITION BY source ORDER BY lane) - words AS shift"
