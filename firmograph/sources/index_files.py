@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmograph.functions.sql import one_of
 from firmograph.sources.folders import Folder, Location, Publication, unique_name
 from firmograph.sources.store import Batch, Part, Store
 from firmograph.sources.writers import write_files
@@ -39,16 +38,20 @@ class IndexFiles:
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The ``DOCUMENT_KEY``, JSON ``document`` and ``file`` of all or of the named indexes."""
-        documents = self._read([self._folder.path])
-        return documents if names is None else documents.where(one_of("index_name", names))
+        held = {folder.name.partition("=")[2]: folder.path for folder in self._folder.children()}
+        return self._read([path for name, path in held.items() if names is None or name in names])
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.root.spark.read.schema("value string, index_name string")
-        return reader.option("basePath", self._folder.path).text(paths).selectExpr(
-            "index_name",
-            "json_tuple(value, 'entId', 'docId') AS (ent_id, doc_id)",
+        lines = self.root.spark.read.schema("value string").text(paths, recursiveFileLookup=True)
+        return lines.selectExpr(
+            "regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$', 1) AS index_name",
             "value AS document",
-            "concat('index_name=', index_name, '/', _metadata.file_name) AS file",
+            "substring_index(_metadata.file_path, '/', -2) AS file",
+        ).selectExpr(
+            "index_name",
+            "json_tuple(document, 'entId', 'docId') AS (ent_id, doc_id)",
+            "document",
+            "file",
         )
 
     def swap(self, old: DataFrame, new: DataFrame, batch: Batch, *state: Part) -> None:

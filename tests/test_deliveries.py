@@ -12,6 +12,13 @@ from tests.comparing import assert_same_rows
 from tests.test_command_line import run
 
 
+class StoppingStore(Store):
+    """Stops the job just before it commits."""
+
+    def commit(self, *batches, **parts):
+        raise InterruptedError
+
+
 def deliver(root: Path, name: str, *rows: dict) -> None:
     """Write a feed file, or without the tags an export."""
     texts = (row["raw_line"].split("|", name.startswith("exports"))[-1] + "\n" for row in rows)
@@ -24,7 +31,7 @@ def rejects(spark, folder: Path) -> list[str]:
     return sorted(row.file.removeprefix("transform/") for row in rows)
 
 
-def test_each_run_applies_and_accounts_for_just_the_new_files(spark, tmp_path, monkeypatch):
+def test_each_run_applies_and_accounts_for_just_the_new_files(spark, tmp_path):
     def apply() -> list[tuple]:
         return sorted(apply_deliveries_job(tmp_path, Store(spark, tmp_path / "store")).collect())
 
@@ -37,9 +44,8 @@ def test_each_run_applies_and_accounts_for_just_the_new_files(spark, tmp_path, m
     deliver(tmp_path, "transform/ent/2020-11-23/late [1]+ %41", older, line("ent", None))
     deliver(tmp_path, "transform/ent_brand/2020-11-22", line("ent_brand", "a", "9", name="甲"))
     deliver(tmp_path, "transform/ent_news/2020-11-23/one", line("ent_news", "a", title="题"))
-    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(Store, "commit", lambda *batches, **parts: 1 / 0)
-        apply()
+    with pytest.raises(InterruptedError):
+        apply_deliveries_job(tmp_path, StoppingStore(spark, tmp_path / "store"))
     report = apply()
     assert report[2:] == [
         (2, "ent", 1, 1, 1, 0, 1), (2, "ent_brand", 1, 2, 1, 0, 0), (2, "ent_news", 1, 0, 1, 1, 0)

@@ -12,7 +12,7 @@ from firmograph.operators.documents import CHILD_MEMBERS
 from firmograph.plans import live_indexes, profiles
 from firmograph.queries import search
 from firmograph.sources.folders import Location
-from firmograph.sources.index_files import IndexFiles
+from firmograph.sources.index_files import IndexFiles, write_indexes
 from firmograph.sources.store import Batch
 from firmograph.sources.tables import INDEX_COUNTERS, INDEX_FLAGS
 from tests.building import AS_OF, feed, line, november, table
@@ -159,7 +159,7 @@ def test_updates_keep_the_form_and_survive_a_stop_and_a_replay(spark, tmp_path,
     built, move = documents(), Location.move_to
 
     def stopping(source: Location, target: Location) -> None:
-        if "/_replaced/" in target.path:
+        if f"{tmp_path}/_replaced/" in target.path:
             raise InterruptedError
         move(source, target)
 
@@ -180,3 +180,13 @@ def test_updates_keep_the_form_and_survive_a_stop_and_a_replay(spark, tmp_path,
         assert spared in known and updated[name, "a", "added"][member] == "of 23"
     update("the same loads again")
     assert documents() == updated
+
+
+def test_indexes_built_from_nothing_take_their_first_documents(spark, tmp_path):
+    rules, nothing = table(spark, "match_rules", []), feed(spark)
+    write_indexes(spark.createDataFrame([], "index_name string, document string"), tmp_path)
+    indexes, later = IndexFiles(spark, tmp_path), [line("ent", "a"), line("ent_brand", "a", "1")]
+    assert indexes.read().isEmpty()
+    live_indexes.live_child_indexes_job(feed(spark, *later), nothing, rules, indexes, Batch("day"))
+    (row,) = live_indexes.documents_with_actions(indexes, ["ent_brand"]).collect()
+    assert (row.document, row.action) == ('{"docId":"1","entId":"a"}', "inserted")

@@ -33,11 +33,12 @@ def cost(monkeypatch, tmp_path):
     opened, lookup = set(), Store.lookup
 
     def watched(store, *arguments):
+        if store.root.path.startswith(str(tmp_path)):
+            vars(store).setdefault("bucket_bytes", 4096)
         found = lookup(store, *arguments)
         opened.update(found.inputFiles())
         return found
 
-    monkeypatch.setattr(Store, "bucket_bytes", 4096)
     monkeypatch.setattr(Store, "lookup", watched)
 
     def measure(change) -> tuple[int, int]:
