@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.sql import literal
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
+from firmograph.session import shuffle_width
 from firmograph.sources.scratch import materialize
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
@@ -60,13 +61,15 @@ class Mix:
             .selectExpr("*", f"explode(array(regexp_extract_all(text, {_WORD}, 0))) AS tokens")
             .selectExpr("doc_id", "source", f"inline_outer(transform(spans, s -> {piece}))")
         )
+        # Shards are of one size, so dealing them out in turn loads the tasks evenly.
+        tasks = shuffle_width(self.docs.sparkSession)
         slots = aggregate(
-            pieces.repartition("shard"),
-            ["shard", "slot", "source", "epoch"],
+            pieces.selectExpr("*", f"int(shard % {tasks}) AS task").repartitionById(tasks, "task"),
+            ["task", "shard", "slot", "source", "epoch"],
             pieces="array_distinct(sort_array(collect_list(struct(offset, doc_id, words, text))))",
         )
         return slots.selectExpr(
-            "* EXCEPT (pieces)",
+            "* EXCEPT (task, pieces)",
             "aggregate(pieces.words, 0L, (total, words) -> total + words) AS n_words",
             "pieces.doc_id AS doc_ids",
             r"array_join(pieces.text, '\n') AS text",

@@ -67,6 +67,9 @@ def test_blocks_hold_exactly_the_words_that_the_plan_takes(spark):
         (shard, slot) for shard in sorted(shards) for slot in range(shards[shard])
     ]
 
+    plan = mix.blocks()._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("regexp_extract_all")[0].count("Exchange") == 1
+
     shuffled = documents(spark, rows[::-1], SCHEMA).repartition(3)
     again = plan_mix(shuffled, cycled_weights(docs), block_words=16, shard_blocks=40)
     assert ordered(again.blocks().collect()) == ordered(blocks)
