@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmograph.functions.dates import EXPORT_OFFSET_SECONDS
 from firmograph.functions.sql import literal, one_of, quoted
 from firmograph.operators import exports as operators
-from firmograph.sources.feed_files import load_date_of, tagged_origins, with_origin, write_feed
+from firmograph.sources.feed_files import draft_feed, load_date_of, tagged_origins, with_origin
 from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.tables import read_source
 from firmograph.sources.writers import publish_table, write_files
@@ -85,7 +85,7 @@ def tag_new_exports(
     held = tagged_origins(spark, feed_root, collections or None, load_dates or None)
     unseen = chosen.where(f"NOT {one_of('origin', sorted(set().union(*held.values())))}")
     publication = Publication(spark, feed_root)
-    written = write_feed(unseen, publication)
+    written = draft_feed(unseen, publication.draft)
 
     added_to = sorted(written.keys() & held.keys())
     present = None
@@ -97,6 +97,10 @@ def tag_new_exports(
         for origin in held[folder]:
             if origin.partition("-")[0] in renewed or (present and origin not in present):
                 publication.withdraw(f"{folder}/{origin}")
+    # New lines come in last. After a stop they are then missing, which a rerun sees and mends.
+    for folder, origins in written.items():
+        for origin, lines in origins.items():
+            publication.publish(f"{folder}/{origin}", lines)
     return sorted(set(map(load_date_of, written)))
 
 

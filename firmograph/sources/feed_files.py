@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmograph.functions.sql import literal
-from firmograph.sources.folders import Folder, Location, Publication
+from firmograph.sources.folders import Folder, Location
 from firmograph.sources.tables import SCHEMAS, spread
 from firmograph.sources.writers import write_files
 
@@ -116,20 +116,17 @@ def tagged_origins(
     }
 
 
-def write_feed(tagged: DataFrame, publication: Publication) -> dict[str, list[str]]:
-    """Write ``tagged_line`` to ``transform/<collection>/<load_date>/<origin>``.
+def draft_feed(tagged: DataFrame, draft: Location) -> dict[str, dict[str, Location]]:
+    """Write ``tagged_line`` out of sight, and return by feed folder and origin where it lies.
 
-    The lines of an origin appear all at once. Returns the written origins by feed folder.
+    Each of these is to become ``transform/<collection>/<load_date>/<origin>`` in one move.
     """
     levels = ("collection", "load_date", "origin")
-    lines = tagged.select(*levels, "tagged_line")
-    write_files(lines, publication.draft, "text", levels, lineSep="\n")
-    written: dict[str, list[str]] = {}
-    for draft in publication.draft.glob("/".join(f"{level}=*" for level in levels)):
-        *names, origin = (name.partition("=")[2] for name in draft.path.split("/")[-3:])
-        folder = "/".join(["transform", *names])
-        publication.publish(f"{folder}/{origin}", draft)
-        written.setdefault(folder, []).append(origin)
+    write_files(tagged.select(*levels, "tagged_line"), draft, "text", levels, lineSep="\n")
+    written: dict[str, dict[str, Location]] = {}
+    for lines in draft.glob("/".join(f"{level}=*" for level in levels)):
+        *names, origin = (name.partition("=")[2] for name in lines.path.split("/")[-3:])
+        written.setdefault("/".join(["transform", *names]), {})[origin] = lines
     return written
 
 
