@@ -1,55 +1,59 @@
-"""Exact top-k search by inner product, best first through M-trees (Ciaccia, Patella, Zezula 1997).
+"""Exact top-k search by inner product, best first through an M-tree (Ciaccia et al., 1997).
 
-Vectors are dealt into shards of bounded size, and each shard becomes a tree of pages in a table.
-Every entry of a page stores its distance to the page's routing object; an entry that routes to a
-page below also stores the radius that covers everything there. Blocks of queries meet each tree
-in a task, and Spark merges the best results of the trees.
+The root page divides the vectors into regions around routing objects. A region is dealt into shards
+of bounded size, and each shard becomes a tree of pages in a table. Every entry of a page stores its
+distance to the page's routing object; an entry that routes to a page below also stores the radius
+that covers everything there.
 
-An inner product is no metric. So every vector gets one more component that lifts it to the length
-of its shard's longest, ``L``. A query ``q``, with 0 there, is then at the Euclidean distance
-``sqrt(|q|² + L² - 2 q·x)`` from ``x``: the nearest vectors have the highest scores. Distances only
-prune, and with a margin for rounding; ranks rest on the whole-number scores alone.
+A query first searches one tree of its nearest region. The last of its results there is the one to
+beat: the query travels on only to the regions whose radius allows that, and enters their trees with
+that bound. Queries meet a tree in blocks, and Spark merges the best results of the trees.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmograph.llm.metric_pages import (
+    NO_SCORE,
+    Root,
+    as_matrix,
+    best_first,
+    bulk_load,
+    far_apart,
+    load_pages,
+    nearest_regions,
+    regions_in_reach,
+)
 from firmograph.operators.grouping import aggregate
+from firmograph.operators.joins import join_hot_key
 from firmograph.session import shuffle_width
 from firmograph.sources.scratch import materialize
 
 _ENTRIES = (
-    "shard int, page bigint, slot bigint, vec_id bigint, vector array<bigint>, "
+    "shard bigint, page bigint, slot bigint, vec_id bigint, vector array<bigint>, "
     "parent_distance double, radius double, child bigint"
 )
-_NO_CHILD = -1
-_NO_SCORE = -np.iinfo(np.int64).max
-_ROUNDING_MARGIN = 1e-6
 _COMPONENTS_PER_STEP = 1 << 18
+_ROUTED_PER_STEP = 512
+
+# Within a region, shards go by id, so that the copies of a vector spread evenly.
+_OWN_SHARD = "first_shard + pmod(xxhash64(vec_id), shards)"
 
 
 @dataclass(frozen=True)
 class MetricForest:
-    """The entries of all pages of the trees of an index, and the number of these trees."""
+    """An index: its root, each region's ``first_shard`` and ``shards``, and the trees' entries."""
 
+    root: Root
+    regions: DataFrame
     entries: DataFrame
-    shards: int
-
-
-class Pages(NamedTuple):
-    """One tree in a task, as arrays by page and slot. The last page is the root."""
-
-    used: np.ndarray
-    ids: np.ndarray
-    vectors: np.ndarray
-    parent_distances: np.ndarray
-    radii: np.ndarray
-    children: np.ndarray
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -66,154 +70,131 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return materialize(aggregate(usable, ["vec_id"], vector="max(vector)"), "vectors")
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    """The vectors as rows, filled up with zeros to the longest of them and to ``width``."""
-    lists = vectors.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), max(width, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix
-
-
-def _squares(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("...i,...i", vectors, vectors)
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(_squares(points - others))
-
-
-def _clustered_order(points: np.ndarray, page_size: int) -> np.ndarray:
-    """An order that keeps near points together, by halving between two far ones again and again."""
-    order = np.arange(len(points))
-    pending = [order]
-    while pending:
-        part = pending.pop()
-        pages = math.ceil(len(part) / page_size)
-        if pages > 1:
-            members = points[part]
-            one = members[_distances(members, members.mean(axis=0)).argmax()]
-            other = members[_distances(members, one).argmax()]
-            part[:] = part[np.argsort(members @ (one - other), kind="stable")]
-            pending += np.split(part, [page_size << ((pages - 1).bit_length() - 1)])
-    return order
-
-
-def bulk_load(shard: pa.Table, page_size: int) -> pa.Table:
-    """The entries of a balanced tree over a shard's vectors, level by level from the leaves."""
-    vectors = _matrix(shard["vector"])
-    squares = _squares(vectors)
-    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
-    order = _clustered_order(points, page_size)
-
-    objects, radii, children = order, np.zeros(len(order)), np.full(len(order), _NO_CHILD)
-    levels, first_page = [], 0
-    while True:
-        page, slot = np.divmod(np.arange(len(objects)), page_size)
-        pages, covered = page[-1] + 1, page_size ** (len(levels) + 1)
-        routers, covering = np.zeros(pages, int), np.zeros(pages)
-        for number in range(pages):
-            below = points[order[number * covered : (number + 1) * covered]]
-            entries = objects[number * page_size : (number + 1) * page_size]
-            routers[number] = entries[_distances(points[entries], below.mean(axis=0)).argmin()]
-            covering[number] = _distances(below, points[routers[number]]).max()
-        parents = routers[page] if pages > 1 else objects
-        level = {
-            "shard": shard["shard"].take(objects),
-            "page": first_page + page,
-            "slot": slot,
-            "vec_id": shard["vec_id"].take(objects),
-            "vector": shard["vector"].take(objects),
-            "parent_distance": _distances(points[objects], points[parents]),
-            "radius": radii,
-            "child": children,
-        }
-        levels.append(pa.table(level))
-        if pages == 1:
-            return pa.concat_tables(levels)
-        objects, radii, children = routers, covering, first_page + np.arange(pages)
-        first_page += pages
-
-
-def load_pages(entries: pa.Table) -> Pages:
-    """The stored entries of one tree, in any order, put back into their pages."""
-    page, slot = entries["page"].to_numpy(), entries["slot"].to_numpy()
-
-    def paged(values: np.ndarray) -> np.ndarray:
-        pages = np.zeros((page.max() + 1, slot.max() + 1, *values.shape[1:]), values.dtype)
-        pages[page, slot] = values
-        return pages
-
-    return Pages(
-        paged(np.ones(len(page), bool)),
-        paged(entries["vec_id"].to_numpy()),
-        paged(_matrix(entries["vector"])),
-        *(paged(entries[name].to_numpy()) for name in ("parent_distance", "radius", "child")),
-    )
+def _routed(route: Callable[..., pa.Array], result_type: str, *columns: str) -> Column:
+    """What ``route`` derives from the columns, a few rows at a time."""
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        starts = range(0, len(arrays[0]), _ROUTED_PER_STEP)
+        steps = ([array.slice(start, _ROUTED_PER_STEP) for array in arrays] for start in starts)
+        return pa.concat_arrays([route(*step) for step in steps])
+
+    # Marked like this, the function is not copied into a filter on its result and run twice.
+    return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
+
+
+def _placed(vectors: DataFrame, routers: np.ndarray) -> DataFrame:
+    """The vectors with their nearest ``region``, the ``distance`` to it and their ``length``."""
+    place_type = "region bigint, distance double, length double"
+    place = _routed(partial(nearest_regions, routers=routers), place_type, "vector")
+    placed = vectors.select("vec_id", "vector", place.alias("place"))
+    return materialize(placed.select("vec_id", "vector", "place.*"), "placed-vectors")
+
+
+def _with_shards(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    # There are never more than ``max_regions`` of these rows of three numbers.
+    return rows.join(F.broadcast(regions), "region")
 
 
-def best_first(
-    tree: Pages, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of each query's best ``k``, and how many products had to be computed.
+def _routers(vectors: DataFrame, shard_rows: int, max_regions: int, sample_rows: int) -> np.ndarray:
+    count = vectors.count()
+    ticket = "xxhash64(vec_id, 'sample')"
+    thinned = vectors.where(f"pmod({ticket}, {max(1, count // sample_rows)}) = 0")
+    sample = thinned.orderBy(F.expr(ticket)).limit(sample_rows).toArrow()["vector"]
+    if not len(sample):
+        return np.zeros((1, 0))
+    return far_apart(as_matrix(sample), min(math.ceil(count / shard_rows), max_regions))
 
-    The queries go in step. At each step every query opens the page with the lowest bound in its
-    own queue, and it is done once that bound is beyond its ``k``-th best vector.
+
+def build_forest(
+    vectors: DataFrame,
+    shard_rows: int = 8192,
+    page_size: int = 32,
+    max_regions: int = 1024,
+    sample_rows: int = 8192,
+) -> MetricForest:
+    """Index all of ``quantized`` vectors, in trees of about ``shard_rows`` or fewer.
+
+    The root's routing objects, at most ``max_regions``, are chosen among ``sample_rows`` vectors.
+    Their radii cover all vectors, so the choice changes the work of a search but not its result.
     """
-    lift = _squares(queries) + float(_squares(tree.vectors).max())
-    best_ids = np.zeros((len(queries), k), np.int64)
-    best_scores = np.full((len(queries), k), _NO_SCORE)
-    queue = np.full((len(queries), len(tree.used)), np.inf)
-    to_router = np.zeros(queue.shape)
-    queue[:, -1] = 0
-    active, products = np.arange(len(queries)), 0
-
-    def distance(query: np.ndarray, score: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(lift[query] - 2.0 * score, 0))
-
-    while len(active):
-        page = queue[active].argmin(axis=1)
-        reach = distance(active, best_scores[active, -1]) + _ROUNDING_MARGIN * np.sqrt(lift[active])
-        goes_on = queue[active, page] <= reach
-        active, page, reach = active[goes_on], page[goes_on], reach[goes_on]
-        queue[active, page] = np.inf
-
-        # The triangle inequality rules entries out by their stored distances alone.
-        at_least = np.abs(to_router[active, page][:, None] - tree.parent_distances[page])
-        row, slot = np.nonzero(tree.used[page] & (at_least - tree.radii[page] <= reach[:, None]))
-        query, entry = active[row], (page[row], slot)
-        score = np.einsum("ij,ij->i", queries[query], tree.vectors[entry])
-        products += len(score)
-
-        routes = tree.children[entry] != _NO_CHILD
-        below = query[routes], tree.children[entry][routes]
-        to_router[below] = distance(query[routes], score[routes])
-        queue[below] = to_router[below] - tree.radii[entry][routes]
-
-        found = ~routes & ~(skip_own & (tree.ids[entry] == query_ids[query]))
-        page_scores = np.full((len(active), tree.used.shape[1]), _NO_SCORE)
-        page_scores[row[found], slot[found]] = score[found]
-        gains = page_scores.max(axis=1) >= best_scores[active, -1]
-        scores = np.hstack([best_scores[active[gains]], page_scores[gains]])
-        ids = np.hstack([best_ids[active[gains]], tree.ids[page[gains]]])
-        best = np.lexsort((ids, -scores))[:, :k]
-        best_scores[active[gains]] = np.take_along_axis(scores, best, axis=1)
-        best_ids[active[gains]] = np.take_along_axis(ids, best, axis=1)
-    return best_ids, best_scores, products
-
-
-def build_forest(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 32) -> MetricForest:
-    """Index all of ``quantized`` vectors. Shards go by id, so copies of a vector spread evenly."""
     if page_size < 2:
         raise ValueError("a page holds at least two entries")
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    dealt = vectors.selectExpr(f"int(pmod(xxhash64(vec_id), {shards})) shard", "vec_id", "vector")
+    routers = _routers(vectors, shard_rows, max_regions, sample_rows)
+    placed = _placed(vectors, routers)
+    extents = aggregate(
+        placed,
+        ["region"],
+        shards=f"ceil(count(*) / {shard_rows})",
+        radius="max(distance)",
+        length="max(length)",
+    )
+    root, regions, first_shard = Root(routers, *np.zeros((2, len(routers)))), [], 0
+    for region, shards, radius, length in sorted(extents.collect()):
+        root.radii[region], root.lengths[region] = radius, length
+        regions.append({"region": region, "first_shard": first_shard, "shards": shards})
+        first_shard += shards
+    schema = pa.schema(dict.fromkeys(["region", "first_shard", "shards"], pa.int64()))
+    regions = vectors.sparkSession.createDataFrame(pa.Table.from_pylist(regions, schema))
 
     def load(shard: pa.Table) -> pa.Table:
         return bulk_load(shard.sort_by("vec_id"), page_size)
 
+    dealt = _with_shards(placed, regions).selectExpr(f"{_OWN_SHARD} AS shard", "vec_id", "vector")
     entries = dealt.groupBy("shard").applyInArrow(load, _ENTRIES)
-    return MetricForest(materialize(entries, "metric-trees"), shards)
+    return MetricForest(root, regions, materialize(entries, "metric-trees"))
+
+
+def _search_trees(
+    entries: DataFrame, visits: DataFrame, k: int, skip_own: bool, block_rows: int
+) -> DataFrame:
+    """For each query at each ``shard``, the best ``k`` that beat ``last_score`` and ``last_id``."""
+
+    def search_tree(pages: pa.Table, block: pa.Table) -> pa.Table:
+        results = [np.zeros((3, 0), np.int64)]
+        if len(pages) and len(block):
+            tree = load_pages(pages)
+            width = tree.vectors.shape[2]
+            step = max(1, _COMPONENTS_PER_STEP // max(1, tree.vectors[0].size))
+            for part in (block.slice(start, step) for start in range(0, len(block), step)):
+                own_ids = part["vec_id"].to_numpy()
+                last_ids, last_scores = part["last_id"].to_numpy(), part["last_score"].to_numpy()
+                matrix, last = as_matrix(part["vector"], width)[:, :width], (last_ids, last_scores)
+                ids, scores, _ = best_first(tree, own_ids, matrix, k, skip_own, last)
+                is_new = (ids != last_ids[:, None]) | (scores != last_scores[:, None])
+                found = np.nonzero(is_new & (scores != NO_SCORE))
+                results.append(np.stack([own_ids[found[0]], ids[found], scores[found]]))
+        return pa.table(list(np.hstack(results)), names=["query_id", "vec_id", "score"])
+
+    loads = aggregate(visits, ["shard"], blocks=f"ceil(count(*) / {block_rows})")
+    loads = materialize(loads, "visited-trees")
+    trees = entries.join(loads, "shard").selectExpr(
+        *entries.columns, "explode(sequence(0L, blocks - 1)) AS block"
+    )
+    asked = join_hot_key(visits, loads, ["shard"], "inner").selectExpr(
+        *visits.columns, "pmod(xxhash64(vec_id, 'block'), blocks) AS block"
+    )
+    tasks = shuffle_width(visits.sparkSession)
+    trees, asked = (
+        side.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        for side in (trees, asked)
+    )
+    return trees.cogroup(asked).applyInArrow(search_tree, "query_id long, vec_id long, score long")
+
+
+def further_visits(forest: MetricForest, queries: DataFrame) -> DataFrame:
+    """Each query at each ``shard`` that could hold its ``last_score``, but for its own one.
+
+    ``queries`` has ``vec_id``, ``vector``, its nearest ``region``, ``last_score`` and ``last_id``.
+    """
+    in_reach = partial(regions_in_reach, root=forest.root)
+    regions = _routed(in_reach, "array<bigint>", "vector", "last_score")
+    carried = ["vec_id", "vector", "last_score", "last_id"]
+    reached = queries.withColumn("regions", regions).selectExpr(
+        *carried, "region AS home", "explode(regions) AS region"
+    )
+    shards = "sequence(first_shard, first_shard + shards - 1)"
+    others = f"array_remove({shards}, IF(region = home, {_OWN_SHARD}, -1))"
+    return _with_shards(reached, forest.regions).selectExpr(*carried, f"explode({others}) AS shard")
 
 
 def search(
@@ -232,33 +213,26 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search_tree(entries: pa.Table, block: pa.Table) -> pa.Table:
-        results = [np.zeros((3, 0), np.int64)]
-        if len(entries) and len(block):
-            tree = load_pages(entries)
-            width = tree.vectors.shape[2]
-            step = max(1, _COMPONENTS_PER_STEP // max(1, tree.vectors[0].size))
-            for part in (block.slice(start, step) for start in range(0, len(block), step)):
-                own_ids = part["vec_id"].to_numpy()
-                matrix = _matrix(part["vector"], width)[:, :width]
-                ids, scores, _ = best_first(tree, own_ids, matrix, k, skip_own)
-                found = np.nonzero(scores != _NO_SCORE)
-                results.append(np.stack([own_ids[found[0]], ids[found], scores[found]]))
-        return pa.table(list(np.hstack(results)), names=["query_id", "vec_id", "score"])
-
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    trees = forest.entries.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-    asked = queries.selectExpr(
-        "vec_id",
-        "vector",
-        f"explode(sequence(0, {forest.shards - 1})) AS shard",
-        f"int(pmod(xxhash64(vec_id), {blocks})) AS block",
+    placed = _placed(queries, forest.root.routers)
+    first_visits = _with_shards(placed, forest.regions).selectExpr(
+        "vec_id", "vector", f"{NO_SCORE}L AS last_score", "0L AS last_id", f"{_OWN_SHARD} AS shard"
     )
-    tasks = shuffle_width(queries.sparkSession)
-    trees, asked = (
-        side.repartition(tasks, "shard", "block").groupBy("shard", "block")
-        for side in (trees, asked)
+    nearby = _search_trees(forest.entries, first_visits, k, skip_own, block_rows)
+    nearby = materialize(nearby, "first-results")
+
+    to_beat = aggregate(
+        nearby,
+        ["query_id"],
+        last_score=f"IF(count(*) = {k}, min(score), NULL)",
+        last_id="min_by(vec_id, struct(score, ~vec_id))",
+    ).withColumnRenamed("query_id", "vec_id")
+    bounded = placed.join(to_beat, "vec_id", "left").selectExpr(
+        *placed.columns,
+        f"coalesce(last_score, {NO_SCORE}L) AS last_score",
+        "coalesce(last_id, 0L) AS last_id",
     )
-    found = trees.cogroup(asked).applyInArrow(search_tree, "query_id long, vec_id long, score long")
+    better = _search_trees(forest.entries, further_visits(forest, bounded), k, skip_own, block_rows)
+
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    return found.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+    ranked = nearby.union(better).selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
+    return ranked.where(f"rank <= {k}")

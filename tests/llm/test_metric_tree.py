@@ -4,15 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmograph.llm import queries, statements
-from firmograph.llm.metric_tree import (
-    best_first,
-    build_forest,
-    bulk_load,
-    load_pages,
-    quantized,
-    search,
-)
+from firmograph.llm import metric_tree, queries, statements
+from firmograph.llm.metric_pages import best_first, bulk_load, load_pages
+from firmograph.llm.metric_tree import build_forest, further_visits, quantized, search
 from tests.llm.corpus import SAMPLE, documents, ordered, stated
 
 
@@ -59,6 +53,33 @@ def test_stored_distances_spare_most_products_on_clustered_vectors():
     assert products < 0.15 * 100 * len(whole)
 
 
+def test_queries_on_clustered_vectors_travel_to_few_of_the_trees(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    points = np.eye(16)[random.integers(16, size=2000)] + 0.02 * random.normal(size=(2000, 16))
+    vectors, visits = dict(enumerate(points.tolist())), []
+
+    def recorded(*arguments):
+        visits.append(further_visits(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(metric_tree, "further_visits", recorded)
+    indexed = embeddings(spark, list(vectors.items()))
+    forest = build_forest(indexed, shard_rows=100, sample_rows=400)
+    found = search(forest, indexed.where("vec_id % 50 = 0"))
+    assert ordered(found.collect()) == brute_force(vectors, range(0, 2000, 50))
+    assert visits[0].count() < 0.1 * 40 * forest.entries.select("shard").distinct().count()
+
+
+def test_a_crowd_of_copies_is_cut_into_small_trees_and_its_ties_go_by_id(spark):
+    vectors = dict.fromkeys(range(-200, 200), [0.5, -1.0])
+    indexed = embeddings(spark, list(vectors.items()))
+    forest = build_forest(indexed, shard_rows=50, max_regions=2)
+    sizes = forest.entries.where("child < 0").groupBy("shard").count().collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 100
+    found = search(forest, indexed.where("vec_id IN (-200, 7)"))
+    assert ordered(found.collect()) == brute_force(vectors, [-200, 7])
+
+
 def test_odd_vectors(spark):
     usable = {0: [1.0, -0.5], 1: [0.0, 0.0], 2: [], 3: [2.0], 4: [1.0, 1.0, 9.0], 5: [1e6, 1e6]}
     unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
