@@ -46,15 +46,22 @@ def fields_read_by(*expressions: str) -> set[str]:
     return set(re.findall(r"\bfields\.(\w+)", " ".join(expressions)))
 
 
-def distinct_records(lines: DataFrame) -> DataFrame:
+def distinct_records(lines: DataFrame, lanes: int | None = None) -> DataFrame:
     """One row per record, with all its fields, its first ``load_date`` and its ``copies``.
 
-    Lines are grouped by their content, so even the largest company spreads over all tasks.
+    Lines are grouped by their content, so even the largest company spreads over all tasks. With
+    ``lanes``, each collection spreads over just so many, and can be written as that many files;
+    the repeats of a line are then counted only after the shuffle.
     """
     times = ("created_at", "updated_at", "record_time")
     envelope = ("collection", "ent_id", "doc_id", "record_id", *times)
     keys = [*envelope, "sort_array(map_entries(fields)) AS entries"]
-    records = aggregate(lines, keys, load_date="min(load_date)", copies="count(*)")
+    keyed = lines.selectExpr(*keys, "load_date")
+    if lanes:
+        keyed = keyed.selectExpr("*", f"pmod(record_id.high, {lanes}) AS lane")
+        keyed = keyed.repartition("collection", "lane")
+    record = [name for name in keyed.columns if name != "load_date"]
+    records = aggregate(keyed, record, load_date="min(load_date)", copies="count(*)")
     return records.selectExpr(
         *envelope, "load_date", "map_from_entries(entries) AS fields", "copies"
     )

@@ -1,5 +1,6 @@
 """The first step of a job: parse the feed once, set rejected lines aside, keep the clean ones."""
 
+import math
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,16 @@ from firmograph.operators.parsing import (
     screen_lines,
 )
 from firmograph.operators.records import IS_MASTER, distinct_records
+from firmograph.session import shuffle_width
 from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
 
 _NO_FILE = "string(NULL) AS file"
 
+# The share of a shuffle's tasks that write one collection. If all did, files would be tiny.
+_TASKS_PER_COLLECTION = 1 / 4
+
 
 def _wanted(feed: DataFrame, collections: Iterable[str] | None) -> DataFrame:
     """Add ``is_wanted``: false for a line that is tagged as another than the given collections."""
@@ -132,6 +137,8 @@ def records_job(lines: DataFrame, output: Folder) -> DataFrame:
 
     They are written by the tasks that found them distinct, so their fields are shuffled once.
     """
-    records = distinct_records(lines).selectExpr("*", f"{folder_name('collection')} AS folder")
+    lanes = math.ceil(shuffle_width(lines.sparkSession) * _TASKS_PER_COLLECTION)
+    records = distinct_records(lines, lanes)
+    records = records.selectExpr("*", f"{folder_name('collection')} AS folder")
     written = publish_table(records, output, "records", partition_by=["folder"], rebalance=False)
     return written.drop("folder")

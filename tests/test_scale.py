@@ -16,13 +16,13 @@ from firmograph.operators.industries import with_industry
 from firmograph.operators.masters import typed_masters
 from firmograph.operators.org_types import with_org_type
 from firmograph.operators.parsing import clean_lines
-from firmograph.operators.records import loaded_after, owned_by
+from firmograph.operators.records import distinct_records, loaded_after, owned_by
 from firmograph.queries import companies, inputs, metrics, search
 from firmograph.similarity.scoring import Scoring, links_in
 from firmograph.sources.delivery import FolderReceiver
 from firmograph.sources.feed_files import read_feed
 from firmograph.sources.tables import read_table
-from tests.building import november, setting
+from tests.building import cleaned, line, november, setting
 from tests.comparing import assert_same_rows
 
 
@@ -102,6 +102,16 @@ def test_classifying_masters_needs_no_further_shuffle(spark, tables):
     assert plan.count("Exchange hashpartitioning(ent_id") == 1
 
 
+def test_records_are_shuffled_once_into_the_lanes_of_their_collection(spark, as_if_large):
+    rows = [line(name, "hot", n=n % 150) for name in ("ent_news", "ent_brand") for n in range(300)]
+    records = distinct_records(cleaned(spark, *rows), lanes=4)
+    placed = records.selectExpr("collection", "copies", "spark_partition_id() AS task")
+    assert executed_plan(placed).count("Exchange") == 1
+    found = placed.collect()
+    assert [row.copies for row in found] == [2] * 300
+    assert 1 < len({row.task for row in found if row.collection == "ent_news"}) <= 4
+
+
 def test_a_search_is_cut_to_its_limit_before_the_shuffle(spark, tables, as_if_large):
     plan = executed_plan(search.index_search(spark, tables))
     assert "row_number(), 100, Partial" in plan
