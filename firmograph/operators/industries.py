@@ -1,5 +1,7 @@
 """The industry dictionary, and the classification of companies in it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from firmograph.functions.text import split_at, trimmed
@@ -13,6 +15,12 @@ PHRASE_SEPARATORS = ",，;；、。:：（）^#"
 SECTOR = "substring_index(industry_category, ',', 1)"
 
 
+class IndustryNames(NamedTuple):
+    """A table of each name in the dictionary, ``probe``, and the first node of it, ``hit``."""
+
+    table: DataFrame
+
+
 def _climb(nodes: DataFrame) -> DataFrame:
     """Follow ``parent_id``, which names a shorter id, and add each node's ``root_id`` and ``path``.
 
@@ -62,16 +70,21 @@ def prefix_tree(tree: DataFrame, root_length: int = 2) -> DataFrame:
     )
 
 
-def with_industry(masters: DataFrame, tree: DataFrame) -> DataFrame:
+def industry_names(tree: DataFrame) -> IndustryNames:
+    """Prepare the dictionary for ``with_industry``, which a job can do while it reads the feed."""
+    named = with_paths(tree).where("node_name != ''")
+    names = aggregate(named, ["node_name AS probe"], hit="min(struct(node_ord, node_id, path))")
+    # Stored, the names have a known size, so the phrases need not be shuffled to meet them.
+    return IndustryNames(materialize(names, "industry-names"))
+
+
+def with_industry(masters: DataFrame, tree: DataFrame | IndustryNames) -> DataFrame:
     """Classify masters by their ``category``, else by the first phrase of ``op_scope`` that fits.
 
     A text fits a node whose name it equals once trimmed; of equally named nodes the first in the
     dictionary wins. Adds ``node_id``, its path as ``industry_category``, and ``matched_by``.
     """
-    named = with_paths(tree).where("node_name != ''")
-    names = aggregate(named, ["node_name AS probe"], hit="min(struct(node_ord, node_id, path))")
-    # Stored, the names have a known size, so the phrases need not be shuffled to meet them.
-    names = materialize(names, "industry-names")
+    names = (tree if isinstance(tree, IndustryNames) else industry_names(tree)).table
     declared = masters.selectExpr("*", f"{trimmed('category')} AS probe")
     declared = join_hot_key(declared, names.toDF("probe", "by_category"), ["probe"], "left")
     phrases = split_at("IF(by_category IS NULL, op_scope, NULL)", PHRASE_SEPARATORS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal, quoted
 from firmograph.functions.text import trimmed
-from firmograph.operators.industries import with_industry
+from firmograph.operators.industries import IndustryNames, with_industry
 from firmograph.operators.masters import MASTER_COLUMNS, master_texts, typed_columns, typed_masters
 from firmograph.operators.metric_catalog import profile_metrics, website_products
 from firmograph.operators.metrics import fields_behind, with_metrics
@@ -90,7 +90,7 @@ def _with_inputs(columns: Iterable[str]) -> set[str]:
 
 def company_profiles(
     lines: DataFrame,
-    tree: DataFrame | None,
+    tree: DataFrame | IndustryNames | None,
     rules: DataFrame | None,
     as_of: date,
     columns: Iterable[str] = PROFILE_COLUMNS,

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from firmograph.functions.sql import quoted
 from firmograph.operators.documents import DOCUMENT_CHILD_FIELDS, child_documents, profile_documents
 from firmograph.operators.grouping import aggregate
+from firmograph.operators.industries import industry_names
 from firmograph.operators.metric_catalog import time_bound_metrics
 from firmograph.operators.metrics import with_metrics
 from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
 from firmograph.operators.records import company_ids
-from firmograph.plans.ingest import ingest, lines_to_stage, quarantine_staged, staged_clean_lines
+from firmograph.plans.ingest import lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.transfers import tag_exports_job
+from firmograph.session import alongside
 from firmograph.sources.feed_files import feed_files, read_feed_files
 from firmograph.sources.folders import Folder
 from firmograph.sources.index_files import IndexFiles, write_indexes
@@ -26,12 +28,10 @@ _PROFILES = "profiles"
 _FILES = "profiled_files"
 
 
-def _store_lines(feed: DataFrame, store: Store, whole_folders: bool) -> Part:
+def _store_lines(feed: DataFrame, store: Store) -> Part:
     """Keep the parsed lines with the profiles, so that no refresh has to parse them again."""
     staged = lines_to_stage(feed, PROFILE_CHILD_FIELDS)
-    part = store.write("lines", staged, partition_by=["kind"], rebalance=False)
-    quarantine_staged(part.read(), store.root / "quarantine", whole_folders=whole_folders)
-    return part
+    return store.write("lines", staged, partition_by=["kind"], rebalance=False)
 
 
 def _store_files(lines: Part, store: Store) -> Part:
@@ -43,9 +43,12 @@ def profile_job(
     feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, store: Store
 ) -> DataFrame:
     """Build the profile of every company from the whole feed, as the store's ``profiles``."""
-    lines = _store_lines(feed, store, whole_folders=True)
-    profiles = company_profiles(staged_clean_lines(lines.read()), tree, rules, as_of)
-    parts = [lines, store.write(_PROFILES, profiles)]
+    with alongside(store.spark, industry_names, tree) as names:
+        lines = _store_lines(feed, store)
+    staged = lines.read()
+    with alongside(store.spark, quarantine_staged, staged, store.root / "quarantine"):
+        profiles = company_profiles(staged_clean_lines(staged), names.result(), rules, as_of)
+        parts = [lines, store.write(_PROFILES, profiles)]
     if "file" in feed.columns or store.has(_FILES):
         parts.append(_store_files(lines, store))
     store.commit(replace=parts)
@@ -75,7 +78,8 @@ def daily_refresh_job(
     if not files and store.has("refreshed"):
         return store.read("refreshed")
 
-    lines = _store_lines(read_feed_files(store.spark, feed_root, files), store, whole_folders=False)
+    lines = _store_lines(read_feed_files(store.spark, feed_root, files), store)
+    quarantine_staged(lines.read(), store.root / "quarantine", whole_folders=False)
     added = staged_clean_lines(lines.read())
     touched = materialize(aggregate(added, ["ent_id"], new_lines="count(*)"), "touched")
     earlier = materialize(store.lookup("lines", touched), "history", partition_by=["kind"])
@@ -115,9 +119,14 @@ def search_index_job(
 
     Returns what ``IndexFiles.read`` finds there.
     """
-    needed = PROFILE_CHILD_FIELDS | DOCUMENT_CHILD_FIELDS
-    lines = ingest(feed, f"{output}/quarantine", child_fields=needed)
-    companies = profile_documents(company_profiles(lines, tree, rules, as_of))
-    children = child_documents(lines, rules, company_ids(lines)).select(companies.columns)
-    write_indexes(children.union(companies), output)
-    return IndexFiles(feed.sparkSession, output).read()
+    spark, needed = feed.sparkSession, PROFILE_CHILD_FIELDS | DOCUMENT_CHILD_FIELDS
+    with alongside(spark, industry_names, tree) as names:
+        staged = materialize(lines_to_stage(feed, needed), "lines", partition_by=["kind"])
+    lines = staged_clean_lines(staged)
+    with (
+        alongside(spark, quarantine_staged, staged, f"{output}/quarantine"),
+        alongside(spark, child_documents, lines, rules, company_ids(lines)) as children,
+    ):
+        companies = profile_documents(company_profiles(lines, names.result(), rules, as_of))
+    write_indexes(children.result().select(companies.columns).union(companies), output)
+    return IndexFiles(spark, output).read()

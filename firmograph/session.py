@@ -1,5 +1,11 @@
-"""The Spark session of the command line, and settings that jobs read from any session."""
+"""The Spark session of the command line, and what jobs need of any session."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,6 +18,8 @@ SETTINGS = {
     # A profile has more generated classes than the default cache holds, and a stream would
     # compile them all again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan again after every adaptive stage, while the executors wait.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -24,3 +32,17 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle that must not be coalesced to fit its size in bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def alongside(spark: SparkSession, step: Callable, *arguments: object) -> Iterator[Future]:
+    """Run a step of a job while the block runs, so that neither leaves the executors idle.
+
+    The step shares the caller's job group and scratch scope. The block ends only when the step
+    has, and then raises the step's error, if any.
+    """
+    in_context = inheritable_thread_target(spark)(copy_context().run)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(in_context, step, *arguments)
+        yield running
+        running.result()

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from firmograph.session import alongside
 from firmograph.sources.scratch import materialize, scratch_folder, scratch_scope
 from firmograph.sources.store import Batch, Store
 from firmograph.sources.writers import publish_table
@@ -110,3 +111,18 @@ def test_scratch_tables_lie_in_the_shared_folder():
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "x")
+
+
+def test_a_step_alongside_shares_the_scratch_scope_of_its_job(spark):
+    with scratch_scope():
+        with alongside(spark, materialize, spark.range(3), "aside") as step:
+            assert spark.range(2).count() == 2
+        assert step.done() and ids(step.result()) == [0, 1, 2]
+        file = Path(step.result().inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+
+
+def test_a_step_that_fails_alongside_fails_its_job(spark):
+    with pytest.raises(ZeroDivisionError), alongside(spark, divmod, 1, 0):
+        spark.range(1).count()
