@@ -2,8 +2,8 @@
 
 An inner product is no metric. So every vector gets one more component that lifts it to the length
 of its tree's longest, ``L``. A query ``q``, with 0 there, is then at the Euclidean distance
-``sqrt(|q|² + L² - 2 q·x)`` from ``x``: the nearest vectors have the highest scores. Distances only
-prune, and with a margin for rounding; ranks rest on the whole-number scores alone.
+``sqrt(|q|² + L² - 2 q·x)`` from ``x``: the nearest vectors have the highest scores. Distances
+only prune, and with a margin for rounding; ranks rest on the whole-number scores alone.
 """
 
 import math

@@ -5,6 +5,7 @@ import io
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 # A gzip header with one extra field, "ML", that holds the length of the whole member. Any gzip
@@ -13,6 +14,9 @@ _SIZED_MEMBER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0ML\x08\0"
 _LENGTH_BYTES = 8
 _GZIP_MAGIC = b"\x1f\x8b"
 
+# Some sites answer crawlers with a few kilobytes that inflate to gigabytes.
+MAX_INFLATED_BYTES = 64 << 20
+
 
 class CorruptArchive(ValueError):
     """A file is no WARC file, or is cut off."""
@@ -21,6 +25,15 @@ class CorruptArchive(ValueError):
 READ_ERRORS = (CorruptArchive, EOFError, gzip.BadGzipFile, zlib.error)
 
 
+class Content(NamedTuple):
+    """A record's payload. ``payload_encoding`` names a compression that was not taken off."""
+
+    http_status: int | None
+    payload_type: str | None
+    payload: bytes
+    payload_encoding: str | None = None
+
+
 class Record(NamedTuple):
     """The headers of a record by lower-case name; its block is still unread in ``stream``."""
 
@@ -28,18 +41,23 @@ class Record(NamedTuple):
     length: int
     stream: BinaryIO
 
-    def content(self) -> tuple[int | None, str | None, bytes]:
-        """The HTTP status, content type and decoded body; for other blocks, the block itself."""
+    def content(self, max_inflated: int = MAX_INFLATED_BYTES) -> Content:
+        """What the HTTP message in the block holds; any other block is its own payload."""
         block = self.stream.read(self.length)
         if len(block) < self.length:
             raise CorruptArchive("a record is cut off")
         if not self.headers.get("content-type", "").startswith("application/http"):
-            return None, self.headers.get("content-type"), block
+            return Content(None, self.headers.get("content-type"), block)
         message = io.BytesIO(block)
         code = b"".join(message.readline().split()[1:2])
         fields = _read_fields(message)
         status = int(code) if len(code) == 3 and code.isdigit() else None
-        return status, fields.get("content-type"), _decoded(message.read(), fields)
+        body, encoding = message.read(), fields.get("content-encoding", "").lower()
+        if "chunked" in fields.get("transfer-encoding", "").lower():
+            body = _joined_chunks(body)
+        inflated = _inflated(body, encoding, max_inflated)
+        payload = (body, encoding) if inflated is None else (inflated, None)
+        return Content(status, fields.get("content-type"), *payload)
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
@@ -54,20 +72,30 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _decoded(body: bytes, fields: Mapping[str, str]) -> bytes:
-    """A body without its chunking and compression, or as it is if its headers are untrue."""
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunking, or as it is if the crawler has taken that off already."""
+    stream, chunks = io.BytesIO(body), []
     try:
-        if "chunked" in fields.get("transfer-encoding", "").lower():
-            stream, chunks = io.BytesIO(body), []
-            while (size := int(stream.readline().partition(b";")[0], 16)) > 0:
-                chunks.append(stream.read(size))
-                stream.readline()
-            body = b"".join(chunks)
-        if fields.get("content-encoding", "").lower() in ("gzip", "deflate"):
-            body = zlib.decompress(body, zlib.MAX_WBITS | 32)
-    except (ValueError, OverflowError, zlib.error):
-        pass
-    return body
+        while (size := int(stream.readline().partition(b";")[0], 16)) > 0:
+            chunks.append(stream.read(size))
+            stream.readline()
+    except (ValueError, OverflowError):
+        return body
+    return b"".join(chunks)
+
+
+def _inflated(body: bytes, encoding: str, limit: int) -> bytes | None:
+    """A body without its compression; none if that is unknown, broken or exceeds ``limit``."""
+    if not body or encoding in ("", "identity"):
+        return body
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        # Servers send deflated data with a gzip header, with a zlib header and with none.
+        for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+            with suppress(zlib.error):
+                inflater = zlib.decompressobj(window)
+                if len(inflated := inflater.decompress(body, limit + 1)) <= limit and inflater.eof:
+                    return inflated
+    return None
 
 
 def _next_record(stream: BinaryIO) -> Record | None:
@@ -85,10 +113,11 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     """The records of a plain or gzipped file. A block that is not asked for is stepped over."""
     while (lead := file.read(len(_SIZED_MEMBER) + _LENGTH_BYTES))[:-_LENGTH_BYTES] == _SIZED_MEMBER:
         size = int.from_bytes(lead[-_LENGTH_BYTES:], "little")
-        member = lead + file.read(size - len(lead))
+        member = lead + file.read(max(size - len(lead), 0))
         if len(member) != size:
             raise CorruptArchive("a record is cut off")
-        yield _next_record(gzip.GzipFile(fileobj=io.BytesIO(member)))
+        if record := _next_record(gzip.GzipFile(fileobj=io.BytesIO(member))):
+            yield record
 
     file.seek(-len(lead), io.SEEK_CUR)
     stream = gzip.GzipFile(fileobj=file, mode="rb") if lead.startswith(_GZIP_MAGIC) else file

@@ -19,7 +19,14 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmograph.llm.warc_records import READ_ERRORS, Record, gzip_member, read_records, record_bytes
+from firmograph.llm.warc_records import (
+    MAX_INFLATED_BYTES,
+    READ_ERRORS,
+    Record,
+    gzip_member,
+    read_records,
+    record_bytes,
+)
 
 # Columns that hold a header as it is written, and that header's name.
 HEADER_COLUMNS = {
@@ -33,7 +40,12 @@ HEADER_COLUMNS = {
     "refers_to_uri": "WARC-Refers-To-Target-URI",
     "content_type": "Content-Type",
 }
-CONTENT_COLUMNS = {"http_status": "int", "payload_type": "string", "payload": "binary"}
+CONTENT_COLUMNS = {
+    "http_status": "int",
+    "payload_type": "string",
+    "payload": "binary",
+    "payload_encoding": "string",
+}
 COLUMNS = (
     dict.fromkeys(HEADER_COLUMNS, "string")
     | {"content_length": "bigint", "other_headers": "map<string,string>", "file": "string"}
@@ -106,7 +118,11 @@ def _holds(predicate: api.Filter, record: Record) -> bool | None:
 
 
 class WarcReader(api.DataSourceReader):
-    """Options: ``maxPartitionBytes``, ``minPartitions`` and ``ignoreCorruptFiles``."""
+    """Options: ``maxPartitionBytes``, ``minPartitions`` and ``ignoreCorruptFiles``.
+
+    A body that would inflate beyond ``maxInflatedBytes``, or cannot be inflated, is returned whole
+    as it was sent, and ``payload_encoding`` then names its compression.
+    """
 
     def __init__(self, options: dict[str, str], schema: StructType):
         if unknown := set(schema.names) - COLUMNS.keys():
@@ -148,12 +164,13 @@ class WarcReader(api.DataSourceReader):
 
     def _rows(self, file_system: FileSystem, path: str) -> Iterator[dict]:
         wants_content = not CONTENT_COLUMNS.keys().isdisjoint(self.schema.names)
+        max_inflated = int(self.options.get("maxInflatedBytes", MAX_INFLATED_BYTES))
         try:
             with io.BufferedReader(file_system.open_input_file(path), 1 << 16) as file:
                 for record in read_records(file):
                     if all(_holds(predicate, record) for predicate in self.predicates):
-                        content = zip(CONTENT_COLUMNS, record.content()) if wants_content else ()
-                        yield _header_row(record) | {"file": path} | dict(content)
+                        content = record.content(max_inflated)._asdict() if wants_content else {}
+                        yield _header_row(record) | {"file": path} | content
         except READ_ERRORS as error:
             if self.options.get("ignoreCorruptFiles", "false").lower() != "true":
                 raise OSError(f"{path} is corrupt: {error}") from error

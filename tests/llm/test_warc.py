@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -112,7 +113,7 @@ def test_filtering_the_records_does_not_change_what_other_uses_of_them_see(spark
 
 def test_only_wanted_payloads_are_decoded(crawl, monkeypatch):
     decoded, decode = [], warc_records.Record.content
-    monkeypatch.setattr(warc_records.Record, "content", lambda r: decoded.append(r) or decode(r))
+    monkeypatch.setattr(warc_records.Record, "content", lambda *a: decoded.append(a) or decode(*a))
 
     def rows_read(schema, *predicates, **options):
         reader = WarcReader({"path": str(crawl)} | options, schema)
@@ -125,6 +126,20 @@ def test_only_wanted_payloads_are_decoded(crawl, monkeypatch):
     assert len(decoded) == 3
 
 
+def test_a_body_that_cannot_be_inflated_safely_comes_whole_and_marked(spark, tmp_path):
+    # Made up for this test: a compression bomb in miniature, a cut-off body and an unknown format.
+    page = b"x" * 1000
+    sound = [("gzip", gzip.compress(page)), ("Deflate", zlib.compress(page)), ("identity", page)]
+    sound.append(("deflate", zlib.compress(page, wbits=-zlib.MAX_WBITS)))
+    unsafe = [("gzip", gzip.compress(page + b"x")), ("gzip", sound[0][1][:-9]), ("br", b"\x0b")]
+    message, http = b"HTTP/1.1 200 OK\r\nContent-Encoding: %b\r\n\r\n%b", "application/http"
+    blocks = (message % (encoding.encode(), body) for encoding, body in sound + unsafe)
+    records = (record("response", block, f"Content-Type: {http}") for block in blocks)
+    (tmp_path / "bodies.warc").write_bytes(b"".join(records))
+    found = read_warc(spark, tmp_path, ["payload_encoding", "payload"], maxInflatedBytes="1000")
+    assert found.collect() == [(None, page)] * 4 + unsafe
+
+
 def test_a_cut_off_file_is_an_error_unless_ignored(spark, tmp_path):
     # Deliberately corrupted for this test.
     (tmp_path / "cut.warc").write_bytes((record("resource", b"x" * 50) * 2)[:-20])
