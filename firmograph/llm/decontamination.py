@@ -22,11 +22,18 @@ from firmograph.llm.bloom import bloom_filter, possible_members
 from firmograph.llm.rows import packed, unpacked
 from firmograph.llm.texts import Words, hashed_words, multipliers, text_slices
 from firmograph.operators.grouping import aggregate
+from firmograph.operators.joins import join_hot_key
 from firmograph.sources.scratch import materialize
 
 _IDEOGRAPHS_AND_KANA = range(0x3040, 0xA000)
 _DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash) AS key"
 
+# A seed is crowded if the benchmark has it in more surroundings than this.
+_CROWD = 16
+_SEED_WITH_EACH_WORD = (
+    "array_compact(transform(around, (word, i) -> IF(word = 0, NULL, xxhash64(seed, i, word))))"
+)
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -140,14 +147,47 @@ def _verified_words(hits: DataFrame, scheme: SpacedSeeds) -> DataFrame:
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds) -> DataFrame:
+def _probed(items: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The benchmark's seeds, once for each ``probe`` by which documents are to find them.
+
+    A stock phrase of many items would pair each of them with every document that uses it. So a
+    crowded seed is found only together with one of its rarer surrounding words. No overlap is lost:
+    of ``needed`` equal words, one is not among the ``needed - 1`` most frequent. If even that one
+    is frequent, the phrase is long enough to be an overlap, and the seed stays its own probe.
+    """
+    words = items.join(crowded, "seed").selectExpr("*", f"explode({_SEED_WITH_EACH_WORD}) AS probe")
+    counted = join_hot_key(words, aggregate(words, ["probe"], uses="count(*)"), ["probe"], "inner")
+    ranked = "sort_array(collect_list(struct(uses, probe)), false)"
+    rarer = "slice(ranked.probe, int(needed), size(ranked))"
+    probes = f"IF(get(ranked, int(needed) - 1).uses > {_CROWD}, array(seed), {rarer})"
+    narrowed = aggregate(counted, items.columns, ranked=ranked).selectExpr(
+        *items.columns, f"explode({probes}) AS probe"
+    )
+    plain = items.join(crowded, "seed", "left_anti").selectExpr("*", "seed AS probe")
+    return materialize(plain.unionByName(narrowed), "benchmark-probes")
+
+
+def seed_hits(docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds) -> DataFrame:
+    """The seeds to verify, with the words ``around`` them in a document and in an item."""
     items = _seeds(benchmark.selectExpr("item_id AS key", "string(text) AS text"), scheme)
     # A phrase that many items share, or that one repeats, is one row and not a hot key.
-    distinct = ["seed", "around AS item_around", f"least(words, {scheme.matches}) AS needed"]
+    distinct = ["seed", "around", f"least(words, {scheme.matches}) AS needed"]
     items = materialize(aggregate(items, distinct, item_id="min(key)"), "benchmark-seeds")
+    crowded = aggregate(items, ["seed"], surroundings="count(*)").where(f"surroundings > {_CROWD}")
+    crowded = materialize(crowded, "crowded-seeds")
 
     keyed = docs.selectExpr(_DOCUMENT_KEY, "string(text) AS text")
-    hits = _seeds(keyed, scheme, bloom_filter(items, "seed")).join(items, "seed")
+    seeds = _seeds(keyed, scheme, bloom_filter(items, "seed"))
+    if crowded.isEmpty():
+        return seeds.join(items.withColumnRenamed("around", "item_around"), "seed")
+    probes = f"array(seed) || IF(surroundings IS NULL, array(), {_SEED_WITH_EACH_WORD})"
+    probing = seeds.join(crowded, "seed", "left").selectExpr("*", f"explode({probes}) AS probe")
+    probed = _probed(items, crowded).withColumnRenamed("around", "item_around")
+    return probing.join(probed, ["seed", "probe"])
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeeds) -> DataFrame:
+    hits = seed_hits(docs, benchmark, scheme)
     words = aggregate(_verified_words(hits, scheme), ["key", "position"], item_id="min(item_id)")
     found = aggregate(
         words,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from firmograph.llm import bloom, queries
-from firmograph.llm.decontamination import SpacedSeeds, decontaminate, with_overlaps
+from firmograph.llm.decontamination import SpacedSeeds, decontaminate, seed_hits, with_overlaps
 from tests.llm.corpus import SAMPLE, collected, documents, prose
 
 FINDINGS = ("doc_id", "contaminated", "matched_words", "first_word", "last_word", "item_id")
@@ -48,6 +48,31 @@ def test_overlaps_equal_a_brute_force_alignment(spark):
     assert 30 < sum(row[1] for row in expected) < 130
 
 
+def test_a_stock_phrase_of_many_items_is_not_paired_with_the_documents_that_use_it(spark):
+    phrase = prose(0, 9)
+    texts = [" ".join(prose(seed, 8) + phrase + prose(1000 + seed, 8)) for seed in range(1, 201)]
+    hits = seed_hits(documents(spark, texts[99:]), benchmark(spark, *texts[:100]), SpacedSeeds())
+    assert set(hits.select("key.doc_id", "item_id").collect()) == {(0, 99)}
+
+
+def test_overlaps_around_stock_phrases_equal_a_brute_force_alignment(spark):
+    draw, phrases = random.Random(1), [prose(words, words) for words in (6, 7, 9, 10, 15)]
+    items = [
+        prose(seed, draw.randrange(3)) + phrases[seed % 5] + prose(1000 + seed, draw.randrange(6))
+        for seed in range(100, 250)
+    ]
+    docs = []
+    for item in draw.sample(items, 80):
+        rate = draw.choice([0, 0.1, 0.3])
+        docs.append(["first", *("other" if draw.random() < rate else word for word in item)])
+    found = with_overlaps(
+        documents(spark, map(" ".join, docs)), benchmark(spark, *map(" ".join, items))
+    )
+    expected = [(at, *brute_force(doc, items)) for at, doc in enumerate(docs)]
+    assert collected(found, *FINDINGS) == expected
+    assert 20 < sum(row[1] for row in expected) < 75
+
+
 def test_every_way_to_replace_three_words_of_thirteen_is_found_and_four_are_too_many(spark):
     item = prose(0, 13)
     choices = [*itertools.combinations(range(13), 3), *itertools.combinations(range(13), 4)]
