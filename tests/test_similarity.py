@@ -24,6 +24,7 @@ from firmograph.similarity.scoring import (
     TERMS,
     TEXTS,
     Scoring,
+    neighbours_in,
     paired_terms,
 )
 from firmograph.similarity.tiles import Tiling
@@ -284,6 +285,34 @@ def test_searching_cells_finds_nine_in_ten_true_neighbours(spark):
     assert sum(row["score"] >= lowest[row["ent_id"]] for row in found) >= 0.9 * len(truth)
 
 
+def test_a_tile_returns_no_scores_below_a_querys_floor(spark):
+    rows = made_up_companies(120, topics=1)
+    tile = spark.createDataFrame(rows, FEATURES).toArrow().combine_chunks().to_batches()[0]
+
+    def lists(queries: pa.RecordBatch) -> dict[str, list[dict]]:
+        (found,) = neighbours_in(queries, tile, Scoring(0), 120, with_itself=False)
+        return dict(zip(found["ent_id"].to_pylist(), found["neighbours"].to_pylist()))
+
+    whole, (first, second) = lists(tile[:2]), tile["ent_id"][:2].to_pylist()
+    floor = whole[first][9]["score"]
+    floored = lists(tile[:2].append_column("score_floor", pa.array([floor, None])))
+    assert floored[first] == [entry for entry in whole[first] if entry["score"] >= floor]
+    assert len(floored[first]) < len(whole[first]) and floored[second] == whole[second]
+
+
+def test_scouting_a_crowd_loses_no_neighbour_of_the_searched_cells(spark, monkeypatch):
+    rows, index = made_up_companies(300, topics=1), SectorSearch.index
+
+    def with_every_cell_searched(search, features):
+        built = index(search, features)
+        return built._replace(depths=built.depths.withColumn("depth", built.depths["cells"]))
+
+    monkeypatch.setattr(SectorSearch, "index", with_every_cell_searched)
+    search = SectorSearch(Scoring(60), limit=5, cell_size=8, sample_size=20)
+    found = neighbours.neighbour_rows(search.neighbour_lists(spark.createDataFrame(rows, FEATURES)))
+    assert_same_rows(found, ranked_by_hand(scored_by_hand(rows, 60), limit=5))
+
+
 def test_the_depth_of_a_search_is_bounded_and_its_recall_is_reported(spark):
     features = spark.createDataFrame(made_up_companies(900, topics=25), FEATURES)
     search = SectorSearch(Scoring(80), limit=10, cell_size=10, sample_size=150, reach=0.1)
