@@ -20,7 +20,7 @@ def feed_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_clean_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct cleaned record with the number of its lines, as stored by collection."""
-    records = records_job(inputs.lines(spark, sf_dir), scratch_folder(spark, "records"))
+    records = records_job(inputs.lines_in_place(spark, sf_dir), scratch_folder(spark, "records"))
     return records.selectExpr("collection", "ent_id", "doc_id", f"{field_list()} fields", "copies")
 
 

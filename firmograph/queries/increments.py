@@ -192,7 +192,7 @@ def delta_profile_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delta_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The child search documents after all loads, and what the increment did to each."""
-    lines, store = inputs.lines(spark, sf_dir), inputs.new_store(spark, "documents")
+    lines, store = inputs.lines_in_place(spark, sf_dir), inputs.new_store(spark, "documents")
     documents = load_updates.patch_documents_job(lines, inputs.index(spark, sf_dir), store)
     action = (
         f"CASE WHEN first_load > {literal(BASE_LOAD)} THEN 'inserted' "

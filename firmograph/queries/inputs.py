@@ -8,7 +8,7 @@ from firmograph.operators.parsing import clean_lines
 from firmograph.operators.records import loaded_after
 from firmograph.sources.scratch import scratch_folder
 from firmograph.sources.store import Batch, Store
-from firmograph.sources.tables import read_table, spread
+from firmograph.sources.tables import read_dealt_out, read_table, spread
 
 # The day at which time windows end.
 AS_OF = date(2020, 12, 1)
@@ -19,7 +19,12 @@ INCREMENT = Batch(f"after {BASE_LOAD}")
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of the feed."""
+    """The raw lines of the feed, in even tasks of a bounded size."""
+    return read_dealt_out(spark, folder, "feed_lines")
+
+
+def feed_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines for a job that shuffles all of them anyway, and would move them twice."""
     return spread(read_table(spark, folder, "feed_lines"))
 
 
@@ -28,6 +33,11 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(feed(spark, folder))
 
 
+def lines_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean lines of the ``feed_in_place``."""
+    return clean_lines(feed_in_place(spark, folder))
+
+
 def increment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The clean lines of the loads after the base load."""
     return loaded_after(lines(spark, folder), BASE_LOAD)

@@ -48,7 +48,7 @@ def load_collections_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bundle_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per exported company, the collections and raw documents in its JSON bundle."""
     output = scratch_folder(spark, "bundles")
-    return handovers.bundle_export_job(inputs.feed(spark, sf_dir), output, inputs.AS_OF)
+    return handovers.bundle_export_job(inputs.feed_in_place(spark, sf_dir), output, inputs.AS_OF)
 
 
 def company_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:

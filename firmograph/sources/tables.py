@@ -1,9 +1,13 @@
 """The source tables and their schemas."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The lines of a table that one task parses at most.
+TASK_LINES = 100_000
+
 # The registry values, counters and flags that the stored company index holds.
 INDEX_REGISTRY_COLUMNS = {
     "ent_name": "string",
@@ -133,3 +137,21 @@ def spread(lines: DataFrame) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     is_small = lines.rdd.getNumPartitions() <= cores and len(lines.inputFiles()) < cores
     return lines.repartition(cores) if is_small else lines
+
+
+def dealt_out(lines: DataFrame, *keys: str) -> DataFrame:
+    """Deal lines out evenly, in turn or by ``keys``, to tasks of at most about ``TASK_LINES``.
+
+    A split of a compressed table can hold millions of lines, all of the costliest collection, and
+    a row group cannot be split at all. Moving the raw lines once costs far less than leaving one
+    task to parse, sort and group them. The tasks fill all cores a whole number of times.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(lines.count() / (cores * TASK_LINES)))
+    return lines.repartition(cores * waves, *keys)
+
+
+def read_dealt_out(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table ``dealt_out`` in short runs of rows, which need no sorting and compress well."""
+    run = "hash(_metadata.file_path, _metadata.row_index DIV 16) AS run"
+    return dealt_out(read_table(spark, folder, name).selectExpr("*", run), "run").drop("run")
