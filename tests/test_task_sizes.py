@@ -12,6 +12,7 @@ from tests.building import line
 
 QUERIES = [
     "companies.master_merge",
+    "increments.master_overlay",
 ]
 
 
