@@ -15,6 +15,7 @@ from firmograph.functions.sql import literal, one_of, quoted, snake_case
 from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate, last_present
 from firmograph.operators.records import IS_MASTER
+from firmograph.session import shuffle_width
 
 NEWEST = ("record_time", "doc_id")
 
@@ -152,19 +153,33 @@ def typed_master_fields(fields: DataFrame, columns: Iterable[str] = MASTER_COLUM
     return masters.selectExpr("ent_id", *(_typed(column, quoted(column)) for column in texts))
 
 
+def _merged_parts(parts: str) -> str:
+    """An array of maps of stamped fields as one map, with the newest text of each field."""
+    newest = "(merged, part) -> map_zip_with(merged, part, (name, a, b) -> greatest(a, b))"
+    return f"aggregate({parts}, CAST(map() AS MAP<STRING, STRING>), {newest})"
+
+
 def masters_by_load(lines: DataFrame) -> DataFrame:
     """For each company and load, its master merged from that load's lines alone.
 
-    The rows are those of ``latest_masters``, and can be merged further with it.
+    The rows are those of ``latest_masters``, and can be merged further with it. Lines travel whole
+    and are taken apart only within lanes, so that a huge company spreads over all tasks and yet
+    comes together as at most one part per lane.
     """
-    stamped = f"transform_values(fields, (name, text) -> concat({_STAMP}, text))"
-    masters = lines.where(IS_MASTER).selectExpr(
-        "ent_id", "load_date", f"explode_outer({stamped}) AS (name, text)"
+    lanes, keys = shuffle_width(lines.sparkSession), ["ent_id", "load_date"]
+    masters = lines.where(IS_MASTER).selectExpr(*keys, "fields", *NEWEST)
+    masters = masters.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+    values = (
+        masters.repartition(lanes, *keys, "lane")
+        .selectExpr("*", f"{_STAMP} AS stamp")
+        .selectExpr(*keys, "lane", "stamp", "explode_outer(fields) AS (name, text)")
     )
-    newest = aggregate(masters, ["ent_id", "load_date", "name"], text="max(text)")
-    entries = "sort_array(collect_list(struct(name, text)))"
-    merged = aggregate(newest, ["ent_id", "load_date"], stamped=f"map_from_entries({entries})")
-    return merged.selectExpr("*", "array(load_date) AS loads")
+    newest = aggregate(values, [*keys, "lane", "name"], text="max(concat(stamp, text))")
+    part = "map_from_entries(collect_list(struct(name, text)))"
+    parts = aggregate(newest, [*keys, "lane"], part=part).repartition("ent_id")
+    gathered = aggregate(parts, keys, parts="collect_list(part)")
+    stamped = f"map_from_entries(sort_array(map_entries({_merged_parts('parts')})))"
+    return gathered.selectExpr(*keys, f"{stamped} AS stamped", "array(load_date) AS loads")
 
 
 def latest_masters(masters: DataFrame, *also_by: str) -> DataFrame:
@@ -181,8 +196,7 @@ def latest_masters(masters: DataFrame, *also_by: str) -> DataFrame:
         loads="sort_array(array_distinct(flatten(collect_list(loads))))",
     )
     latest = "filter(parts, part -> part.load_date = load_date).stamped"
-    newest = "(merged, part) -> map_zip_with(merged, part, (name, a, b) -> greatest(a, b))"
-    merged = f"aggregate({latest}, CAST(map() AS MAP<STRING, STRING>), {newest})"
+    merged = _merged_parts(latest)
     return gathered.selectExpr("ent_id", *also_by, "load_date", f"{merged} AS stamped", "loads")
 
 

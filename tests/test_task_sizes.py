@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmograph.operators import parsing
-from tests.building import line
+from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load
+from tests.building import cleaned, line
+from tests.test_scale import executed_plan
 
 QUERIES = [
     "companies.master_merge",
     "increments.master_overlay",
+    "increments.upsert_masters",
 ]
 
 
@@ -41,3 +44,15 @@ def test_lines_reach_the_parser_in_bounded_tasks(spark, lopsided, monkeypatch, q
     with pytest.raises(Exception, match="the lines are counted"):
         resolve_name(f"firmograph.queries.{query}")(spark, lopsided)
     assert tasks.total() == 8000 and max(tasks.values()) < 1200
+
+
+def before_the_first_shuffle(frame) -> str:
+    return executed_plan(frame).rpartition("Exchange")[2]
+
+
+def test_masters_travel_whole_and_their_lanes_merge_again(spark):
+    rows = [line("ent", "hot", f"{n:03}", entName=f"n{n}", **{f"f{n % 9}": n}) for n in range(200)]
+    masters = masters_by_load(cleaned(spark, *rows))
+    assert "Generate" not in before_the_first_shuffle(masters)
+    summary = masters.selectExpr(*MASTER_SUMMARY).select("ent_name", "field_count")
+    assert summary.collect() == [("n199", 12)]
