@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load
-from firmograph.operators.records import MASTER_COLLECTION
+from firmograph.operators.records import IS_MASTER, MASTER_COLLECTION
 from firmograph.operators.upserts import CHILD_SUMMARY, keyed_children
 from firmograph.plans.ingest import lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.load_updates import CHILDREN, MASTERS, MergedTable
@@ -53,15 +53,18 @@ def files_to_replay(
 
 
 def _upsert(
-    table: MergedTable, changes: DataFrame, summary: Sequence[str], store: Store
+    table: MergedTable, changes: DataFrame, touched: DataFrame, summary: Sequence[str], store: Store
 ) -> tuple[Part, DataFrame]:
-    """Write the merged rows of the touched keys, and tell which are new or differ in summary."""
+    """Write the merged rows of the touched keys, and tell which are new or differ in summary.
+
+    ``touched`` has the keys of the changes and is cheap to read. So the changes are shuffled just
+    once, together with the stored rows, and written by the tasks that merge them.
+    """
     held = changes.limit(0)
     if store.has(table.name):
-        changes = materialize(table.merge(changes), "changes")
-        held = materialize(store.lookup(table.name, changes, table.keys), "held")
+        held = materialize(store.lookup(table.name, touched, table.keys), "held")
     merged = table.merge(changes.unionByName(held))
-    part = store.write(table.name, merged, table.partition_by, keys=table.keys)
+    part = store.write(table.name, merged, table.partition_by, rebalance=False, keys=table.keys)
 
     before, after = (
         rows.selectExpr(*table.keys, f"struct({', '.join(summary)}) AS {name}")
@@ -88,11 +91,14 @@ def apply_deliveries_job(
     """
     if files := new_files(feed_root, store, _RUNS, collections, load_dates):
         feed = read_feed_files(store.spark, feed_root, files)
-        staged = materialize(lines_to_stage(feed), "lines", partition_by=["kind"])
+        staged = materialize(lines_to_stage(feed), "lines", ["kind"], compression=store.compression)
         quarantine_staged(staged, store.root / "quarantine", whole_folders=False)
         lines = staged_clean_lines(staged)
-        masters, master_counts = _upsert(MASTERS, masters_by_load(lines), MASTER_SUMMARY, store)
-        children, child_counts = _upsert(CHILDREN, keyed_children(lines), CHILD_SUMMARY, store)
+        masters, master_counts = _upsert(
+            MASTERS, masters_by_load(lines), lines.where(IS_MASTER), MASTER_SUMMARY, store
+        )
+        keyed = keyed_children(lines)
+        children, child_counts = _upsert(CHILDREN, keyed, keyed, CHILD_SUMMARY, store)
 
         read = staged.where("reason IS DISTINCT FROM 'malformed'").selectExpr(
             "collection",

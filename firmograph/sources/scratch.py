@@ -33,7 +33,9 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return _run_folder(spark) / f"{label}-{unique_name()}"
 
 
-def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    frame: DataFrame, label: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Compute a frame once into a scratch table and read it from there.
 
     This cuts its lineage, and gives the planner its true size when it considers a broadcast. The
@@ -42,7 +44,7 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
     _tables_in_scope.get(_tables_outside_scopes).append(folder)
-    frame.write.partitionBy(*partition_by).parquet(folder.path)
+    frame.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 

@@ -7,7 +7,8 @@ is recognised. One job writes to a store at a time; any number may read it.
 
 A change costs in proportion to its own size. It adds a part with just the changed rows, which
 supersede the earlier rows with the same keys. To look rows up, large parts are divided by company
-into buckets of a fixed size, and only the buckets of the wanted companies are opened.
+into buckets of a fixed size, and only the buckets of the wanted companies are opened. A part is
+divided by the first lookup that gains from it, not by one that would open most buckets anyway.
 """
 
 import hashlib
@@ -75,6 +76,7 @@ class Store:
 
     max_parts = 30
     bucket_bytes = 32 << 20
+    compression = "zstd"
 
     def __init__(self, spark: SparkSession, path: Folder):
         self.spark = spark
@@ -115,19 +117,26 @@ class Store:
 
         ``wanted`` is read twice, so it should be cheap to read.
         """
-        parts = self._in_buckets(table)
-        if (most := max(part.buckets for part in parts)) > 1:
-            touched = wanted.selectExpr(f"pmod(xxhash64(ent_id), {most})").distinct().collect()
+        parts = self._parts(table)
+        counts, touched = list(map(self._bucket_count, parts)), set()
+        if max(counts) > 1:
+            numbers = wanted.selectExpr(f"pmod(xxhash64(ent_id), {max(counts)})").distinct()
+            if not (touched := {number for (number,) in numbers.collect()}):
+                return parts[-1].read().limit(0)
+            parts = self._in_buckets(parts, counts, touched)
 
         def opened(part: Part) -> DataFrame:
             if part.buckets == 1:
                 return part.read()
-            names = {f"bucket={number % part.buckets}" for (number,) in touched}
+            names = {f"bucket={number % part.buckets}" for number in touched}
             folders = [folder.path for name in names if (folder := part.folder / name).exists()]
             reader = self.spark.read.schema(part.schema).option("basePath", part.folder.path)
             return reader.parquet(*folders).to(part.schema)
 
-        rows = _keyed(self._current(parts, list(map(opened, parts))), keys, "*")
+        frames = list(map(opened, parts))
+        if len(parts) > 1 and list(keys) == list(parts[-1].keys):
+            return self._current(parts, frames, wanted)
+        rows = _keyed(self._current(parts, frames), keys, "*")
         probes = _keyed(wanted.select(*keys).distinct(), keys)
         return rows.join(probes, "stored_key", "left_semi").drop("stored_key")
 
@@ -141,7 +150,7 @@ class Store:
     ) -> Part:
         """Write rows for a later commit."""
         part = self._new_part(table, rows.schema, keys)
-        write_files(rows, part.folder, partition_by=partition_by, rebalance=rebalance)
+        self._write(rows, part.folder, partition_by, rebalance)
         return part
 
     def write_by_load(
@@ -149,7 +158,7 @@ class Store:
     ) -> dict[date, Part]:
         """Write one part for each date in the column ``load``, which is not kept, in one pass."""
         draft, schema = self.root / "_drafts" / unique_name(), rows.drop("load").schema
-        write_files(rows, draft, partition_by=("load", *partition_by))
+        self._write(rows, draft, ("load", *partition_by))
         parts = {}
         for folder in draft.children():
             part = self._new_part(table, schema, keys)
@@ -210,36 +219,57 @@ class Store:
             if folder.name not in entry["parts"]
         ]
 
-    def _current(self, parts: Sequence[Part], frames: Sequence[DataFrame]) -> DataFrame:
+    def _current(
+        self, parts: Sequence[Part], frames: Sequence[DataFrame], wanted: DataFrame | None = None
+    ) -> DataFrame:
         """The rows read from the parts, without the superseded ones.
 
-        Only the keys of the later parts are regrouped; the rows themselves are just filtered.
+        Only the keys of the later parts are regrouped; the rows themselves are just filtered. The
+        same join keeps the rows of several keyed parts to the ``wanted`` keys, if any are given.
         """
         if len(parts) == 1 or not (keys := parts[-1].keys):
             return _union(frames)
         numbered = [rows.selectExpr("*", f"{number} AS part") for number, rows in enumerate(frames)]
         latest = _union(numbered[1:]).groupBy(*keys).agg(F.max("part").alias("latest_part"))
-        latest = _keyed(latest, keys, "latest_part")
-        marked = _keyed(_union(numbered), keys, "*").join(latest, "stored_key", "left")
+        if wanted is not None:
+            later = _union(numbered[1:]).selectExpr(*keys, "part")
+            latest = (
+                later.union(wanted.selectExpr(*keys, "0"))
+                .groupBy(*keys)
+                .agg(F.max("part").alias("latest_part"), (F.min("part") == 0).alias("is_wanted"))
+                .where("is_wanted")
+            )
+        latest, how = _keyed(latest, keys, "latest_part"), "left" if wanted is None else "inner"
+        marked = _keyed(_union(numbered), keys, "*").join(latest, "stored_key", how)
         return marked.where("latest_part IS NULL OR part = latest_part").to(parts[-1].schema)
 
-    def _in_buckets(self, table: str) -> list[Part]:
-        """The table's parts, after dividing those that are large and still whole; each once."""
+    def _bucket_count(self, part: Part) -> int:
+        """The buckets that a part has, or would have once divided: a power of two."""
+        if part.buckets > 1 or (size := part.folder.size()) < 2 * self.bucket_bytes:
+            return part.buckets
+        return 1 << (size // self.bucket_bytes - 1).bit_length()
+
+    def _in_buckets(self, parts: list[Part], counts: list[int], touched: set[int]) -> list[Part]:
+        """The parts, after dividing the whole ones of which at most half would be ``touched``."""
 
-        def divided(part: Part) -> Part:
-            if part.buckets > 1 or (size := part.folder.size()) < 2 * self.bucket_bytes:
+        def divided(part: Part, buckets: int) -> Part:
+            opened = {number % buckets for number in touched}
+            if part.buckets == buckets or 2 * len(opened) > buckets:
                 return part
-            buckets = 1 << (size // self.bucket_bytes - 1).bit_length()
-            result = self._new_part(table, part.schema, part.keys, f"-by-{buckets}")
+            result = self._new_part(part.table, part.schema, part.keys, f"-by-{buckets}")
             rows = part.read().selectExpr("*", f"pmod(xxhash64(ent_id), {buckets}) AS bucket")
-            write_files(rows, result.folder, partition_by=("bucket", *_divided_by(part)))
+            self._write(rows, result.folder, ("bucket", *_divided_by(part)))
             return result
 
-        before = self._parts(table)
-        parts = list(map(divided, before))
-        if any(part is not old for part, old in zip(parts, before)):
-            self.commit(replace=parts)
-        return parts
+        after = list(map(divided, parts, counts))
+        if any(part is not old for part, old in zip(after, parts)):
+            self.commit(replace=after)
+        return after
+
+    def _write(
+        self, rows: DataFrame, folder: Location, partition_by: Sequence[str], rebalance: bool = True
+    ) -> None:
+        write_files(rows, folder, "parquet", partition_by, rebalance, compression=self.compression)
 
     def _put(self, target: Location, content: object) -> None:
         draft = self.root / "_drafts" / unique_name()

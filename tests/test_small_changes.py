@@ -116,3 +116,18 @@ def test_reading_a_changed_table_does_not_shuffle_its_base(spark, tmp_path):
     rows, keys = executed_plan(current).split("BroadcastExchange", 1)
     assert "Exchange" not in rows and keys.count("Exchange hashpartitioning") == 1
     assert current.count() == len(COMPANIES) + 1
+
+
+def test_only_a_lookup_that_skips_buckets_divides_a_part(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.bucket_bytes = 4096
+    rows = spark.createDataFrame([(name, 0) for name in COMPANIES], "ent_id string, version int")
+    newer = spark.createDataFrame([(name, 1) for name in COMPANIES[:2]], rows.schema)
+    store.commit(append=[store.write("things", part, keys=["ent_id"]) for part in (rows, newer)])
+
+    assert store.lookup("things", rows).count() == len(COMPANIES)
+    assert store.lookup("things", rows.limit(0)).isEmpty()
+    assert store.superseded_folders() == []
+    few = spark.createDataFrame([(COMPANIES[at],) for at in (1, 1, 2)], "ent_id string")
+    assert set(store.lookup("things", few).collect()) == {(COMPANIES[1], 1), (COMPANIES[2], 0)}
+    assert store.lookup("things", few).count() == 2 and len(store.superseded_folders()) == 1
