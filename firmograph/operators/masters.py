@@ -106,9 +106,11 @@ def _typed(column: str, text: str) -> str:
 def stamped_masters(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per company, ``stamped``: the newest text of each column, with the stamp in front."""
     masters = lines.where(IS_MASTER).selectExpr("ent_id", "fields", f"{_STAMP} AS stamp")
-    texts = (f"concat(stamp, fields[{literal(MASTER_COLUMNS[name])}])" for name in columns)
+    names = ", ".join(literal(MASTER_COLUMNS[name]) for name in columns)
+    # Spelled out one by one, dozens of lookups make a method too large for the JVM to compile.
+    texts = f"transform(CAST(array({names}) AS ARRAY<STRING>), name -> concat(stamp, fields[name]))"
     # Picked out beforehand, only these texts are sorted for the merge, not all the fields.
-    return merge_stamped(computed_once(masters, stamped=f"array({', '.join(texts)})"), columns)
+    return merge_stamped(computed_once(masters, stamped=texts), columns)
 
 
 def merge_stamped(masters: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmograph.operators import parsing
-from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load
+from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load, typed_masters
 from tests.building import cleaned, line
 from tests.test_scale import executed_plan
 
@@ -16,6 +16,7 @@ QUERIES = [
     "companies.master_merge",
     "increments.master_overlay",
     "increments.upsert_masters",
+    "increments.daily_refresh_job",
 ]
 
 
@@ -56,3 +57,9 @@ def test_masters_travel_whole_and_their_lanes_merge_again(spark):
     assert "Generate" not in before_the_first_shuffle(masters)
     summary = masters.selectExpr(*MASTER_SUMMARY).select("ent_name", "field_count")
     assert summary.collect() == [("n199", 12)]
+
+
+def test_all_columns_of_a_master_are_picked_by_one_expression(spark):
+    masters = typed_masters(cleaned(spark, line("ent", "a", entName="first", dom="here")))
+    assert executed_plan(masters).count("concat(stamp") == 1
+    assert masters.select("ent_name", "dom", "reg_no").collect() == [("first", "here", None)]
