@@ -8,6 +8,7 @@ from firmograph.operators.grouping import aggregate
 from firmograph.operators.industries import SECTOR
 from firmograph.operators.masters import IS_ACTIVE
 from firmograph.operators.records import IS_MASTER, record_envelopes
+from firmograph.session import shuffle_width
 from firmograph.sources.scratch import materialize
 
 # The profile columns that the market summary reads.
@@ -22,9 +23,15 @@ _NEWEST_TIME = "coalesce(max(updated_at), max(record_time))"
 
 def count_report(lines: DataFrame) -> DataFrame:
     """Per company, the size and age of its master and of its records in each other collection."""
-    names = lines.where(IS_MASTER).selectExpr(
-        "ent_id", "updated_at", "record_time", "explode(map_keys(fields)) AS name"
+    shapes = aggregate(
+        lines.where(IS_MASTER),
+        ["ent_id", "sort_array(map_keys(fields)) AS names"],
+        updated_at="max(updated_at)",
+        record_time="max(record_time)",
     )
+    # Lists of names compress so well that tasks sized by their bytes would hold millions of names.
+    shapes = shapes.repartition(shuffle_width(lines.sparkSession), "ent_id")
+    names = shapes.selectExpr("* EXCEPT (names)", "explode_outer(names) AS name")
     masters = aggregate(
         names, ["ent_id"], ent_field_count="int(count(DISTINCT name))", ent_time=_NEWEST_TIME
     )

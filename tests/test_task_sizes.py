@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmograph.operators import parsing
+from firmograph.operators.company_reports import count_report
 from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load, typed_masters
 from tests.building import cleaned, line
 from tests.test_scale import executed_plan
@@ -17,6 +18,7 @@ QUERIES = [
     "increments.master_overlay",
     "increments.upsert_masters",
     "increments.daily_refresh_job",
+    "transfers.batched_delivery",
 ]
 
 
@@ -63,3 +65,10 @@ def test_all_columns_of_a_master_are_picked_by_one_expression(spark):
     masters = typed_masters(cleaned(spark, line("ent", "a", entName="first", dom="here")))
     assert executed_plan(masters).count("concat(stamp") == 1
     assert masters.select("ent_name", "dom", "reg_no").collect() == [("first", "here", None)]
+
+
+def test_field_names_are_taken_apart_only_after_the_shuffle(spark):
+    rows = [line("ent", "hot", **{f"f{n % 9}": n}) for n in range(200)]
+    report = count_report(cleaned(spark, *rows)).select("ent_id", "ent_field_count")
+    assert "Generate" not in before_the_first_shuffle(report)
+    assert report.collect() == [("hot", 10)]
