@@ -19,6 +19,7 @@ QUERIES = [
     "increments.upsert_masters",
     "increments.daily_refresh_job",
     "transfers.batched_delivery",
+    "reports.collection_counts",
 ]
 
 
