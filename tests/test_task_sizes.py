@@ -20,6 +20,7 @@ QUERIES = [
     "increments.daily_refresh_job",
     "transfers.batched_delivery",
     "reports.collection_counts",
+    "reports.count_report_job",
 ]
 
 
