@@ -121,7 +121,8 @@ def search_index_job(
     """
     spark, needed = feed.sparkSession, PROFILE_CHILD_FIELDS | DOCUMENT_CHILD_FIELDS
     with alongside(spark, industry_names, tree) as names:
-        staged = materialize(lines_to_stage(feed, needed), "lines", partition_by=["kind"])
+        staged = lines_to_stage(feed, needed)
+        staged = materialize(staged, "lines", ["kind"], compression=Store.compression)
     lines = staged_clean_lines(staged)
     with (
         alongside(spark, quarantine_staged, staged, f"{output}/quarantine"),

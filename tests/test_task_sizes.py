@@ -21,6 +21,7 @@ QUERIES = [
     "transfers.batched_delivery",
     "reports.collection_counts",
     "reports.count_report_job",
+    "search.live_company_index_job",
 ]
 
 
