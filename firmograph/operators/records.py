@@ -56,14 +56,17 @@ def distinct_records(lines: DataFrame, lanes: int | None = None) -> DataFrame:
     times = ("created_at", "updated_at", "record_time")
     envelope = ("collection", "ent_id", "doc_id", "record_id", *times)
     keys = [*envelope, "sort_array(map_entries(fields)) AS entries"]
-    keyed = lines.selectExpr(*keys, "load_date")
+    # Two flat lists take less room than a list of pairs, and the names repeat from row to row.
+    keyed = lines.selectExpr(*keys, "load_date").selectExpr(
+        "* EXCEPT (entries)", "entries.key AS names", "entries.value AS texts"
+    )
     if lanes:
         keyed = keyed.selectExpr("*", f"pmod(record_id.high, {lanes}) AS lane")
         keyed = keyed.repartition("collection", "lane")
     record = [name for name in keyed.columns if name != "load_date"]
     records = aggregate(keyed, record, load_date="min(load_date)", copies="count(*)")
     return records.selectExpr(
-        *envelope, "load_date", "map_from_entries(entries) AS fields", "copies"
+        *envelope, "load_date", "map_from_arrays(names, texts) AS fields", "copies"
     )
 
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from firmograph.functions.sql import one_of
 from firmograph.operators import deltas, upserts
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.masters import (
@@ -29,6 +30,7 @@ from firmograph.operators.masters import (
 )
 from firmograph.operators.metrics import Metric, with_metrics
 from firmograph.operators.records import IS_MASTER, distinct_records
+from firmograph.session import shuffle_width
 from firmograph.sources.feed_files import load_date_of
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Part, Store
@@ -156,12 +158,15 @@ def write_unseen_records(lines: DataFrame, store: Store) -> tuple[Part, DataFram
 
     Returns the part to commit, and all the records of the lines from a table that is cheap to read.
     """
-    records = distinct_records(lines).drop("copies")
+    records = distinct_records(lines, shuffle_width(store.spark)).drop("copies")
     if not store.has("records"):
         part = store.write("records", records)
         return part, part.read()
-    records, keys = materialize(records, "records"), ["collection", "ent_id", "record_id"]
-    unseen = records.join(store.lookup("records", records, keys), keys, "left_anti")
+    records = materialize(records, "records", compression=store.compression)
+    keys = ["collection", "ent_id", "record_id"]
+    # Stored, the repeats have a known size; while they are few, the records are only filtered.
+    seen = materialize(store.lookup("records", records, keys).select(keys), "seen")
+    unseen = records.join(seen, keys, "left_anti")
     return store.write("records", unseen.selectExpr(*records.columns)), records
 
 
@@ -190,7 +195,10 @@ def recount_job(
     """
     records = store.read("records")
     later = records.where(records["load_date"] > since).where(f"NOT {IS_MASTER}")
-    masters = typed_master_fields(store.read("master_fields"), columns)
+    # Every master has its id as a field, so none is lost with the fields that are not asked for.
+    columns = list(columns)
+    shown = one_of("field_name", ["entId", *(MASTER_COLUMNS[name] for name in columns)])
+    masters = typed_master_fields(store.read("master_fields").where(shown), columns)
     counted = masters.join(aggregate(later, ["ent_id"], added="count(*)"), "ent_id", "left")
     companies = counted.selectExpr("* EXCEPT (added)", "coalesce(added, 0) AS added_records")
     store.replace("recounted", with_metrics(companies, records, metrics))

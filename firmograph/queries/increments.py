@@ -154,7 +154,7 @@ def master_overlay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recount_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company recounted after the increment is merged into the stored base records."""
-    lines, store = inputs.lines(spark, sf_dir), inputs.new_store(spark, "records")
+    lines, store = inputs.lines_in_place(spark, sf_dir), inputs.new_store(spark, "records")
     load_updates.merge_records_job(loaded_until(lines, BASE_LOAD), store, Batch.of_loads(BASE_LOAD))
     load_updates.merge_records_job(
         loaded_after(lines, BASE_LOAD), store, INCREMENT, OVERLAID_FIELDS

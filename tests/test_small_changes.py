@@ -131,3 +131,15 @@ def test_only_a_lookup_that_skips_buckets_divides_a_part(spark, tmp_path):
     few = spark.createDataFrame([(COMPANIES[at],) for at in (1, 1, 2)], "ent_id string")
     assert set(store.lookup("things", few).collect()) == {(COMPANIES[1], 1), (COMPANIES[2], 0)}
     assert store.lookup("things", few).count() == 2 and len(store.superseded_folders()) == 1
+
+
+def test_a_large_increment_rewrites_no_stored_record(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.bucket_bytes = 8192
+    later = [line("ent_brand", name, "2", day=22) for name in COMPANIES]
+    load_updates.merge_records_job(cleaned(spark, *LARGE), store, Batch("base"))
+    load_updates.merge_records_job(cleaned(spark, *LARGE, *later), store, Batch("increment"))
+    assert store.superseded_folders() == []
+    assert store.read("records").count() == len(LARGE) + len(later)
+    recounted = load_updates.recount_job(store, [], LARGE[0]["load_date"], ["op_scope"])
+    assert recounted.drop("ent_id").collect() == [(None, 1)] * len(COMPANIES)
