@@ -22,6 +22,7 @@ QUERIES = [
     "reports.collection_counts",
     "reports.count_report_job",
     "search.live_company_index_job",
+    "companies.master_typed",
 ]
 
 
