@@ -33,7 +33,7 @@ from firmograph.sources.feed_files import with_origin
 from firmograph.sources.folders import Folder
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Store
-from firmograph.sources.tables import spread
+from firmograph.sources.tables import dealt_out
 
 
 def _start(
@@ -74,7 +74,7 @@ def _start_on_store(
 def _ingest(feed: DataFrame, store: Store, batch: Batch) -> DataFrame:
     stream_id = batch.name.rpartition(" ")[2]
     quarantine = store.root / "stream_quarantine" / f"batch={stream_id}-{batch.number}"
-    return ingest(spread(feed), quarantine)
+    return ingest(dealt_out(feed), quarantine)
 
 
 def stream_tag_exports(
@@ -119,7 +119,7 @@ def stream_master_upsert(
     columns = list(columns)
 
     def apply(rows: DataFrame, store: Store, batch: Batch) -> None:
-        lines = clean_lines(spread(rows))
+        lines = clean_lines(dealt_out(rows))
         values = stamped_masters(lines, columns)
         if store.has("typed_masters"):
             values = materialize(values, "masters")

@@ -23,6 +23,7 @@ QUERIES = [
     "reports.count_report_job",
     "search.live_company_index_job",
     "companies.master_typed",
+    "streams.stream_clean_records",
 ]
 
 
