@@ -24,6 +24,7 @@ QUERIES = [
     "search.live_company_index_job",
     "companies.master_typed",
     "streams.stream_clean_records",
+    "search.live_child_indexes_job",
 ]
 
 
