@@ -13,6 +13,7 @@ from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
 from firmograph.operators.parsing import PLACEHOLDER_ID, TAG, document_field, with_document
 from firmograph.operators.records import IS_MASTER, distinct_records
+from firmograph.session import shuffle_width
 from firmograph.sources.scratch import materialize
 
 PIECE_BYTES = 2 * 1024 * 1024
@@ -51,7 +52,7 @@ def _pack(documents: DataFrame, eligible: str, piece_bytes: int) -> DataFrame:
 
 def record_bundles(lines: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Each company's distinct cleaned records: ``ent_id``, ``piece`` of ``pieces``, ``bundle``."""
-    documents = distinct_records(lines).selectExpr(
+    documents = distinct_records(lines, shuffle_width(lines.sparkSession)).selectExpr(
         "ent_id",
         "collection",
         "fields AS document",

@@ -53,8 +53,8 @@ def bundle_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def company_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per company and collection, the records, fields and document ids in its stored bundle."""
-    output = scratch_folder(spark, "bundles")
-    return bundle_contents(handovers.record_bundles_job(inputs.lines(spark, sf_dir), output))
+    lines, output = inputs.lines_in_place(spark, sf_dir), scratch_folder(spark, "bundles")
+    return bundle_contents(handovers.record_bundles_job(lines, output))
 
 
 def records_quoted_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from firmograph.operators import parsing
+from firmograph.operators import bundles, parsing
 from firmograph.operators.company_reports import count_report
 from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load, typed_masters
 from tests.building import cleaned, line
@@ -78,3 +78,22 @@ def test_field_names_are_taken_apart_only_after_the_shuffle(spark):
     report = count_report(cleaned(spark, *rows)).select("ent_id", "ent_field_count")
     assert "Generate" not in before_the_first_shuffle(report)
     assert report.collect() == [("hot", 10)]
+
+
+def stored_by(module, monkeypatch) -> dict:
+    """The frames that a module materializes from now on, by their labels."""
+    frames, materialize = {}, module.materialize
+
+    def noted(frame, label):
+        frames[label] = frame
+        return materialize(frame, label)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    return frames
+
+
+def test_the_tasks_that_read_for_bundles_hold_no_records(spark, monkeypatch):
+    frames = stored_by(bundles, monkeypatch)
+    packed = bundles.record_bundles(cleaned(spark, line("ent", "a"), line("ent", "a")))
+    assert "Aggregate" not in before_the_first_shuffle(frames["records"])
+    assert [row.bundle for row in packed.collect()] == [{"ent": [{"entId": "a"}]}]
