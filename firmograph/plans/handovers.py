@@ -14,6 +14,7 @@ from firmograph.operators.masters import typed_masters
 from firmograph.operators.records import IS_MASTER, distinct_records
 from firmograph.operators.scope_terms import scope_terms
 from firmograph.plans.ingest import ingest
+from firmograph.session import shuffle_width
 from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
@@ -78,7 +79,8 @@ def csv_export_job(lines: DataFrame, output: Folder) -> DataFrame:
     The column names of each collection are in ``output/csv/_columns``. Returns each record's
     ``collection`` and ``csv_line``.
     """
-    records = materialize(distinct_records(lines).select("collection", "fields"), "records")
+    records = distinct_records(lines, shuffle_width(lines.sparkSession))
+    records = materialize(records.select("collection", "fields"), "records")
     columns = materialize(csv_columns(records), "columns")
     written = csv_lines(records, columns)
     folder = f"{folder_name('collection')} AS folder"

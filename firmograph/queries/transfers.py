@@ -59,7 +59,8 @@ def company_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def records_quoted_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record as the fully quoted CSV line that is written for its collection."""
-    return handovers.csv_export_job(inputs.lines(spark, sf_dir), scratch_folder(spark, "csv"))
+    lines, output = inputs.lines_in_place(spark, sf_dir), scratch_folder(spark, "csv")
+    return handovers.csv_export_job(lines, output)
 
 
 def scope_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from firmograph.operators import bundles, parsing
 from firmograph.operators.company_reports import count_report
 from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load, typed_masters
+from firmograph.plans import handovers
 from tests.building import cleaned, line
 from tests.test_scale import executed_plan
 
@@ -97,3 +98,10 @@ def test_the_tasks_that_read_for_bundles_hold_no_records(spark, monkeypatch):
     packed = bundles.record_bundles(cleaned(spark, line("ent", "a"), line("ent", "a")))
     assert "Aggregate" not in before_the_first_shuffle(frames["records"])
     assert [row.bundle for row in packed.collect()] == [{"ent": [{"entId": "a"}]}]
+
+
+def test_the_tasks_that_read_for_csv_files_hold_no_records(spark, monkeypatch, tmp_path):
+    frames = stored_by(handovers, monkeypatch)
+    written = handovers.csv_export_job(cleaned(spark, line("ent", "a"), line("ent", "a")), tmp_path)
+    assert "Aggregate" not in before_the_first_shuffle(frames["records"])
+    assert written.collect() == [("ent", '"a"')]
