@@ -26,6 +26,7 @@ QUERIES = [
     "companies.master_typed",
     "streams.stream_clean_records",
     "search.live_child_indexes_job",
+    "increments.roll_forward_job",
 ]
 
 
