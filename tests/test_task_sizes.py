@@ -27,6 +27,7 @@ QUERIES = [
     "streams.stream_clean_records",
     "search.live_child_indexes_job",
     "increments.roll_forward_job",
+    "search.search_index_job",
 ]
 
 
