@@ -211,13 +211,19 @@ def overlay_masters(
     loses none. A company that is not among the old ones comes in whole.
     """
     columns = ("ent_id", "field_name", "field_value")
-    both = old.selectExpr(*columns, "'old' AS origin").union(new.selectExpr(*columns, "'new'"))
-    # The window spans the fields of one company's two masters, not its records.
+    both = old.selectExpr(*columns, "false AS is_new").union(new.selectExpr(*columns, "true"))
+    # Fields compress so well that tasks sized by their bytes would hold millions of them.
+    both = both.repartition(shuffle_width(old.sparkSession), "ent_id")
+    # The window spans the fields of one company's two masters, not its records. Its order is the
+    # one that the grouping needs, so that a task sorts and holds the fields just once.
     applies = (
-        f"origin = 'old' OR {one_of('field_name', overlaid)} "
-        "OR every(origin = 'new') OVER (PARTITION BY ent_id)"
+        f"NOT is_new OR {one_of('field_name', overlaid)} OR every(is_new) OVER (PARTITION BY "
+        "ent_id ORDER BY field_name ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     )
     candidates = both.selectExpr("*", f"{applies} AS applies").where("applies")
-    chosen = "max_by(struct(field_value, origin), origin = 'new')"
-    merged = aggregate(candidates, ["ent_id", "field_name"], chosen=chosen)
-    return merged.selectExpr("ent_id", "field_name", "chosen.*")
+    return aggregate(
+        candidates,
+        ["ent_id", "field_name"],
+        field_value="max_by(field_value, is_new)",
+        origin="IF(some(is_new), 'new', 'old')",
+    )
