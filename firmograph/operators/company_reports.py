@@ -21,19 +21,29 @@ MARKET_COLUMNS = (
 _NEWEST_TIME = "coalesce(max(updated_at), max(record_time))"
 
 
-def count_report(lines: DataFrame) -> DataFrame:
-    """Per company, the size and age of its master and of its records in each other collection."""
-    shapes = aggregate(
-        lines.where(IS_MASTER),
-        ["ent_id", "sort_array(map_keys(fields)) AS names"],
+def _master_parts(lines: DataFrame) -> DataFrame:
+    """The field ``names`` and the times of each company's masters, in at most one row per lane.
+
+    Names stay in lists. The lanes spread a company with very many different lists over all tasks.
+    """
+    masters = lines.where(IS_MASTER).selectExpr("*", "sort_array(map_keys(fields)) AS names")
+    return aggregate(
+        masters,
+        ["ent_id", f"pmod(hash(names), {shuffle_width(lines.sparkSession)}) AS lane"],
+        names="array_distinct(flatten(collect_set(names)))",
         updated_at="max(updated_at)",
         record_time="max(record_time)",
     )
+
+
+def count_report(lines: DataFrame) -> DataFrame:
+    """Per company, the size and age of its master and of its records in each other collection."""
     # Lists of names compress so well that tasks sized by their bytes would hold millions of names.
-    shapes = shapes.repartition(shuffle_width(lines.sparkSession), "ent_id")
-    names = shapes.selectExpr("* EXCEPT (names)", "explode_outer(names) AS name")
     masters = aggregate(
-        names, ["ent_id"], ent_field_count="int(count(DISTINCT name))", ent_time=_NEWEST_TIME
+        _master_parts(lines).repartition(shuffle_width(lines.sparkSession), "ent_id"),
+        ["ent_id"],
+        ent_field_count="size(array_distinct(flatten(collect_list(names))))",
+        ent_time=_NEWEST_TIME,
     )
     counts = aggregate(
         record_envelopes(lines.where(f"NOT {IS_MASTER}")),
