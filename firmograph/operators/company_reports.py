@@ -38,26 +38,25 @@ def _master_parts(lines: DataFrame) -> DataFrame:
 
 def count_report(lines: DataFrame) -> DataFrame:
     """Per company, the size and age of its master and of its records in each other collection."""
-    # Lists of names compress so well that tasks sized by their bytes would hold millions of names.
-    masters = aggregate(
-        _master_parts(lines).repartition(shuffle_width(lines.sparkSession), "ent_id"),
-        ["ent_id"],
-        ent_field_count="size(array_distinct(flatten(collect_list(names))))",
-        ent_time=_NEWEST_TIME,
-    )
     counts = aggregate(
         record_envelopes(lines.where(f"NOT {IS_MASTER}")),
         ["ent_id", "collection"],
         record_count="count(*)",
         newest_time=_NEWEST_TIME,
     )
-    entries = "sort_array(collect_list(struct(collection, record_count, newest_time)))"
-    children = aggregate(counts, ["ent_id"], children=entries)
-    return masters.join(children, "ent_id", "left").selectExpr(
-        "* EXCEPT (children)",
-        "1 + size(coalesce(children, array())) AS collection_count",
-        "coalesce(children, array()) AS children",
+    entries = counts.selectExpr("ent_id", "struct(collection, record_count, newest_time) AS entry")
+    parts = _master_parts(lines).unionByName(entries, allowMissingColumns=True)
+    # Lists of names compress so well that tasks sized by their bytes would hold millions of names.
+    report = aggregate(
+        parts.repartition(shuffle_width(lines.sparkSession), "ent_id"),
+        ["ent_id"],
+        ent_field_count="size(array_distinct(flatten(collect_list(names))))",
+        ent_time=_NEWEST_TIME,
+        collection_count="1 + int(count(entry))",
+        children="sort_array(collect_list(entry))",
+        is_company="count(names) > 0",
     )
+    return report.where("is_company").drop("is_company")
 
 
 def count_matrix(report: DataFrame) -> DataFrame:

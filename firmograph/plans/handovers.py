@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 @scratch_scope()
 def count_report_job(feed: DataFrame, output: Folder) -> DataFrame:
     """Write one completeness report per company to ``output/count_report``."""
-    lines = ingest(feed, f"{output}/quarantine", child_fields=())
+    lines = ingest(feed, f"{output}/quarantine", child_fields={})
     return publish_table(count_report(lines), output, "count_report")
 
 

@@ -11,3 +11,13 @@ def test_field_names_are_counted_without_a_row_for_each(spark):
     report = count_report(lines).select("ent_id", "ent_field_count")
     assert sorted(report.collect()) == [("bare", 1), ("hot", 41)]
     assert "Generate" not in executed_plan(report)
+
+
+def test_masters_and_children_meet_without_a_join(spark):
+    masters = [line("ent", "a", updatedAt=5), line("ent", "a", createdAt=9), line("ent", "b")]
+    news = [line("ent_news", owner, doc, updatedAt=7) for owner in ("a", "orphan") for doc in "112"]
+    report = count_report(cleaned(spark, *masters, *news)).selectExpr(
+        "ent_id", "unix_seconds(ent_time)", "collection_count", "children.record_count"
+    )
+    assert sorted(report.collect()) == [("a", 5, 2, [2]), ("b", None, 1, [])]
+    assert "Join" not in executed_plan(report)
