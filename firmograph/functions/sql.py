@@ -44,6 +44,15 @@ def once(value: str, use: Callable[[str], str]) -> str:
     return f"transform(array({value}), evaluated -> {use('evaluated')})[0]"
 
 
+def unfused(value: str) -> str:
+    """The value unchanged, but the projection that holds it is compiled apart from its neighbours.
+
+    Fused with them, dozens of map lookups make one method too large for the JVM to compile, and
+    within a lambda they are interpreted. Beside a lambda, they are compiled in small pieces.
+    """
+    return once(value, str)
+
+
 def snake_case(name: str) -> str:
     """The column name for a crawled field name: ``entTypeCN`` gives ``ent_type_cn``."""
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()

@@ -131,10 +131,12 @@ CHILD_MEMBERS = {
 }
 NUMERIC_MEMBERS = {"appFraction": "DOUBLE", "appDownloadCount": "INT", "contactType": "INT"}
 
-# All that search documents read of child records.
-DOCUMENT_CHILD_FIELDS = {"content", "type", "source"}.union(
-    *(fields_read_by(*shape.values()) for shape in (TEXT_DOCUMENTS | TYPED_DOCUMENTS).values())
-)
+# All that search documents read of child records, by collection.
+DOCUMENT_FIELDS = {CONTACTS: {"content", "type", "source"}} | {
+    name: fields_read_by(*shape.values())
+    for name, shape in (TEXT_DOCUMENTS | TYPED_DOCUMENTS).items()
+}
+DOCUMENT_CHILD_FIELDS = set().union(*DOCUMENT_FIELDS.values())
 
 
 def document_fields(collections: Iterable[str]) -> str:

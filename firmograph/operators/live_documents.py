@@ -4,7 +4,7 @@ Loads apply in order, but each is first judged on its own. To do that for all of
 every load's lines get company ids of their own, and the usual operators do the rest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from firmograph.operators.columns import computed_once
 from firmograph.operators.documents import (
     CHILD_MEMBERS,
     CONTACTS,
-    DOCUMENT_CHILD_FIELDS,
+    DOCUMENT_FIELDS,
     NUMERIC_MEMBERS,
     TEXT_DOCUMENTS,
     child_documents,
@@ -94,16 +94,25 @@ def merged_children(lines: DataFrame, companies: DataFrame) -> DataFrame:
     """One line per load and indexed child document, each field taken from its newest version.
 
     A line counts if it has a document id, and its company is known ``since`` its load or earlier.
+    Only the fields that the document shows are merged, side by side, so a version stays one row.
     """
     versions = of_collections(lines, CHILD_MEMBERS).where("doc_id IS NOT NULL")
     versions = join_hot_key(versions, companies, ["ent_id"], "inner").where("load_date >= since")
-    shown = f"map_filter(fields, (name, value) -> {one_of('name', sorted(DOCUMENT_CHILD_FIELDS))})"
-    keys = [*deltas.DOCUMENT, "load_date"]
-    values = versions.selectExpr(*keys, "record_time", f"explode_outer({shown}) AS (name, text)")
-    newest = aggregate(values, [*keys, "name"], text=last_present("text", ["record_time"]))
-    fields = "map_from_entries(collect_list(struct(name, text)) FILTER (WHERE name IS NOT NULL))"
+    width = max(map(len, DOCUMENT_FIELDS.values()))
+    lists = {
+        collection: f"array({', '.join(map(literal, sorted(names)))})"
+        for collection, names in DOCUMENT_FIELDS.items()
+    }
+    names, keys = mapped("collection", lists), [*deltas.DOCUMENT, "load_date"]
+    texts = {f"text_{at}": f"fields[get(names, {at})]" for at in range(width)}
+    values = computed_once(versions, names=names).selectExpr(
+        *keys, "record_time", *(f"{text} AS {column}" for column, text in texts.items())
+    )
+    newest = ", ".join(last_present(column, ["record_time"]) for column in texts)
+    merged = computed_once(aggregate(values, keys, texts=f"array({newest})"), names=names)
+    fields = "map_from_arrays(names, slice(texts, 1, size(names))) AS fields"
     times = (f"timestamp(NULL) AS {name}" for name in ("updated_at", "record_time"))
-    return aggregate(newest, keys, fields=fields).selectExpr("*", "doc_id AS record_id", *times)
+    return merged.selectExpr(*keys, fields, "doc_id AS record_id", *times)
 
 
 def child_patches(merged: DataFrame, rules: DataFrame) -> DataFrame:
@@ -153,11 +162,15 @@ def child_fields(documents: DataFrame) -> DataFrame:
 
     The members of typed documents and of contacts get the names of the columns they came from.
     """
-    shown = f"value != '' AND NOT {one_of('name', ['docId', 'entId', 'appFraction'])}"
-    names = {name for members in CHILD_MEMBERS.values() for name in members}
-    column = mapped("name", {name: literal(snake_case(name)) for name in sorted(names)}, "name")
-    renamed = f"(name, value) -> IF({one_of('index_name', TEXT_DOCUMENTS)}, name, {column})"
-    fields = f"transform_keys(map_filter(members, (name, value) -> {shown}), {renamed})"
+    is_shown = f"value != '' AND NOT {one_of('name', ['docId', 'entId', 'appFraction'])}"
+    shown = f"map_filter(members, (name, value) -> {is_shown})"
+
+    def renamed(names: Iterable[str]) -> str:
+        columns = {name: literal(snake_case(name)) for name in names if name != snake_case(name)}
+        return f"transform_keys({shown}, (name, value) -> {mapped('name', columns, 'name')})"
+
+    typed = (index for index in CHILD_MEMBERS if index not in TEXT_DOCUMENTS)
+    fields = mapped("index_name", {index: renamed(CHILD_MEMBERS[index]) for index in typed}, shown)
     return computed_once(documents, members=_MEMBERS).selectExpr(
         "* EXCEPT (document, members)",
         "double(members.appFraction) AS app_fraction",

@@ -1,11 +1,11 @@
 """The first step of a job: parse the feed once, set rejected lines aside, keep the clean ones."""
 
 import math
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from firmograph.functions.sql import one_of
+from firmograph.functions.sql import literal, mapped, one_of, unfused
 from firmograph.functions.text import folder_name
 from firmograph.operators.parsing import (
     CLEAN_COLUMNS,
@@ -21,6 +21,9 @@ from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
 
+# The fields that a job reads of child lines: the same names in all, or names by collection.
+ChildFields = Iterable[str] | Mapping[str, Collection[str]]
+
 _NO_FILE = "string(NULL) AS file"
 
 # The share of a shuffle's tasks that write one collection. If all did, files would be tiny.
@@ -75,7 +78,19 @@ def quarantine_job(feed: DataFrame, output: Folder) -> DataFrame:
     return write_quarantine(rejected_lines(screen_lines(feed)), feed, f"{output}/quarantine")
 
 
-def lines_to_stage(feed: DataFrame, child_fields: Iterable[str] | None = None) -> DataFrame:
+def _kept_fields(child_fields: ChildFields) -> str:
+    """The wanted ``fields`` of a child line; those named by collection are null where absent."""
+    if not isinstance(child_fields, Mapping):
+        return f"map_filter(fields, (name, value) -> {one_of('name', sorted(child_fields))})"
+
+    def picked(names: Collection[str]) -> str:
+        return f"map({', '.join(f'{key}, fields[{key}]' for key in map(literal, sorted(names)))})"
+
+    picks = {name: picked(names) for name, names in sorted(child_fields.items()) if names}
+    return mapped("collection", picks, "CAST(map() AS MAP<STRING, STRING>)")
+
+
+def lines_to_stage(feed: DataFrame, child_fields: ChildFields | None = None) -> DataFrame:
     """Screened lines to be stored by ``kind``; only the rejected ones keep their raw text.
 
     Masters, children and rejects then lie in files of their own, and readers skip the others. With
@@ -83,14 +98,13 @@ def lines_to_stage(feed: DataFrame, child_fields: Iterable[str] | None = None) -
     """
     fields = "fields"
     if child_fields is not None:
-        is_kept = f"(name, value) -> {one_of('name', sorted(child_fields))}"
-        fields = f"IF({IS_MASTER}, fields, map_filter(fields, {is_kept})) AS fields"
+        fields = f"IF({IS_MASTER}, fields, {_kept_fields(child_fields)}) AS fields"
     return screen_lines(feed).selectExpr(
         *(fields if name == "fields" else name for name in CLEAN_COLUMNS),
         "reason",
         "folder",
         "file" if "file" in feed.columns else _NO_FILE,
-        "IF(reason IS NULL, NULL, raw_line) AS raw_line",
+        f"IF(reason IS NULL, NULL, {unfused('raw_line')}) AS raw_line",
         f"CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN {IS_MASTER} THEN 'master' "
         "ELSE 'child' END AS kind",
     )
@@ -116,7 +130,7 @@ def ingest(
     feed: DataFrame,
     quarantine: Folder,
     collections: Collection[str] | None = None,
-    child_fields: Iterable[str] | None = None,
+    child_fields: ChildFields | None = None,
     whole_folders: bool = True,
 ) -> DataFrame:
     """Quarantine the rejected lines and return the clean ones from a scratch table.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import literal
 from firmograph.operators import deltas, live_documents
-from firmograph.operators.documents import CHILD_MEMBERS, DOCUMENT_CHILD_FIELDS
+from firmograph.operators.documents import CHILD_MEMBERS, DOCUMENT_FIELDS
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.joins import join_hot_key
 from firmograph.operators.parsing import clean_lines
@@ -86,7 +86,7 @@ def live_child_indexes_job(
     if not store.has(known):
         store.replace(known, companies_of(clean_lines(built_from)))
 
-    lines = ingest(feed, indexes.root / "quarantine", None, DOCUMENT_CHILD_FIELDS, not batch.files)
+    lines = ingest(feed, indexes.root / "quarantine", None, DOCUMENT_FIELDS, not batch.files)
     arrived = store.write(known, companies_of(lines))
     companies = store.lookup(known, lines).union(arrived.read())
     companies = aggregate(companies, ["ent_id"], since="min(since)")
@@ -95,7 +95,7 @@ def live_child_indexes_job(
 
     stored = indexes.read(list(CHILD_MEMBERS)).join(patches, list(DOCUMENT_KEY), "left_semi")
     stored = materialize(stored, "stored")
-    patched = live_documents.patched_children(stored, patches)
+    patched = materialize(live_documents.patched_children(stored, patches), "patched")
     actions = store.write(_ACTIONS, patched.select(*DOCUMENT_KEY, "is_new").distinct())
     indexes.swap(stored, patched, batch, arrived, actions)
 
