@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from firmograph.functions.dates import utc_time
 from firmograph.functions.numbers import decimal, integer, number
-from firmograph.functions.sql import literal, one_of, quoted, snake_case
+from firmograph.functions.sql import literal, one_of, quoted, snake_case, unfused
 from firmograph.operators.columns import computed_once
 from firmograph.operators.grouping import aggregate, last_present
 from firmograph.operators.records import IS_MASTER
@@ -105,10 +105,13 @@ def _typed(column: str, text: str) -> str:
 
 def stamped_masters(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per company, ``stamped``: the newest text of each column, with the stamp in front."""
-    masters = lines.where(IS_MASTER).selectExpr("ent_id", "fields", f"{_STAMP} AS stamp")
-    names = ", ".join(literal(MASTER_COLUMNS[name]) for name in columns)
-    # Spelled out one by one, dozens of lookups make a method too large for the JVM to compile.
-    texts = f"transform(CAST(array({names}) AS ARRAY<STRING>), name -> concat(stamp, fields[name]))"
+    lookups = ", ".join(f"fields[{literal(MASTER_COLUMNS[name])}]" for name in columns)
+    masters = lines.where(IS_MASTER).selectExpr(
+        "ent_id",
+        f"{unfused(_STAMP)} AS stamp",
+        f"CAST(array({lookups}) AS ARRAY<STRING>) AS picked",
+    )
+    texts = "transform(picked, text -> IF(text IS NULL, NULL, concat(stamp, text)))"
     # Picked out beforehand, only these texts are sorted for the merge, not all the fields.
     return merge_stamped(computed_once(masters, stamped=texts), columns)
 

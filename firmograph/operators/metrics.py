@@ -99,6 +99,14 @@ def fields_behind(*metrics: Metric) -> set[str]:
     )
 
 
+def fields_by_collection(metrics: Iterable[Metric]) -> dict[str, set[str]]:
+    """For each collection behind the metrics, the names of the fields that they read of it."""
+    wanted = defaultdict(set)
+    for metric in metrics:
+        wanted[metric.collection] |= fields_behind(metric)
+    return dict(wanted)
+
+
 def with_metrics(companies: DataFrame, lines: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     """Add the metrics, computed from clean lines, to a frame of one row per ``ent_id``."""
     metrics = list(metrics)
@@ -117,10 +125,7 @@ def _aggregates(lines: DataFrame, metrics: list[Metric]) -> list[DataFrame]:
     On their own, numbers are folded in compiled code with fixed buffers, far faster than together
     with texts. That is not worth a second frame if they are all flags.
     """
-    wanted = defaultdict(set)
-    for metric in metrics:
-        wanted[metric.collection] |= fields_behind(metric)
-    records = records_with_fields(lines, wanted)
+    records = records_with_fields(lines, fields_by_collection(metrics))
 
     numbers = [metric for metric in metrics if not (metric.item or metric.keeps_text)]
     texts = [metric for metric in metrics if metric.keeps_text]

@@ -10,7 +10,7 @@ from firmograph.functions.text import trimmed
 from firmograph.operators.industries import IndustryNames, with_industry
 from firmograph.operators.masters import MASTER_COLUMNS, master_texts, typed_columns, typed_masters
 from firmograph.operators.metric_catalog import profile_metrics, website_products
-from firmograph.operators.metrics import fields_behind, with_metrics
+from firmograph.operators.metrics import fields_by_collection, with_metrics
 from firmograph.operators.org_types import with_org_type
 
 # Flags that searches may ask for although no crawled collection sets them yet.
@@ -80,8 +80,9 @@ PROFILE_COLUMNS = (
     "system_tags",
 )
 
-# All that a profile reads of child records.
-PROFILE_CHILD_FIELDS = fields_behind(*profile_metrics(date.min).values(), website_products())
+# All that a profile reads of child records: by collection, and together.
+PROFILE_FIELDS = fields_by_collection([*profile_metrics(date.min).values(), website_products()])
+PROFILE_CHILD_FIELDS = set().union(*PROFILE_FIELDS.values())
 
 
 def _with_inputs(columns: Iterable[str]) -> set[str]:

@@ -11,7 +11,7 @@ from firmograph.operators.grouping import aggregate
 from firmograph.operators.industries import industry_names
 from firmograph.operators.metric_catalog import time_bound_metrics
 from firmograph.operators.metrics import with_metrics
-from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, company_profiles
+from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, PROFILE_FIELDS, company_profiles
 from firmograph.operators.records import company_ids
 from firmograph.plans.ingest import lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.transfers import tag_exports_job
@@ -30,7 +30,7 @@ _FILES = "profiled_files"
 
 def _store_lines(feed: DataFrame, store: Store) -> Part:
     """Keep the parsed lines with the profiles, so that no refresh has to parse them again."""
-    staged = lines_to_stage(feed, PROFILE_CHILD_FIELDS)
+    staged = lines_to_stage(feed, PROFILE_FIELDS)
     return store.write("lines", staged, partition_by=["kind"], rebalance=False)
 
 
