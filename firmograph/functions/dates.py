@@ -25,6 +25,14 @@ def is_date_field(name: str) -> str:
     return f"(({endings} OR {one_of(name, DATE_FIELDS)}) AND NOT {one_of(name, EPOCH_FIELDS)})"
 
 
+def may_be_time_field(name: str) -> str:
+    """A quick test that holds for the name of every epoch or date field, and for few others."""
+    short = [ending for ending in DATE_ENDINGS if len(ending) < 3]
+    tails = " ".join(sorted({known[-3:] for known in (*EPOCH_FIELDS, *DATE_ENDINGS, *DATE_FIELDS)}))
+    tests = [f"endswith({name}, {literal(ending)})" for ending in short]
+    return f"({' OR '.join([*tests, f'contains({literal(tails)}, substr({name}, -3))'])})"
+
+
 def _starts_like_date(text: str) -> str:
     return f"({text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
 

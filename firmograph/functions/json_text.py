@@ -19,10 +19,12 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # look at the first character tells the values that need no further thought.
 _MARK = f"[~{secrets.token_hex(8)}"
 
-_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# Java runs an atomic group of listed characters as one loop, unlike a possessive one or a range.
+_CONTENT = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_BETWEEN_TOKENS = r'(?>[^"0123456789-]*)'
 _OPENS_NESTED = r"(?:[\[{]|\\u00[57][bB])"
 _SAFE_TOKEN = rf'"(?!{_OPENS_NESTED}){_CONTENT}"|(?!-0)-?[0-9]++(?![.eE])|"{_CONTENT}"(?=\s*+:)'
-_SAFE_RUN = rf'(?:[^"0-9-]*+(?:{_SAFE_TOKEN}))*+[^"0-9-]*+'
+_SAFE_RUN = rf"(?:{_BETWEEN_TOKENS}(?:{_SAFE_TOKEN}))*+{_BETWEEN_TOKENS}"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_TOKEN_AT_RISK = rf'\G({_SAFE_RUN})(?:({_NUMBER})(?=\s*+[,\]}}])|"({_CONTENT})")'
 
@@ -105,13 +107,33 @@ def as_written(value: str) -> str:
     return f"IF({_is_marked_or_nested(value)}, {_restored(value)}, {value})"
 
 
+def is_usual_id(value: str) -> str:
+    """Whether a value is an ``$oid`` of 24 hexadecimal digits, which ``usual_id`` takes out."""
+    return f"({value} RLIKE {literal(_USUAL_ID)})"
+
+
+def usual_id(value: str) -> str:
+    """What ``unwrapped`` gives for a value that ``is_usual_id``."""
+    return f"substr({value}, 10, 24)"
+
+
+def is_scalar(value: str) -> str:
+    """Whether a value of a ``protected`` object is neither a list nor an object."""
+    return f"(NOT ({_is_marked_or_nested(value)}) OR startswith({value}, '{_MARK}'))"
+
+
+def scalar(value: str) -> str:
+    """What ``unwrapped`` gives for a value that ``is_scalar``."""
+    return f"IF(startswith({value}, '{_MARK}'), substr({value}, {len(_MARK) + 1}), {value})"
+
+
 def unwrapped(value: str) -> str:
     """Like ``as_written``, but the content of an ``$oid``, ``$numberLong`` or ``$numberDouble``."""
     text = f"replace(get(map_values(from_json({value}, 'map<string,string>')), 0), '{_MARK}')"
     bare = f"regexp_extract({value}, ':(?:null|(.*)).', 1)"
     content = f"""IF(endswith({value}, '"}}'), {text}, {bare})"""
     opened = (
-        f"CASE WHEN {value} RLIKE {literal(_USUAL_ID)} THEN substr({value}, 10, 24) "
+        f"CASE WHEN {is_usual_id(value)} THEN {usual_id(value)} "
         f"WHEN {value} RLIKE {literal(_WRAPPER)} THEN {content} END"
     )
     special = f"""coalesce(IF(startswith({value}, '{{"$'), {opened}, NULL), {_restored(value)})"""

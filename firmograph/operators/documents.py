@@ -136,7 +136,6 @@ DOCUMENT_FIELDS = {CONTACTS: {"content", "type", "source"}} | {
     name: fields_read_by(*shape.values())
     for name, shape in (TEXT_DOCUMENTS | TYPED_DOCUMENTS).items()
 }
-DOCUMENT_CHILD_FIELDS = set().union(*DOCUMENT_FIELDS.values())
 
 
 def document_fields(collections: Iterable[str]) -> str:

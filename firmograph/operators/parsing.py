@@ -26,13 +26,18 @@ from firmograph.functions.dates import (
     is_date_field,
     is_usual_date,
     lenient_date,
+    may_be_time_field,
     utc_text,
 )
 from firmograph.functions.json_text import (
+    is_scalar,
+    is_usual_id,
     object_with_end_mark,
     protected,
+    scalar,
     sole_object,
     unwrapped,
+    usual_id,
     without_repeated_keys,
 )
 from firmograph.functions.numbers import rounded_down
@@ -97,19 +102,35 @@ def _envelope(name: str) -> str:
     return f"envelope[{_ENVELOPE.index(name)}]"
 
 
+def _opened_envelope() -> str:
+    """The ``sealed`` values of the envelope as text, and null where they are blank.
+
+    Lambdas are interpreted, so the usual envelope, an id and some scalars, is opened without one.
+    """
+    doc_id, *others = (f"sealed[{at}]" for at in range(len(_ENVELOPE)))
+    tests = [is_usual_id(doc_id), *(f"{raw} >= '!' AND {is_scalar(raw)}" for raw in others)]
+    is_usual = " AND ".join(f"coalesce({test}, true)" for test in tests)
+    usual = ", ".join([usual_id(doc_id), *map(scalar, others)])
+    texts = f"transform(sealed, raw -> {unwrapped('raw')})"
+    return f"IF({is_usual}, array({usual}), transform({texts}, text -> {non_blank('text')}))"
+
+
 def _clean_fields() -> str:
     """The ``document`` with times and dates normalised, other values as text, and no blanks.
 
-    This runs for every field of every line, so the usual id and usual dates take shortcuts.
+    This runs for every field of every line, so the id, usual names and usual dates take shortcuts.
     """
     time = utc_text(mapped("name", {name: snake_case(name) for name in EPOCH_FIELDS}))
     any_date = f"string({once(unwrapped('raw'), lenient_date)})"
-    cleaned = (
-        f"CASE WHEN {one_of('name', EPOCH_FIELDS)} THEN {time} "
-        """WHEN name = '_id' AND raw = concat('{"$oid":"', doc_id, '"}') THEN doc_id """
-        f"WHEN NOT {is_date_field('name')} THEN {unwrapped('raw')} "
+    is_epoch = one_of("name", EPOCH_FIELDS)
+    dated = (
+        f"CASE WHEN {is_epoch} THEN {time} "
         f"WHEN {is_usual_date('raw')} THEN substr(raw, 1, 10) ELSE {any_date} END"
     )
+    cleaned = (
+        f"CASE WHEN {may_be_time_field('name')} AND ({is_epoch} OR {is_date_field('name')}) "
+        f"THEN {dated} WHEN name = '_id' THEN doc_id ELSE {unwrapped('raw')} END"
+    )
     fields = f"transform_values({without_repeated_keys('document')}, (name, raw) -> {cleaned})"
     return f"map_filter({fields}, (name, cleaned) -> {has_text('cleaned')})"
 
@@ -138,12 +159,8 @@ def screen_lines(feed: DataFrame) -> DataFrame:
     (the placeholder id) and ``missing_field``.
     """
     raw = ", ".join(f"get(marked, 0)[{literal(name)}]" for name in _ENVELOPE)
-    texts = f"transform(array({raw}), raw -> {unwrapped('raw')})"
-    opened = _read_bodies(feed).selectExpr(
-        "*",
-        f"{sole_object('marked')} AS document",
-        f"transform({texts}, text -> {non_blank('text')}) AS envelope",
-    )
+    read = computed_once(_read_bodies(feed), document=sole_object("marked"), sealed=f"array({raw})")
+    opened = read.selectExpr("*", f"{_opened_envelope()} AS envelope")
     timed = opened.selectExpr(
         "*", *(f"{rounded_down(_envelope(name))} AS {name}" for name in EPOCH_FIELDS)
     ).selectExpr("*", *(f"{epoch_time(name)} AS {snake_case(name)}" for name in EPOCH_FIELDS))

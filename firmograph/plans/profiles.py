@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from firmograph.functions.sql import quoted
-from firmograph.operators.documents import DOCUMENT_CHILD_FIELDS, child_documents, profile_documents
+from firmograph.operators.documents import DOCUMENT_FIELDS, child_documents, profile_documents
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.industries import industry_names
 from firmograph.operators.metric_catalog import time_bound_metrics
 from firmograph.operators.metrics import with_metrics
-from firmograph.operators.profiles import PROFILE_CHILD_FIELDS, PROFILE_FIELDS, company_profiles
+from firmograph.operators.profiles import PROFILE_FIELDS, company_profiles
 from firmograph.operators.records import company_ids
 from firmograph.plans.ingest import lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.transfers import tag_exports_job
@@ -119,7 +119,11 @@ def search_index_job(
 
     Returns what ``IndexFiles.read`` finds there.
     """
-    spark, needed = feed.sparkSession, PROFILE_CHILD_FIELDS | DOCUMENT_CHILD_FIELDS
+    spark = feed.sparkSession
+    needed = {
+        name: {*PROFILE_FIELDS.get(name, ()), *DOCUMENT_FIELDS.get(name, ())}
+        for name in PROFILE_FIELDS | DOCUMENT_FIELDS
+    }
     with alongside(spark, industry_names, tree) as names:
         staged = lines_to_stage(feed, needed)
         staged = materialize(staged, "lines", ["kind"], compression=Store.compression)

@@ -10,12 +10,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmograph.functions.sql import literal
+from firmograph.operators.columns import computed_once
 from firmograph.sources.folders import Folder, Location, Publication, unique_name
 from firmograph.sources.store import Batch, Part, Store
 from firmograph.sources.writers import write_files
 
 DOCUMENT_KEY = ("index_name", "ent_id", "doc_id")
 
+_BACKSLASH = literal("\\")
+
+
+def _with_ids(documents: DataFrame) -> DataFrame:
+    """Add ``ent_id`` and ``doc_id``. A document that starts with them, unescaped, is not parsed."""
+
+    def up_to(quote: int) -> str:
+        return f"""substring_index(document, '"', {quote})"""
+
+    first, second = (f"""substring_index({up_to(quote)}, '"', -1)""" for quote in (4, 8))
+    is_plain = f"NOT contains({up_to(8)}, {_BACKSLASH})"
+    is_child = f"""{up_to(8)} = concat('{{"docId":"', {first}, '","entId":"', {second})"""
+    is_company = """startswith(document, '{"entId":"') AND NOT contains(document, '"docId"')"""
+    ids = (
+        f"CASE WHEN {is_child} AND {is_plain} THEN array({second}, {first}) "
+        f"WHEN {is_company} AND {is_plain} THEN array({first}, NULL) "
+        "ELSE array(get_json_object(document, '$.entId'), get_json_object(document, '$.docId')) END"
+    )
+    return computed_once(documents, ids=ids).selectExpr("*", "ids[0] AS ent_id", "ids[1] AS doc_id")
+
 
 def write_indexes(documents: DataFrame, root: Folder) -> None:
     """Replace all indexes, and the state of their updates, by ``index_name`` and ``document``."""
@@ -43,16 +65,10 @@ class IndexFiles:
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         lines = self.root.spark.read.schema("value string").text(paths, recursiveFileLookup=True)
-        return lines.selectExpr(
-            "regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$', 1) AS index_name",
-            "value AS document",
-            "substring_index(_metadata.file_path, '/', -2) AS file",
-        ).selectExpr(
-            "index_name",
-            "json_tuple(document, 'entId', 'docId') AS (ent_id, doc_id)",
-            "document",
-            "file",
-        )
+        documents = lines.selectExpr(
+            "value AS document", "substring_index(_metadata.file_path, '/', -2) AS file"
+        ).selectExpr("*", "substring_index(substring_index(file, '/', 1), '=', -1) AS index_name")
+        return _with_ids(documents).select(*DOCUMENT_KEY, "document", "file")
 
     def swap(self, old: DataFrame, new: DataFrame, batch: Batch, *state: Part) -> None:
         """Take out the ``old`` rows of ``read`` and put in ``new`` ones, as one commit.
