live_company_index_job: reuse the lines that the build parsed

Symptom: The first update read, shuffled and parsed the whole base feed again just to list the known documents, and two steps scanned all parsed child lines for the sake of one collection.
Evidence: On 899,271 feed lines the second parse read 899,271 rows, shuffled 89 MB and took 45 CPU seconds; finding contacts read 480,000 rows, and finding the owners of certificates 233,349.
Fix: The build publishes its parsed lines with the indexes, ordered by collection in short pages, and both index updates take the known ids from them (indexes without them still use the raw lines); the owners of certificates come from the pass that finds new documents.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3195 -> 2431 s, shuffle 8.21 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 7.73 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 752 -> 752 MB; at 6 GB of input CPU 12974 -> 8587 s, shuffle 56.51 -> 51.30 GB, spill 0.00 -> 0.00 GB, read 52.93 -> 46.58 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 837 -> 837 MB; with hot keys, at 1 GB of input CPU 2554 -> 2870 s, shuffle 8.21 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 7.73 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 752 -> 752 MB.

@@ -17,7 +17,7 @@ from firmograph.operators.parsing import (
 )
 from firmograph.operators.records import IS_MASTER, distinct_records
 from firmograph.session import shuffle_width
-from firmograph.sources.folders import Folder, Publication
+from firmograph.sources.folders import Folder, Location, Publication
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.writers import publish_table, write_files
 
@@ -29,6 +29,9 @@ _NO_FILE = "string(NULL) AS file"
 # The share of a shuffle's tasks that write one collection. If all did, files would be tiny.
 _TASKS_PER_COLLECTION = 1 / 4
 
+# A reader skips whole Parquet pages only, and one of the default length spans many collections.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "4096"}
+
 
 def _wanted(feed: DataFrame, collections: Iterable[str] | None) -> DataFrame:
     """Add ``is_wanted``: false for a line that is tagged as another than the given collections."""
@@ -110,6 +113,20 @@ def lines_to_stage(feed: DataFrame, child_fields: ChildFields | None = None) ->
     )
 
 
+def write_staged(staged: DataFrame, folder: Location, **options: str) -> DataFrame:
+    """Store ``lines_to_stage`` so that a reader of one collection skips the others; read them."""
+    ordered = staged.sortWithinPartitions("kind", "collection")
+    write_files(ordered, folder, partition_by=["kind"], rebalance=False, **_SHORT_PAGES, **options)
+    return folder.spark.read.schema(staged.schema).parquet(folder.path)
+
+
+def staged_ids(folder: Location) -> DataFrame:
+    """The collection, load and ids of each clean line that ``write_staged`` stored."""
+    columns = "collection string, load_date date, ent_id string, doc_id string, kind string"
+    staged = folder.spark.read.schema(columns).parquet(folder.path)
+    return staged.where("kind != 'rejected'").drop("kind")
+
+
 def staged_clean_lines(staged: DataFrame) -> DataFrame:
     """The clean lines among stored ``lines_to_stage``."""
     return accepted_lines(staged.where("kind != 'rejected'"))

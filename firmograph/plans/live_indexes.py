@@ -1,14 +1,14 @@
 """Jobs that keep the JSON indexes of the full build current, load by load.
 
 Each takes the raw lines of any number of loads as one ``batch``, and skips a batch that it has
-applied. On its first run a job learns what is known already from ``built_from``, the raw lines
-behind the build; after that it never reads them again. Which documents a job has inserted or
-updated is kept beside the indexes, so the documents themselves keep the form of the build.
+applied. On its first run a job learns what is known already from the parsed lines that the build
+left, or, for indexes without them, from ``built_from``, the raw lines behind the build; after that
+it never reads them again. Which documents a job has inserted or updated is kept beside the
+indexes, so the documents themselves keep the form of the build.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,7 @@ from firmograph.operators.joins import join_hot_key
 from firmograph.operators.parsing import clean_lines
 from firmograph.operators.profiles import PROFILE_CHILD_FIELDS
 from firmograph.operators.records import IS_MASTER, MASTER_COLLECTION, of_collections, owned_by
-from firmograph.plans.ingest import ingest
+from firmograph.plans.ingest import ingest, staged_ids
 from firmograph.sources.index_files import DOCUMENT_KEY, IndexFiles
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch
@@ -28,6 +28,13 @@ from firmograph.sources.store import Batch
 _ACTIONS = "actions"
 
 
+def _built_ids(indexes: IndexFiles, built_from: DataFrame) -> DataFrame:
+    """At least the collection, load and ids of each clean line behind the build."""
+    if indexes.built_lines.exists():
+        return staged_ids(indexes.built_lines)
+    return clean_lines(built_from)
+
+
 @scratch_scope()
 def live_company_index_job(
     feed: DataFrame,
@@ -44,19 +51,20 @@ def live_company_index_job(
         return
     metrics = live_documents.RAISED_METRICS
     if not store.has(known):
-        store.replace(known, deltas.document_ids(clean_lines(built_from), metrics))
+        store.replace(known, deltas.document_ids(_built_ids(indexes, built_from), metrics))
 
     lines = ingest(feed, indexes.root / "quarantine", None, PROFILE_CHILD_FIELDS, not batch.files)
     children = of_collections(lines, {metric.collection for metric in metrics})
     children = children.where("doc_id IS NOT NULL")
     seen = aggregate(children, deltas.DOCUMENT, load_date="min(load_date)")
-    earlier = store.lookup(known, children, deltas.DOCUMENT)
-    unseen = materialize(seen.join(earlier, list(deltas.DOCUMENT), "left_anti"), "new-documents")
+    earlier = store.lookup(known, children, deltas.DOCUMENT).selectExpr("*", "true AS is_known")
+    marked = seen.join(earlier, list(deltas.DOCUMENT), "left")
+    # A known certificate may still bring its company a further type.
+    relevant = materialize(marked.where("is_known IS NULL OR collection = 'ent_cert'"), "documents")
+    unseen = relevant.where("is_known IS NULL").drop("is_known")
     profiles = materialize(live_documents.profiles_by_load(lines, tree, rules, as_of), "profiles")
 
-    certified = of_collections(children, ["ent_cert"])
-    owners = (rows.select("ent_id") for rows in (profiles, unseen, certified))
-    touched = reduce(DataFrame.union, owners)
+    touched = profiles.select("ent_id").union(relevant.select("ent_id"))
     stored = materialize(owned_by(indexes.read([MASTER_COLLECTION]), touched), "stored")
     mastered = profiles.select("ent_id").distinct().join(stored, "ent_id", "left")
     actions = mastered.selectExpr(
@@ -84,7 +92,7 @@ def live_child_indexes_job(
         return aggregate(lines.where(IS_MASTER), ["ent_id"], since="min(load_date)")
 
     if not store.has(known):
-        store.replace(known, companies_of(clean_lines(built_from)))
+        store.replace(known, companies_of(_built_ids(indexes, built_from)))
 
     lines = ingest(feed, indexes.root / "quarantine", None, DOCUMENT_FIELDS, not batch.files)
     arrived = store.write(known, companies_of(lines))

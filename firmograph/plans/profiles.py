@@ -13,11 +13,16 @@ from firmograph.operators.metric_catalog import time_bound_metrics
 from firmograph.operators.metrics import with_metrics
 from firmograph.operators.profiles import PROFILE_FIELDS, company_profiles
 from firmograph.operators.records import company_ids
-from firmograph.plans.ingest import lines_to_stage, quarantine_staged, staged_clean_lines
+from firmograph.plans.ingest import (
+    lines_to_stage,
+    quarantine_staged,
+    staged_clean_lines,
+    write_staged,
+)
 from firmograph.plans.transfers import tag_exports_job
 from firmograph.session import alongside
 from firmograph.sources.feed_files import feed_files, read_feed_files
-from firmograph.sources.folders import Folder
+from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.index_files import IndexFiles, write_indexes
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Part, Store
@@ -117,21 +122,22 @@ def search_index_job(
 ) -> DataFrame:
     """Write all search documents as JSON lines to ``output/indexes``, one folder per index.
 
-    Returns what ``IndexFiles.read`` finds there.
+    Returns what ``IndexFiles.read`` finds there. The parsed lines stay with the indexes, so that no
+    update has to parse them again.
     """
     spark = feed.sparkSession
     needed = {
         name: {*PROFILE_FIELDS.get(name, ()), *DOCUMENT_FIELDS.get(name, ())}
         for name in PROFILE_FIELDS | DOCUMENT_FIELDS
     }
+    parsed = Publication(spark, output).draft
     with alongside(spark, industry_names, tree) as names:
-        staged = lines_to_stage(feed, needed)
-        staged = materialize(staged, "lines", ["kind"], compression=Store.compression)
+        staged = write_staged(lines_to_stage(feed, needed), parsed, compression=Store.compression)
     lines = staged_clean_lines(staged)
     with (
         alongside(spark, quarantine_staged, staged, f"{output}/quarantine"),
         alongside(spark, child_documents, lines, rules, company_ids(lines)) as children,
     ):
         companies = profile_documents(company_profiles(lines, names.result(), rules, as_of))
-    write_indexes(children.result().select(companies.columns).union(companies), output)
+    write_indexes(children.result().select(companies.columns).union(companies), output, parsed)
     return IndexFiles(spark, output).read()

@@ -18,6 +18,8 @@ from firmograph.sources.writers import write_files
 
 DOCUMENT_KEY = ("index_name", "ent_id", "doc_id")
 
+_BUILT_LINES = "_updates/built_lines"
+
 _BACKSLASH = literal("\\")
 
 
@@ -39,15 +41,23 @@ def _with_ids(documents: DataFrame) -> DataFrame:
     return computed_once(documents, ids=ids).selectExpr("*", "ids[0] AS ent_id", "ids[1] AS doc_id")
 
 
-def write_indexes(documents: DataFrame, root: Folder) -> None:
-    """Replace all indexes, and the state of their updates, by ``index_name`` and ``document``."""
+def write_indexes(documents: DataFrame, root: Folder, built_lines: Location | None = None) -> None:
+    """Replace all indexes, and the state of their updates, by ``index_name`` and ``document``.
+
+    ``built_lines`` is a draft of the parsed lines behind the documents, to be published with them.
+    """
     publication = Publication(documents.sparkSession, root)
     write_files(documents, publication.draft, "text", ["index_name"], rebalance=False)
+    if built_lines is not None:
+        built_lines.move_to(publication.draft / _BUILT_LINES)
     publication.publish("indexes")
 
 
 class IndexFiles:
-    """The indexes below a folder, with the ``store`` in which their updates keep their state."""
+    """The indexes below a folder, with the ``store`` in which their updates keep their state.
+
+    The folder ``built_lines`` exists if the build left its parsed lines with them.
+    """
 
     def __init__(self, spark: SparkSession, root: Folder):
         self.root = Location(spark, root)
@@ -55,6 +65,7 @@ class IndexFiles:
         if not self._folder.exists():
             raise FileNotFoundError(f"there are no indexes below {root}; build them first")
         self.store = Store(spark, self._folder / "_updates")
+        self.built_lines = self._folder / _BUILT_LINES
         for journal in (self.store.root / "swaps").children():
             self._finish(journal)
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from firmograph.functions.dates import EPOCH_FIELDS
+from firmograph.operators import parsing
 from firmograph.operators.documents import CHILD_MEMBERS
 from firmograph.plans import live_indexes, profiles
 from firmograph.queries import search
@@ -15,7 +16,7 @@ from firmograph.sources.folders import Location
 from firmograph.sources.index_files import IndexFiles, write_indexes
 from firmograph.sources.store import Batch
 from firmograph.sources.tables import INDEX_COUNTERS, INDEX_FLAGS
-from tests.building import AS_OF, feed, line, november, table
+from tests.building import AS_OF, feed, line, november, raw, table
 from tests.comparing import SqlTables, assert_same_rows, checks
 from tests.test_profiles import stated_profiles
 
@@ -190,3 +191,43 @@ def test_indexes_built_from_nothing_take_their_first_documents(spark, tmp_path):
     live_indexes.live_child_indexes_job(feed(spark, *later), nothing, rules, indexes, Batch("day"))
     (row,) = live_indexes.documents_with_actions(indexes, ["ent_brand"]).collect()
     assert (row.document, row.action) == ('{"docId":"1","entId":"a"}', "inserted")
+
+
+@pytest.mark.parametrize("lines_kept", [True, False])
+def test_an_update_parses_the_base_only_if_the_build_left_no_lines(
+    spark, tmp_path, monkeypatch, lines_kept
+):
+    tree, rules = table(spark, "industry_tree", []), table(spark, "match_rules", [])
+    # The broken lines are made up for the test.
+    odd = [raw(""), raw(None), raw("ent|{"), line("ent_brand", None, "1"), line("ent_brand", "a")]
+    base = feed(
+        spark, *odd, line("ent", "a"), line("ent", "certified"), *[line("ent_brand", "a", "1")] * 2,
+        line("ent_brand", "a", "rejected", updatedAt="never"), line("ent_brand", "b", "orphan"),
+        line("ent_cert", "certified", "1", certType="x"),
+    )
+    later = feed(
+        spark, *odd, *[line("ent_brand", "a", doc, 22) for doc in ("1", "rejected", "2", "2")],
+        line("ent_cert", "certified", "1", 22, certType="y"), line("ent", "b", day=23),
+        line("ent_brand", "b", "early", 22), line("ent_cert", "b", "early", 22, certType="z"),
+        *[line("ent_brand", "b", doc, 24) for doc in ("orphan", "early", "new")],
+    )
+    built = profiles.search_index_job(base, tree, rules, AS_OF, tmp_path)
+    if not lines_kept:
+        write_indexes(built.select("index_name", "document"), tmp_path)
+
+    parsed, read_bodies = [], parsing._read_bodies
+
+    def noting_lines(lines):
+        parsed.append(lines)
+        return read_bodies(lines)
+
+    monkeypatch.setattr(parsing, "_read_bodies", noting_lines)
+    indexes = IndexFiles(spark, tmp_path)
+    live_indexes.live_company_index_job(later, base, tree, rules, AS_OF, indexes, Batch("day"))
+
+    shown = ("entId", "brandCount", "certCount", "certType")
+    documents = [json.loads(row.document) for row in indexes.read(["ent"]).collect()]
+    assert sorted(tuple(map(document.get, shown)) for document in documents) == [
+        ("a", 4, None, None), ("b", 1, None, None), ("certified", None, 1, "x,y")
+    ]
+    assert parsed == ([later] if lines_kept else [base, later])
