@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from firmograph.functions.sql import one_of
 from firmograph.operators.grouping import aggregate
 from firmograph.operators.masters import MASTER_SUMMARY, masters_by_load
 from firmograph.operators.records import IS_MASTER, MASTER_COLLECTION
-from firmograph.operators.upserts import CHILD_SUMMARY, keyed_children
+from firmograph.operators.upserts import CHILD_SUMMARY, NATURAL_KEYS, keyed_children
 from firmograph.plans.ingest import lines_to_stage, quarantine_staged, staged_clean_lines
 from firmograph.plans.load_updates import CHILDREN, MASTERS, MergedTable
-from firmograph.sources.feed_files import feed_files, load_date_of, read_feed_files
+from firmograph.sources.feed_files import feed_files, listed_files, load_date_of, read_feed_files
 from firmograph.sources.folders import Folder
 from firmograph.sources.scratch import materialize, scratch_scope
 from firmograph.sources.store import Batch, Part, Store
@@ -52,17 +54,45 @@ def files_to_replay(
     return sorted(applied.intersection(still_there).union(fresh))
 
 
+def _stage(feed: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
+    """Parse a feed into a scratch table; tell which kept collections it has accepted lines of."""
+    is_kept = one_of("collection", [MASTER_COLLECTION, *NATURAL_KEYS])
+    tags = F.expr(f"collect_set(IF(reason IS NULL AND {is_kept}, collection, NULL)) AS tags")
+    seen = Observation()
+    lines = lines_to_stage(feed).observe(seen, tags)
+    staged = materialize(lines, "lines", ["kind"], compression=store.compression)
+    return staged, sorted(seen.get["tags"])
+
+
+def _stored_rows(
+    table: MergedTable, touched: DataFrame, brought: Sequence[str], store: Store
+) -> DataFrame | None:
+    """The stored rows of the touched keys, or ``None`` if no ``brought`` collection is stored."""
+    if not store.has(table.name):
+        return None
+    if "collection" not in table.keys:
+        return store.lookup(table.name, touched, table.keys)
+    if not (shared := store.may_hold(table.name, "collection", brought)):
+        return None
+    is_shared = one_of("collection", shared)
+    return store.lookup(table.name, touched.where(is_shared), table.keys).where(is_shared)
+
+
 def _upsert(
-    table: MergedTable, changes: DataFrame, touched: DataFrame, summary: Sequence[str], store: Store
+    table: MergedTable,
+    changes: DataFrame,
+    touched: DataFrame,
+    summary: Sequence[str],
+    brought: Sequence[str],
+    store: Store,
 ) -> tuple[Part, DataFrame]:
     """Write the merged rows of the touched keys, and tell which are new or differ in summary.
 
     ``touched`` has the keys of the changes and is cheap to read. So the changes are shuffled just
     once, together with the stored rows, and written by the tasks that merge them.
     """
-    held = changes.limit(0)
-    if store.has(table.name):
-        held = materialize(store.lookup(table.name, touched, table.keys), "held")
+    stored = _stored_rows(table, touched, brought, store)
+    held = changes.limit(0) if stored is None else materialize(stored, "held")
     merged = table.merge(changes.unionByName(held))
     part = store.write(table.name, merged, table.partition_by, rebalance=False, keys=table.keys)
 
@@ -87,29 +117,36 @@ def apply_deliveries_job(
     """Apply the files not yet applied to the stored ``masters`` and ``children``, in any order.
 
     The tables, the ledger of files and the run's account are one commit, and a run without new
-    files changes nothing. Returns the ``delivery_report`` of all runs so far.
+    files changes nothing. Stored documents are looked up only in the collections that the run
+    brings. Returns the ``delivery_report`` of all runs so far.
     """
     if files := new_files(feed_root, store, _RUNS, collections, load_dates):
-        feed = read_feed_files(store.spark, feed_root, files)
-        staged = materialize(lines_to_stage(feed), "lines", ["kind"], compression=store.compression)
-        quarantine_staged(staged, store.root / "quarantine", whole_folders=False)
-        lines = staged_clean_lines(staged)
-        masters, master_counts = _upsert(
-            MASTERS, masters_by_load(lines), lines.where(IS_MASTER), MASTER_SUMMARY, store
-        )
-        keyed = keyed_children(lines)
-        children, child_counts = _upsert(CHILDREN, keyed, keyed, CHILD_SUMMARY, store)
-
-        read = staged.where("reason IS DISTINCT FROM 'malformed'").selectExpr(
+        staged, brought = _stage(read_feed_files(store.spark, feed_root, files), store)
+        listed = listed_files(store.spark, files)
+        quarantine_staged(staged, store.root / "quarantine", whole_folders=False, read=listed)
+
+        # The first run makes both tables, even if one of them stays empty.
+        lines, upserted = staged_clean_lines(staged), []
+        if MASTER_COLLECTION in brought or not store.has(MASTERS.name):
+            masters, touched = masters_by_load(lines), lines.where(IS_MASTER)
+            upserted.append(_upsert(MASTERS, masters, touched, MASTER_SUMMARY, brought, store))
+        if NATURAL_KEYS.keys() & brought or not store.has(CHILDREN.name):
+            keyed = keyed_children(lines)
+            upserted.append(_upsert(CHILDREN, keyed, keyed, CHILD_SUMMARY, brought, store))
+
+        events = staged.where("reason IS DISTINCT FROM 'malformed'").selectExpr(
             "collection",
             "int(reason IS NULL) AS new_lines",
             "int(reason IS NOT NULL) AS rejected_lines",
+            "0 AS inserted_count",
+            "0 AS changed_count",
         )
-        events = read.unionByName(master_counts.union(child_counts), allowMissingColumns=True)
+        for _, counts in upserted:
+            events = events.unionByName(counts, allowMissingColumns=True)
         totals = aggregate(events, ["collection"], **{n: f"coalesce(sum({n}), 0)" for n in _COUNTS})
         number = 1 + _runs(store).selectExpr("coalesce(max(run_number), 0)").first()[0]
         run = store.write(_RUNS, totals.selectExpr(f"{number} AS run_number", "*"))
-        store.add(Batch.of_files(files, _RUNS), masters, children, run)
+        store.add(Batch.of_files(files, _RUNS), *(part for part, _ in upserted), run)
     return delivery_report(store)
 
 

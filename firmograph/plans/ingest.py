@@ -137,10 +137,14 @@ def quarantine_staged(
     folder: Folder,
     collections: Iterable[str] | None = None,
     whole_folders: bool = True,
+    read: DataFrame | None = None,
 ) -> None:
-    """Write the rejected ones among stored ``lines_to_stage`` to a quarantine folder."""
+    """Write the rejected ones among stored ``lines_to_stage`` to a quarantine folder.
+
+    A job that can list what it has ``read`` spares a pass over all the lines to find that out.
+    """
     rejected = rejected_lines(staged.where("kind = 'rejected'"))
-    write_quarantine(rejected, staged, folder, collections, whole_folders)
+    write_quarantine(rejected, staged if read is None else read, folder, collections, whole_folders)
 
 
 def ingest(

@@ -8,6 +8,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,12 @@ def read_feed_files(spark: SparkSession, root: Folder, files: Sequence[str]) ->
     return _read_lines(spark, [f"{root}/{file}" for file in files])
 
 
+def listed_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The ``file`` and ``load_date`` of the given ``feed_files``, which are not opened."""
+    names = spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+    return names.selectExpr("file", "try_cast(split_part(file, '/', 3) AS DATE) AS load_date")
+
+
 def load_date_of(file: str) -> date:
     """The load that one of the ``feed_files`` belongs to."""
     return date.fromisoformat(file.split("/")[2])

@@ -103,6 +103,15 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def may_hold(self, table: str, column: str, names: Iterable[str]) -> list[str]:
+        """Those of some plain names that a column may hold, judged by the table's folders alone.
+
+        Unless all parts are divided by that column first, any of them may occur.
+        """
+        folders = {child.name for part in self._parts(table) for child in part.folder.children()}
+        is_divided = all(folder.startswith(f"{column}=") for folder in folders)
+        return [name for name in names if not is_divided or f"{column}={name}" in folders]
+
     def read(self, table: str, initial: DataFrame | None = None) -> DataFrame:
         """The table as last committed; ``initial`` stands for it until its first commit."""
         if not self.has(table):

@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from firmograph.plans import deliveries, ingest
 from firmograph.plans.deliveries import apply_deliveries_job
 from firmograph.sources.feed_files import read_feed
 from firmograph.sources.store import Store
-from tests.building import line, table
+from tests.building import line, raw, table
 from tests.comparing import assert_same_rows
 from tests.test_command_line import run
+from tests.test_scale import executed_plan
 
 
 class StoppingStore(Store):
@@ -57,6 +59,57 @@ def test_each_run_applies_and_accounts_for_just_the_new_files(spark, tmp_path):
     assert apply() == report and sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_run_looks_only_into_the_collections_that_it_brings(spark, tmp_path, monkeypatch):
+    store, materialize = Store(spark, tmp_path / "store"), deliveries.materialize
+    plans = {"held": [], "read": []}
+
+    def noted(frame, label, *arguments, **options):
+        if label in plans:
+            plans[label].append(executed_plan(frame))
+        return materialize(frame, label, *arguments, **options)
+
+    def apply(name: str, *rows: dict) -> list[tuple]:
+        deliver(tmp_path, f"transform/any/2020-11-23/{name}", *rows)
+        return sorted(apply_deliveries_job(tmp_path, store).collect())
+
+    for module in (deliveries, ingest):
+        monkeypatch.setattr(module, "materialize", noted)
+    apply("one", line("ent", "a"), line("ent", None), line("ent_brand", "a", "1", name="甲"))
+    apply("two", line("ent_news", "a", "1", title="题"))
+    assert plans["held"] == []
+    assert apply("three", line("ent_brand", "a", "2", name="甲"))[-3:] == [
+        (3, "ent", 0, 1, 1, 0, 0), (3, "ent_brand", 1, 0, 1, 0, 1), (3, "ent_news", 0, 0, 1, 0, 0)
+    ]
+    (lookup,) = plans["held"]
+    assert "PartitionFilters: [isnotnull(collection" in lookup
+    assert len(plans["read"]) == 2 and not any("FileScan" in plan for plan in plans["read"])
+
+
+def test_odd_lines_make_a_run_and_an_empty_file_makes_none(spark, tmp_path):
+    store, brand = Store(spark, tmp_path / "store"), line("ent_brand", "a", name="甲")
+    # The broken lines and the impossible date are made up for the test.
+    arrivals = {
+        "ent/2020-11-22/empty": [],
+        "ent/2020-11-22/misfiled": [brand, brand, line("ent_brand", "a"), line("ent_brand", None)],
+        "ent/2020-13-45/odd": [raw(""), raw("ent|{"), line("other", "a"), line("ent_brand", " ")],
+    }
+    for name, rows in arrivals.items():
+        deliver(tmp_path, f"transform/{name}", *rows)
+        report = apply_deliveries_job(tmp_path, store)
+    assert sorted(report.collect()) == [
+        (1, "ent_brand", 3, 1, 1, 1, 0), (2, "ent_brand", 0, 2, 1, 0, 0)
+    ]
+    assert store.read("masters").isEmpty() and len(rejects(spark, tmp_path / "store")) == 4
+
+
+def test_only_folders_by_collection_rule_a_collection_out(spark, tmp_path):
+    store, rows = Store(spark, tmp_path), spark.sql("SELECT 'a' AS ent_id, 'held' AS collection")
+    store.commit(append=[store.write("things", rows, ["collection"])])
+    assert store.may_hold("things", "collection", ["held", "other"]) == ["held"]
+    store.commit(append=[store.write("things", rows)])
+    assert store.may_hold("things", "collection", ["held", "other"]) == ["held", "other"]
+
+
 def test_a_further_collection_and_file_of_an_applied_date_are_taken_in(spark, tmp_path):
     arrivals = {
         "ent_brand/2020-11-22/one": line("ent_brand", "a", "1", name="甲"),
