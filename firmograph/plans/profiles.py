@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from firmograph.functions.sql import quoted
 from firmograph.operators.documents import DOCUMENT_FIELDS, child_documents, profile_documents
 from firmograph.operators.grouping import aggregate
-from firmograph.operators.industries import industry_names
+from firmograph.operators.industries import IndustryNames, industry_names
 from firmograph.operators.metric_catalog import time_bound_metrics
 from firmograph.operators.metrics import with_metrics
 from firmograph.operators.profiles import PROFILE_FIELDS, company_profiles
@@ -21,7 +21,7 @@ from firmograph.plans.ingest import (
 )
 from firmograph.plans.transfers import tag_exports_job
 from firmograph.session import alongside
-from firmograph.sources.feed_files import feed_files, read_feed_files
+from firmograph.sources.feed_files import feed_files, listed_files, read_feed_files
 from firmograph.sources.folders import Folder, Publication
 from firmograph.sources.index_files import IndexFiles, write_indexes
 from firmograph.sources.scratch import materialize, scratch_scope
@@ -43,12 +43,16 @@ def _store_files(lines: Part, store: Store) -> Part:
     return store.write(_FILES, lines.read().select("file").dropna().distinct())
 
 
+def _prepared(tree: DataFrame | IndustryNames) -> IndustryNames:
+    return tree if isinstance(tree, IndustryNames) else industry_names(tree)
+
+
 @scratch_scope()
 def profile_job(
-    feed: DataFrame, tree: DataFrame, rules: DataFrame, as_of: date, store: Store
+    feed: DataFrame, tree: DataFrame | IndustryNames, rules: DataFrame, as_of: date, store: Store
 ) -> DataFrame:
     """Build the profile of every company from the whole feed, as the store's ``profiles``."""
-    with alongside(store.spark, industry_names, tree) as names:
+    with alongside(store.spark, _prepared, tree) as names:
         lines = _store_lines(feed, store)
     staged = lines.read()
     with alongside(store.spark, quarantine_staged, staged, store.root / "quarantine"):
@@ -64,7 +68,7 @@ def profile_job(
 def daily_refresh_job(
     exports: DataFrame,
     feed_root: Folder,
-    tree: DataFrame,
+    tree: DataFrame | IndustryNames,
     rules: DataFrame,
     as_of: date,
     store: Store,
@@ -84,10 +88,12 @@ def daily_refresh_job(
         return store.read("refreshed")
 
     lines = _store_lines(read_feed_files(store.spark, feed_root, files), store)
-    quarantine_staged(lines.read(), store.root / "quarantine", whole_folders=False)
+    listed = listed_files(store.spark, files)
+    quarantine_staged(lines.read(), store.root / "quarantine", whole_folders=False, read=listed)
     added = staged_clean_lines(lines.read())
     touched = materialize(aggregate(added, ["ent_id"], new_lines="count(*)"), "touched")
-    earlier = materialize(store.lookup("lines", touched), "history", partition_by=["kind"])
+    # Masters and children each have one reader, whose filters and columns reach the stored files.
+    earlier = store.lookup("lines", touched)
     profiles = company_profiles(staged_clean_lines(earlier).union(added), tree, rules, as_of)
     known = store.lookup(_PROFILES, touched).selectExpr("ent_id", "true AS was_known")
     report = profiles.join(touched, "ent_id").join(known, "ent_id", "left")

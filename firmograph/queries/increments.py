@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from firmograph.functions.sql import literal
+from firmograph.operators.industries import industry_names
 from firmograph.operators.masters import MASTER_SUMMARY, master_fields, overlay_masters
 from firmograph.operators.metric_catalog import recount_metrics, time_bound_metrics
 from firmograph.operators.metrics import company_metrics
@@ -13,6 +14,7 @@ from firmograph.operators.records import loaded_after, loaded_until
 from firmograph.plans import index_updates, load_updates, profiles
 from firmograph.queries import inputs
 from firmograph.queries.inputs import AS_OF, BASE_LOAD, INCREMENT
+from firmograph.sources.scratch import scratch_scope
 from firmograph.sources.store import Batch
 from firmograph.sources.tables import (
     INDEX_COUNTERS,
@@ -53,12 +55,14 @@ def increment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def daily_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The profiles that the new exports touch, after building all profiles and refreshing them."""
     tree, rules = inputs.tree(spark, sf_dir), inputs.rules(spark, sf_dir)
     store, exports = inputs.new_store(spark, "profiles"), read_table(spark, sf_dir, "export_lines")
-    profiles.profile_job(inputs.feed(spark, sf_dir), tree, rules, AS_OF, store)
-    refreshed = profiles.daily_refresh_job(exports, store.root / "feed", tree, rules, AS_OF, store)
+    names = industry_names(tree)
+    profiles.profile_job(inputs.feed(spark, sf_dir), names, rules, AS_OF, store)
+    refreshed = profiles.daily_refresh_job(exports, store.root / "feed", names, rules, AS_OF, store)
     return refreshed.selectExpr(
         "ent_id", "is_new", "new_lines", "ent_name", "corp_status", "industry_category",
         "contact_count", "post_count", "patent_count", "salary_avg", "system_tags",
